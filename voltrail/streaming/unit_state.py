@@ -1,0 +1,43 @@
+"""Streams that carry one row of state per unit from batch to batch.
+
+``applyInPandasWithState`` would hand all of a unit's rows in a batch to one Python task, to be
+sorted in memory, and a busy unit in a backfill can be a third of the data. These jobs keep their
+state as a table in the checkpoint folder instead, so that each batch is ordinary DataFrame work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from voltrail.storage.batches import BatchFolder
+from voltrail.storage.versioned import VersionedTable
+from voltrail.streaming import sinks
+
+Step = Callable[[DataFrame, DataFrame], AbstractContextManager[tuple[DataFrame, DataFrame]]]
+
+
+def run_with_state(
+    stream: DataFrame, step: Step, state_schema: str, output: str, checkpoint: str, interval: str
+) -> StreamingQuery:
+    """Starts a stream in which ``step(batch, state)`` yields the rows to append and the next state.
+
+    The rows are stored first, and at most once. The state moves on afterwards, together with the
+    batch's id. A stop at any point therefore leads to the same rows and the same state.
+    """
+    spark = stream.sparkSession
+    results = BatchFolder(spark, output)
+    state = VersionedTable(spark, f"{checkpoint}/unit_state", state_schema)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        before = state.current()
+        if before.notes.get("batch_id") == batch_id:
+            return
+        with step(batch, state.read(before.folders)) as (rows, next_state):
+            results.append(rows, batch_id)
+            state.commit(before, next_state, before.folders, {"batch_id": batch_id})
+
+    return sinks.for_each_batch(stream, advance, [results], checkpoint, interval)
