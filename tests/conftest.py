@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.awkward import awkward_tables, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +30,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables, in one subfolder per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample tables. TEST_DATA_DIR holds them in one subfolder per scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -32,6 +32,10 @@ def assert_rows(result: DataFrame | pa.Table, expected, tolerance: float = 1e-9)
     assert len(actual) == len(expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support.awkward import awkward_tables, write_tables
 from tests.support.compare import assert_rows, connect, rows
 from voltrail.plans.registry import all_queries
 from voltrail.plans.statements import result_statements
@@ -13,13 +12,6 @@ QUERIES = all_queries()
 STATEMENTS = result_statements()
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_returns_what_its_sql_states(spark, data_dir, name):
     expected = connect(data_dir).sql(STATEMENTS[name]).to_arrow_table()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.functions.measures import alert_set, is_finite
+from voltrail.functions.times import micros_between, shifted, to_seconds
 from voltrail.operators.joins import join_lookup
-from voltrail.schema import MEASURES
+from voltrail.operators.runs import find_runs
+from voltrail.operators.series import device_series, with_next
+from voltrail.schema import MAX_GAP, MEASURES
 
 
 def rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -17,11 +22,13 @@ def rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
     beyond the threshold. Unfinished rules and values that are not finite never breach.
     """
     direction, observed, threshold = F.col("direction"), F.col("observed"), F.col("threshold")
-    finished = rules.where(is_finite(threshold) & direction.isin("above", "below"))
-    others = [name for name in readings.columns if name not in MEASURES]
-    values = readings.unpivot(others, list(MEASURES), "measure_name", "observed")
+    finished = rules.where(is_finite(threshold) & direction.isin("above", "below")).withColumn(
+        "measure_no", F.array_position(F.lit(list(MEASURES)), F.col("measure_name")) - 1
+    )
+    each_measure = F.posexplode(F.array(*MEASURES)).alias("measure_no", "observed")
+    values = readings.select("*", each_measure).drop(*MEASURES)
     is_beyond = F.when(direction == "above", observed > threshold).otherwise(observed < threshold)
-    return join_lookup(values, finished, "measure_name").where(is_finite(observed) & is_beyond)
+    return join_lookup(values, finished, "measure_no").where(is_finite(observed) & is_beyond)
 
 
 def detect_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -50,6 +57,33 @@ def alert_summary(readings: DataFrame) -> DataFrame:
     ).where(F.isnotnull("alert_name"))
 
 
+def alert_chatter(readings: DataFrame, max_hold: timedelta = MAX_GAP) -> DataFrame:
+    """Per unit and reported alert: how often it came on, and for how long it stayed on.
+
+    An alert stays on until the unit's next reading, for ``max_hold`` at most. One that is mostly
+    ``fleeting``, gone after a single reading, wears operators out and needs a delay or a dead band.
+    """
+    held = with_next(device_series(readings, alerts=alert_set()), max_hold).select(
+        "device_id",
+        F.explode("alerts").alias("alert_name"),
+        F.col("event_time").alias("since"),
+        F.coalesce("next_event_time", shifted("event_time", max_hold)).alias("event_time"),
+        F.lit(True).alias("is_on"),
+    )
+    keys = ["device_id", "alert_name"]
+    length = micros_between("start_time", "end_time")
+    return (
+        find_runs(held, "is_on", keys=keys, since="since", max_gap=timedelta(0))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("activation_count"),
+            F.count_if(F.col("reading_count") == 1).alias("fleeting_count"),
+            to_seconds(F.sum(length)).alias("active_seconds"),
+            to_seconds(F.max(length)).alias("longest_seconds"),
+        )
+    )
+
+
 def reported_vs_detected(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per unit and alert, the readings in which it was reported, detected or both.
 

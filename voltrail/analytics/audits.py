@@ -17,10 +17,12 @@ from voltrail.functions.times import (
     micros_between,
     period_start,
     to_seconds,
+    utc_date,
 )
 from voltrail.operators.decode import message_readings
-from voltrail.operators.ranks import percentile_place, values_at_places
-from voltrail.operators.relational import union_labelled
+from voltrail.operators.ranks import exact_median, percentile_place, values_at_places
+from voltrail.operators.relational import stack, union_labelled
+from voltrail.schema import MAX_PLAUSIBLE_DELAY, MEASURES
 
 _BLOCK_BITS = 6
 _BLOCK_SIZE = 2**_BLOCK_BITS
@@ -47,6 +49,58 @@ def ingest_lag_report(readings: DataFrame, late_after: timedelta = 10 * MINUTE)
     )
 
 
+def clock_skew_report(readings: DataFrame) -> DataFrame:
+    """Per unit, how its clock relates to the arrival times, in seconds by which it is ahead.
+
+    A reading cannot arrive before it is taken, so a positive median means that the clock is fast.
+    ``reset_count`` counts times so far off that the clock must have been lost.
+    """
+    leads = readings.where(is_placed()).select(
+        "device_id", micros_between("received_at", "event_time").alias("lead")
+    )
+    counts = leads.groupBy("device_id").agg(
+        F.count("*").alias("timed_count"),
+        F.count_if(F.col("lead") > 0).alias("ahead_count"),
+        F.count_if(F.abs("lead") > micros(MAX_PLAUSIBLE_DELAY)).alias("reset_count"),
+    )
+    medians = exact_median(leads, ["device_id"], "lead", micros(SECOND), "median")
+    return counts.join(medians, "device_id").select(
+        *counts.columns,
+        to_seconds(F.col("median")).alias("median_lead"),
+        (F.col("median") > 0).alias("runs_fast"),
+    )
+
+
+def audit_resends(readings: DataFrame) -> DataFrame:
+    """Per event day and measure: the readings that were sent again, and how many came back revised.
+
+    This shows what is at stake between keeping a reading's first arrival and keeping its last.
+    """
+    first, last = F.col("first"), F.col("last")
+    ends = {"first": F.min_by, "last": F.max_by}
+    sendings = [
+        pick(finite(name), "reading_id").alias(f"{end}_{name}")
+        for name in MEASURES
+        for end, pick in ends.items()
+    ]
+    resent = (
+        readings.where(is_placed())
+        .groupBy("event_time", "device_id")
+        .agg((F.min("reading_id") < F.max("reading_id")).alias("is_resent"), *sendings)
+        .where("is_resent")
+    )
+    by_measure = {name: {end: F.col(f"{end}_{name}") for end in ends} for name in MEASURES}
+    return (
+        stack(resent, [utc_date("event_time").alias("event_day")], "measure_name", by_measure)
+        .groupBy("event_day", "measure_name")
+        .agg(
+            F.count("*").alias("resent_count"),
+            F.count_if(~first.eqNullSafe(last)).alias("revised_count"),
+            F.max(F.abs(last - first)).alias("max_revision"),
+        )
+    )
+
+
 def audit_topic_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition: its load, the holes in its offsets, and payloads that were sent before."""
     size = F.zeroifnull(F.length("msg_value"))

@@ -70,7 +70,7 @@ def downsample(
     flags = [(F.col("event_time") == F.col(f"{m}.event_time")).alias(f"is_{m}") for m in marks]
     return (
         measure_series(readings, measure)
-        .groupBy("device_id", period_number("event_time", width))
+        .groupBy(period_number("event_time", width), "device_id")
         .agg(*(mark.alias(name) for name, mark in marks.items()))
         .select("device_id", *marks, F.inline(F.array_distinct(F.array(*marks))))
         .select("device_id", "event_time", measure, *flags)
@@ -96,7 +96,7 @@ def fleet_power_curve(
     states = (
         readings.where(is_placed())
         .select("device_id", takes_effect.alias("event_time"), state.alias("state"))
-        .groupBy("device_id", "event_time")
+        .groupBy("event_time", "device_id")
         .agg(F.max("state").dropFields("event_time", "reading_id").alias("state"))
     )
     first_tick = period_number("event_time", step)

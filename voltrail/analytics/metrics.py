@@ -103,8 +103,9 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
 def day_over_day_trend(readings: DataFrame) -> DataFrame:
     """Each unit's daily mean temperature beside its day before, its past week and the fleet's median."""
     daily = (
-        readings.where(is_placed() & is_nominal("temperature"))
-        .groupBy("device_id", utc_date("event_time").alias("event_day"))
+        readings.withColumn("event_day", utc_date("event_time"))
+        .where(is_placed() & F.isnotnull("event_day") & is_nominal("temperature"))
+        .groupBy("device_id", "event_day")
         .agg(F.avg("temperature").alias("mean_temperature"))
     )
     calendar = Window.partitionBy("device_id").orderBy(F.unix_date("event_day"))

@@ -16,7 +16,7 @@ from voltrail.functions.times import micros, micros_between, period_number, to_s
 from voltrail.operators.decode import with_payload
 from voltrail.operators.relational import evaluated_once, union_labelled
 from voltrail.operators.runs import find_runs
-from voltrail.operators.series import device_series
+from voltrail.operators.series import device_series, with_next, with_previous
 from voltrail.schema import (
     ALERT_NAMES,
     MAX_GAP,
@@ -57,19 +57,60 @@ def reporting_gaps(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFra
     )
 
 
+def reporting_completeness(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Per unit and day: its usual seconds between readings, and how many readings went missing.
+
+    A step of three times the usual length means that two were lost. Steps longer than ``max_gap``
+    are silences rather than losses, and do not count.
+    """
+    seconds = F.floor(to_seconds(micros_between("event_time", "next_event_time")) + 0.5)
+    times = readings.where(is_placed()).select("event_time", "device_id").distinct()
+    steps = (
+        with_next(times, max_gap)
+        .where(F.isnotnull("next_event_time"))
+        .withColumns({"event_day": utc_date("event_time"), "step": F.greatest(seconds, F.lit(1))})
+        .groupBy("device_id", "event_day", "step")
+        .count()
+    )
+    commonest_first = Window.partitionBy("device_id", "event_day").orderBy(F.desc("count"), "step")
+    slots = F.greatest(F.floor(F.col("step") / F.col("cadence_seconds") + 0.5), F.lit(1))
+    received, due = F.sum("count"), F.sum(F.col("count") * slots)
+    return (
+        steps.withColumn("cadence_seconds", F.first("step").over(commonest_first))
+        .groupBy("device_id", "event_day", "cadence_seconds")
+        .agg(
+            received.alias("step_count"),
+            (due - received).alias("missing_count"),
+            (received / due).alias("completeness"),
+        )
+    )
+
+
 def stuck_sensor_runs(
     readings: DataFrame,
     measures: Sequence[str] = NOISY_MEASURES,
     min_readings: int = 10,
     max_gap: timedelta = MAX_GAP,
 ) -> DataFrame:
-    """Stretches in which a sensor sent exactly the same finite value again and again."""
+    """Stretches in which a sensor sent exactly the same finite value again and again.
+
+    A run is an unbroken chain of repeats, each reaching from one reading to the next. Repeats are
+    rare, so all that follows finding them is cheap.
+    """
     series = device_series(readings, **{name: finite(name) for name in measures})
-    values = series.unpivot(["device_id", "event_time"], list(measures), "measure_name", "stuck_value")
+    repeated = {name: F.when(F.col(name) == F.col(f"previous_{name}"), F.col(name)) for name in measures}
+    since = "previous_event_time"
+    repeats = (
+        with_previous(series, max_gap)
+        .withColumns(repeated)
+        .unpivot(["device_id", since, "event_time"], list(measures), "measure_name", "stuck_value")
+        .where(F.isnotnull("stuck_value"))
+    )
     keys = ["device_id", "measure_name"]
     return (
-        find_runs(values, "stuck_value", keys=keys, max_gap=max_gap, min_length=min_readings)
-        .where(F.isnotnull("stuck_value"))
+        find_runs(repeats, "stuck_value", keys=keys, since=since, max_gap=timedelta(0))
+        .withColumn("reading_count", F.col("reading_count") + 1)
+        .where(F.col("reading_count") >= min_readings)
         .select(*keys, "start_time", "end_time", "stuck_value", "reading_count")
     )
 
@@ -102,26 +143,33 @@ def discover_payload_schema(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The top-level fields and JSON types that payloads really have, and whether they are declared.
 
     Each source has one column, the payload's ``text``. All but complete JSON objects are ignored.
+    Payloads come in few shapes, so shapes are counted first and only then taken apart.
     """
     texts = union_labelled(sources, "source_name")
-    parsed = evaluated_once(texts, {"envelope": tokens.parse_any_object(F.col("text"))})
+    payloads = (
+        evaluated_once(texts, {"envelope": tokens.parse_any_object(F.col("text"))})
+        .withColumn("payload", tokens.parsed_object(F.col("envelope")))
+        .where(F.isnotnull("payload"))
+    )
+    shapes = payloads.groupBy(
+        "source_name",
+        F.map_keys("payload").alias("names"),
+        F.transform(F.map_values("payload"), tokens.json_type).alias("types"),
+    ).count()
     # Every object also counts under a null field, which gives the source's total in the same pass.
-    no_field = F.array(F.lit(None).cast("struct<key: string, value: string>"))
-    fields = F.explode(F.concat(tokens.parsed_fields(F.col("envelope")), no_field))
+    fields = tokens.last_of_each_name(F.col("names"), F.col("types"))
     counts = (
-        parsed.select("source_name", fields.alias("field"))
-        .groupBy("source_name", "field.key", tokens.json_type(F.col("field.value")).alias("json_type"))
-        .agg(F.count("*").alias("payload_count"))
+        shapes.select("source_name", "count", F.inline(F.concat(fields, F.array(F.lit(None)))))
+        .groupBy("source_name", tokens.as_string(F.col("name")).alias("field_name"), "value")
+        .agg(F.sum("count").alias("payload_count"))
+        .withColumnRenamed("value", "json_type")
     )
     all_objects = F.max("payload_count").over(Window.partitionBy("source_name"))
-    name = tokens.as_string(F.col("key"))
-    return counts.select(
-        "source_name",
-        name.alias("field_name"),
-        "json_type",
-        "payload_count",
-        (F.col("payload_count") / all_objects).alias("payload_share"),
-        name.isin(*PAYLOAD_FIELDS).alias("declared"),
+    return counts.withColumns(
+        {
+            "payload_share": F.col("payload_count") / all_objects,
+            "declared": F.col("field_name").isin(*PAYLOAD_FIELDS),
+        }
     ).where(F.isnotnull("field_name"))
 
 

@@ -108,9 +108,9 @@ def fault_lead_ups(readings: DataFrame, span: timedelta = 10 * MINUTE) -> DataFr
     Onsets are found from the status alone. Only readings near one are then looked at in full.
     """
     onsets = materialize(fault_onsets(readings), "fault_onsets")
-    onset_slices = overlapping_slices(onsets, -span, span)
+    onset_slices = overlapping_slices(onsets, earlier=span, width=span)
     sliced = readings.withColumn("slice", period_number("event_time", span))
-    nearby = sliced.join(onset_slices, ["device_id", "slice"], "left_semi")
+    nearby = sliced.join(onset_slices, ["slice", "device_id"], "left_semi")
 
     extremes = {
         "max_temperature": highest("temperature"),
@@ -119,7 +119,7 @@ def fault_lead_ups(readings: DataFrame, span: timedelta = 10 * MINUTE) -> DataFr
     }
     series = device_series(nearby, **{fold.value: finite(fold.value) for fold in extremes.values()})
     figures = with_trailing(series, span, {"count": total(F.lit(1)), **extremes}, include_own=False)
-    keys = ["device_id", "event_time"]
+    keys = ["event_time", "device_id"]
     return (
         figures.join(onsets, keys, "left_semi")
         .join(_alerts_before(nearby, onset_slices, span), keys, "left")
@@ -144,7 +144,7 @@ def _alerts_before(readings: DataFrame, onset_slices: DataFrame, span: timedelta
     )
     onset = F.col("event_time")
     return (
-        mentions.join(onset_slices, ["device_id", "slice"])
+        mentions.join(onset_slices, ["slice", "device_id"])
         .where((F.col("first") < onset) & (F.col("last") >= shifted(onset, -span)))
         .groupBy("device_id", "event_time")
         .agg(F.collect_set("name").alias("alert_names"))

@@ -54,23 +54,19 @@ def parsed_object_array(envelope: Column) -> Column:
 
 
 def parse_any_object(text: Column) -> Column:
-    """Parses a JSON object whose field names are not known. See :func:`parsed_fields`."""
+    """Like :func:`parse_object`, but gives a map of all fields, whose names are tokens too."""
     return _parse(text, "map<string, string>", _END)
 
 
-def parsed_fields(envelope: Column) -> Column:
-    """The object's (key, value) tokens, or null unless the text was one complete JSON object.
+def last_of_each_name(names: Column, values: Column) -> Column:
+    """Pairs an object's names with its values as (name, value). Of a repeated name, the last counts."""
 
-    Of a name that is repeated, only the last value is kept.
-    """
-    fields = parsed_object(envelope)
-    entries, names = F.map_entries(fields), F.map_keys(fields)
-
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+    def is_last(field: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["name"])
 
+    fields = F.zip_with(names, values, lambda a, b: F.struct(a.alias("name"), b.alias("value")))
     all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+    return F.when(all_distinct, fields).otherwise(F.filter(fields, is_last))
 
 
 def token(tokens: Column, field: str) -> Column:

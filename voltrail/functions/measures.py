@@ -52,7 +52,7 @@ def alert_set(alerts: Column | str = "alerts") -> Column:
 
 def reading_identity() -> list[Column]:
     """What makes rows the same reading: unit and event time or, lacking either, ``reading_id``."""
-    return [F.col("device_id"), F.col("event_time"), F.when(~is_placed(), F.col("reading_id"))]
+    return [F.col("event_time"), F.col("device_id"), F.when(~is_placed(), F.col("reading_id"))]
 
 
 def mean_parts(*measures: str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""The fields of a reading, taken from the tokens of a parsed payload.
+"""The fields of a reading, taken from the tokens in the column ``payload``.
 
 Units send two shapes. The typed shape has a time, numbers and an ``alerts`` array. The older quoted
 shape has no time, numbers in quotes and a single ``alert``. Both give the same typed fields.
@@ -7,6 +7,7 @@ shape has no time, numbers in quotes and a single ``alert``. Both give the same
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,8 +43,10 @@ def source_fields(columns: Iterable[str]) -> list[str]:
     return [field for column in columns for field in _SOURCE_FIELDS[column]]
 
 
-def reading_field(payload: Column, column: str) -> Column:
+@cache
+def reading_field(column: str) -> Column:
     """One typed column of a reading. A bad value becomes null and spares the other fields."""
+    payload = F.col("payload")
     value, *others = (tokens.token(payload, field) for field in _SOURCE_FIELDS[column])
     if column in MEASURES:
         return finite(tokens.as_lenient_number(value))
@@ -54,9 +57,10 @@ def reading_field(payload: Column, column: str) -> Column:
     return tokens.as_text(value)
 
 
-def declared_field(payload: Column, field: str) -> Column:
+@cache
+def declared_field(field: str) -> Column:
     """One field under the declared schema: unquoted measures as 32-bit floats, the rest as text."""
-    value = tokens.token(payload, field)
+    value = tokens.token(F.col("payload"), field)
     return tokens.as_number(value, "float") if field in _MEASURE_FIELDS else tokens.as_text(value)
 
 

@@ -12,7 +12,7 @@ from voltrail.operators.relational import best_per_key
 from voltrail.schema import READING_COLUMNS, READING_SCHEMA
 from voltrail.storage.versioned import VersionedTable
 
-_KEY = ["device_id", "event_time"]
+_KEY = ["event_time", "device_id"]
 _VALUES = [name for name in READING_COLUMNS if name not in _KEY]
 
 
@@ -48,7 +48,7 @@ def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     merged = old.join(new, _KEY, "full").withColumn("values", F.coalesce("new", "old"))
-    return _dated(merged.select(*_KEY, "values.*", action.alias("merge_action")))
+    return _dated(merged.select("device_id", "event_time", "values.*", action.alias("merge_action")))
 
 
 def _dated(readings: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from voltrail.functions.measures import reading_identity
 from voltrail.functions.times import utc_date
 from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from voltrail.session import scoped_settings
 from voltrail.storage.versioned import VersionedTable
 
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{HISTORY_SCHEMA}, source_rows bigint", "event_day")
@@ -27,11 +30,12 @@ def latest_revisions(readings: DataFrame) -> DataFrame:
     )
 
 
-def compact_history(readings: DataFrame, table: VersionedTable) -> None:
+def compact_history(readings: DataFrame, table: VersionedTable, task_size: str = "256m") -> None:
     """Replaces the table's content by the survivors of ``readings``, which may be that content.
 
     Readers see the earlier files until the rewrite is complete. Rebalancing gives a small day one
-    file and splits a large one by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    file, and splits a large one among tasks of about ``task_size`` that write one file each.
     """
     survivors = latest_revisions(readings).withColumn("event_day", utc_date("event_time"))
-    table.overwrite(survivors.hint("rebalance", "event_day"))
+    with scoped_settings(readings.sparkSession, {_TASK_SIZE_SETTING: task_size}):
+        table.overwrite(survivors.hint("rebalance", "event_day"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.operators.relational import quoted, stringify
+from voltrail.schema import HISTORY_SCHEMA
+from voltrail.sources.catalog import register_table
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location
 
@@ -41,7 +43,6 @@ class RefusedStatement(ValueError):
 
 @dataclass(frozen=True)
 class Answer:
-    request_id: int
     outcome: str
     row_count: int | None = None
     error: str | None = None
@@ -77,25 +78,25 @@ class SqlService:
             raise RefusedStatement("queries may not run scripts or Java methods")
         return stringify(result)
 
-    def answer(self, request_id: int, text: str | None, output: str) -> Answer:
-        """Writes a request's whole result under ``output``, or says why there is none."""
-        path = f"{output}/results/request_id={request_id}"
+    def answer(self, path: str, text: str | None = None) -> Answer:
+        """Writes a request's whole result to a new folder, or says why there is none."""
         try:
             cells = self.query(text).select(F.array("*").alias("cells"))
             cells.write.parquet(path)
         except (PySparkException, RefusedStatement) as error:
-            return Answer(request_id, FAILED, error=str(error).strip())
+            return Answer(FAILED, error=str(error).strip())
         except Py4JJavaError as error:
-            return Answer(request_id, FAILED, error=error.java_exception.toString())
+            return Answer(FAILED, error=error.java_exception.toString())
         row_count = self._session.read.schema(cells.schema).parquet(path).count()
-        return Answer(request_id, OK if text else PREVIEW, row_count)
+        return Answer(OK if text else PREVIEW, row_count)
 
     def answer_all(self, requests: DataFrame, output: str, concurrency: int = 8) -> None:
         """Answers every (request_id, query_text) into a new folder, and logs each outcome there."""
 
         @inheritable_thread_target(self._session)
         def answer(request: Row) -> dict[str, object]:
-            return asdict(self.answer(request.request_id, request.query_text, output))
+            path = f"{output}/results/request_id={request.request_id}"
+            return {"request_id": request.request_id} | asdict(self.answer(path, request.query_text))
 
         for part in ("results", "log"):
             (Location(self._session, output) / part).make_folder()
@@ -107,6 +108,12 @@ class SqlService:
                 write_parquet(log, f"{output}/log", mode="append")
 
 
+def history_service(spark: SparkSession, readings_path: str) -> SqlService:
+    """Registers stored readings as the default table, and returns a service for requests on it."""
+    register_table(spark, DEFAULT_DATABASE, DEFAULT_TABLE, readings_path, schema=HISTORY_SCHEMA)
+    return SqlService(spark)
+
+
 def read_request_log(spark: SparkSession, output: str) -> DataFrame:
     """Each request's outcome and row count, and the ``error`` of those that failed."""
     return spark.read.schema(_LOG_SCHEMA).parquet(f"{output}/log")

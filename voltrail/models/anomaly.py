@@ -16,7 +16,7 @@ from voltrail.schema import MEASURES, OPERATIONAL
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom.
 ANOMALY_LIMIT = 22.46
 
-_SINGULAR_BELOW = 1e-12
+_SINGULAR_BELOW = 1e-11
 
 
 @dataclass(frozen=True)
@@ -33,34 +33,30 @@ class NormalBehaviour:
             sum(offset * weight for offset, weight in zip(offsets, weights) if weight)
             for weights in self.whitening.tolist()
         )
-        return F.nanvl(sum(F.pow(component, 2) for component in components), F.lit(math.inf))
+        return F.nanvl(sum(component * component for component in components), F.lit(math.inf))
 
 
 def fit_normal_behaviour(readings: DataFrame) -> NormalBehaviour | None:
     """Learns from operational readings within the nominal ranges. None if that is degenerate."""
     healthy = readings.where(has_status(OPERATIONAL) & is_nominal(*MEASURES))
-    pairs = combinations_with_replacement(MEASURES, 2)
-    means, products, varies = (
+    # Measured from one of the readings, sums of products stay precise, and are 0 for a constant.
+    origin = healthy.select(*MEASURES).first()
+    if origin is None:
+        return None
+    offsets = [F.col(name) - origin[name] for name in MEASURES]
+    products = [a * b for a, b in combinations_with_replacement(offsets, 2)]
+    count, offset_sums, product_sums = (
         healthy.select("reading_id", *MEASURES)
-        .distinct()
-        .agg(
-            F.array(*map(F.avg, MEASURES)),
-            F.array(*(F.covar_pop(a, b) for a, b in pairs)),
-            F.array(*(F.min(name) < F.max(name) for name in MEASURES)),
-        )
+        .dropDuplicates(["reading_id"])
+        .agg(F.count("*"), F.array(*map(F.sum, offsets)), F.array(*map(F.sum, products)))
         .first()
     )
-    if not all(varies):
-        return None
-    covariance = np.zeros((len(MEASURES), len(MEASURES)))
-    rows, columns = np.triu_indices_from(covariance)
-    covariance[rows, columns] = covariance[columns, rows] = products
-    deviations = np.sqrt(np.diag(covariance))
-    correlation = covariance / np.outer(deviations, deviations)
-    if np.linalg.eigvalsh(correlation).min() < _SINGULAR_BELOW:
-        return None
-    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(correlation))) / deviations
-    return NormalBehaviour(np.array(means), whitening)
+    shift = np.array(offset_sums) / count
+    moments = np.zeros((len(MEASURES), len(MEASURES)))
+    rows, columns = np.triu_indices_from(moments)
+    moments[rows, columns] = moments[columns, rows] = np.array(product_sums) / count
+    whitening = _whitening(moments - np.outer(shift, shift))
+    return None if whitening is None else NormalBehaviour(np.array(origin) + shift, whitening)
 
 
 def score_anomalies(
@@ -70,3 +66,13 @@ def score_anomalies(
     score = model.squared_distance() if model else F.lit(None).cast("double")
     scored = readings.select("reading_id", "device_id", "event_time", score.alias("score"))
     return scored.distinct().withColumn("anomalous", F.col("score") > limit)
+
+
+def _whitening(covariance: np.ndarray) -> np.ndarray | None:
+    if np.diag(covariance).min() <= 0:
+        return None
+    deviations = np.sqrt(np.diag(covariance))
+    correlation = covariance / np.outer(deviations, deviations)
+    if np.linalg.eigvalsh(correlation).min() < _SINGULAR_BELOW:
+        return None
+    return np.tril(np.linalg.inv(np.linalg.cholesky(correlation))) / deviations

@@ -70,7 +70,7 @@ def _clip_in_rows(histograms: DataFrame, clipping: Clipping) -> DataFrame:
 
     collected = histograms.groupBy(*_KEYS).agg(
         F.sum("count").alias("value_count"),
-        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("histogram"),
+        F.collect_list(F.struct("value", "count")).alias("histogram"),
     )
     passes = F.lit(list(range(clipping.max_passes)))
     final = F.aggregate(passes, state(F.col("histogram"), F.lit(0)), one_pass)
@@ -92,7 +92,7 @@ def _inliers(histogram: Column, clipping: Clipping) -> Column:
             return F.abs(entry["value"] - sums["total"] / sums["count"])
 
         def add_squares(squares: Column, entry: Column) -> Column:
-            return squares + F.pow(distance(entry), 2) * entry["count"]
+            return squares + distance(entry) * distance(entry) * entry["count"]
 
         def within_reach(squares: Column) -> Column:
             reach = clipping.reach(F.sqrt(squares / sums["count"]))

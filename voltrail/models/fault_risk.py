@@ -8,31 +8,42 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.measures import has_status
-from voltrail.functions.times import MINUTE, instant, shifted
-from voltrail.operators.folds import highest, lowest, total
+from voltrail.functions.times import (
+    MINUTE,
+    instant,
+    micros,
+    micros_between,
+    numbered_period_start,
+    shifted,
+)
 from voltrail.operators.series import (
+    EARLIER_ROWS,
+    ROWS_SO_FAR,
+    SLICE,
     device_series,
     overlapping_slices,
-    with_trailing,
+    same_slice,
     without_overlap,
 )
 from voltrail.schema import FAULT, HOT_CELSIUS, OPERATIONAL
 from voltrail.storage.files import materialize
 
 HORIZON = 5 * MINUTE
-LOOK_BACK = 10 * MINUTE
-FEATURES = ("above_limit", "above_recent_low", "above_recent_mean", "below_recent_high", "unmeasured")
+LOOK_BACK = 15 * MINUTE
+FEATURES = ("above_limit", "above_fast_mean", "above_slow_mean")
 
 # Temperatures beyond these are error codes or spikes.
 _PLAUSIBLE_CELSIUS = (10.0, 60.0)
+_FAST_DECAY, _SLOW_DECAY = MINUTE, 4 * MINUTE
+_STEPS_PER_DEGREE = 5
 
 
 @dataclass(frozen=True)
@@ -46,25 +57,30 @@ class FaultRiskModel:
 
 
 def fit_fault_risk(readings: DataFrame, before: datetime) -> FaultRiskModel:
-    """Learns from the readings before an instant. Not even a label looks past it."""
+    """Learns from all readings before an instant. Not even a label looks past it.
+
+    Features are in steps of a fifth of a degree, so equal examples are counted and become weights.
+    The optimiser's passes then run over a table whose size does not depend on the fleet's.
+    """
     past = readings.where(F.col("event_time") < instant(before))
     settled = _examples(past).where(shifted("event_time", HORIZON) < instant(before))
-    training = materialize(settled.select("faulted", *FEATURES), "fault_examples")
-    faulted, spared = training.agg(F.count_if("faulted"), F.count_if(~F.col("faulted"))).first()
-    if not faulted or not spared:
-        return FaultRiskModel(math.log((faulted + 1) / (spared + 1)), {})
-    fitted = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50).fit(
-        training.select(
-            F.col("faulted").cast("double").alias("label"),
-            array_to_vector(F.array(*FEATURES)).alias("features"),
-        )
+    cells = materialize(settled.groupBy("faulted", *FEATURES).count(), "fault_examples")
+    outcomes = dict(cells.groupBy("faulted").sum("count").collect())
+    if len(outcomes) < 2:
+        odds = (outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)
+        return FaultRiskModel(math.log(odds), {})
+    training = cells.select(
+        F.col("faulted").cast("double").alias("label"),
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        "count",
     )
+    fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(training)
     return FaultRiskModel(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
 
 
 def score_fault_risk(readings: DataFrame, model: FaultRiskModel, since: datetime) -> DataFrame:
     """The risk at each operational reading from ``since`` on, and whether a fault did follow."""
-    recent = readings.where(F.col("event_time") >= shifted(instant(since), -LOOK_BACK))
+    recent = readings.where(F.col("event_time") >= instant(since - LOOK_BACK))
     examples = _examples(recent).where(F.col("event_time") >= instant(since))
     return examples.select("device_id", "event_time", "faulted", model.risk().alias("risk"))
 
@@ -78,31 +94,26 @@ def _examples(readings: DataFrame) -> DataFrame:
         is_operational=has_status(OPERATIONAL),
         is_fault=has_status(FAULT),
     )
-    recent = {
-        "low": lowest(temperature),
-        "high": highest(temperature),
-        "sum": total(temperature),
-        "count": total(F.isnotnull(temperature).cast("int")),
+    past = same_slice().orderBy("event_time").rowsBetween(*ROWS_SO_FAR)
+    future = same_slice().orderBy(F.desc("event_time")).rowsBetween(*EARLIER_ROWS)
+    time_in_slice = micros_between(numbered_period_start(F.col("slice"), SLICE), "event_time")
+
+    def fading_mean(decay: timedelta) -> Column:
+        weight = F.when(F.isnotnull(temperature), F.exp(time_in_slice / micros(decay)))
+        return F.sum(temperature * weight).over(past) / F.sum(weight).over(past)
+
+    next_fault = F.min(F.when(F.col("is_fault"), F.col("event_time"))).over(future)
+    context = {
+        "faulted": (next_fault <= shifted("event_time", HORIZON)).eqNullSafe(True),
+        "level": F.last(temperature, ignorenulls=True).over(past),
+        "fast_mean": fading_mean(_FAST_DECAY),
+        "slow_mean": fading_mean(_SLOW_DECAY),
     }
-    mean = F.try_divide("sum", "count")
-    level = F.coalesce(temperature, mean)
-    features = (
-        level - HOT_CELSIUS,
-        level - F.col("low"),
-        level - mean,
-        F.col("high") - level,
-        F.isnull(temperature).cast("double"),
-    )
-    return (
-        with_trailing(_labelled(series), LOOK_BACK, recent)
-        .where("is_operational")
-        .withColumns({name: F.zeroifnull(value) for name, value in zip(FEATURES, features)})
-    )
+    baselines = (F.lit(HOT_CELSIUS), F.col("fast_mean"), F.col("slow_mean"))
+    features = {name: _stepped(F.col("level") - base) for name, base in zip(FEATURES, baselines)}
+    sliced = overlapping_slices(series, earlier=HORIZON, later=LOOK_BACK).withColumns(context)
+    return without_overlap(sliced).where("is_operational").withColumns(features)
 
 
-def _labelled(series: DataFrame) -> DataFrame:
-    backwards = Window.partitionBy("device_id", "slice").orderBy(F.desc("event_time"))
-    fault_time = F.when(F.col("is_fault"), F.col("event_time"))
-    next_fault = F.min(fault_time).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    faulted = (next_fault <= shifted("event_time", HORIZON)).eqNullSafe(True)
-    return without_overlap(overlapping_slices(series, -HORIZON).withColumn("faulted", faulted))
+def _stepped(degrees: Column) -> Column:
+    return F.zeroifnull(F.rint(degrees * _STEPS_PER_DEGREE)) / _STEPS_PER_DEGREE

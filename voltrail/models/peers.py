@@ -7,6 +7,7 @@ the same from run to run, so here the seeds are chosen by distance and no cluste
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -40,13 +41,12 @@ def cluster_devices(readings: DataFrame, clusters: int = 4, unsettled: float = 0
 
     anchors, groups = _settle(points, clusters, unsettled)
     order = sorted(group.first_device for group in groups)
-    nearest = _nearest(anchors)
-    centre = F.get(_literal([group.centre for group in groups]), nearest)
     numbers = F.lit([order.index(group.first_device) for group in groups]).cast("array<int>")
-    return points.select(
+    centres = [group.centre for group in groups]
+    return _with_centres(points, anchors=anchors, centres=centres).select(
         *profiles.columns,
-        F.get(numbers, nearest).alias("cluster_id"),
-        F.sqrt(_squared_distance(centre)).alias("distance"),
+        F.get(numbers, _nearest("anchors")).alias("cluster_id"),
+        F.sqrt(F.get(_distances("centres"), _nearest("anchors"))).alias("distance"),
     )
 
 
@@ -80,12 +80,13 @@ def _groups(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point
     """One row per centre that attracts points, with how many of them it took from another."""
     coordinates = (F.avg(F.get("point", axis)) for axis in range(len(PROFILE)))
     groups = (
-        points.withColumn("cluster", _nearest(centres))
+        _with_centres(points, centres=centres, earlier=earlier)
+        .withColumns({"cluster": _nearest("centres"), "earlier_cluster": _nearest("earlier")})
         .groupBy("cluster")
         .agg(
             F.array(*coordinates).alias("centre"),
             F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != _nearest(earlier)).alias("moved"),
+            F.count_if(F.col("cluster") != F.col("earlier_cluster")).alias("moved"),
             F.min("device_id").alias("first_device"),
         )
     )
@@ -94,29 +95,33 @@ def _groups(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point
 
 def _with_farthest(points: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
     """Adds the point farthest from all centres until there are enough, or no other point is left."""
+    gap = F.array_min(_distances("centres")).alias("gap")
     while len(centres) < wanted:
-        gap = F.array_min(_distances(centres or [[0.0] * len(PROFILE)]))
-        candidates = points.where(gap > 0) if centres else points
-        farthest = candidates.orderBy(gap.desc(), "device_id").first()
-        if farthest is None:
+        measured = _with_centres(points, centres=centres or [[0.0] * len(PROFILE)])
+        farthest = measured.select("point", gap).orderBy(F.desc("gap"), "point").first()
+        if farthest is None or (centres and not farthest.gap):
             break
         centres = [*centres, farthest.point]
     return centres
 
 
-def _nearest(centres: Sequence[Point]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_centres(points: DataFrame, **centres: Sequence[Point]) -> DataFrame:
+    lists = {name: F.lit(list(each)).cast("array<array<double>>") for name, each in centres.items()}
+    return points.withColumns(lists)
 
 
-def _distances(centres: Sequence[Point]) -> Column:
-    return F.transform(_literal(centres), _squared_distance)
+@cache
+def _nearest(centres: str) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("point", centre, lambda own, other: F.pow(own - other, 2))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+@cache
+def _distances(centres: str) -> Column:
+    """The squared distances from ``point`` to each of the centres in a column."""
 
+    def to_centre(centre: Column) -> Column:
+        offsets = (F.get("point", axis) - F.get(centre, axis) for axis in range(len(PROFILE)))
+        return sum(offset * offset for offset in offsets)
 
-def _literal(centres: Sequence[Point]) -> Column:
-    return F.lit(list(centres)).cast("array<array<double>>")
+    return F.transform(centres, to_centre)

@@ -46,7 +46,7 @@ def _join_stretches(stretches: DataFrame, *period: Column) -> DataFrame:
     reduce = F.pandas_udf(reduce_stretches, "points array<int>, tally array<bigint>")
     in_order = F.sort_array(F.collect_list(F.struct("event_time", "points")))
     return (
-        stretches.groupBy("device_id", *period)
+        stretches.groupBy(*period, "device_id")
         .agg(
             F.min("event_time").alias("event_time"),
             F.flatten(in_order["points"]).alias("points"),

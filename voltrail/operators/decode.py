@@ -11,7 +11,9 @@ from voltrail.functions import json_tokens as tokens
 from voltrail.functions.payloads import declared_field, reading_field, source_fields, utf8_text
 from voltrail.functions.wire import wire_payload
 from voltrail.operators.relational import evaluated_once
-from voltrail.schema import MESSAGE_ID, PAYLOAD_FIELDS, READING_COLUMNS
+from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, READING_COLUMNS
+
+MAX_TOPIC_PARTITIONS = 2**16
 
 
 def decode_envelope(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,10 +36,9 @@ def decode_readings(
 
     Payload fields that feed none of ``columns`` are skipped by the parser.
     """
-    payload = F.col("payload")
-    fields = {name: reading_field(payload, name) for name in columns}
+    fields = {name: reading_field(name) for name in columns}
     parsed = with_payload(rows, text, source_fields(columns))
-    return evaluated_once(parsed, {"decodable": F.isnotnull(payload), **fields}).drop("payload")
+    return evaluated_once(parsed, {"decodable": F.isnotnull("payload"), **fields}).drop("payload")
 
 
 def message_readings(
@@ -48,6 +49,17 @@ def message_readings(
     return decoded.where("decodable").select(*keep, *columns)
 
 
+def arriving_readings(messages: DataFrame) -> DataFrame:
+    """The decodable messages in the layout of the history, as the stateful streams take them.
+
+    A reading is received when the broker takes it. Its id packs offset and partition, so it is unique
+    and the same in every replay.
+    """
+    reading_id = F.col("msg_offset") * MAX_TOPIC_PARTITIONS + F.col("partition_id")
+    numbered = messages.withColumns({"reading_id": reading_id, "received_at": F.col("broker_time")})
+    return message_readings(numbered, keep=["reading_id", "received_at"]).select(*HISTORY_COLUMNS)
+
+
 def normalize_messages(messages: DataFrame) -> DataFrame:
     """One row per message: its typed reading, or its ``raw_text`` if it cannot be decoded."""
     text = utf8_text("msg_value")
@@ -64,10 +76,9 @@ def parse_declared(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS)
 
     The declared schema is stricter than :func:`decode_readings`: a quoted number is null in it.
     """
-    payload = F.col("payload")
-    value = F.struct(*(declared_field(payload, field).alias(field) for field in fields))
+    value = F.struct(*(declared_field(field).alias(field) for field in fields))
     parsed = with_payload(messages, utf8_text("msg_value"), fields)
-    return parsed.select(F.when(F.isnotnull(payload), value).alias("value"))
+    return parsed.select(F.when(F.isnotnull("payload"), value).alias("value"))
 
 
 def decode_dumps(dumps: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -90,7 +101,7 @@ def decode_dumps(dumps: DataFrame, keep: Sequence[str]) -> DataFrame:
         *keep,
         F.coalesce(F.col("place") + 1, F.lit(0)).alias("record_no"),
         "rejected",
-        *(reading_field(F.col("payload"), name).alias(name) for name in READING_COLUMNS),
+        *(reading_field(name).alias(name) for name in READING_COLUMNS),
         "raw_text",
     )
 

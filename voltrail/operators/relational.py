@@ -90,9 +90,10 @@ def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Adds costly columns so that each is computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down. It does not push
-    through the output of a generator, so the columns are produced by one that yields a single row.
+    through the output of a generator, so the columns pass through one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+    others = [quoted(name) for name in rows.columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def stack(

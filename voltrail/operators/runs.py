@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.times import micros, micros_between, period_number
 from voltrail.operators.folds import Fold, highest, lowest, total
-from voltrail.operators.series import SLICE
+from voltrail.operators.series import ROWS_SO_FAR, SLICE, same_slice
 
 
 def find_runs(
@@ -18,15 +19,16 @@ def find_runs(
     value: str,
     *,
     keys: Sequence[str] = ("device_id",),
+    since: str = "event_time",
     max_gap: timedelta | Column | None = None,
-    min_length: int = 1,
     folds: Mapping[str, Fold] | None = None,
     width: timedelta = SLICE,
 ) -> DataFrame:
     """One row per longest stretch of consecutive rows with the same ``value``, null included.
 
-    ``series`` has at most one row per key and ``event_time``. A pause of more than ``max_gap`` also
-    ends a run. It may be a column of microseconds that depends on ``value``, null for no limit.
+    Each row covers the time from ``since`` to ``event_time``, by default an instant, and a key's
+    rows do not overlap. A pause of more than ``max_gap`` also ends a run. That limit may be a column
+    of microseconds that depends on ``value``, null for none.
 
     Returns the keys, ``value``, ``start_time``, ``end_time``, ``reading_count``, the ``folds``, and
     from the neighbouring runs ``previous_value`` and ``next_start``.
@@ -36,77 +38,73 @@ def find_runs(
     depends on the length of the calendar and not on how much a unit sends.
     """
     figures = {
-        "start_time": lowest("event_time"),
+        "start_time": lowest(since),
         "end_time": highest("event_time"),
         "reading_count": total(F.lit(1)),
         **(folds or {}),
     }
-    limit = F.lit(micros(max_gap) if isinstance(max_gap, timedelta) else max_gap)
-    pieces = _runs_within_slices(series, keys, value, limit, figures, width)
-    is_long = F.col("reading_count") >= min_length
-    runs = _join_across_slices(pieces.where(is_long | F.isnull("lane")), keys, value, limit, figures)
-    return runs.where(is_long).select(*keys, value, *figures, "previous_value", "next_start")
+    max_pause = F.lit(micros(max_gap) if isinstance(max_gap, timedelta) else max_gap)
+    rule = _RunRule(keys, value, max_pause, figures)
+    sliced = series.withColumn("slice", period_number("event_time", width))
+    return _join_across_slices(_runs_within_slices(sliced, since, rule), rule)
 
 
-def _runs_within_slices(
-    series: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    limit: Column,
-    figures: Mapping[str, Fold],
-    width: timedelta,
-) -> DataFrame:
-    """The pieces of runs. Final ones have their slice as ``lane``; the rest share the null lane."""
-    rows = Window.partitionBy(*keys, "slice").orderBy("event_time")
-    pieces = Window.partitionBy(*keys, "slice").orderBy("start_time")
-    is_final = ~F.col("opens_slice") & F.isnotnull("next_start")
+@dataclass(frozen=True)
+class _RunRule:
+    keys: Sequence[str]
+    value: str
+    max_pause: Column
+    figures: Mapping[str, Fold]
+
+    def continues(self, window: WindowSpec, start: str, end: str) -> Column:
+        """Whether a row belongs to the run of the row before it. Never null."""
+        pause = micros_between(F.lag(end).over(window), start)
+        in_time = F.coalesce(pause <= self.max_pause, F.isnotnull(pause))
+        return in_time & F.equal_null(self.value, F.lag(self.value).over(window))
+
+
+def _runs_within_slices(sliced: DataFrame, since: str, rule: _RunRule) -> DataFrame:
+    rows, pieces = (same_slice(rule.keys).orderBy(time) for time in ("event_time", "start_time"))
     return (
-        series.withColumn("slice", period_number("event_time", width))
-        .withColumn("continues", _continues(rows, value, "event_time", "event_time", limit))
+        sliced.withColumn("continues", rule.continues(rows, since, "event_time"))
         .withColumn("run", _run_number(rows))
-        .groupBy(*keys, "slice", "run", value)
-        .agg(*(fold.of_values().alias(name) for name, fold in figures.items()))
+        .groupBy("slice", *rule.keys, "run", rule.value)
+        .agg(*(fold.of_values().alias(name) for name, fold in rule.figures.items()))
         .withColumns(
             {
                 "opens_slice": F.col("run") == 1,
-                "previous_value": F.lag(value).over(pieces),
+                "previous_value": F.lag(rule.value).over(pieces),
                 "next_start": F.lead("start_time").over(pieces),
             }
         )
-        .withColumn("lane", F.when(is_final, F.col("slice")))
     )
 
 
-def _join_across_slices(
-    pieces: DataFrame, keys: Sequence[str], value: str, limit: Column, figures: Mapping[str, Fold]
-) -> DataFrame:
+def _join_across_slices(pieces: DataFrame, rule: _RunRule) -> DataFrame:
+    # Final pieces pass through in a lane per slice. The others share their key's null lane.
     opens_slice = F.col("opens_slice")
-    lane = Window.partitionBy(*keys, "lane").orderBy("start_time")
-    previous_value = F.when(opens_slice, F.lag(value).over(lane)).otherwise(F.col("previous_value"))
+    is_final = ~opens_slice & F.isnotnull("next_start")
+    lane = Window.partitionBy("lane", *rule.keys).orderBy("start_time")
+    value_before_slice = F.when(opens_slice, F.lag(rule.value).over(lane))
     return (
-        pieces.withColumns(
+        pieces.withColumn("lane", F.when(is_final, F.col("slice")))
+        .withColumns(
             {
-                "continues": opens_slice & _continues(lane, value, "end_time", "start_time", limit),
-                "previous_value": previous_value,
+                "continues": opens_slice & rule.continues(lane, "start_time", "end_time"),
+                "previous_value": F.coalesce("previous_value", value_before_slice),
                 "next_start": F.coalesce("next_start", F.lead("start_time").over(lane)),
             }
         )
         .withColumn("run", _run_number(lane))
-        .groupBy(*keys, "lane", "run", value)
+        .groupBy("lane", *rule.keys, "run", rule.value)
         .agg(
-            *(fold.aggregate(name).alias(name) for name, fold in figures.items()),
+            *(fold.aggregate(name).alias(name) for name, fold in rule.figures.items()),
             F.min_by("previous_value", "start_time").alias("previous_value"),
             F.max_by("next_start", "start_time").alias("next_start"),
         )
+        .drop("lane", "run")
     )
 
 
-def _continues(window: WindowSpec, value: str, end: str, start: str, limit: Column) -> Column:
-    pause = micros_between(F.lag(end).over(window), start)
-    in_time = F.coalesce(pause <= limit, F.isnotnull(pause))
-    return in_time & F.col(value).eqNullSafe(F.lag(value).over(window))
-
-
 def _run_number(window: WindowSpec) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum((~F.col("continues")).cast("int")).over(so_far)
+    return F.count_if(~F.col("continues")).over(window.rowsBetween(*ROWS_SO_FAR))

@@ -1,7 +1,7 @@
 """Order-dependent work on a unit's readings, without ever giving a whole unit to one task.
 
-One unit may send a third of all readings, so no window here is partitioned by unit alone. A series
-is cut into slices of time, and what a slice needs from its neighbours is copied or carried into it.
+One unit may send a third of all readings, so no window over readings is partitioned by unit alone.
+A series is cut into slices of time, and what a slice needs from others is copied or carried into it.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltrail.functions.measures import is_finite, is_placed
@@ -25,6 +25,9 @@ from voltrail.operators.folds import Fold
 
 SLICE = HOUR
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def device_series(readings: DataFrame, **values: Column | str) -> DataFrame:
     """One row per unit and event time, with the ``values`` of its greatest ``reading_id``.
@@ -33,7 +36,7 @@ def device_series(readings: DataFrame, **values: Column | str) -> DataFrame:
     copies collapse before the shuffle. Numbers and flags keep it hash-based; prefer them to text.
     """
     newest = [F.max_by(value, "reading_id").alias(name) for name, value in values.items()]
-    return readings.where(is_placed()).groupBy("device_id", "event_time").agg(*newest)
+    return readings.where(is_placed()).groupBy("event_time", "device_id").agg(*newest)
 
 
 def measure_series(readings: DataFrame, measure: str) -> DataFrame:
@@ -41,14 +44,21 @@ def measure_series(readings: DataFrame, measure: str) -> DataFrame:
     return device_series(readings, **{measure: measure}).where(is_finite(measure))
 
 
-def overlapping_slices(rows: DataFrame, reach: timedelta, width: timedelta = SLICE) -> DataFrame:
-    """Adds ``slice``, copying each row into the slices that lie within ``reach`` of it.
+def same_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:
+    """The window of one unit's slice. The slice comes first because numbers sort faster than ids."""
+    return Window.partitionBy("slice", *keys)
 
-    A positive reach copies rows forward in time, for looking back; a negative one does the reverse.
-    """
-    own = period_number("event_time", width)
-    farthest = period_number(shifted("event_time", reach), width)
-    return rows.withColumn("slice", F.explode(F.sequence(own, farthest)))
+
+def overlapping_slices(
+    rows: DataFrame,
+    *,
+    earlier: timedelta = timedelta(0),
+    later: timedelta = timedelta(0),
+    width: timedelta = SLICE,
+) -> DataFrame:
+    """Adds ``slice``, copying each row into the slices up to ``earlier`` before and ``later`` after."""
+    first, last = (period_number(shifted("event_time", by), width) for by in (-earlier, later))
+    return rows.withColumn("slice", F.explode(F.sequence(first, last)))
 
 
 def without_overlap(sliced: DataFrame, width: timedelta = SLICE) -> DataFrame:
@@ -57,13 +67,15 @@ def without_overlap(sliced: DataFrame, width: timedelta = SLICE) -> DataFrame:
 
 
 def with_previous(series: DataFrame, within: timedelta, width: timedelta = SLICE) -> DataFrame:
-    """Adds ``previous_<column>`` from the unit's preceding row, if that is at most ``within`` away."""
-    return _with_neighbour(series, "previous", within, width)
+    """Adds ``previous_<column>`` from the unit's preceding row, if at most ``within`` away."""
+    sliced = overlapping_slices(series, later=within, width=width)
+    return without_overlap(_with_neighbour(sliced, "previous", -1, within), width)
 
 
 def with_next(series: DataFrame, within: timedelta, width: timedelta = SLICE) -> DataFrame:
-    """Adds ``next_<column>`` from the unit's following row, if that is at most ``within`` away."""
-    return _with_neighbour(series, "next", -within, width)
+    """Adds ``next_<column>`` from the unit's following row, if at most ``within`` away."""
+    sliced = overlapping_slices(series, earlier=within, width=width)
+    return without_overlap(_with_neighbour(sliced, "next", 1, within), width)
 
 
 def with_trailing(
@@ -72,56 +84,53 @@ def with_trailing(
     """Adds folds over the unit's rows from ``span`` before each row, included, up to the row.
 
     A sliding range frame would aggregate the whole span again for every row, which is quadratic in
-    a unit's reporting rate. Here time is cut into blocks of one span. A trailing span is then the
-    head of the row's own block and the tail of the block before, and both are running aggregates.
+    a unit's reporting rate. Here a slice is one span wide. A trailing span is then the head of the
+    row's own slice and the tail of the slice before, and both are running aggregates.
     """
     carried = F.col("carried") == 1
     doubled = series.withColumn("carried", F.explode(F.lit([0, 1]))).withColumns(
         {
-            "block": period_number("event_time", span) + F.col("carried"),
+            "slice": period_number("event_time", span) + F.col("carried"),
             "place": period_offset("event_time", span) * 2 + F.col("carried"),
         }
     )
-    block = Window.partitionBy("device_id", "block")
-    head = block.orderBy("place").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    tail = block.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
-    figures = {
-        name: fold.combine(fold.of_values(~carried).over(head), fold.of_values(carried).over(tail))
+    head = same_slice().orderBy("place").rowsBetween(*(ROWS_SO_FAR if include_own else EARLIER_ROWS))
+    tail = same_slice().orderBy(F.desc("place")).rowsBetween(*ROWS_SO_FAR)
+    heads = {f"head_{name}": fold.of_values(~carried).over(head) for name, fold in folds.items()}
+    tails = {f"tail_{name}": fold.of_values(carried).over(tail) for name, fold in folds.items()}
+    figures = (
+        fold.combine(F.col(f"head_{name}"), F.col(f"tail_{name}")).alias(name)
         for name, fold in folds.items()
-    }
-    return doubled.withColumns(figures).where(~carried).drop("carried", "block", "place")
+    )
+    return doubled.withColumns(heads | tails).where(~carried).select(*series.columns, *figures)
 
 
-def with_running(
-    rows: DataFrame, order: Sequence[str], name: str, fold: Fold, width: timedelta = SLICE
-) -> DataFrame:
-    """Adds a fold over all of the unit's earlier rows; null for its first row.
+def with_all_later(series: DataFrame, name: str, fold: Fold, width: timedelta = SLICE) -> DataFrame:
+    """Adds ``slice``, and a fold over all of the unit's later rows, which is null for its last.
 
-    ``order`` starts with a time column. Each slice of that time is folded on its own and receives
-    the result of all earlier slices, which a window over one row per slice provides.
+    Each slice is folded on its own and receives the result of all later slices, which a window over
+    one row per slice provides.
     """
-    sliced = rows.withColumn("slice", period_number(order[0], width))
-    slices_before = Window.partitionBy("device_id").orderBy("slice")
-    rows_before = Window.partitionBy("device_id", "slice").orderBy(*order)
-    frame = (Window.unboundedPreceding, -1)
+    # The join implies this filter. Stating it keeps both sides alike, so they share their input.
+    sliced = series.withColumn("slice", period_number("event_time", width)).where("slice IS NOT NULL")
+    later_slices = Window.partitionBy("device_id").orderBy(F.desc("slice")).rowsBetween(*EARLIER_ROWS)
+    later_rows = same_slice().orderBy(F.desc("event_time")).rowsBetween(*EARLIER_ROWS)
     carried = (
-        sliced.groupBy("device_id", "slice")
+        sliced.groupBy("slice", "device_id")
         .agg(fold.of_values().alias(name))
-        .withColumn(name, fold.aggregate(name).over(slices_before.rowsBetween(*frame)))
+        .withColumn(name, fold.aggregate(name).over(later_slices))
     )
-    inside = fold.of_values().over(rows_before.rowsBetween(*frame))
-    joined = sliced.join(carried, ["device_id", "slice"])
-    return joined.withColumn(name, fold.combine(F.col(name), inside)).drop("slice")
+    joined = sliced.join(carried, ["slice", "device_id"])
+    return joined.withColumn(name, fold.combine(F.col(name), fold.of_values().over(later_rows)))
 
 
-def _with_neighbour(series: DataFrame, side: str, reach: timedelta, width: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("device_id", "slice").orderBy("event_time")
-    step = F.lag if side == "previous" else F.lead
-    distance = F.abs(micros_between("event_time", step("event_time").over(in_order)))
-    is_near = distance <= micros(abs(reach))
+def _with_neighbour(sliced: DataFrame, prefix: str, step: int, within: timedelta) -> DataFrame:
+    in_order = same_slice().orderBy("event_time")
     neighbour = {
-        f"{side}_{name}": F.when(is_near, step(name).over(in_order))
-        for name in series.columns
-        if name != "device_id"
+        f"{prefix}_{name}": F.lead(name, step).over(in_order)
+        for name in sliced.columns
+        if name not in ("slice", "device_id")
     }
-    return without_overlap(overlapping_slices(series, reach, width).withColumns(neighbour), width)
+    is_near = F.abs(micros_between("event_time", f"{prefix}_event_time")) <= micros(within)
+    if_near = {name: F.when(is_near, F.col(name)) for name in neighbour}
+    return sliced.withColumns(neighbour).withColumns(if_near)

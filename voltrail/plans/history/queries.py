@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.functions.times import utc
 from voltrail.jobs import backfill, compaction, rollup, tiering
-from voltrail.jobs.sql_service import DEFAULT_DATABASE, DEFAULT_TABLE, SqlService, read_answers
+from voltrail.jobs.sql_service import DEFAULT_DATABASE, history_service, read_answers
 from voltrail.operators.relational import group_count, split_at, union_labelled
 from voltrail.schema import HISTORY_SCHEMA
 from voltrail.sources.catalog import refresh_table, register_table
@@ -50,13 +50,14 @@ def catalog_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default request: any ten rows of the catalogued history, as strings."""
-    return _service(spark, data_dir).query()
+    return history_service(spark, table_path(data_dir, "readings")).query()
 
 
 def sql_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every caller's SQL request, as rows of strings or as a clean failure."""
     output = scratch_folder(spark, "sql_answers")
-    _service(spark, data_dir).answer_all(load_table(spark, data_dir, "sql_requests"), output)
+    service = history_service(spark, table_path(data_dir, "readings"))
+    service.answer_all(load_table(spark, data_dir, "sql_requests"), output)
     return read_answers(spark, output)
 
 
@@ -92,9 +93,3 @@ def history_retention_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
     tiering.store_readings(load_readings(spark, data_dir), tiers["recent"])
     tiering.archive_before(ARCHIVE_BEFORE, **tiers)
     return tiering.tier_report(tiers)
-
-
-def _service(spark: SparkSession, data_dir: str) -> SqlService:
-    path = table_path(data_dir, "readings")
-    register_table(spark, DEFAULT_DATABASE, DEFAULT_TABLE, path, schema=HISTORY_SCHEMA)
-    return SqlService(spark)

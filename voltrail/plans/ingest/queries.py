@@ -1,4 +1,4 @@
-"""Queries that take data in. Streaming ones are stopped part way and restarted for the rest."""
+"""Queries that take data in. Landing streams are stopped part way and restarted for the rest."""
 
 from __future__ import annotations
 
@@ -19,13 +19,13 @@ from voltrail.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, READING_COLUMNS, READ
 from voltrail.sources.catalog import register_table
 from voltrail.sources.files import restore_csv_files
 from voltrail.sources.history import DAY_LEVELS, DAY_PARTITIONS
-from voltrail.sources.tables import load_readings, load_spread, load_table
-from voltrail.sources.topics import EARLIEST, LATEST, FolderTopic
+from voltrail.sources.tables import load_readings, load_spread, load_table, table_path
+from voltrail.sources.topics import EARLIEST, LATEST, FolderTopic, StoredTopic
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.folders import scratch_folder, unique_name
 from voltrail.storage.serving import CatalogServingTable
 from voltrail.streaming import callbacks, current_state, ingest, landing
-from voltrail.streaming.replay import Replay
+from voltrail.streaming.replay import Replay, drain
 
 RESTART_AT = utc(2025, 1, 5, 12)
 DAILY_DELIVERIES = (utc(2025, 1, 5), utc(2025, 1, 6))
@@ -67,9 +67,10 @@ def live_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload above 35 degrees under the declared schema, as shown on the console."""
-    replay = _replay(spark, data_dir, cuts=())
-    replay.run(landing.watch_temperature, replay.topic, replay.output, start=EARLIEST)
-    return BatchFolder(spark, replay.output).read(landing.DECLARED_SCHEMA)
+    topic = StoredTopic(spark, table_path(data_dir, "telemetry_messages"))
+    output, checkpoint = scratch_folder(spark, "hot_readings"), scratch_folder(spark, "checkpoint")
+    drain(landing.watch_temperature, topic, output, checkpoint=checkpoint, start=EARLIEST)
+    return BatchFolder(spark, output).read(landing.DECLARED_SCHEMA)
 
 
 def backlog_replay_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +140,10 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_row_callback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a logging callback, run on the executors for every message, has logged."""
-    replay = _replay(spark, data_dir, cuts=())
-    replay.run(callbacks.for_each_message, replay.topic, callbacks.message_log(spark, replay.output))
-    return callbacks.read_message_log(spark, replay.output)
+    topic = StoredTopic(spark, table_path(data_dir, "telemetry_messages"))
+    log, checkpoint = scratch_folder(spark, "message_log"), scratch_folder(spark, "checkpoint")
+    drain(callbacks.for_each_message, topic, callbacks.message_log(spark, log), checkpoint=checkpoint)
+    return callbacks.read_message_log(spark, log)
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,61 +19,73 @@ from voltrail.streaming.sinks import read_changelog
 TWO_DELIVERIES = (utc(2025, 1, 1, 12),)
 THREE_DELIVERIES = (utc(2024, 12, 31), utc(2025, 1, 3))
 
+_IDENTITY = ("reading_id", "device_id", "event_time")
+
 
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute figures per unit, for the windows that three deliveries have closed."""
-    output = _replay_through(aggregates.emit_window_metrics, spark, data_dir, THREE_DELIVERIES)
+    readings = _history(spark, data_dir, "device_id", "event_time", "temperature", "power_output")
+    output = _replay(readings, aggregates.emit_window_metrics, THREE_DELIVERIES)
     return spark.read.schema(aggregates.WINDOW_SCHEMA).parquet(output)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live view at the end of the stream: each unit's newest reading."""
-    output = _replay_through(aggregates.emit_latest_state, spark, data_dir)
+    output = _replay(load_readings(spark, data_dir), aggregates.emit_latest_state)
     return read_changelog(spark, output, aggregates.LATEST_SCHEMA, ["device_id"])
 
 
 def stream_sliding_fleet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet panel's final figures per status, for ten-minute windows that move every two."""
-    output = _replay_through(aggregates.emit_fleet_panel, spark, data_dir)
+    shown = ("event_time", "status", "temperature", "power_output", "state_of_charge")
+    output = _replay(_history(spark, data_dir, *shown), aggregates.emit_fleet_panel)
     return read_changelog(spark, output, aggregates.PANEL_SCHEMA, ["window_start", "status"])
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are passed downstream: the first arrival of each."""
-    output = _replay_through(deduplicate.pass_first_arrivals, spark, data_dir)
+    output = _replay(load_readings(spark, data_dir), deduplicate.pass_first_arrivals)
     return BatchFolder(spark, output).read(HISTORY_SCHEMA).drop("event_day")
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications sent when a unit starts overheating and when it has cooled."""
-    output = _replay_through(changes.emit_overheat_transitions, spark, data_dir)
+    readings = _history(spark, data_dir, *_IDENTITY, "temperature")
+    output = _replay(readings, changes.emit_overheat_transitions)
     return BatchFolder(spark, output).read(changes.TRANSITION_SCHEMA)
 
 
 def stream_live_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of changes in each unit's status and alerts."""
-    output = _replay_through(changes.emit_live_updates, spark, data_dir)
+    readings = _history(spark, data_dir, *_IDENTITY, "status", "alerts")
+    output = _replay(readings, changes.emit_live_updates)
     return BatchFolder(spark, output).read(changes.UPDATE_SCHEMA)
 
 
 def stream_offline_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices raised when nothing has arrived from a unit for 15 minutes."""
-    output = _replay_through(offline.emit_offline_notices, spark, data_dir)
+    readings = _history(spark, data_dir, "reading_id", "device_id", "status")
+    output = _replay(readings, offline.emit_offline_notices)
     return BatchFolder(spark, output).read(offline.NOTICE_SCHEMA)
 
 
 def stream_faults_after_overheat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault readings that followed a hot reading within five minutes, each with the latest."""
-    output = _replay_through(correlate.emit_faults_after_overheat, spark, data_dir)
+    readings = _history(spark, data_dir, *_IDENTITY, "status", "temperature")
+    output = _replay(readings, correlate.emit_faults_after_overheat)
     return read_changelog(spark, output, correlate.MATCH_SCHEMA, ["reading_id"])
 
 
-def _replay_through(
+def _history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The arrival time and the columns that a job reads, so that a replay copies no others."""
+    return load_readings(spark, data_dir).select("received_at", *columns)
+
+
+def _replay(
+    readings: DataFrame,
     job: Callable[..., StreamingQuery],
-    spark: SparkSession,
-    data_dir: str,
     cuts: Sequence[datetime] = TWO_DELIVERIES,
 ) -> str:
-    replay = Replay(load_readings(spark, data_dir), "received_at", cuts)
+    replay = Replay(readings, "received_at", cuts)
     replay.run(job, replay.topic.stream(), replay.output)
     return replay.output

@@ -15,6 +15,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(load_readings(spark, data_dir))
 
 
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's daily cadence, and the single readings that were lost while it was reporting."""
+    return quality.reporting_completeness(load_readings(spark, data_dir))
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that sent exactly the same value at least ten times in a row."""
     return quality.stuck_sensor_runs(load_readings(spark, data_dir))
@@ -49,6 +54,16 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_lag_report(load_readings(spark, data_dir))
 
 
+def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units whose clocks run fast or were reset, which misplaces their readings in time."""
+    return audits.clock_skew_report(load_readings(spark, data_dir))
+
+
+def resend_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings were sent again each day, and how far each measure was revised."""
+    return audits.audit_resends(load_readings(spark, data_dir))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's load, holes in its offsets and producer retries."""
     return audits.audit_topic_offsets(load_table(spark, data_dir, "telemetry_messages"))

@@ -59,6 +59,11 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_summary(load_readings(spark, data_dir))
 
 
+def alert_chatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each unit's alerts come on and how long they last, to find nuisance alarms."""
+    return alerts.alert_chatter(load_readings(spark, data_dir))
+
+
 def reported_vs_detected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that units report against those their measures warrant: missed and false alarms."""
     rules = load_table(spark, data_dir, "alert_rules")

@@ -39,11 +39,12 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(load_table(spark, data_dir, name))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
     """Deals out rows whose files would keep under half of the cores busy.
 
     Text compresses so well that one split can be minutes of parsing. Large inputs have splits
-    enough, and are not shuffled.
+    enough, and are not shuffled. A stream is ``judged_by`` a batch read of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    splits = (rows if judged_by is None else judged_by).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits * 2 < cores else rows

@@ -1,4 +1,4 @@
-"""Message topics: Kafka, and a folder that stands in for it where there is no broker."""
+"""Message topics: Kafka, and files that stand in for it where there is no broker."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.schema import MESSAGE_SCHEMA
+from voltrail.sources.tables import spread
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location, unique_name
 
@@ -22,9 +23,6 @@ class Topic(Protocol):
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         """The stream of messages. ``start`` applies only while ``checkpoint`` is new."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Sends a batch of (msg_key, msg_value) rows."""
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -53,7 +51,7 @@ class KafkaTopic:
         )
 
     def publish(self, messages: DataFrame) -> None:
-        """Sends every message at least once."""
+        """Sends every (msg_key, msg_value) row at least once."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
@@ -125,6 +123,22 @@ class FolderTopic:
         return max((int(name.partition("=")[2]) for name in self._folder.names()), default=0)
 
 
+@dataclass(frozen=True)
+class StoredTopic:
+    """A Parquet file or folder of messages, streamed where it lies. All of it is backlog."""
+
+    spark: SparkSession
+    path: str
+
+    def subscribe(self, start: str, checkpoint: str) -> DataFrame:
+        if _checked(start) != EARLIEST:
+            raise ValueError(f"stored messages can only be read from the {EARLIEST!r} position")
+        # A file stream wants a folder or a pattern, so the name becomes a pattern of one choice.
+        folder, _, name = Location(self.spark, self.path).uri().rpartition("/")
+        stream = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/{{{name}}}")
+        return spread(stream, judged_by=self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+
+
 def _checked(start: str) -> str:
     if start not in START_POSITIONS:
         raise ValueError(f"start must be {LATEST!r} or {EARLIEST!r}, not {start!r}")

@@ -6,17 +6,16 @@ later than that of all before it, so replays, resends and stale readings change
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import alert_set, is_finite, is_placed
-from voltrail.operators.folds import Fold, highest, lowest, total
-from voltrail.operators.runs import find_runs
-from voltrail.operators.series import with_running
+from voltrail.operators.folds import lowest
+from voltrail.operators.series import EARLIER_ROWS, ROWS_SO_FAR, same_slice, with_all_later
 from voltrail.schema import HOT_CELSIUS
 from voltrail.storage.files import cached
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
@@ -32,8 +31,6 @@ UPDATE_SCHEMA = (
 )
 
 _ARRIVAL = ("received_at", "reading_id")
-_STATE_SCHEMA = "device_id string, event_time timestamp, value {}, earlier_changes bigint"
-_BEFORE_ANY_ARRIVAL = -(2**62)
 
 
 def emit_overheat_transitions(
@@ -56,21 +53,14 @@ def emit_overheat_transitions(
     stream = readings.where(is_placed() & is_finite(temperature)).select(
         "device_id", "event_time", *_ARRIVAL, temperature, is_firing.alias("value")
     )
-
-    @contextmanager
-    def step(batch: DataFrame, state: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        cause = {"cause": lowest(F.struct("event_time", "temperature"))}
-        with _changes(batch, state, first_counts=F.col("value"), folds=cause) as (changes, after):
-            transitions = changes.select(
-                "device_id",
-                "cause.*",
-                F.when(F.col("value"), "firing").otherwise("resolved").alias("transition"),
-                F.shiftright(F.col("change_no") + 1, 1).alias("incident_no"),
-            )
-            yield transitions, after
-
-    state_schema = _STATE_SCHEMA.format("boolean")
-    return run_with_state(stream, step, state_schema, output, checkpoint, interval)
+    columns = [
+        "device_id",
+        "event_time",
+        "temperature",
+        F.when(F.col("value"), "firing").otherwise("resolved").alias("transition"),
+        F.ceil(F.col("change_no") / 2).alias("incident_no"),
+    ]
+    return _emit_changes(stream, F.lit(False), columns, output, checkpoint, interval)
 
 
 def emit_live_updates(
@@ -81,58 +71,114 @@ def emit_live_updates(
     stream = readings.where(is_placed()).select(
         "device_id", "event_time", *_ARRIVAL, shown.alias("value")
     )
+    alerts_before = F.coalesce("previous_value.alerts", F.array())
+    columns = [
+        "device_id",
+        F.col("change_no").alias("update_no"),
+        "event_time",
+        "value.status",
+        F.array_except("value.alerts", alerts_before).alias("raised"),
+        F.array_except(alerts_before, "value.alerts").alias("cleared"),
+    ]
+    return _emit_changes(stream, F.lit(None), columns, output, checkpoint, interval)
+
+
+def _emit_changes(
+    stream: DataFrame,
+    initial_value: Column,
+    columns: list[Column | str],
+    output: str,
+    checkpoint: str,
+    interval: str,
+) -> StreamingQuery:
+    """Appends ``columns`` of the rows that change their unit's ``value``. Null changes nothing.
+
+    The columns may use ``previous_value``, and ``change_no``, which counts a unit's changes from 1.
+    """
 
     @contextmanager
     def step(batch: DataFrame, state: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        alerts_before = F.coalesce("previous_value.alerts", F.array())
-        with _changes(batch, state, first_counts=F.lit(True), folds={}) as (changes, after):
-            updates = changes.select(
-                "device_id",
-                F.col("change_no").alias("update_no"),
-                F.col("start_time").alias("event_time"),
-                "value.status",
-                F.array_except("value.alerts", alerts_before).alias("raised"),
-                F.array_except(alerts_before, "value.alerts").alias("cleared"),
-            )
-            yield updates, after
-
-    state_schema = _STATE_SCHEMA.format("struct<status: string, alerts: array<string>>")
+        # The state enters as one more row per unit. With no arrival, it sorts ahead of all others.
+        rows = batch.unionByName(state, allowMissingColumns=True)
+        with cached(_candidates(_fresh(rows))) as candidates:
+            valued = candidates.where("is_new_value")
+            slices = _slice_summaries(valued, initial_value)
+            yield _numbered(valued, slices).select(columns), _next_state(candidates, slices)
+
+    state_schema = f"device_id string, event_time timestamp, {_value_ddl(stream)}, changes bigint"
     return run_with_state(stream, step, state_schema, output, checkpoint, interval)
 
 
-@contextmanager
-def _changes(
-    batch: DataFrame, state: DataFrame, first_counts: Column, folds: Mapping[str, Fold]
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yields the batch's changes of ``value``, numbered per unit, and the state after them.
+def _fresh(rows: DataFrame) -> DataFrame:
+    """The rows that arrived before every other of their unit with the same or a later event time."""
+    keys = ("event_time", "device_id")
+    rest = [name for name in rows.columns if name not in (*keys, *_ARRIVAL)]
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*_ARRIVAL, *rest)).alias("first"))
+    return (
+        with_all_later(firsts, "first_of_later", lowest("first"))
+        .where(F.isnull("first_of_later") | (F.col("first") < F.col("first_of_later")))
+        .select("slice", *keys, *(f"first.{name}" for name in rest))
+    )
+
+
+def _candidates(fresh: DataFrame) -> DataFrame:
+    """The rows of each slice whose value is new within it, and its last row."""
+    in_order = same_slice().orderBy("event_time")
+    previous_value = F.last("value", ignorenulls=True).over(in_order.rowsBetween(*EARLIER_ROWS))
+    is_last = F.isnull(F.lead("event_time").over(in_order))
+    return (
+        fresh.withColumns({"previous_value": previous_value, "is_last": is_last})
+        .withColumn("is_new_value", F.isnotnull("value") & ~F.equal_null("value", "previous_value"))
+        .where("is_new_value OR is_last")
+    )
+
+
+def _slice_summaries(valued: DataFrame, initial_value: Column) -> DataFrame:
+    """Per slice: the value before it, whether it opens with a change, and the changes up to its end."""
+    in_order = Window.partitionBy("device_id").orderBy("slice")
+    value_before = F.coalesce(F.lag("last_value").over(in_order), initial_value)
+    opens_with_change = F.isnull("changes") & ~F.equal_null("first_value", value_before)
+    own_changes = F.col("values") - 1 + F.coalesce("changes", F.col("opens_with_change").cast("int"))
+    return (
+        valued.groupBy("slice", "device_id")
+        .agg(
+            F.min_by("value", "event_time").alias("first_value"),
+            F.max_by("value", "event_time").alias("last_value"),
+            F.count("*").alias("values"),
+            F.max("changes").alias("changes"),
+        )
+        .withColumns({"value_before": value_before, "opens_with_change": opens_with_change})
+        .withColumn("changes", F.sum(own_changes).over(in_order.rowsBetween(*ROWS_SO_FAR)))
+    )
 
-    A null value changes nothing. ``first_counts`` says whether a unit's very first value is a change.
-    The state enters as one more reading per unit, which arrived before all others.
-    """
-    seeds = state.withColumn("received_at", F.timestamp_micros(F.lit(_BEFORE_ANY_ARRIVAL)))
-    is_change = F.isnull("earlier_changes") & (F.isnotnull("previous_value") | first_counts)
-    weight = F.coalesce("earlier_changes", is_change.cast("bigint"))
 
-    with cached(batch.distinct().unionByName(seeds, allowMissingColumns=True)) as arrivals:
-        fresh = with_running(arrivals, _ARRIVAL, "newest_before", highest("event_time")).where(
-            F.isnull("newest_before") | (F.col("event_time") > F.col("newest_before"))
+def _numbered(valued: DataFrame, slices: DataFrame) -> DataFrame:
+    changes_after = F.row_number().over(same_slice().orderBy(F.desc("event_time"))) - 1
+    return (
+        valued.drop("changes")
+        .join(slices, ["slice", "device_id"], "left")
+        .where(F.isnotnull("previous_value") | F.col("opens_with_change"))
+        .withColumns(
+            {
+                "change_no": F.col("changes") - changes_after,
+                "previous_value": F.coalesce("previous_value", "value_before"),
+            }
         )
-        runs = find_runs(
-            fresh.where(F.isnotnull("value")),
-            "value",
-            folds={"earlier_changes": highest("earlier_changes"), **folds},
+    )
+
+
+def _next_state(candidates: DataFrame, slices: DataFrame) -> DataFrame:
+    times = candidates.select("device_id", "event_time")
+    return (
+        slices.unionByName(times, allowMissingColumns=True)
+        .groupBy("device_id")
+        .agg(
+            F.max("event_time").alias("event_time"),
+            F.max_by("last_value", "slice").alias("value"),
+            F.max("changes").alias("changes"),
         )
-        with cached(runs):
-            numbered = with_running(runs, ["start_time"], "before", total(weight))
-            changes = numbered.where(is_change).withColumn("change_no", F.zeroifnull("before") + 1)
-            after = (
-                runs.select("device_id", "start_time", "value", weight.alias("weight"))
-                .unionByName(arrivals.select("device_id", "event_time"), allowMissingColumns=True)
-                .groupBy("device_id")
-                .agg(
-                    F.max("event_time").alias("event_time"),
-                    F.max_by("value", "start_time").alias("value"),
-                    F.sum("weight").alias("earlier_changes"),
-                )
-            )
-            yield changes, after
+    )
+
+
+def _value_ddl(stream: DataFrame) -> str:
+    return f"value {stream.schema['value'].dataType.simpleString()}"

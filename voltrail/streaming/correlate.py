@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import has_status, is_hot, is_placed
-from voltrail.functions.times import MINUTE, period_number, shifted, utc_date
+from voltrail.functions.times import MINUTE, numbered_period_start, period_number, shifted, utc_date
 from voltrail.operators.relational import on_days_of
-from voltrail.operators.series import SLICE, overlapping_slices, without_overlap
+from voltrail.operators.series import (
+    EARLIER_ROWS,
+    SLICE,
+    overlapping_slices,
+    same_slice,
+    without_overlap,
+)
 from voltrail.schema import FAULT, OPERATIONAL
 from voltrail.storage.batches import BatchFolder
 from voltrail.streaming import sinks
@@ -69,27 +75,27 @@ def emit_faults_after_overheat(
 
 def _around(earlier: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:
     """The earlier events in those slices of their unit that lie within ``reach`` of a new one."""
-    ends = shifted("event_time", -reach), shifted("event_time", reach)
-    days = new.select(F.explode(F.sequence(*map(utc_date, ends))).alias("event_day"))
-    slices = F.explode(F.sequence(*(period_number(end, SLICE) for end in ends)))
-    touched = new.select("device_id", slices.alias("slice")).distinct()
-    candidates = on_days_of(earlier, days, "event_day")
-    sliced = candidates.withColumn("slice", period_number("event_time", SLICE))
-    return sliced.join(touched, ["device_id", "slice"], "left_semi").drop("slice")
+    touched = overlapping_slices(new, earlier=reach, later=reach).select("slice", "device_id")
+    days = touched.withColumn("event_day", utc_date(numbered_period_start(F.col("slice"), SLICE)))
+    return (
+        on_days_of(earlier, days, "event_day")
+        .withColumn("slice", period_number("event_time", SLICE))
+        .join(touched.distinct(), touched.columns, "left_semi")
+        .drop("slice")
+    )
 
 
 def _matches(events: DataFrame, within: timedelta) -> DataFrame:
     """Each fault's match, with the ``batch_id`` in which its later side first arrived."""
-    keys = ["device_id", "event_time"]
+    keys = ["event_time", "device_id"]
     as_hot = F.struct("event_time", "reading_id", "temperature", (-F.col("batch_id")).alias("age"))
     instants = events.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_fault"), as_hot)).alias("hot"),
         F.bool_or("is_fault").alias("has_fault"),
     )
-    in_order = Window.partitionBy("device_id", "slice").orderBy("event_time")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    latest_hot = F.last("hot", ignorenulls=True).over(before)
-    preceded = without_overlap(overlapping_slices(instants, within).withColumn("hot", latest_hot))
+    before = same_slice().orderBy("event_time").rowsBetween(*EARLIER_ROWS)
+    sliced = overlapping_slices(instants, later=within)
+    preceded = without_overlap(sliced.withColumn("hot", F.last("hot", ignorenulls=True).over(before)))
     in_time = F.col("has_fault") & (F.col("event_time") <= shifted("hot.event_time", within))
     faults = events.where("is_fault").groupBy(*keys, "reading_id")
     return (

@@ -57,7 +57,7 @@ def emit_offline_notices(
 def _last_contacts(contacts: DataFrame, silence: timedelta) -> DataFrame:
     """The contacts that no other follows within ``silence``."""
     # No silence fits inside a period of its own length, so only each period's ends matter.
-    periods = contacts.groupBy("device_id", period_number("received_at", silence)).agg(
+    periods = contacts.groupBy(period_number("received_at", silence), "device_id").agg(
         F.min("received_at").alias("first_heard"), F.max(F.struct(*_CONTACT)).alias("last")
     )
     next_heard = F.lead("first_heard").over(Window.partitionBy("device_id").orderBy("first_heard"))

@@ -15,6 +15,15 @@ from voltrail.storage.folders import Location, scratch_folder
 from voltrail.streaming.sinks import AVAILABLE_NOW
 
 
+def drain(job: Callable[..., StreamingQuery], *arguments: object, **options: object) -> None:
+    """Runs a streaming job over what has arrived so far, and waits for it to stop."""
+    query = job(*arguments, interval=AVAILABLE_NOW, **options)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 class Replay:
     """Delivers a table's rows, unchanged, to a folder topic in the order in which they arrived.
 
@@ -51,8 +60,4 @@ class Replay:
         """
         while self._pending:
             self.deliver()
-            query = job(*arguments, checkpoint=self.checkpoint, interval=AVAILABLE_NOW, **options)
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+            drain(job, *arguments, checkpoint=self.checkpoint, **options)
