@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 
 import pytest
@@ -119,13 +118,12 @@ def test_imports_quarantine_what_they_cannot_read_with_its_text(spark, tmp_path)
         assert rows(quarantined.select("raw_text")) == [('{"cut',)]
 
 
-def test_the_inspection_job_replaces_its_output_and_reports_its_size(spark, tmp_path, caplog):
+def test_the_inspection_job_replaces_its_output_and_reports_its_size(spark, tmp_path, capsys):
     source, output = tmp_path / "visits.csv", str(tmp_path / "counts")
     # The last line's quoting is broken on purpose.
     source.write_text('Name,Violation Type\nInn,RED\nInn,RED\nInn,red\n,RED\nBar,BLUE\n"Open,RED\n')
-    with caplog.at_level(logging.INFO, "voltrail"):
-        for _ in range(2):
-            counts = count_red_violations(spark, str(source), output)
+    for _ in range(2):
+        counts = count_red_violations(spark, str(source), output)
     assert_rows(counts, [("Inn", 2), (None, 1)])
     assert spark.table("restaurant_violations").columns == ["name", "violation_type"]
-    assert "2 names with red violations" in caplog.text
+    assert "2 names with red violations" in capsys.readouterr().out

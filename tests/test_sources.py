@@ -68,13 +68,14 @@ def test_only_input_with_few_splits_is_dealt_out(spark):
     assert ("Exchange" in physical_plan(spread(spark.range(0, 100, 1, 1)))) == (cores > 2)
 
 
-@pytest.mark.parametrize("lines_per_file", [1, 2, 100])
-def test_restored_csv_files_each_have_the_header(spark, tmp_path, lines_per_file):
+@pytest.mark.parametrize("tasks", [1, 2, 20])
+def test_restored_csv_files_each_have_the_header(spark, tmp_path, tasks):
     texts = ["Name,Kind", '"a, ""b""",x', "", " c ,y", ",z", "d"]
     lines = [{"file_id": 1, "line_no": no, "line_text": text} for no, text in enumerate(texts, 1)]
-    path = str(tmp_path / "csv")
-    files.restore_csv_files(table(spark, "inspection_lines", lines), path, lines_per_file)
-    assert_rows(files.read_csv(spark, path), [('a, "b"', "x"), (" c ", "y"), (None, "z"), ("d", None)])
+    stored, path = table(spark, "inspection_lines", lines), str(tmp_path / "csv")
+    files.restore_csv_files(stored.repartition(tasks), path, ["Name", "Kind"])
+    expected = [('a, "b"', "x"), (" c ", "y"), (None, "z"), ("d", None)]
+    assert_rows(files.read_csv(spark, path), expected)
 
 
 def test_json_is_read_as_lines_or_as_one_array(spark, tmp_path):

@@ -27,6 +27,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
 }
 _QUOTED_NUMBER = r"^ -?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _MARKED_STRING = r'" ((?:[^"\\]++|\\.)*+")'

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +11,21 @@ from voltrail.sources.files import read_csv
 from voltrail.storage.files import write_parquet
 
 # The CSV columns that the job uses, their names in the view, and the view that callers query.
-COLUMNS = {"Name": "name", "Violation Type": "violation_type"}
+USED_COLUMNS = {"Name": "name", "Violation Type": "violation_type"}
 VIEW = "restaurant_violations"
 
-logger = logging.getLogger(__name__)
 
+def count_red_violations(
+    spark: SparkSession, source: str, output: str, layout: Sequence[str] | None = None
+) -> DataFrame:
+    """Replaces ``output`` with the number of red violations per name, and returns it read back.
 
-def count_red_violations(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Replaces ``output`` with the number of red violations per name, and returns it read back."""
-    select_rename(read_csv(spark, source), COLUMNS).createOrReplaceTempView(VIEW)
+    Columns are found by the files' header, unless their ``layout`` is known.
+    """
+    select_rename(read_csv(spark, source, layout), USED_COLUMNS).createOrReplaceTempView(VIEW)
     red = equality_filter(spark.table(VIEW), "violation_type", "RED")
     counts = group_count(red, ["name"], "total_red_violations")
     write_parquet(counts, output, mode="overwrite")
     stored = spark.read.schema(counts.schema).parquet(output)
-    logger.info("%d names with red violations written to %s", stored.count(), output)
+    print(f"{stored.count()} names with red violations are in {output}")
     return stored

@@ -19,7 +19,13 @@ from voltrail.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, READING_COLUMNS, READ
 from voltrail.sources.catalog import register_table
 from voltrail.sources.files import restore_csv_files
 from voltrail.sources.history import DAY_LEVELS, DAY_PARTITIONS
-from voltrail.sources.tables import load_readings, load_spread, load_table, table_path
+from voltrail.sources.tables import (
+    INSPECTION_LAYOUT,
+    load_readings,
+    load_spread,
+    load_table,
+    table_path,
+)
 from voltrail.sources.topics import EARLIEST, LATEST, FolderTopic, StoredTopic
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.folders import scratch_folder, unique_name
@@ -180,8 +186,9 @@ def quoted_lines_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def red_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red violations per restaurant name, from the CSV files whose lines the table holds."""
     folder = scratch_folder(spark, "inspections")
-    restore_csv_files(load_table(spark, data_dir, "inspection_lines"), f"{folder}/csv")
-    return count_red_violations(spark, f"{folder}/csv", f"{folder}/counts")
+    lines = load_table(spark, data_dir, "inspection_lines")
+    restore_csv_files(lines, f"{folder}/csv", INSPECTION_LAYOUT)
+    return count_red_violations(spark, f"{folder}/csv", f"{folder}/counts", INSPECTION_LAYOUT)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.operators.relational import place_in_task, quoted
+
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads headered CSV files with every column a string. In quotes, ``""`` stands for ``"``."""
-    return spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True)
+def read_csv(spark: SparkSession, path: str, layout: Sequence[str] | None = None) -> DataFrame:
+    """Reads headered CSV files with every column a string. In quotes, ``""`` stands for ``"``.
+
+    Columns are named by the header, or by ``layout`` if it is known.
+    """
+    schema = ", ".join(f"{quoted(name)} string" for name in layout) if layout else None
+    return spark.read.csv(path, schema=schema, header=True, escape='"')
 
 
 def read_json(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
@@ -32,21 +40,13 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
-    """Unpacks a table of (file_id, line_no, line_text) into headered CSV files in a new folder.
+def restore_csv_files(lines: DataFrame, path: str, layout: Sequence[str]) -> None:
+    """Unpacks a table of the lines of CSV files with one ``layout`` into a new folder.
 
-    A long file is cut into parts that each start with its header, so that no task writes it whole.
+    Each task writes its lines as one file under that header, so a long file needs no shuffle.
     """
-    is_header = F.col("line_no") == 1
-    parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_file))
-    later_parts = parts.where(F.col("part") != 1 // lines_per_file).select("file_id", "part")
-    headers = lines.where(is_header).join(later_parts.distinct(), "file_id")
-    (
-        parts.unionByName(headers)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", ~is_header, "line_no")
-        .select("file_id", "part", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_id", "part")
-        .text(path)
-    )
+    text = F.col("line_text")
+    with_header = F.concat(F.lit(",".join(layout) + "\n"), text)
+    body = lines.where(F.col("line_no") != 1)
+    headed = body.select(F.when(place_in_task() == 0, with_header).otherwise(text))
+    headed.write.option("maxRecordsPerFile", 0).text(path)

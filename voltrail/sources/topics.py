@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.operators.relational import MAX_TASK_ROWS, place_in_task
 from voltrail.schema import MESSAGE_SCHEMA
 from voltrail.sources.tables import spread
 from voltrail.storage.files import write_parquet
@@ -16,8 +17,6 @@ from voltrail.storage.folders import Location, unique_name
 
 LATEST, EARLIEST = START_POSITIONS = ("latest", "earliest")
 
-_ROW_BITS = 33
-
 
 class Topic(Protocol):
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
@@ -95,10 +94,9 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Adds all messages or none. Each task's messages form one topic partition."""
-        row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
         stamped = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (row_in_task + (self._last_segment() << _ROW_BITS)).alias("msg_offset"),
+            (place_in_task() + self._last_segment() * MAX_TASK_ROWS).alias("msg_offset"),
             F.current_timestamp().alias("broker_time"),
             "msg_key",
             "msg_value",

@@ -6,8 +6,7 @@ later than that of all before it, so replays, resends and stale readings change
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +16,8 @@ from voltrail.functions.measures import alert_set, is_finite, is_placed
 from voltrail.operators.folds import lowest
 from voltrail.operators.series import EARLIER_ROWS, ROWS_SO_FAR, same_slice, with_all_later
 from voltrail.schema import HOT_CELSIUS
-from voltrail.storage.files import cached
+from voltrail.streaming.digests import run_with_digest
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
-from voltrail.streaming.unit_state import run_with_state
 
 TRANSITION_SCHEMA = (
     "device_id string, event_time timestamp, temperature double, transition string, "
@@ -30,6 +28,7 @@ UPDATE_SCHEMA = (
     "raised array<string>, cleared array<string>"
 )
 
+_INSTANT = ("event_time", "device_id")
 _ARRIVAL = ("received_at", "reading_id")
 
 
@@ -51,7 +50,7 @@ def emit_overheat_transitions(
     temperature = F.col("temperature")
     is_firing = F.when(temperature > fire_above, True).when(temperature <= resolve_at, False)
     stream = readings.where(is_placed() & is_finite(temperature)).select(
-        "device_id", "event_time", *_ARRIVAL, temperature, is_firing.alias("value")
+        *_INSTANT, *_ARRIVAL, temperature, is_firing.alias("value")
     )
     columns = [
         "device_id",
@@ -60,7 +59,8 @@ def emit_overheat_transitions(
         F.when(F.col("value"), "firing").otherwise("resolved").alias("transition"),
         F.ceil(F.col("change_no") / 2).alias("incident_no"),
     ]
-    return _emit_changes(stream, F.lit(False), columns, output, checkpoint, interval)
+    digest = _ValueChanges(stream, columns, initial_value=F.lit(False))
+    return run_with_digest(stream, digest, output, checkpoint, interval)
 
 
 def emit_live_updates(
@@ -68,9 +68,7 @@ def emit_live_updates(
 ) -> StreamingQuery:
     """Feeds dashboards with each unit's new status and the alerts that it raised or cleared."""
     shown = F.struct("status", alert_set().alias("alerts"))
-    stream = readings.where(is_placed()).select(
-        "device_id", "event_time", *_ARRIVAL, shown.alias("value")
-    )
+    stream = readings.where(is_placed()).select(*_INSTANT, *_ARRIVAL, shown.alias("value"))
     alerts_before = F.coalesce("previous_value.alerts", F.array())
     columns = [
         "device_id",
@@ -80,105 +78,99 @@ def emit_live_updates(
         F.array_except("value.alerts", alerts_before).alias("raised"),
         F.array_except(alerts_before, "value.alerts").alias("cleared"),
     ]
-    return _emit_changes(stream, F.lit(None), columns, output, checkpoint, interval)
+    digest = _ValueChanges(stream, columns, initial_value=F.lit(None))
+    return run_with_digest(stream, digest, output, checkpoint, interval)
 
 
-def _emit_changes(
-    stream: DataFrame,
-    initial_value: Column,
-    columns: list[Column | str],
-    output: str,
-    checkpoint: str,
-    interval: str,
-) -> StreamingQuery:
-    """Appends ``columns`` of the rows that change their unit's ``value``. Null changes nothing.
+@dataclass(frozen=True)
+class _ValueChanges:
+    """Finds the rows of a stream that change their unit's ``value``. Null changes nothing.
 
-    The columns may use ``previous_value``, and ``change_no``, which counts a unit's changes from 1.
+    The digest has, per unit and slice of event time, the rows whose value is new within the slice,
+    and its last row. The result ``columns`` may use the stream's, ``previous_value``, and
+    ``change_no``, which counts a unit's changes from 1.
     """
 
-    @contextmanager
-    def step(batch: DataFrame, state: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        # The state enters as one more row per unit. With no arrival, it sorts ahead of all others.
-        rows = batch.unionByName(state, allowMissingColumns=True)
-        with cached(_candidates(_fresh(rows))) as candidates:
-            valued = candidates.where("is_new_value")
-            slices = _slice_summaries(valued, initial_value)
-            yield _numbered(valued, slices).select(columns), _next_state(candidates, slices)
-
-    state_schema = f"device_id string, event_time timestamp, {_value_ddl(stream)}, changes bigint"
-    return run_with_state(stream, step, state_schema, output, checkpoint, interval)
-
-
-def _fresh(rows: DataFrame) -> DataFrame:
-    """The rows that arrived before every other of their unit with the same or a later event time."""
-    keys = ("event_time", "device_id")
-    rest = [name for name in rows.columns if name not in (*keys, *_ARRIVAL)]
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*_ARRIVAL, *rest)).alias("first"))
-    return (
-        with_all_later(firsts, "first_of_later", lowest("first"))
-        .where(F.isnull("first_of_later") | (F.col("first") < F.col("first_of_later")))
-        .select("slice", *keys, *(f"first.{name}" for name in rest))
-    )
-
+    stream: DataFrame
+    columns: list[Column | str]
+    initial_value: Column
 
-def _candidates(fresh: DataFrame) -> DataFrame:
-    """The rows of each slice whose value is new within it, and its last row."""
-    in_order = same_slice().orderBy("event_time")
-    previous_value = F.last("value", ignorenulls=True).over(in_order.rowsBetween(*EARLIER_ROWS))
-    is_last = F.isnull(F.lead("event_time").over(in_order))
-    return (
-        fresh.withColumns({"previous_value": previous_value, "is_last": is_last})
-        .withColumn("is_new_value", F.isnotnull("value") & ~F.equal_null("value", "previous_value"))
-        .where("is_new_value OR is_last")
-    )
+    @property
+    def schema(self) -> str:
+        return (
+            f"{self.stream.drop(*_ARRIVAL).schema.toNullable().toDDL()}, changes bigint, "
+            f"previous_value {self.stream.schema['value'].dataType.simpleString()}, "
+            "slice bigint, is_new_value boolean"
+        )
 
+    def advance(self, digest: DataFrame, batch: DataFrame) -> DataFrame:
+        in_order = same_slice().orderBy("event_time")
+        previous = F.last("value", ignorenulls=True).over(in_order.rowsBetween(*EARLIER_ROWS))
+        is_last = F.isnull(F.lead("event_time").over(in_order))
+        is_new_value = F.isnotnull("value") & ~F.equal_null("value", "previous_value")
+        return (
+            _fresh(batch.unionByName(self._standing(digest), allowMissingColumns=True))
+            .withColumns({"previous_value": previous, "is_last": is_last})
+            .withColumn("is_new_value", is_new_value)
+            .where("is_new_value OR is_last")
+            .drop("is_last")
+        )
 
-def _slice_summaries(valued: DataFrame, initial_value: Column) -> DataFrame:
-    """Per slice: the value before it, whether it opens with a change, and the changes up to its end."""
-    in_order = Window.partitionBy("device_id").orderBy("slice")
-    value_before = F.coalesce(F.lag("last_value").over(in_order), initial_value)
-    opens_with_change = F.isnull("changes") & ~F.equal_null("first_value", value_before)
-    own_changes = F.col("values") - 1 + F.coalesce("changes", F.col("opens_with_change").cast("int"))
-    return (
-        valued.groupBy("slice", "device_id")
-        .agg(
-            F.min_by("value", "event_time").alias("first_value"),
-            F.max_by("value", "event_time").alias("last_value"),
-            F.count("*").alias("values"),
-            F.max("changes").alias("changes"),
+    def results(self, digest: DataFrame) -> DataFrame:
+        changes_after = F.row_number().over(same_slice().orderBy(F.desc("event_time"))) - 1
+        numbering = {
+            "change_no": F.col("changes_so_far") - changes_after,
+            "previous_value": F.coalesce("previous_value", "value_before"),
+        }
+        return (
+            digest.where("is_new_value")
+            .join(self._slices(digest), ["slice", "device_id"])
+            .where("previous_value IS NOT NULL OR opens_with_change")
+            .withColumns(numbering)
+            .select(self.columns)
         )
-        .withColumns({"value_before": value_before, "opens_with_change": opens_with_change})
-        .withColumn("changes", F.sum(own_changes).over(in_order.rowsBetween(*ROWS_SO_FAR)))
-    )
 
+    def _slices(self, digest: DataFrame) -> DataFrame:
+        """One row per unit and slice, which ties the slice to those before it."""
+        in_order = Window.partitionBy("device_id").orderBy("slice")
+        before = F.last("last_value", ignorenulls=True).over(in_order.rowsBetween(*EARLIER_ROWS))
+        if_new = F.when(F.col("is_new_value"), F.col("event_time"))
+        differs = F.isnotnull("first_value") & ~F.equal_null("first_value", "value_before")
+        opening = F.coalesce("carried_changes", F.col("opens_with_change").cast("int"))
+        so_far = F.sum(opening + F.col("inner_changes")).over(in_order.rowsBetween(*ROWS_SO_FAR))
+        return (
+            digest.groupBy("slice", "device_id")
+            .agg(
+                F.min_by("value", if_new).alias("first_value"),
+                F.max_by("value", if_new).alias("last_value"),
+                F.max("event_time").alias("last_time"),
+                F.max("changes").alias("carried_changes"),
+                F.greatest(F.count(if_new) - 1, F.lit(0)).alias("inner_changes"),
+            )
+            .withColumn("value_before", F.coalesce(before, self.initial_value))
+            .withColumn("opens_with_change", F.isnull("carried_changes") & differs)
+            .withColumn("changes_so_far", so_far)
+        )
 
-def _numbered(valued: DataFrame, slices: DataFrame) -> DataFrame:
-    changes_after = F.row_number().over(same_slice().orderBy(F.desc("event_time"))) - 1
-    return (
-        valued.drop("changes")
-        .join(slices, ["slice", "device_id"], "left")
-        .where(F.isnotnull("previous_value") | F.col("opens_with_change"))
-        .withColumns(
-            {
-                "change_no": F.col("changes") - changes_after,
-                "previous_value": F.coalesce("previous_value", "value_before"),
-            }
+    def _standing(self, digest: DataFrame) -> DataFrame:
+        """Each unit's state as one more row. It has no arrival, so it ranks ahead of all others."""
+        return (
+            self._slices(digest)
+            .groupBy("device_id")
+            .agg(
+                F.max("last_time").alias("event_time"),
+                F.max_by(F.coalesce("last_value", "value_before"), "slice").alias("value"),
+                F.max("changes_so_far").alias("changes"),
+            )
         )
-    )
 
 
-def _next_state(candidates: DataFrame, slices: DataFrame) -> DataFrame:
-    times = candidates.select("device_id", "event_time")
+def _fresh(rows: DataFrame) -> DataFrame:
+    """The rows that arrived before all others of their unit with the same or a later time."""
+    rest = [name for name in rows.columns if name not in (*_INSTANT, *_ARRIVAL)]
+    firsts = rows.groupBy(*_INSTANT).agg(F.min(F.struct(*_ARRIVAL, *rest)).alias("first"))
     return (
-        slices.unionByName(times, allowMissingColumns=True)
-        .groupBy("device_id")
-        .agg(
-            F.max("event_time").alias("event_time"),
-            F.max_by("last_value", "slice").alias("value"),
-            F.max("changes").alias("changes"),
-        )
+        with_all_later(firsts, "first_of_later", lowest("first"))
+        .where(F.isnull("first_of_later") | (F.col("first") < F.col("first_of_later")))
+        .select("slice", *_INSTANT, *(f"first.{name}" for name in rest))
     )
-
-
-def _value_ddl(stream: DataFrame) -> str:
-    return f"value {stream.schema['value'].dataType.simpleString()}"

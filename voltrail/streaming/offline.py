@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.times import MINUTE, period_number, shifted
-from voltrail.storage.files import cached
+from voltrail.streaming.digests import run_with_digest
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
-from voltrail.streaming.unit_state import run_with_state
 
 NOTICE_SCHEMA = "device_id string, last_heard timestamp, offline_at timestamp, last_status string"
 
 _CONTACT = ("received_at", "reading_id", "status")
-_STATE_SCHEMA = "device_id string, received_at timestamp, reading_id bigint, status string"
 
 
 def emit_offline_notices(
@@ -32,34 +29,40 @@ def emit_offline_notices(
     """Appends one notice each time that nothing has arrived from a unit for more than ``silence``.
 
     Readings arrive in order of ``received_at``, and the greatest one so far is the stream's clock,
-    so a replay gives the same notices as the live run. The state is the last contact with each unit
-    that is still online.
+    so a replay gives the same notices as the live run.
     """
-    offline_at = shifted("received_at", silence)
+    stream = readings.select("device_id", *_CONTACT)
+    return run_with_digest(stream, _LastContacts(silence), output, checkpoint, interval)
 
-    @contextmanager
-    def step(batch: DataFrame, online: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        with cached(_last_contacts(batch.unionByName(online), silence)) as contacts:
-            clock = contacts.agg(F.max("received_at")).scalar()
-            units = contacts.where(F.isnotnull("device_id"))
-            notices = units.where(offline_at < clock).select(
-                "device_id",
-                F.col("received_at").alias("last_heard"),
-                offline_at.alias("offline_at"),
-                F.col("status").alias("last_status"),
-            )
-            yield notices, units.where(offline_at >= clock)
 
-    stream = readings.select("device_id", *_CONTACT)
-    return run_with_state(stream, step, _STATE_SCHEMA, output, checkpoint, interval)
+@dataclass(frozen=True)
+class _LastContacts:
+    """The contacts that no other has followed in time. Those not yet overdue are carried on."""
+
+    silence: timedelta
+    schema = "device_id string, received_at timestamp, reading_id bigint, status string"
+
+    def advance(self, digest: DataFrame, batch: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("device_id").orderBy("first_heard")
+        in_time = F.lead("first_heard").over(in_order) <= shifted("last.received_at", self.silence)
+        # No silence fits inside a period of its own length, so only each period's ends matter.
+        return (
+            batch.unionByName(digest.where(~self._is_overdue(digest)))
+            .groupBy(period_number("received_at", self.silence), "device_id")
+            .agg(F.min("received_at").alias("first_heard"), F.max(F.struct(*_CONTACT)).alias("last"))
+            .withColumn("is_followed", in_time.eqNullSafe(True))
+            .where("NOT is_followed")
+            .select("device_id", "last.*")
+        )
 
+    def results(self, digest: DataFrame) -> DataFrame:
+        return digest.where(F.isnotnull("device_id") & self._is_overdue(digest)).select(
+            "device_id",
+            F.col("received_at").alias("last_heard"),
+            shifted("received_at", self.silence).alias("offline_at"),
+            F.col("status").alias("last_status"),
+        )
 
-def _last_contacts(contacts: DataFrame, silence: timedelta) -> DataFrame:
-    """The contacts that no other follows within ``silence``."""
-    # No silence fits inside a period of its own length, so only each period's ends matter.
-    periods = contacts.groupBy(period_number("received_at", silence), "device_id").agg(
-        F.min("received_at").alias("first_heard"), F.max(F.struct(*_CONTACT)).alias("last")
-    )
-    next_heard = F.lead("first_heard").over(Window.partitionBy("device_id").orderBy("first_heard"))
-    in_time = (next_heard <= shifted("last.received_at", silence)).eqNullSafe(True)
-    return periods.withColumn("in_time", in_time).where("NOT in_time").select("device_id", "last.*")
+    def _is_overdue(self, digest: DataFrame) -> Column:
+        clock = digest.agg(F.max("received_at")).scalar()
+        return shifted("received_at", self.silence) < clock
