@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame, reading, readings
 from tests.support.compare import assert_rows, rows
+from tests.support.crashes import crash_after
 from voltrail.schema import READING_COLUMNS
 from voltrail.session import scoped_settings
 from voltrail.storage import versioned
-from voltrail.storage.batches import BatchFolder
+from voltrail.storage.batches import BatchFolder, DailyBatchFolder
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location, scratch_folder
 from voltrail.storage.serving import CatalogServingTable, JdbcServingTable
@@ -72,7 +73,17 @@ def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         folder.append(failing_rows(spark), 1)
     assert folder.append(spark.range(1), 1)
-    assert rows(folder.read_numbered("id bigint")) == [(0, 0), (0, 1), (1, 0)]
+    assert rows(folder.read("id bigint, batch_id bigint")) == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_a_daily_batch_that_was_half_published_is_completed(spark, tmp_path):
+    folder = DailyBatchFolder(spark, str(tmp_path))
+    batch = frame(spark, "id int, event_day date", [(1, MONDAY), (2, TUESDAY), (3, None)])
+    with crash_after(Location, "publish_as"):
+        folder.append(batch, 0)
+    days = folder.append(batch, 0)
+    assert rows(folder.read("id int")) == rows(folder.read("id int", days)) == [(1,), (2,), (3,)]
+    assert rows(folder.read("id int", [str(TUESDAY), "1999-01-01"])) == [(2,)]
 
 
 def test_a_failed_rewrite_leaves_the_earlier_version(spark, tmp_path):

@@ -84,15 +84,6 @@ def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataF
     return [rows.where(~start & end) for start, end in pairwise(before)]
 
 
-def on_days_of(rows: DataFrame, other: DataFrame, day: str) -> DataFrame:
-    """Keeps the rows whose date column ``day`` has a value, or null, that it has in ``other``.
-
-    The dates become literals, so that the other partitions of ``rows`` are pruned.
-    """
-    dates, has_null = other.agg(F.collect_set(F.unix_date(day)), F.bool_or(F.isnull(day))).first()
-    return rows.where(F.unix_date(day).isin(dates) | (F.isnull(day) & bool(has_null)))
-
-
 def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Adds costly columns so that each is computed once per row.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,24 +33,22 @@ def register_table(
     """Registers files where they lie as an external table, and returns its qualified name.
 
     Without a ``schema`` the data columns are taken from the files. ``partitions`` maps directory
-    levels to their types; as strings they keep values like ``01``. An earlier registration under
-    the same name is replaced, which touches no file. A table that owns its files is never replaced.
+    levels to their types; as strings they keep values like ``01``. Registering again only refreshes
+    the table. A different registration of the name is replaced, which touches no file; a table that
+    owns its files is never replaced.
     """
     name, partitions = qualified_name(database, table), partitions or {}
     if schema is None:
         schema = spark.read.load(path, format=file_format).drop(*partitions).schema.toDDL()
     columns = ", ".join([schema, *(f"{quoted(key)} {kind}" for key, kind in partitions.items())])
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
+    location = _literal(Location(spark, path).uri())
 
     _create_database(spark, database)
-    _unregister(spark, name)
-    with scoped_settings(spark, _AS_PLAIN_FOLDER):
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING {quoted(file_format)} {layout} "
-            f"LOCATION {_literal(Location(spark, path).uri())}"
-        )
+    _define(spark, name, f"({columns}) USING {quoted(file_format)} {layout} LOCATION {location}")
     if partitions:
-        refresh_table(spark, name)
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     return name
 
 
@@ -66,12 +65,17 @@ def _create_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table")
-    spark.sql(f"DROP TABLE {name}")
+def _define(spark: SparkSession, name: str, definition: str) -> None:
+    label = f"registration {hashlib.sha256(definition.encode()).hexdigest()}"
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.description == label:
+            return
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    with scoped_settings(spark, _AS_PLAIN_FOLDER):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} COMMENT {_literal(label)}")
 
 
 def _literal(text: str) -> str:

@@ -1,45 +1,38 @@
-"""An append-only Parquet folder in which a batch that is delivered twice is stored once."""
+"""Append-only Parquet folders in which a batch that is delivered twice is stored once.
+
+Both are plain partitioned Parquet, which any reader can use. Files are written under a hidden name
+and then renamed into place, which needs a file system with atomic renames.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.storage.files import write_parquet
-from voltrail.storage.folders import Location, unique_name
+from voltrail.storage.files import read_folders, write_parquet
+from voltrail.storage.folders import Location, OwnedFolders, unique_name
 
 
 class BatchFolder:
-    """Plain Parquet under ``batch_id=N`` directories, which any reader can use.
-
-    A batch is written under a hidden name and then renamed, so readers never see part of one. This
-    needs a file system with atomic renames.
-    """
+    """One ``batch_id=N`` directory per batch, which appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.location = Location(spark, path)
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Stores a batch unless it is there already. Returns whether it was written."""
         target = self._batch(batch_id)
         if target.exists():
             return False
         draft = self.location / unique_name("_draft")
-        write_parquet(rows, draft.path, partition_by=partition_by)
+        write_parquet(rows, draft.path)
         draft.publish_as(target)
         return True
 
     def read(self, schema: str) -> DataFrame:
-        """The given columns of all batches."""
-        return self.read_numbered(schema).drop("batch_id")
-
-    def read_numbered(self, schema: str) -> DataFrame:
-        """The given columns of all batches, followed by ``batch_id``."""
-        spark, schema = self.location.spark, f"{schema}, batch_id bigint"
-        if not self.location.exists():
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(self.location.path)
+        """The given columns of all batches. ``batch_id bigint`` may be among them."""
+        return read_folders(self.location, [self.location] if self.location.exists() else [], schema)
 
     def read_batch(self, like: DataFrame, batch_id: int) -> DataFrame:
         """One stored batch, with the columns and in the session of ``like``."""
@@ -47,3 +40,32 @@ class BatchFolder:
 
     def _batch(self, batch_id: int) -> Location:
         return self.location / f"batch_id={batch_id}"
+
+
+class DailyBatchFolder:
+    """Batches under ``event_day=D/batch_id=N``, so that reading a day lists no other.
+
+    A batch appears day by day. Delivered again after a crash, it fills in the missing days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.location = Location(spark, path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Stores rows that have an ``event_day``, and returns the names of their days."""
+        drafts = OwnedFolders(self.location, "_draft")
+        draft = self.location / drafts.new_name()
+        write_parquet(rows, draft.path, partition_by=["event_day"])
+        directories = draft.names()
+        for directory in directories:
+            target = self.location / directory / f"batch_id={batch_id}"
+            if not target.exists():
+                (draft / directory).publish_as(target)
+        drafts.remove_except(set())
+        return [directory.partition("=")[2] for directory in directories]
+
+    def read(self, schema: str, days: Collection[str] | None = None) -> DataFrame:
+        """The given columns of the named days, or of all. ``batch_id bigint`` may be among them."""
+        directories = self.location.names() if days is None else (f"event_day={day}" for day in days)
+        folders = (self.location / directory for directory in directories)
+        return read_folders(self.location, [folder for folder in folders if folder.exists()], schema)

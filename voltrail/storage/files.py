@@ -1,14 +1,19 @@
-"""Writing Parquet files in batch jobs."""
+"""Writing Parquet files and reading them back."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltrail.session import parquet_settings
-from voltrail.storage.folders import scratch_folder
+from voltrail.storage.folders import Location, scratch_folder
+
+# The directory name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_parquet(
@@ -19,6 +24,22 @@ def write_parquet(
         rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
+def read_folders(root: Location, folders: Sequence[Location], schema: str) -> DataFrame:
+    """Exactly the given columns from some, or none, of the folders of a partitioned table."""
+    columns = StructType.fromDDL(schema)
+    if not folders:
+        return root.spark.createDataFrame([], columns).limit(0)
+    reader = root.spark.read.schema(columns).option("basePath", root.path)
+    return reader.parquet(*(folder.path for folder in folders)).select(columns.names)
+
+
+def day_names(rows: DataFrame, day: Column) -> set[str]:
+    """The partitions that a date takes in the rows. The calendar bounds their number."""
+    days = rows.select(day.alias("day")).distinct()
+    names = days.select(F.coalesce(F.col("day").cast("string"), F.lit(_NULL_PARTITION)))
+    return {name for (name,) in names.collect()}
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Computes rows once, into the shared folder, where they outlive any executor.
 

@@ -12,10 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.storage.files import cached, write_parquet
+from voltrail.storage.files import cached, day_names, read_folders, write_parquet
 from voltrail.storage.folders import Location, OwnedFolders
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 KEPT_VERSIONS = 30
 
 
@@ -46,14 +45,14 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, day_column: str | None = None
     ) -> None:
-        self.spark = spark
         self._schema = f"{schema}, {day_column} date" if day_column else schema
         self._day_column = day_column
         self._data = Location(spark, path) / "data"
         self._log = Location(spark, path) / "versions"
         self._writes = OwnedFolders(self._data, "write=w")
         self._recent: deque[Version] = deque(maxlen=KEPT_VERSIONS)
-        self._last_seen = max((int(name.partition(".")[0]) for name in self._log.names()), default=0)
+        numbers = (int(name.removesuffix(".json")) for name in self._log.names())
+        self._last_seen = max(numbers, default=0)
 
     def current(self) -> Version:
         while self._version_file(self._last_seen + 1).exists():
@@ -65,10 +64,7 @@ class VersionedTable:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or those of the given folders."""
         folders = self.current().folders if folders is None else folders
-        if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self._data.path)
-        return reader.parquet(*((self._data / folder).path for folder in folders)).drop("write")
+        return read_folders(self._data, [self._data / folder for folder in folders], self._schema)
 
     def commit(
         self,
@@ -105,9 +101,8 @@ class VersionedTable:
         if not self._day_column or not base.folders:
             self.commit(base, merge(self.read(base.folders), changes), base.folders, notes)
             return
-        day = F.coalesce(F.col(self._day_column).cast("string"), F.lit(NULL_PARTITION))
         with cached(changes):
-            touched = base.folders_of(set(changes.agg(F.collect_set(day)).first()[0]))
+            touched = base.folders_of(day_names(changes, F.col(self._day_column)))
             self.commit(base, merge(self.read(touched), changes), touched, notes)
 
     def unused_folders(self) -> list[str]:

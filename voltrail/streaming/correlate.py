@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import has_status, is_hot, is_placed
 from voltrail.functions.times import MINUTE, numbered_period_start, period_number, shifted, utc_date
-from voltrail.operators.relational import on_days_of
 from voltrail.operators.series import (
     EARLIER_ROWS,
     SLICE,
@@ -19,7 +18,8 @@ from voltrail.operators.series import (
     without_overlap,
 )
 from voltrail.schema import FAULT, OPERATIONAL
-from voltrail.storage.batches import BatchFolder
+from voltrail.storage.batches import BatchFolder, DailyBatchFolder
+from voltrail.storage.files import day_names
 from voltrail.streaming import sinks
 
 MATCH_SCHEMA = (
@@ -29,8 +29,9 @@ MATCH_SCHEMA = (
 
 _EVENT_SCHEMA = (
     "reading_id bigint, device_id string, event_time timestamp, temperature double, "
-    "is_fault boolean, event_day date"
+    "is_fault boolean, batch_id bigint"
 )
+_INSTANT = ["event_time", "device_id"]
 
 
 def emit_faults_after_overheat(
@@ -51,62 +52,58 @@ def emit_faults_after_overheat(
     is_fault = has_status(FAULT)
     stream = readings.where(is_placed() & (is_fault | (has_status(OPERATIONAL) & is_hot()))).select(
         "reading_id",
-        "device_id",
-        "event_time",
+        *_INSTANT,
         "temperature",
         is_fault.alias("is_fault"),
         utc_date("event_time").alias("event_day"),
     )
-    seen = BatchFolder(readings.sparkSession, f"{checkpoint}/faults_and_hot_readings")
+    seen = DailyBatchFolder(readings.sparkSession, f"{checkpoint}/faults_and_hot_readings")
     matches = BatchFolder(readings.sparkSession, output)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id, partition_by=["event_day"])
-        events = seen.read_numbered(_EVENT_SCHEMA)
-        nearby = events.where(F.col("batch_id") == batch_id)
+        is_new = F.col("batch_id") == batch_id
+        events = seen.read(_EVENT_SCHEMA, days=seen.append(batch, batch_id)).where(is_new)
         if batch_id:
-            earlier = events.where(F.col("batch_id") < batch_id)
-            nearby = nearby.unionByName(_around(earlier, nearby, within))
-        changed = _matches(nearby, within).where(F.col("batch_id") == batch_id)
-        matches.append(changed.drop("batch_id"), batch_id)
+            events = events.unionByName(_around(events, seen, within).where(~is_new))
+        matches.append(_changed_matches(events.withColumn("is_new", is_new), within), batch_id)
 
-    return sinks.for_each_batch(stream, match, [matches], checkpoint, interval)
+    return sinks.for_each_batch(stream, match, [output], checkpoint, interval)
 
 
-def _around(earlier: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:
-    """The earlier events in those slices of their unit that lie within ``reach`` of a new one."""
-    touched = overlapping_slices(new, earlier=reach, later=reach).select("slice", "device_id")
-    days = touched.withColumn("event_day", utc_date(numbered_period_start(F.col("slice"), SLICE)))
+def _around(events: DataFrame, seen: DailyBatchFolder, reach: timedelta) -> DataFrame:
+    """All that has been seen in those slices of a unit that lie within ``reach`` of its events."""
+    touched = overlapping_slices(events, earlier=reach, later=reach).select("slice", "device_id")
+    days = day_names(touched, utc_date(numbered_period_start(F.col("slice"), SLICE)))
     return (
-        on_days_of(earlier, days, "event_day")
+        seen.read(_EVENT_SCHEMA, days)
         .withColumn("slice", period_number("event_time", SLICE))
         .join(touched.distinct(), touched.columns, "left_semi")
         .drop("slice")
     )
 
 
-def _matches(events: DataFrame, within: timedelta) -> DataFrame:
-    """Each fault's match, with the ``batch_id`` in which its later side first arrived."""
-    keys = ["event_time", "device_id"]
-    as_hot = F.struct("event_time", "reading_id", "temperature", (-F.col("batch_id")).alias("age"))
-    instants = events.groupBy(*keys).agg(
+def _changed_matches(events: DataFrame, within: timedelta) -> DataFrame:
+    """The matches of which the fault or the hot reading is new."""
+    as_hot = F.struct("event_time", "reading_id", "temperature", "is_new")
+    instants = events.groupBy(*_INSTANT).agg(
         F.max(F.when(~F.col("is_fault"), as_hot)).alias("hot"),
         F.bool_or("is_fault").alias("has_fault"),
     )
     before = same_slice().orderBy("event_time").rowsBetween(*EARLIER_ROWS)
-    sliced = overlapping_slices(instants, later=within)
-    preceded = without_overlap(sliced.withColumn("hot", F.last("hot", ignorenulls=True).over(before)))
+    latest_hot = F.last("hot", ignorenulls=True).over(before)
+    sliced = overlapping_slices(instants, later=within).withColumn("hot", latest_hot)
     in_time = F.col("has_fault") & (F.col("event_time") <= shifted("hot.event_time", within))
-    faults = events.where("is_fault").groupBy(*keys, "reading_id")
     return (
-        faults.agg(F.min("batch_id").alias("batch_id"))
-        .join(preceded.where(in_time), keys)
+        events.where("is_fault")
+        .groupBy(*_INSTANT, "reading_id")
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .join(without_overlap(sliced).where(in_time), _INSTANT)
+        .where("is_new OR hot.is_new")
         .select(
             "reading_id",
             "device_id",
             F.col("event_time").alias("fault_time"),
             F.col("hot.event_time").alias("hot_time"),
             F.col("hot.temperature").alias("hot_temperature"),
-            F.greatest("batch_id", -F.col("hot.age")).alias("batch_id"),
         )
     )

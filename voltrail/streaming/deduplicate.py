@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import reading_identity
 from voltrail.functions.times import utc_date
-from voltrail.operators.relational import best_per_key, on_days_of
+from voltrail.operators.relational import best_per_key
 from voltrail.schema import HISTORY_COLUMNS
-from voltrail.storage.batches import BatchFolder
+from voltrail.storage.batches import DailyBatchFolder
+from voltrail.storage.files import day_names
 from voltrail.streaming import sinks
 
-_PASSED_KEYS = "reading_id bigint, device_id string, event_time timestamp, event_day date"
+_PASSED_KEYS = "reading_id bigint, device_id string, event_time timestamp"
 
 
 def pass_first_arrivals(
@@ -25,17 +26,16 @@ def pass_first_arrivals(
     seen in the executors' state. Here the output is the memory: it is partitioned by event day, and
     a batch reads only the key columns of the days that it touches.
     """
-    passed = BatchFolder(readings.sparkSession, output)
+    passed = DailyBatchFolder(readings.sparkSession, output)
+    event_day = utc_date("event_time")
     # Keys that have passed carry no arrival time, so they rank ahead of any new row.
     by_arrival = [F.asc_nulls_first("received_at"), "reading_id"]
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
-        rivals = batch.withColumn("event_day", utc_date("event_time"))
-        if batch_id:
-            earlier = on_days_of(passed.read(_PASSED_KEYS), rivals, "event_day")
-            rivals = rivals.unionByName(earlier, allowMissingColumns=True)
+        days = day_names(batch, event_day) if batch_id else ()
+        rivals = batch.unionByName(passed.read(_PASSED_KEYS, days), allowMissingColumns=True)
         new = best_per_key(rivals, reading_identity(), by_arrival).where(F.isnotnull("received_at"))
-        passed.append(new, batch_id, partition_by=["event_day"])
+        passed.append(new.withColumn("event_day", event_day), batch_id)
 
     stream = readings.select(*HISTORY_COLUMNS)
-    return sinks.for_each_batch(stream, pass_new, [passed], checkpoint, interval)
+    return sinks.for_each_batch(stream, pass_new, [output], checkpoint, interval)

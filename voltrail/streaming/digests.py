@@ -47,4 +47,4 @@ def run_with_digest(
             state.commit(before, after, replacing=before.folders, notes={"batch_id": batch_id})
         results.append(digest.results(state.read()), batch_id)
 
-    return sinks.for_each_batch(stream, process, [results], checkpoint, interval)
+    return sinks.for_each_batch(stream, process, [output], checkpoint, interval)

@@ -69,7 +69,7 @@ def ingest_validated(
             good.append(batch.where(is_good).select(*MESSAGE_ID, *READING_COLUMNS), batch_id)
             bad.append(batch.where(~is_good).select(*messages.columns, "verdict"), batch_id)
 
-    return sinks.for_each_batch(judged, route, [good, bad], checkpoint, interval)
+    return sinks.for_each_batch(judged, route, [output, quarantine], checkpoint, interval)
 
 
 def serve_and_archive(
@@ -92,7 +92,7 @@ def serve_and_archive(
         archive.append(batch, batch_id)
         serving.append(archive.read_batch(batch, batch_id), batch_id)
 
-    return sinks.for_each_batch(readings, store, [archive], checkpoint, interval)
+    return sinks.for_each_batch(readings, store, [output], checkpoint, interval)
 
 
 def raise_rule_alerts(
@@ -131,14 +131,14 @@ def land_monitored(
     messages = topic.subscribe(start, checkpoint)
     landed, figures = (BatchFolder(messages.sparkSession, path) for path in (output, monitoring))
 
-    def land_and_record(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         landed.append(batch, batch_id)
         seconds = time.monotonic() - started
         number = F.lit(batch_id + 1) if delivery_no is None else delivery_no
         figures.append(_intake(landed.read_batch(batch, batch_id), number, seconds), batch_id)
 
-    return sinks.for_each_batch(messages, land_and_record, [landed, figures], checkpoint, interval)
+    return sinks.for_each_batch(messages, land, [output, monitoring], checkpoint, interval)
 
 
 def progress_report(figures: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def to_console(
         print(f"Batch {batch_id}")
         folder.read_batch(batch, batch_id).show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
 
-    return for_each_batch(stream, store_and_print, [folder], checkpoint, interval)
+    return for_each_batch(stream, store_and_print, [transcript], checkpoint, interval)
 
 
 def to_changelog(stream: DataFrame, path: str, checkpoint: str, interval: str) -> StreamingQuery:
@@ -79,12 +79,12 @@ def to_changelog(stream: DataFrame, path: str, checkpoint: str, interval: str) -
             # The aggregation only commits its state when all its output has been read.
             batch.write.format("noop").mode("append").save()
 
-    return for_each_batch(stream, append_changes, [changelog], checkpoint, interval, "update")
+    return for_each_batch(stream, append_changes, [path], checkpoint, interval, "update")
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current view of a changelog: the last version of every key."""
-    changelog = BatchFolder(spark, path).read_numbered(schema)
+    changelog = BatchFolder(spark, path).read(f"{schema}, batch_id bigint")
     figures = F.struct(*changelog.drop(*keys, "batch_id").columns)
     newest = changelog.groupBy(*keys).agg(F.max_by(figures, "batch_id").alias("figures"))
     return newest.select(*keys, "figures.*")
@@ -93,7 +93,7 @@ def read_changelog(spark: SparkSession, path: str, schema: str, keys: Sequence[s
 def for_each_batch(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
-    outputs: Sequence[BatchFolder],
+    outputs: Sequence[str],
     checkpoint: str,
     interval: str,
     output_mode: str = "append",
@@ -105,7 +105,7 @@ def for_each_batch(
     """
     if not (Location(stream.sparkSession, checkpoint) / "metadata").exists():
         for output in outputs:
-            if output.location.names():
-                raise ValueError(f"{output.location.path} was written under another checkpoint")
+            if Location(stream.sparkSession, output).names():
+                raise ValueError(f"{output} was written under another checkpoint")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
     return start(stream, writer, checkpoint, interval)
