@@ -77,7 +77,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def awkward_readings(chance: random.Random) -> list[dict]:
-    rows = [row for start in STARTS for device in DEVICES for row in _stretch(chance, device, start)]
+    rows = [
+        row for start in STARTS for device in DEVICES for row in _stretch(chance, device, start)
+    ]
     chance.shuffle(rows)
     rows = [{"reading_id": number, **row} for number, row in enumerate(rows)]
     return rows + chance.choices(rows, k=len(rows) // 10)
@@ -161,7 +163,9 @@ def _dumps(chance: random.Random, readings: list[dict]) -> list[dict]:
         json.dumps([_payload(chance, row) for row in chance.choices(exported, k=20)], indent=2)
         for _ in range(8)
     ]
-    texts += [None, "", "[]", " [ ] ", "[{}]", "[{}, null]", "[{}, 3]", "{}", "[{}] x", texts[0][:-1]]
+    texts += [
+        None, "", "[]", " [ ] ", "[{}]", "[{}, null]", "[{}, 3]", "{}", "[{}] x", texts[0][:-1]
+    ]
     return [
         {"dump_id": number, "exported_at": utc(2025, 1, chance.randint(5, 7)), "dump_text": text}
         for number, text in enumerate(texts)

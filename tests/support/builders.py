@@ -47,7 +47,9 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 def reading(minute: float | None, **changes) -> dict:
     """A healthy reading of unit 'a' that arrives the moment it is taken."""
     time = None if minute is None else at(minute)
-    return {"device_id": "a", "event_time": time, "received_at": time or START, **HEALTHY, **changes}
+    return {
+        "device_id": "a", "event_time": time, "received_at": time or START, **HEALTHY, **changes
+    }
 
 
 def readings(spark: SparkSession, *rows: dict) -> DataFrame:

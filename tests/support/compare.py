@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from voltrail.functions.times import in_utc
 from voltrail.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -47,9 +48,7 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 
 def _zoned(value):
-    if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    return value
+    return in_utc(value) if isinstance(value, datetime) else value
 
 
 def _order(row: tuple) -> tuple:

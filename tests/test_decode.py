@@ -52,15 +52,17 @@ def expected_measure(value) -> float | None:
 def test_both_payload_shapes_give_the_same_reading(spark):
     typed, quoted = normalized(
         spark,
-        '{"device_id":"u","voltage":377.5,"current":14.25,"frequency":60,"alerts":["low_voltage"]}',
-        '{"device_id":"u","voltage":"377.5","current":"14.25","frequency":"60","alert":"low_voltage"}',
+        '{"voltage":377.5,"current":14.25,"frequency":60,"alerts":["low_voltage"]}',
+        '{"voltage":"377.5","current":"14.25","frequency":"60","alert":"low_voltage"}',
     )
     assert [typed[name] for name in READING_COLUMNS] == [quoted[name] for name in READING_COLUMNS]
     assert (typed["current_amps"], typed["event_time"], typed["raw_text"]) == (14.25, None, None)
 
 
 def test_anything_but_one_complete_object_is_undecodable_and_keeps_its_text(spark):
-    texts = [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{", '{"a":"b', "{} x", "{}{}", "{},{}"]
+    texts = [
+        None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{", '{"a":"b', "{} x", "{}{}", "{},{}"
+    ]
     texts += ["{'a':1}", "{a:1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\q"}']
     texts += ['{},{"end":""}]} rest', '{}],"items":[{}', "\N{BYTE ORDER MARK}{}", "{}/**/"]
     for text, row in zip(texts, normalized(spark, *texts), strict=True):
@@ -85,7 +87,9 @@ def test_times_need_a_valid_date_and_a_zone(spark):
         '"2024-02-29T23:00:00-05:00"': utc(2024, 3, 1, 4),
     }
     invalid = ['"2025-02-30T00:00:00Z"', '"2025-01-01T24:00:00Z"', '"2025-01-01T00:00:00"', '""']
-    invalid += ['"2025-01-01 00:00:00Z"', '"2025-01-01"', '"2025-01-01T00:00Z"', "1735689600", '"now"']
+    invalid += [
+        '"2025-01-01 00:00:00Z"', '"2025-01-01"', '"2025-01-01T00:00Z"', "1735689600", '"now"'
+    ]
     expected = valid | dict.fromkeys(invalid)
     assert field_values(spark, "timestamp", "event_time", list(expected)) == expected
 
@@ -128,15 +132,20 @@ def test_only_top_level_names_count_by_case_and_the_last_of_a_repeated_one(spark
 
 def test_long_texts_are_read_whole(spark):
     long_text = 'a"\\' * 100_000
-    (row,) = normalized(spark, json.dumps({"alerts": [long_text], "status": long_text, "current": 1}))
+    (row,) = normalized(
+        spark, json.dumps({"alerts": [long_text], "status": long_text, "current": 1})
+    )
     assert (row["alerts"], row["status"], row["current_amps"]) == ([long_text], long_text, 1.0)
 
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     values = [b"ping \xff link", b"\xe2\x82", b"\xed\xa0\x80", b"", None]
-    expected = [(None, None if value is None else value.decode(errors="replace")) for value in values]
+    expected = [
+        (None, None if value is None else value.decode(errors="replace")) for value in values
+    ]
     assert_rows(decode.decode_envelope(messages(spark, *values)), expected)
-    assert normalized(spark, b'{"device_id":"a\xffb"}')[0]["device_id"] == "a\N{REPLACEMENT CHARACTER}b"
+    (row,) = normalized(spark, b'{"device_id":"a\xffb"}')
+    assert row["device_id"] == "a\N{REPLACEMENT CHARACTER}b"
 
 
 def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
@@ -183,7 +192,9 @@ def test_the_declared_schema_has_floats_and_refuses_quoted_numbers(spark):
 
 
 def test_a_damaged_dump_is_rejected_whole(spark):
-    texts = ['[{"device_id":"a"},\n {}]', "[]", "[{}, null]", '[{}, "{}"]', "[[]]", "[{}],[{}]", None]
+    texts = [
+        '[{"device_id":"a"},\n {}]', "[]", "[{}, null]", '[{}, "{}"]', "[[]]", "[{}],[{}]", None
+    ]
     dumps = frame(spark, "dump_id int, dump_text string", list(enumerate(texts)))
     decoded = decode.decode_dumps(dumps, ["dump_id"])
     assert_rows(
@@ -200,7 +211,9 @@ def test_arriving_readings_have_the_layout_of_the_history(spark):
 
 
 def test_schema_discovery_counts_the_last_value_of_a_repeated_name(spark):
-    texts = ['{"a":1,"status":null,"a":"1"}', '{"a":1e999,"":{"b":1,"b":2}}', "{}", "{}", "[1]", None]
+    texts = [
+        '{"a":1,"status":null,"a":"1"}', '{"a":1e999,"":{"b":1,"b":2}}', "{}", "{}", "[1]", None
+    ]
     source = frame(spark, "text string", [(text,) for text in texts])
     assert_rows(
         discover_payload_schema({"s": source}),

@@ -18,11 +18,13 @@ DAY_MINUTES = 24 * 60
 
 
 def dumps(spark, *texts):
-    files = [{"dump_id": no, "exported_at": at(0), "dump_text": text} for no, text in enumerate(texts)]
+    files = [
+        {"dump_id": no, "exported_at": at(0), "dump_text": text} for no, text in enumerate(texts)
+    ]
     return table(spark, "history_dumps", files)
 
 
-def test_compaction_leaves_one_file_a_day_and_a_second_one_removes_nothing(spark, awkward_dir, tmp_path):
+def test_compaction_leaves_one_file_a_day_and_nothing_to_remove(spark, awkward_dir, tmp_path):
     landed = load_readings(spark, awkward_dir).repartition(20)
     compacted = compaction.compacted_table(spark, str(tmp_path))
     compaction.compact_history(landed, compacted)
@@ -36,7 +38,9 @@ def test_compaction_leaves_one_file_a_day_and_a_second_one_removes_nothing(spark
 
 def test_a_merge_that_is_stopped_or_repeated_gives_the_same_readings(spark, tmp_path):
     merged = backfill.merged_table(spark, str(tmp_path))
-    backfill.start_from_history(readings(spark, reading(0), reading(1), reading(DAY_MINUTES)), merged)
+    backfill.start_from_history(
+        readings(spark, reading(0), reading(1), reading(DAY_MINUTES)), merged
+    )
     exports = dumps(spark, f"[{payload(1, temperature=None)}, {payload(2)}]", f"[{payload(3)}")
     with crash_after(VersionedTable, "_write"):
         backfill.merge_dumps(exports, merged)

@@ -84,7 +84,9 @@ def test_the_directory_grain_changes_only_the_layout(spark, topic, output, run,
     run(landing.land_readings, output, grain=grain)
     parts = ("2025", "01", "01", "01", "02", "03")
     levels = [f"{name}={part}" for name, part in zip(TIME_PARTS, parts)]
-    assert list(tmp_path.joinpath("output", *levels[: TIME_PARTS.index(grain) + 1]).glob("*.parquet"))
+    assert list(
+        tmp_path.joinpath("output", *levels[: TIME_PARTS.index(grain) + 1]).glob("*.parquet")
+    )
     landed = spark.read.schema(landing.LANDED_SCHEMA).parquet(output)
     assert_rows(landed.select(*TIME_PARTS), [parts, (None,) * 6])
 
@@ -102,7 +104,9 @@ def test_a_crash_between_table_and_quarantine_leaves_each_message_in_one(
     spark, topic, output, run, tmp_path
 ):
     quarantine = str(tmp_path / "quarantine")
-    topic.publish(messages(spark, payload(), b"\xff", payload(voltage=400.01), payload(voltage=400)))
+    topic.publish(
+        messages(spark, payload(), b"\xff", payload(voltage=400.01), payload(voltage=400))
+    )
     with crash_after(BatchFolder, "append"):
         run(ingest.ingest_validated, output, quarantine)
     run(ingest.ingest_validated, output, quarantine)
@@ -134,7 +138,9 @@ def test_a_used_output_refuses_a_new_checkpoint(spark, output, run):
 def test_an_older_or_repeated_reading_never_changes_a_units_state(spark, topic, output, run):
     history = readings(spark, reading(5), reading(5, device_id="b"))
     current_state.seed_device_states(history, output)
-    topic.publish(messages(spark, payload(4, status="older"), payload(5, device_id="b", status="tie")))
+    topic.publish(
+        messages(spark, payload(4, status="older"), payload(5, device_id="b", status="tie"))
+    )
     with crash_after(VersionedTable, "commit"):
         run(current_state.upsert_device_states, output)
     run(current_state.upsert_device_states, output)
@@ -157,7 +163,9 @@ def test_messages_that_were_logged_twice_are_read_once(spark, topic, tmp_path):
     for attempt in "12":
         logger = callbacks.message_log(spark, log)
         drain(callbacks.for_each_message, topic, logger, checkpoint=str(tmp_path / attempt))
-    assert_rows(callbacks.read_message_log(spark, log).select("value"), [(value,) for value in values])
+    assert_rows(
+        callbacks.read_message_log(spark, log).select("value"), [(value,) for value in values]
+    )
 
 
 def test_progress_is_recorded_once_per_batch_despite_a_crash(spark, topic, output, run, tmp_path):

@@ -107,7 +107,11 @@ def test_the_thermal_fit_recovers_known_slopes_from_a_very_short_series(spark):
     )
     assert_rows(
         fit_thermal_response(history).drop("example_count", "mean_temperature"),
-        [("fits", 0.5, 40.0, 0.0), ("constant load", *[None] * 3), ("load follows time", *[None] * 3)],
+        [
+            ("fits", 0.5, 40.0, 0.0),
+            ("constant load", None, None, None),
+            ("load follows time", None, None, None),
+        ],
         tolerance=1e-7,
     )
 
@@ -120,7 +124,7 @@ def test_anomaly_scores_are_squared_mahalanobis_distances(spark, data_dir):
     offsets = values - values[trained].mean(axis=0)
     expected = (offsets @ np.linalg.inv(np.cov(values[trained].T, bias=True)) * offsets).sum(axis=1)
 
-    scored = pandas_of(queries.multivariate_anomaly_scores(spark, data_dir)).sort_values("reading_id")
+    scored = pandas_of(queries.multivariate_anomaly_scores(spark, data_dir).orderBy("reading_id"))
     np.testing.assert_allclose(scored.score, expected, rtol=1e-9)
     assert scored.score[trained].mean() == pytest.approx(6)
     assert list(scored.anomalous) == [None if np.isnan(x) else x > 22.46 for x in expected]
@@ -167,7 +171,7 @@ def test_there_is_one_cluster_per_distinct_profile_if_fewer_than_four(spark, cha
         for unit, charge in enumerate(charges)
         for minute in range(3 + 4 * unit)
     ]
-    found = peers.cluster_devices(readings(spark, *history)).select("device_id", "cluster_id", "distance")
+    found = peers.cluster_devices(readings(spark, *history)).drop(*peers.PROFILE)
     assert_rows(found, [(f"u{unit}", int(c != charges[0]), 0.0) for unit, c in enumerate(charges)])
 
 

@@ -11,7 +11,9 @@ from voltrail.plans.registry import all_queries
 from voltrail.session import scoped_settings
 
 QUERIES = all_queries()
-REPORTS = [name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)]
+REPORTS = [
+    name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)
+]
 
 
 @pytest.fixture
@@ -34,7 +36,9 @@ def test_reports_stay_in_the_jvm_and_never_funnel_or_pair_up_rows(plan_of, name)
     assert plan.count("Exchange SinglePartition") <= plan.count("Subquery")
 
 
-@pytest.mark.parametrize("name", ["hot_device_counts", "normalize_readings", "landing_reconciliation"])
+@pytest.mark.parametrize(
+    "name", ["hot_device_counts", "normalize_readings", "landing_reconciliation"]
+)
 def test_a_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(StructField(items") == 1
 

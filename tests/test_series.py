@@ -72,7 +72,9 @@ def test_runs(series, width, max_gap):
 
 
 @WIDTHS
-@pytest.mark.parametrize(("operator", "step"), [(operators.with_previous, -1), (operators.with_next, 1)])
+@pytest.mark.parametrize(
+    ("operator", "step"), [(operators.with_previous, -1), (operators.with_next, 1)]
+)
 def test_neighbours(series, width, operator, step):
     expected = []
     for device, points in POINTS.items():

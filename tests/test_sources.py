@@ -40,7 +40,7 @@ def test_kafka_client_options_are_passed_through_with_their_prefix(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     session = MagicMock()
     reader = session.readStream.format.return_value.options.return_value
     reader.load.return_value = frame(spark, schema, [(None, b"{}", "telemetry", 0, 0, at(0))])
@@ -82,7 +82,8 @@ def test_json_is_read_as_lines_or_as_one_array(spark, tmp_path):
     (tmp_path / "lines.json").write_text('{"a": 1}\n{"a": 2, "b": 3}\n')
     (tmp_path / "array.json").write_text('[\n {"a": 1},\n {"a": 2}\n]')
     for name, multiline in (("lines.json", False), ("array.json", True)):
-        assert rows(files.read_json(spark, str(tmp_path / name), "a int", multiline)) == [(1,), (2,)]
+        found = files.read_json(spark, str(tmp_path / name), "a int", multiline)
+        assert rows(found) == [(1,), (2,)]
 
 
 def test_a_range_scan_opens_only_its_days_and_adjoining_ranges_add_up(spark, tmp_path):

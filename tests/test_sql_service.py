@@ -100,7 +100,9 @@ def test_the_service_and_the_callers_session_do_not_affect_each_other(spark, ser
 
 def test_the_sample_requests_get_the_answers_that_duckdb_gives(spark, sample_dir):
     database = connect(sample_dir)
-    database.execute("CREATE SCHEMA telemetry; CREATE VIEW telemetry.readings AS FROM main.readings")
+    database.execute(
+        "CREATE SCHEMA telemetry; CREATE VIEW telemetry.readings AS FROM main.readings"
+    )
     expected = []
     for request_id, text in database.sql("FROM sql_requests").fetchall():
         if not text:

@@ -46,7 +46,7 @@ def few_state_partitions(spark):
 
 
 def replayed(spark, job, *batches: list[dict], **options) -> str:
-    """Runs a job over batches of readings that arrive a day apart, and returns its output folder."""
+    """Runs a job over batches that arrive a day apart, and returns its output folder."""
     arrivals = [at(1440 * number) for number in range(len(batches))]
     flat = [{**row, "received_at": time} for time, batch in zip(arrivals, batches) for row in batch]
     replay = Replay(readings(spark, *flat), "received_at", arrivals[1:])
@@ -119,7 +119,9 @@ def test_the_live_view_emits_only_the_units_of_a_batch_and_keeps_the_newest(spar
     output = replayed(
         spark, aggregates.emit_latest_state, [reading(5), reading(5, device_id="b")], [reading(4)]
     )
-    changelog = spark.read.parquet(output).select("batch_id", "device_id", "event_time", "rows_seen")
+    changelog = spark.read.parquet(output).select(
+        "batch_id", "device_id", "event_time", "rows_seen"
+    )
     assert rows(changelog) == [(0, "a", at(5), 1), (0, "b", at(5), 1), (1, "a", at(5), 2)]
 
 

@@ -26,7 +26,9 @@ MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
 
 def failing_rows(spark):
-    return spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(8).select(
+        F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stop")).alias("id")
+    )
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

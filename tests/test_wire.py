@@ -42,7 +42,9 @@ def expected_payload(row: dict) -> str:
 
 
 def test_every_reading_is_published_as_its_exact_payload(spark, data_dir):
-    expected = Counter((None, expected_payload(row)) for row in records(load_readings(spark, data_dir)))
+    expected = Counter(
+        (None, expected_payload(row)) for row in records(load_readings(spark, data_dir))
+    )
     assert Counter(rows(publish_readings(spark, data_dir))) == expected
 
 

@@ -18,8 +18,8 @@ from voltrail.schema import MAX_GAP, MEASURES
 def rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per reading and breached rule, on a batch or a stream.
 
-    The measures give way to the rule's columns and the ``observed`` value. A value must lie strictly
-    beyond the threshold. Unfinished rules and values that are not finite never breach.
+    The measures give way to the rule's columns and the ``observed`` value. A value must lie
+    strictly beyond the threshold. Unfinished rules and values that are not finite never breach.
     """
     direction, observed, threshold = F.col("direction"), F.col("observed"), F.col("threshold")
     finished = rules.where(is_finite(threshold) & direction.isin("above", "below")).withColumn(
@@ -32,7 +32,7 @@ def rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def detect_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every breach in the stored history. Copies are removed last, so only breaches are shuffled."""
+    """Every breach in the history. Copies are removed last, so only breaches are shuffled."""
     columns = ["reading_id", "rule_id", "alert_name", "threshold", "device_id", "event_time"]
     return rule_breaches(readings, rules).select(*columns, "observed").distinct()
 

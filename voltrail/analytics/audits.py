@@ -29,7 +29,7 @@ _BLOCK_SIZE = 2**_BLOCK_BITS
 
 
 def ingest_lag_report(readings: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataFrame:
-    """Per hour of arrival: the volume, and the exact delays in seconds from measurement to arrival."""
+    """Per hour of arrival: the volume, and exact percentiles of the delay in seconds."""
     lags = readings.select(
         period_start("received_at", HOUR).alias("hour_start"),
         micros_between("event_time", "received_at").alias("lag"),
@@ -45,7 +45,9 @@ def ingest_lag_report(readings: DataFrame, late_after: timedelta = 10 * MINUTE)
     places = {"median_lag": percentile_place(50), "p95_lag": percentile_place(95)}
     percentiles = values_at_places(lags, ["hour_start"], "lag", micros(SECOND), places)
     return counts.join(percentiles, "hour_start", "left").select(
-        *counts.columns[:-1], *(to_seconds(F.col(name)).alias(name) for name in (*places, "max_lag"))
+        *counts.columns[:-1], *(
+            to_seconds(F.col(name)).alias(name) for name in (*places, "max_lag")
+        )
     )
 
 
@@ -102,7 +104,7 @@ def audit_resends(readings: DataFrame) -> DataFrame:
 
 
 def audit_topic_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its load, the holes in its offsets, and payloads that were sent before."""
+    """Per topic partition: its load, the holes in its offsets, and payloads sent again."""
     size = F.zeroifnull(F.length("msg_value"))
     load = messages.groupBy("partition_id").agg(
         F.count("*").alias("message_count"),

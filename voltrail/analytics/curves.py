@@ -31,7 +31,9 @@ def resample(
     Between two readings the measures are linear in time, and the status is the earlier one's.
     """
     series = device_series(readings, **{name: finite(name) for name in _RESAMPLED}, status="status")
-    last_tick = F.coalesce(next_tick("next_event_time", step) - 1, period_number("event_time", step))
+    last_tick = F.coalesce(
+        next_tick("next_event_time", step) - 1, period_number("event_time", step)
+    )
     grid = _on_grid(with_next(series, max_gap), next_tick("event_time", step), last_tick, step)
 
     interpolated = F.col("grid_time") > F.col("event_time")

@@ -17,7 +17,14 @@ from voltrail.functions.measures import (
     is_placed,
     mean_parts,
 )
-from voltrail.functions.times import DAY, HOUR, MINUTE, numbered_period_start, period_start, utc_date
+from voltrail.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    numbered_period_start,
+    period_start,
+    utc_date,
+)
 from voltrail.operators.ranks import exact_median
 from voltrail.operators.relational import named, stack
 from voltrail.schema import FAULT, HOT_CELSIUS, MEASURES, NOMINAL_HERTZ
@@ -101,7 +108,7 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
 
 
 def day_over_day_trend(readings: DataFrame) -> DataFrame:
-    """Each unit's daily mean temperature beside its day before, its past week and the fleet's median."""
+    """Each unit's daily temperature beside its day before, its past week and the fleet's."""
     daily = (
         readings.withColumn("event_day", utc_date("event_time"))
         .where(is_placed() & F.isnotnull("event_day") & is_nominal("temperature"))

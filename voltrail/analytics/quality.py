@@ -98,7 +98,9 @@ def stuck_sensor_runs(
     rare, so all that follows finding them is cheap.
     """
     series = device_series(readings, **{name: finite(name) for name in measures})
-    repeated = {name: F.when(F.col(name) == F.col(f"previous_{name}"), F.col(name)) for name in measures}
+    repeated = {
+        name: F.when(F.col(name) == F.col(f"previous_{name}"), F.col(name)) for name in measures
+    }
     since = "previous_event_time"
     repeats = (
         with_previous(series, max_gap)
@@ -127,7 +129,8 @@ def quality_profile(readings: DataFrame) -> DataFrame:
     }
     defects = [
         F.struct(
-            F.count_if(F.isnull(name)).alias("null_count"), F.count_if(~valid).alias("invalid_count")
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count_if(~valid).alias("invalid_count"),
         ).alias(name)
         for name, valid in is_valid.items()
     ]

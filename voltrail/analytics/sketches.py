@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.measures import alert_set, finite, has_status, is_placed
 from voltrail.functions.times import DAY, HOUR, period_start, utc_date
-from voltrail.operators.relational import stack
+from voltrail.operators.relational import named, stack
 from voltrail.schema import FAULT, MEASURES
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -17,31 +17,27 @@ SKETCH_BITS = 15
 
 
 def measure_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median and tails of every measure per day, each within ``rank_error`` of its true rank."""
+    """The median and tails of every measure per day, to within ``rank_error`` in rank."""
     fractions = F.lit(list(QUANTILES.values()))
 
     def summary(name: str) -> Column:
         value = finite(name)
         estimates = F.percentile_approx(value, fractions, int(1 / rank_error))
-        return F.struct(F.count(value).alias("value_count"), estimates.alias("estimates")).alias(name)
+        by_name = {label: F.get(estimates, place) for place, label in enumerate(QUANTILES)}
+        return F.struct(F.count(value).alias("value_count"), *named(by_name)).alias(name)
 
     return (
         readings.where(F.isnotnull("event_time"))
         .groupBy(utc_date("event_time").alias("event_day"))
         .agg(*map(summary, MEASURES))
         .unpivot("event_day", list(MEASURES), "measure_name", "summary")
-        .select(
-            "event_day",
-            "measure_name",
-            "summary.value_count",
-            *(F.get("summary.estimates", place).alias(name) for place, name in enumerate(QUANTILES)),
-        )
+        .select("event_day", "measure_name", "summary.*")
         .where("value_count > 0")
     )
 
 
 def hourly_activity_sketches(readings: DataFrame) -> DataFrame:
-    """Per hour: the number of readings, and mergeable sketches of the active and the faulty units."""
+    """Per hour: the number of readings, and mergeable sketches of active and faulty units."""
     # Hashing first gives the empty id a value too, which a sketch would otherwise pass over.
     unit = F.xxhash64("device_id")
     return (
@@ -58,7 +54,7 @@ def hourly_activity_sketches(readings: DataFrame) -> DataFrame:
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
-    """Estimates of the active and faulty units per hour, per day and overall, from sketches alone."""
+    """The active and faulty units per hour, per day and overall, from the sketches alone."""
     grains = {
         "hour": {"period_start": F.col("hour_start")},
         "day": {"period_start": period_start("hour_start", DAY)},

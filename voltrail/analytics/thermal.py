@@ -94,7 +94,7 @@ def hottest_devices_daily(
 
 
 def rolling_temperature(readings: DataFrame, span: timedelta = 10 * MINUTE) -> DataFrame:
-    """At every reading, the count, mean, minimum and maximum of the trailing span's temperatures."""
+    """At every reading, the count, mean and extremes of the trailing span's temperatures."""
     folds = {
         "value_count": total(F.isnotnull("temperature").cast("bigint")),
         "sum": total("temperature"),

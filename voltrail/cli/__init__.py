@@ -13,7 +13,9 @@ from voltrail.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="voltrail", description="Battery-fleet telemetry on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="voltrail", description="Battery-fleet telemetry on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     batch.add_commands(commands)
     streams.add_commands(commands)

@@ -76,7 +76,7 @@ def seconds(text: str) -> timedelta:
 
 
 def _add_job(commands: Commands, name: str, job: Job, inputs: Inputs) -> ArgumentParser:
-    """Adds a job's subcommand. Its optional keyword parameters become options with the same defaults."""
+    """Adds a job's subcommand. Its keyword parameters become options, with their defaults."""
     parameters = inspect.signature(job).parameters
     tunables = job.__kwdefaults__
 

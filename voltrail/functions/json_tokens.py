@@ -60,7 +60,7 @@ def parse_any_object(text: Column) -> Column:
 
 
 def last_of_each_name(names: Column, values: Column) -> Column:
-    """Pairs an object's names with its values as (name, value). Of a repeated name, the last counts."""
+    """An object's fields as (name, value). Of a repeated name, only the last is kept."""
 
     def is_last(field: Column, place: Column) -> Column:
         return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["name"])

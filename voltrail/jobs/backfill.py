@@ -30,8 +30,8 @@ def start_from_history(readings: DataFrame, table: VersionedTable) -> None:
 def merge_dumps(dumps: DataFrame, table: VersionedTable) -> None:
     """Upserts the readings of all intact dumps, rewriting only the days that they cover.
 
-    The latest export of a reading wins and replaces the whole row. A merge takes effect whole or not
-    at all, and repeating it changes no reading.
+    The latest export of a reading wins and replaces the whole row. A merge takes effect whole or
+    not at all, and repeating it changes no reading.
     """
     exported = decode_dumps(dumps, keep=["dump_id", "exported_at"]).where(is_placed())
     latest_first = [F.desc(name) for name in ("exported_at", "dump_id", "record_no")]
@@ -48,7 +48,9 @@ def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     merged = old.join(new, _KEY, "full").withColumn("values", F.coalesce("new", "old"))
-    return _dated(merged.select("device_id", "event_time", "values.*", action.alias("merge_action")))
+    return _dated(
+        merged.select("device_id", "event_time", "values.*", action.alias("merge_action"))
+    )
 
 
 def _dated(readings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def latest_revisions(readings: DataFrame) -> DataFrame:
-    """Each reading's row with the greatest ``reading_id``, and the ``source_rows`` it stands for."""
+    """Each reading's row with the greatest ``reading_id``, and its number of ``source_rows``."""
     return (
         readings.groupBy(*reading_identity())
         .agg(

@@ -21,7 +21,7 @@ def import_dumps(dumps: DataFrame, output: str) -> DataFrame:
 
 
 def import_json_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Imports the non-blank lines of JSON-lines files of either shape, and returns what was stored."""
+    """Imports the non-blank lines of JSON-lines files, and returns what was stored."""
     text, decodable = F.col("line_text"), F.col("decodable")
     decoded = decode_readings(lines.where(F.btrim(text, F.lit(" \t")) != ""), text)
     rows = decoded.withColumn("raw_text", F.when(~decodable, text)).drop("line_text")

@@ -51,7 +51,8 @@ class Answer:
 class SqlService:
     """Runs read-only Spark SQL, with double quotes marking identifiers, in a default database.
 
-    It has a session of its own, so its dialect affects no other work and callers see only the catalog.
+    It has a session of its own, so its dialect affects no other work and callers see only the
+    catalog.
     """
 
     def __init__(
@@ -95,8 +96,9 @@ class SqlService:
 
         @inheritable_thread_target(self._session)
         def answer(request: Row) -> dict[str, object]:
-            path = f"{output}/results/request_id={request.request_id}"
-            return {"request_id": request.request_id} | asdict(self.answer(path, request.query_text))
+            number, text = request.request_id, request.query_text
+            outcome = self.answer(f"{output}/results/request_id={number}", text)
+            return {"request_id": number, **asdict(outcome)}
 
         for part in ("results", "log"):
             (Location(self._session, output) / part).make_folder()

@@ -20,7 +20,7 @@ _KEYS = ["device_id", "measure_name"]
 
 @dataclass(frozen=True)
 class Clipping:
-    """A pass removes what lies more than ``deviations`` plus ``slack`` from the mean of the rest."""
+    """A pass removes what lies more than ``deviations`` plus ``slack`` from the current mean."""
 
     deviations: float = 3.0
     slack: float = 1e-6
@@ -53,7 +53,9 @@ def normal_operating_bands(
         return _clip_in_rows(histograms, clipping)
     large = materialize(large, "large_histograms")
     return _clip_in_rows(histograms.join(large, _KEYS, "left_anti"), clipping).union(
-        _clip_by_passes(materialize(values.join(large, _KEYS, "left_semi"), "band_values"), clipping)
+        _clip_by_passes(
+            materialize(values.join(large, _KEYS, "left_semi"), "band_values"), clipping
+        )
     )
 
 

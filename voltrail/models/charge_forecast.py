@@ -19,7 +19,9 @@ def fit_damping(readings: DataFrame, before: datetime) -> float:
 
     The candidates are compared by absolute error, which a rare jump cannot dominate, in one pass.
     """
-    examples = _examples(readings.where(F.col("event_time") < period_start(instant(before), BUCKET)))
+    examples = _examples(
+        readings.where(F.col("event_time") < period_start(instant(before), BUCKET))
+    )
     error = F.abs(F.col("actual_charge") - _forecast(F.col("damping")))
     best = (
         examples.withColumn("damping", F.explode(F.lit(DAMPINGS)))
@@ -32,7 +34,7 @@ def fit_damping(readings: DataFrame, before: datetime) -> float:
 
 
 def forecast_charge(readings: DataFrame, damping: float, since: datetime) -> DataFrame:
-    """Forecasts each bucket from ``since`` on from the two before it, beside what really happened."""
+    """From ``since`` on, each bucket's level beside its forecast from the two before it."""
     recent = readings.where(F.col("event_time") >= shifted(instant(since), -2 * BUCKET))
     return (
         _examples(recent)

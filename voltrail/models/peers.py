@@ -31,8 +31,9 @@ _MAX_ITERATIONS = 500
 def cluster_devices(readings: DataFrame, clusters: int = 4, unsettled: float = 0.005) -> DataFrame:
     """Each unit's profile, its ``cluster_id`` and its ``distance`` from that cluster's centre.
 
-    Profiles are standardised. Iteration stops when no more than the share ``unsettled`` of the units
-    has a nearer centre than its own. Clusters are numbered in order of their least ``device_id``.
+    Profiles are standardised. Iteration stops when no more than the share ``unsettled`` of the
+    units has a nearer centre than its own. Clusters are numbered in order of their least
+    ``device_id``.
     """
     means = (F.round(F.avg(measure), _DECIMALS).alias(name) for name, measure in PROFILE.items())
     usable = readings.where(F.isnotnull("device_id") & is_nominal(*PROFILE.values()))
@@ -94,7 +95,7 @@ def _groups(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point
 
 
 def _with_farthest(points: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
-    """Adds the point farthest from all centres until there are enough, or no other point is left."""
+    """Adds the point farthest from all centres until there are enough, or none is left."""
     gap = F.array_min(_distances("centres")).alias("gap")
     while len(centres) < wanted:
         measured = _with_centres(points, centres=centres or [[0.0] * len(PROFILE)])

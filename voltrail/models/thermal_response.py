@@ -29,7 +29,9 @@ def fit_thermal_response(readings: DataFrame, min_examples: int = 30) -> DataFra
         & is_nominal("temperature", "current_amps")
         & (F.abs(micros_between("event_time", "received_at")) <= micros(MAX_PLAUSIBLE_DELAY))
     )
-    series = device_series(readings, is_example=is_example, amps="current_amps", degrees="temperature")
+    series = device_series(
+        readings, is_example=is_example, amps="current_amps", degrees="temperature"
+    )
     moments = _moments(series.where("is_example")).where(F.col("example_count") >= min_examples)
 
     aa, ad, ay, dd, dy, yy = (F.col(f"{a}_{b}") for a, b in _PAIRS)

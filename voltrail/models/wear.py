@@ -73,4 +73,6 @@ def _half_cycles() -> Column:
 
 
 def _cycles(band: Column, full: Column, half: Column, swing: Column) -> Column:
-    return F.struct(band.alias("band"), full.alias("full"), half.alias("half"), swing.alias("swing"))
+    return F.struct(
+        band.alias("band"), full.alias("full"), half.alias("half"), swing.alias("swing")
+    )

@@ -52,8 +52,8 @@ def message_readings(
 def arriving_readings(messages: DataFrame) -> DataFrame:
     """The decodable messages in the layout of the history, as the stateful streams take them.
 
-    A reading is received when the broker takes it. Its id packs offset and partition, so it is unique
-    and the same in every replay.
+    A reading is received when the broker takes it. Its id packs offset and partition, so it is
+    unique and the same in every replay.
     """
     reading_id = F.col("msg_offset") * MAX_TOPIC_PARTITIONS + F.col("partition_id")
     numbered = messages.withColumns({"reading_id": reading_id, "received_at": F.col("broker_time")})

@@ -66,7 +66,8 @@ def best_per_key(
 ) -> DataFrame:
     """The first row of each key in the given order.
 
-    Spark applies the limit within each task before the shuffle, so a hot key sends one row per task.
+    Spark applies the limit within each task before the shuffle, so a hot key sends one row per
+    task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
@@ -79,7 +80,7 @@ def with_time_parts(rows: DataFrame, time: str = "event_time", grain: str = "sec
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """The rows before the first of the ascending ``cuts``, between each two, and from the last on."""
+    """Splits rows at ascending ``cuts`` on a time. A cut belongs to the part that it opens."""
     before = [F.lit(False), *(F.col(time) < instant(cut) for cut in cuts), F.lit(True)]
     return [rows.where(~start & end) for start, end in pairwise(before)]
 

@@ -27,8 +27,8 @@ def find_runs(
     """One row per longest stretch of consecutive rows with the same ``value``, null included.
 
     Each row covers the time from ``since`` to ``event_time``, by default an instant, and a key's
-    rows do not overlap. A pause of more than ``max_gap`` also ends a run. That limit may be a column
-    of microseconds that depends on ``value``, null for none.
+    rows do not overlap. A pause of more than ``max_gap`` also ends a run. That limit may be a
+    column of microseconds that depends on ``value``, null for none.
 
     Returns the keys, ``value``, ``start_time``, ``end_time``, ``reading_count``, the ``folds``, and
     from the neighbouring runs ``previous_value`` and ``next_start``.

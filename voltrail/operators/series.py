@@ -1,7 +1,8 @@
 """Order-dependent work on a unit's readings, without ever giving a whole unit to one task.
 
 One unit may send a third of all readings, so no window over readings is partitioned by unit alone.
-A series is cut into slices of time, and what a slice needs from others is copied or carried into it.
+A series is cut into slices of time, and what a slice needs from others is copied or carried into
+it.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def measure_series(readings: DataFrame, measure: str) -> DataFrame:
 
 
 def same_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:
-    """The window of one unit's slice. The slice comes first because numbers sort faster than ids."""
+    """The window of one unit's slice. The slice leads because numbers sort faster than ids."""
     return Window.partitionBy("slice", *keys)
 
 
@@ -56,7 +57,7 @@ def overlapping_slices(
     later: timedelta = timedelta(0),
     width: timedelta = SLICE,
 ) -> DataFrame:
-    """Adds ``slice``, copying each row into the slices up to ``earlier`` before and ``later`` after."""
+    """Adds ``slice``, copying each row into the slices that much ``earlier`` and ``later``."""
     first, last = (period_number(shifted("event_time", by), width) for by in (-earlier, later))
     return rows.withColumn("slice", F.explode(F.sequence(first, last)))
 
@@ -94,7 +95,9 @@ def with_trailing(
             "place": period_offset("event_time", span) * 2 + F.col("carried"),
         }
     )
-    head = same_slice().orderBy("place").rowsBetween(*(ROWS_SO_FAR if include_own else EARLIER_ROWS))
+    head = same_slice().orderBy("place").rowsBetween(
+        *(ROWS_SO_FAR if include_own else EARLIER_ROWS)
+    )
     tail = same_slice().orderBy(F.desc("place")).rowsBetween(*ROWS_SO_FAR)
     heads = {f"head_{name}": fold.of_values(~carried).over(head) for name, fold in folds.items()}
     tails = {f"tail_{name}": fold.of_values(carried).over(tail) for name, fold in folds.items()}
@@ -111,9 +114,11 @@ def with_all_later(series: DataFrame, name: str, fold: Fold, width: timedelta =
     Each slice is folded on its own and receives the result of all later slices, which a window over
     one row per slice provides.
     """
+    sliced = series.withColumn("slice", period_number("event_time", width))
     # The join implies this filter. Stating it keeps both sides alike, so they share their input.
-    sliced = series.withColumn("slice", period_number("event_time", width)).where("slice IS NOT NULL")
-    later_slices = Window.partitionBy("device_id").orderBy(F.desc("slice")).rowsBetween(*EARLIER_ROWS)
+    sliced = sliced.where(F.isnotnull("slice"))
+    same_unit = Window.partitionBy("device_id")
+    later_slices = same_unit.orderBy(F.desc("slice")).rowsBetween(*EARLIER_ROWS)
     later_rows = same_slice().orderBy(F.desc("event_time")).rowsBetween(*EARLIER_ROWS)
     carried = (
         sliced.groupBy("slice", "device_id")

@@ -1,6 +1,6 @@
 """Ready-made queries. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 A query binds library code to the tables of a data folder. Whatever it has to write goes to a new
-folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, the ``.sql`` file of the
-same name beside it does so for DuckDB, and the tests compare the two.
+folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, the ``.sql`` file of
+the same name beside it does so for DuckDB, and the tests compare the two.
 """

@@ -22,14 +22,14 @@ ARCHIVE_BEFORE = utc(2025, 1, 2, 12)
 
 
 def history_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A time range across New Year, read from the partitioned history without opening other days."""
+    """A time range across New Year, read from the history without opening other days."""
     history = scratch_folder(spark, "history")
     append_history(load_readings(spark, data_dir), history)
     return scan_history(spark, history, *SCANNED_RANGE)
 
 
 def catalog_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows per partition that a catalog table shows when registered, and after a second load."""
+    """A catalog table's rows per partition when registered, and after a second load."""
     first, second = split_at(load_readings(spark, data_dir), "received_at", [SECOND_LOAD_FROM])
     history = scratch_folder(spark, "history")
     append_history(first, history)
@@ -87,9 +87,8 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_retention_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the recent store and the archive hold per day after old readings have been moved."""
-    tiers = {
-        name: tiering.tier_table(spark, scratch_folder(spark, name)) for name in ("recent", "archive")
-    }
-    tiering.store_readings(load_readings(spark, data_dir), tiers["recent"])
-    tiering.archive_before(ARCHIVE_BEFORE, **tiers)
-    return tiering.tier_report(tiers)
+    recent = tiering.tier_table(spark, scratch_folder(spark, "recent"))
+    archive = tiering.tier_table(spark, scratch_folder(spark, "archive"))
+    tiering.store_readings(load_readings(spark, data_dir), recent)
+    tiering.archive_before(ARCHIVE_BEFORE, recent, archive)
+    return tiering.tier_report({"recent": recent, "archive": archive})

@@ -148,7 +148,9 @@ def stream_row_callback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a logging callback, run on the executors for every message, has logged."""
     topic = StoredTopic(spark, table_path(data_dir, "telemetry_messages"))
     log, checkpoint = scratch_folder(spark, "message_log"), scratch_folder(spark, "checkpoint")
-    drain(callbacks.for_each_message, topic, callbacks.message_log(spark, log), checkpoint=checkpoint)
+    drain(
+        callbacks.for_each_message, topic, callbacks.message_log(spark, log), checkpoint=checkpoint
+    )
     return callbacks.read_message_log(spark, log)
 
 

@@ -38,7 +38,7 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normal_operating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's normal band of voltage, current and temperature, as a basis for its own limits."""
+    """Each unit's normal band of voltage, current and temperature, for limits of its own."""
     return bands.normal_operating_bands(load_readings(spark, data_dir))
 
 

@@ -31,7 +31,7 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that payloads really have, to expose drift from the declared ones."""
+    """The fields and JSON types that payloads really have, to expose drift."""
     texts = {"telemetry_messages": utf8_text("msg_value"), "quoted_lines": F.col("line_text")}
     sources = {
         name: load_spread(spark, data_dir, name).select(text.alias("text"))

@@ -3,7 +3,7 @@ WITH
 ,
 reports AS (
     SELECT device_id, event_time,
-           least(epoch_us(lead(event_time) OVER in_order) - epoch_us(event_time), 300000000) AS held,
+           least(epoch_us(lead(event_time) OVER in_order) - epoch_us(event_time), 300e6) AS held,
            lag(event_time) OVER in_order >= event_time - INTERVAL 5 MINUTES AS follows,
            lag(alerts) OVER in_order AS alerts_before,
            unnest(list_distinct(alerts)) AS alert_name

@@ -65,7 +65,7 @@ def alert_chatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reported_vs_detected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that units report against those their measures warrant: missed and false alarms."""
+    """Reported alerts against those that the measures warrant: missed and false alarms."""
     rules = load_table(spark, data_dir, "alert_rules")
     return alerts.reported_vs_detected(load_readings(spark, data_dir), rules)
 

@@ -32,7 +32,9 @@ class BatchFolder:
 
     def read(self, schema: str) -> DataFrame:
         """The given columns of all batches. ``batch_id bigint`` may be among them."""
-        return read_folders(self.location, [self.location] if self.location.exists() else [], schema)
+        return read_folders(
+            self.location, [self.location] if self.location.exists() else [], schema
+        )
 
     def read_batch(self, like: DataFrame, batch_id: int) -> DataFrame:
         """One stored batch, with the columns and in the session of ``like``."""
@@ -66,6 +68,8 @@ class DailyBatchFolder:
 
     def read(self, schema: str, days: Collection[str] | None = None) -> DataFrame:
         """The given columns of the named days, or of all. ``batch_id bigint`` may be among them."""
-        directories = self.location.names() if days is None else (f"event_day={day}" for day in days)
-        folders = (self.location / directory for directory in directories)
-        return read_folders(self.location, [folder for folder in folders if folder.exists()], schema)
+        names = self.location.names() if days is None else (f"event_day={day}" for day in days)
+        folders = (self.location / name for name in names)
+        return read_folders(
+            self.location, [folder for folder in folders if folder.exists()], schema
+        )

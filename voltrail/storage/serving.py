@@ -37,7 +37,9 @@ class CatalogServingTable:
 
     def append(self, readings: DataFrame, batch_id: int) -> None:
         self._files.append(readings, batch_id)
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+        self._spark.sql(
+            f"ALTER TABLE {self._name} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})"
+        )
 
     def read(self) -> DataFrame:
         return self._spark.table(self._name).select(*READING_COLUMNS)

@@ -43,15 +43,17 @@ def emit_window_metrics(
 ) -> StreamingQuery:
     """Appends temperature and power figures per unit and window, once the window has closed.
 
-    A window closes after the batch in which any event time gets ``lateness`` past its end. Rows that
-    come for it later are dropped, so the state holds only the open windows.
+    A window closes after the batch in which any event time gets ``lateness`` past its end. Rows
+    that come for it later are dropped, so the state holds only the open windows.
     """
     # The watermark starts at 1970 and would drop anything older, so the job's clock runs ahead.
     lead = width * ((utc(1971, 1, 1) - utc(1, 1, 1)) // width)
     temperature = finite("temperature")
     windows = (
         readings.where(F.isnotnull("event_time"))
-        .select("device_id", "temperature", "power_output", shifted("event_time", lead).alias("clock"))
+        .select(
+            "device_id", "temperature", "power_output", shifted("event_time", lead).alias("clock")
+        )
         .withWatermark("clock", _duration(lateness))
         .groupBy("device_id", F.window("clock", _duration(width)))
         .agg(

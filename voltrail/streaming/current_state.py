@@ -40,7 +40,9 @@ def upsert_device_states(
     readings = message_readings(topic.subscribe(start, checkpoint), keep=MESSAGE_ID)
     table = VersionedTable(readings.sparkSession, output, _TABLE_SCHEMA)
     rows = _candidates(readings, "stream", F.array(F.lit(1), *MESSAGE_ID))
-    return sinks.for_each_batch(rows, lambda batch, _: _upsert(table, batch), [], checkpoint, interval)
+    return sinks.for_each_batch(
+        rows, lambda batch, _: _upsert(table, batch), [], checkpoint, interval
+    )
 
 
 def read_device_states(spark: SparkSession, path: str) -> DataFrame:

@@ -57,7 +57,7 @@ def ingest_validated(
     start: str = EARLIEST,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Stores the good readings, typed, and quarantines all other messages with bytes and verdict."""
+    """Stores the good readings, typed, and quarantines the rest with bytes and verdict."""
     messages = topic.subscribe(start, checkpoint)
     judged = decode_readings(messages, utf8_text("msg_value")).withColumn("verdict", verdict())
     is_good = F.col("verdict") == ACCEPTED
@@ -125,8 +125,8 @@ def land_monitored(
 ) -> StreamingQuery:
     """Lands messages unchanged, and after each batch records what it took in and how long it took.
 
-    Figures are kept per ``delivery_no``, an expression over the message, or else per batch. They are
-    counted from the landed files. A batch that spans deliveries shares its time by their sizes.
+    Figures are kept per ``delivery_no``, an expression over the message, or else per batch. They
+    are counted from the landed files. A batch that spans deliveries shares its time by their sizes.
     """
     messages = topic.subscribe(start, checkpoint)
     landed, figures = (BatchFolder(messages.sparkSession, path) for path in (output, monitoring))
@@ -144,7 +144,9 @@ def land_monitored(
 def progress_report(figures: DataFrame) -> DataFrame:
     """Sums up a monitoring table per delivery, with the running total of messages."""
     deliveries = figures.groupBy("delivery_no").agg(
-        *(F.sum(name).alias(name) for name in ("message_count", "value_bytes", "undecodable_count")),
+        F.sum("message_count").alias("message_count"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.sum("undecodable_count").alias("undecodable_count"),
         F.max("last_broker_time").alias("last_broker_time"),
         F.sum("processing_seconds").alias("processing_seconds"),
     )

@@ -58,7 +58,7 @@ def watch_temperature(
     start: str = LATEST,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Prints the payloads whose temperature is strictly above a limit, under the declared schema."""
+    """Prints the payloads that are strictly above a temperature under the declared schema."""
     payloads = flatten_struct(parse_declared(topic.subscribe(start, checkpoint)), "value")
     hot = threshold_filter(payloads, "temperature", above)
     return sinks.to_console(hot, checkpoint, interval, transcript=output)
@@ -67,7 +67,7 @@ def watch_temperature(
 def land_backlog(
     topic: Topic, output: str, *, checkpoint: str, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Lands the topic from its earliest message as one struct of the declared fields less alerts."""
+    """Lands the topic from its earliest message as a struct of the declared fields less alerts."""
     fields = [field for field in PAYLOAD_FIELDS if field != "alerts"]
     payloads = parse_declared(topic.subscribe(EARLIEST, checkpoint), fields)
     return sinks.to_parquet(payloads, output, checkpoint, interval)

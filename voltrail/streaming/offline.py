@@ -49,7 +49,9 @@ class _LastContacts:
         return (
             batch.unionByName(digest.where(~self._is_overdue(digest)))
             .groupBy(period_number("received_at", self.silence), "device_id")
-            .agg(F.min("received_at").alias("first_heard"), F.max(F.struct(*_CONTACT)).alias("last"))
+            .agg(
+                F.min("received_at").alias("first_heard"), F.max(F.struct(*_CONTACT)).alias("last")
+            )
             .withColumn("is_followed", in_time.eqNullSafe(True))
             .where("NOT is_followed")
             .select("device_id", "last.*")

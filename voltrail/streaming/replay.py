@@ -53,7 +53,9 @@ class Replay:
         if files.exists():
             self.topic.add_segment(files)
 
-    def run(self, job: Callable[..., StreamingQuery], *arguments: object, **options: object) -> None:
+    def run(
+        self, job: Callable[..., StreamingQuery], *arguments: object, **options: object
+    ) -> None:
         """For each remaining delivery: publishes it, starts the job, and waits for it to stop.
 
         Every start after the first is therefore a restart from the checkpoint.

@@ -25,8 +25,8 @@ _ROW_OVERHEAD = 100
 class MessageLog:
     """Logs one Parquet record per call.
 
-    Each task attempt writes files of its own and reveals them only when they are complete, so a lost
-    executor can leave repeated records but never a damaged file.
+    Each task attempt writes files of its own and reveals them only when they are complete, so a
+    lost executor can leave repeated records but never a damaged file.
     """
 
     def __init__(self, uri: str) -> None:

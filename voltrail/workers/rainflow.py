@@ -11,7 +11,7 @@ BANDS = 11
 
 
 def close_cycles(points: list[int]) -> tuple[list[int], list[int]]:
-    """The depths of the stretch's full cycles, and the turning points that are left without them."""
+    """The depths of the stretch's full cycles, and the turning points that are left."""
     depths: list[int] = []
     left: list[int] = []
     for point in points:
