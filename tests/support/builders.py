@@ -37,7 +37,8 @@ def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(names, row)) for row in rows]))
+    by_name = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(schema, by_name))
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:

@@ -60,6 +60,14 @@ def test_published_readings_flow_through_a_stream(
     assert output_size() == expected_rows
 
 
+def test_a_raw_table_can_be_decoded_later(spark, run, tmp_path):
+    run("publish --readings @/readings --topic @/topic")
+    run(f"land-raw {STREAM} --start earliest --interval available-now")
+    run("import-raw --source @/out --output @/typed")
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert rows(typed.select("event_time", "outcome")) == [(at(n), "accepted") for n in range(3)]
+
+
 def test_sql_is_optional_and_a_failure_sets_the_exit_status(run, capsys):
     assert run("sql --readings @/readings --output @/preview") == 0
     assert "3 rows" in capsys.readouterr().out

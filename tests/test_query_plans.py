@@ -61,9 +61,17 @@ def test_a_range_scan_prunes_partitions_and_row_groups(plan_of):
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(event_time", plan)
 
 
-@pytest.mark.parametrize("name", ["day_over_day_trend", "alert_summary", "approx_noisy_devices"])
-def test_reports_that_use_an_aggregate_twice_read_the_history_once(plan_of, name):
-    assert plan_of(name).count("FileScan") == 1
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("day_over_day_trend", 1),
+        ("alert_summary", 1),
+        ("approx_noisy_devices", 1),
+        ("ingest_lag_report", 2),
+    ],
+)
+def test_an_aggregate_that_is_used_twice_is_computed_once(plan_of, name, scans):
+    assert plan_of(name).count("FileScan") == scans
 
 
 @pytest.mark.parametrize(

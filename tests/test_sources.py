@@ -43,7 +43,7 @@ def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     session = MagicMock()
     reader = session.readStream.format.return_value.options.return_value
-    reader.load.return_value = frame(spark, schema, [(None, b"{}", "telemetry", 0, 0, at(0))])
+    reader.load.return_value = frame(spark, schema, [(None, b"{}", 0, 0, at(0))])
     subscribed = KafkaTopic(session, "one:9092", "telemetry").subscribe("earliest", "unused")
     session.readStream.format.assert_called_once_with("kafka")
     assert subscribed.schema == messages(spark, "{}").schema

@@ -17,7 +17,7 @@ from voltrail.schema import READING_COLUMNS
 from voltrail.session import scoped_settings
 from voltrail.storage import versioned
 from voltrail.storage.batches import BatchFolder, DailyBatchFolder
-from voltrail.storage.files import write_parquet
+from voltrail.storage.files import replace_parquet, write_parquet
 from voltrail.storage.folders import Location, scratch_folder
 from voltrail.storage.serving import CatalogServingTable, JdbcServingTable
 from voltrail.storage.versioned import VersionedTable
@@ -67,6 +67,17 @@ def test_times_are_written_with_statistics(spark, tmp_path):
     assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
 
 
+def test_a_result_is_replaced_only_by_a_finished_one_and_then_kept(spark, tmp_path):
+    path = str(tmp_path / "result")
+    replace_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="stop"):
+        replace_parquet(failing_rows(spark), path)
+    assert spark.read.parquet(path).count() == 3
+    replace_parquet(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 1
+    assert list(tmp_path.glob("_result_previous_*/*.parquet"))
+
+
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path / "out"))
     assert rows(folder.read("id bigint")) == []

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -25,6 +24,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Runs one subcommand and returns its exit status."""
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("voltrail").setLevel(logging.INFO)
-    return options.run(spark or build_session(f"voltrail {options.command}"), options) or 0
+    if spark is None and options.needs_spark:
+        spark = build_session(f"voltrail {options.command}")
+    return options.run(spark, options) or 0

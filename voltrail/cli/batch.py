@@ -18,13 +18,14 @@ from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from voltrail.sources import files, history
 from voltrail.storage.files import write_parquet
 from voltrail.streaming.current_state import seed_device_states
+from voltrail.streaming.landing import RAW_SCHEMA
 
 _READINGS_HELP = "Parquet files in the layout of the history"
 _OUTPUT_HELP = "a new folder for the result; without it, the first rows are printed"
 
 
 def add_commands(commands: Commands) -> None:
-    add_command(commands, "list", _list)
+    add_command(commands, "list", _list).set_defaults(needs_spark=False)
 
     parser = add_command(commands, "query", _query)
     parser.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -51,7 +52,12 @@ def add_commands(commands: Commands) -> None:
 
 
 def _add_file_commands(commands: Commands) -> None:
-    jobs = {"red-violations": _red_violations, "import-dumps": _dumps, "import-lines": _lines}
+    jobs = {
+        "red-violations": _red_violations,
+        "import-dumps": _import_dumps,
+        "import-lines": _import_lines,
+        "import-raw": _import_raw,
+    }
     for name, run in jobs.items():
         parser = add_command(commands, name, run)
         parser.add_argument("--source", required=True)
@@ -78,7 +84,7 @@ def _add_table_commands(commands: Commands) -> None:
     parsers["tier"].add_argument("--before", required=True, type=datetime.fromisoformat)
 
 
-def _list(spark: SparkSession, options: Namespace) -> None:
+def _list(spark: SparkSession | None, options: Namespace) -> None:
     """Lists the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:30}{query.__doc__}")
@@ -115,16 +121,22 @@ def _red_violations(spark: SparkSession, options: Namespace) -> None:
     count_red_violations(spark, options.source, options.output)
 
 
-def _dumps(spark: SparkSession, options: Namespace) -> None:
+def _import_dumps(spark: SparkSession, options: Namespace) -> None:
     """Imports exported history files, each one JSON array, and quarantines damaged ones."""
     imports.import_dumps(files.read_dump_files(spark, options.source), options.output)
 
 
-def _lines(spark: SparkSession, options: Namespace) -> None:
+def _import_lines(spark: SparkSession, options: Namespace) -> None:
     """Imports JSON-lines files of either payload shape, and quarantines bad lines."""
     imports.import_json_lines(files.read_json_lines(spark, options.source), options.output)
 
 
+def _import_raw(spark: SparkSession, options: Namespace) -> None:
+    """Decodes a table that land-raw wrote, and quarantines undecodable messages."""
+    raw = spark.read.schema(RAW_SCHEMA).parquet(options.source)
+    imports.import_raw_messages(raw, options.output)
+
+
 def _append_history(spark: SparkSession, options: Namespace) -> None:
     """Appends readings to the history, under directories of their event day."""
     history.append_history(_readings(spark, options), options.table)

@@ -21,7 +21,7 @@ def add_command(commands: Commands, name: str, run: Run, text: str | None = None
     """Adds a subcommand that is described by ``text``, or else by the docstring of ``run``."""
     description = (text or run.__doc__ or "").replace("``", "")
     parser = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-    parser.set_defaults(run=run)
+    parser.set_defaults(run=run, needs_spark=True)
     return parser
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import timedelta
@@ -82,11 +84,7 @@ def _add_job(commands: Commands, name: str, job: Job, inputs: Inputs) -> Argumen
 
     def run(spark: SparkSession, options: Namespace) -> None:
         chosen = {key: getattr(options, key) for key in ("checkpoint", *tunables)}
-        query = job(*inputs(spark, options), **chosen)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _run_until_signalled(job(*inputs(spark, options), **chosen))
 
     parser = add_command(commands, name, run, job.__doc__)
     add_topic_arguments(parser)
@@ -105,6 +103,20 @@ def _add_job(commands: Commands, name: str, job: Job, inputs: Inputs) -> Argumen
     return parser
 
 
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """Waits for a query to end, and stops it cleanly on Ctrl-C or a request to terminate."""
+    stopping = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier = {number: signal.signal(number, lambda *_: stopping.set()) for number in signals}
+    try:
+        while not (query.awaitTermination(timeout=1) or stopping.is_set()):
+            pass
+    finally:
+        query.stop()
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def _messages_to_output(spark: SparkSession, options: Namespace) -> tuple:
     return open_topic(spark, options), options.output
 

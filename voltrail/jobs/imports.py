@@ -1,4 +1,4 @@
-"""Loading exported files into typed Parquet, with what cannot be read set aside.
+"""Loading exported or raw files into typed Parquet, with what cannot be read set aside.
 
 An import decodes its input once and writes both results in the same job, into a new folder: the
 readings under ``outcome=accepted``, and the damaged text under ``outcome=quarantined``.
@@ -22,10 +22,18 @@ def import_dumps(dumps: DataFrame, output: str) -> DataFrame:
 
 def import_json_lines(lines: DataFrame, output: str) -> DataFrame:
     """Imports the non-blank lines of JSON-lines files, and returns what was stored."""
-    text, decodable = F.col("line_text"), F.col("decodable")
-    decoded = decode_readings(lines.where(F.btrim(text, F.lit(" \t")) != ""), text)
-    rows = decoded.withColumn("raw_text", F.when(~decodable, text)).drop("line_text")
-    return _store(rows, decodable, output)
+    return _import_texts(lines.where(F.btrim("line_text", F.lit(" \t")) != ""), "line_text", output)
+
+
+def import_raw_messages(raw: DataFrame, output: str) -> DataFrame:
+    """Imports a landed table of ``key`` and ``value`` text, and returns what was stored."""
+    return _import_texts(raw, "value", output)
+
+
+def _import_texts(rows: DataFrame, column: str, output: str) -> DataFrame:
+    text, decodable = F.col(column), F.col("decodable")
+    decoded = decode_readings(rows, text).withColumn("raw_text", F.when(~decodable, text))
+    return _store(decoded.drop(column), decodable, output)
 
 
 def _store(rows: DataFrame, is_accepted: Column, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators.relational import equality_filter, group_count, select_rename
 from voltrail.sources.files import read_csv
-from voltrail.storage.files import write_parquet
+from voltrail.storage.files import replace_parquet
 
 # The CSV columns that the job uses, their names in the view, and the view that callers query.
 USED_COLUMNS = {"Name": "name", "Violation Type": "violation_type"}
@@ -25,7 +25,7 @@ def count_red_violations(
     select_rename(read_csv(spark, source, layout), USED_COLUMNS).createOrReplaceTempView(VIEW)
     red = equality_filter(spark.table(VIEW), "violation_type", "RED")
     counts = group_count(red, ["name"], "total_red_violations")
-    write_parquet(counts, output, mode="overwrite")
+    replace_parquet(counts, output)
     stored = spark.read.schema(counts.schema).parquet(output)
     print(f"{stored.count()} names with red violations are in {output}")
     return stored

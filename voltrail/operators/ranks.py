@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Place = Callable[[Column], Column]
@@ -27,16 +27,15 @@ def values_at_places(
     the balance between those two steps, never the result.
     """
     counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
+        rows.groupBy(*keys, value)
         .agg(F.count("*").alias("copies"))
-        .withColumn("bin", F.coalesce(F.floor(F.col(value) / bin_width), F.lit(0)))
+        .withColumn("bin", F.floor(F.col(value) / bin_width))
+        .where(F.isnotnull("bin"))
     )
     group = Window.partitionBy(*keys)
-    earlier = (Window.unboundedPreceding, -1)
 
-    def copies_before(window: Window) -> Column:
-        return F.coalesce(F.sum("copies").over(window.rowsBetween(*earlier)), F.lit(0))
+    def copies_before(window: WindowSpec) -> Column:
+        return F.sum("copies").over(window) - F.col("copies")
 
     holds = {
         name: (place(F.col("group_size")) - F.col("before")).between(1, F.col("copies"))

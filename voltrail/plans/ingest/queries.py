@@ -66,7 +66,7 @@ def live_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a console tail shows that joins the topic when a backlog is already in it."""
     replay = _replay(spark, data_dir)
     replay.deliver()
-    replay.topic.subscribe(LATEST, replay.checkpoint)
+    drain(landing.tail_messages, replay.topic, replay.output, checkpoint=replay.checkpoint)
     replay.run(landing.tail_messages, replay.topic, replay.output)
     return BatchFolder(spark, replay.output).read(landing.RAW_SCHEMA)
 

@@ -3,7 +3,7 @@ WITH
 ,
 daily AS (
     SELECT device_id, event_time::DATE AS event_day, avg(temperature) AS mean_temperature
-    FROM history
+    FROM finite_history
     WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN 20 AND 45
     GROUP BY ALL
 )

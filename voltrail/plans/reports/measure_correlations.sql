@@ -1,4 +1,6 @@
 WITH
+-- include history
+,
 valid AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no,
            device_id,
@@ -8,7 +10,7 @@ valid AS MATERIALIZED (
            if(state_of_charge BETWEEN 10 AND 100, state_of_charge, NULL) AS state_of_charge,
            if(power_output BETWEEN 4500 AND 6000, power_output, NULL) AS power_output,
            if(frequency BETWEEN 59.9 AND 60.2, frequency, NULL) AS frequency
-    FROM readings
+    FROM finite_history
     WHERE device_id IS NOT NULL
 ),
 sides AS (

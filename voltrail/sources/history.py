@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from voltrail.functions.times import in_utc, instant, parts_down_to
 from voltrail.operators.relational import with_time_parts
 from voltrail.schema import HISTORY_SCHEMA
-from voltrail.storage.files import write_parquet
+from voltrail.storage.files import read_folders, write_parquet
+from voltrail.storage.folders import Location
 
 DAY_LEVELS = parts_down_to("day")
 DAY_PARTITIONS = dict.fromkeys(DAY_LEVELS, "string")
@@ -33,12 +34,30 @@ def scan_history(
     """The readings from ``start``, included, to ``end``, excluded. Other days are never opened."""
     first_day = in_utc(start).date()
     last_day = (in_utc(end) - timedelta(microseconds=1)).date()
-    day = F.concat_ws("-", *DAY_LEVELS)
-    time = F.col("event_time")
+    root = Location(spark, path)
+    if not root.exists():
+        raise FileNotFoundError(path)
+    day, time = F.concat_ws("-", *DAY_LEVELS), F.col("event_time")
     return (
-        spark.read.schema(with_levels(schema))
-        .parquet(path)
+        read_folders(root, _month_folders(root, first_day, last_day), with_levels(schema))
         .where(day.between(first_day.isoformat(), last_day.isoformat()))
         .where((time >= instant(start)) & (time < instant(end)))
         .drop(*DAY_LEVELS)
     )
+
+
+def _month_folders(root: Location, first_day: date, last_day: date) -> list[Location]:
+    """Spark lists every file under a folder before it prunes, so it is given only these months."""
+    first, last = (first_day.year, first_day.month), (last_day.year, last_day.month)
+    return [
+        month_folder
+        for year, year_folder in _numbered(root)
+        if first_day.year <= year <= last_day.year
+        for month, month_folder in _numbered(year_folder)
+        if first <= (year, month) <= last
+    ]
+
+
+def _numbered(folder: Location) -> list[tuple[int, Location]]:
+    values = {name: name.partition("=")[2] for name in folder.names()}
+    return [(int(value), folder / name) for name, value in values.items() if value.isdigit()]

@@ -24,6 +24,20 @@ def write_parquet(
         rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
+def replace_parquet(rows: DataFrame, path: str) -> None:
+    """Puts a new Parquet folder in the place of any that is there.
+
+    Spark's overwrite mode deletes first, so a failed run would leave nothing. Here the new folder
+    is finished before it moves in, and the earlier one is kept beside it under a hidden name.
+    """
+    target = Location(rows.sparkSession, path)
+    draft = target.sibling("draft")
+    write_parquet(rows, draft.path)
+    if target.exists():
+        target.publish_as(target.sibling("previous"))
+    draft.publish_as(target)
+
+
 def read_folders(root: Location, folders: Sequence[Location], schema: str) -> DataFrame:
     """Exactly the given columns from some, or none, of the folders of a partitioned table."""
     columns = StructType.fromDDL(schema)

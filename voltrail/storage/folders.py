@@ -37,6 +37,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def sibling(self, purpose: str) -> Location:
+        """A new, hidden name in the same folder."""
+        folder, _, name = self.uri().rpartition("/")
+        return Location(self.spark, f"{folder}/{unique_name(f'_{name}_{purpose}')}")
+
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         system, path = self._resolve()
@@ -77,7 +82,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Writes a small new file, which appears whole or not at all."""
-        draft = Location(self.spark, self.path.rpartition("/")[0]) / unique_name("_draft")
+        draft = self.sibling("draft")
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:

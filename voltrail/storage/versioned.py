@@ -51,12 +51,17 @@ class VersionedTable:
         self._log = Location(spark, path) / "versions"
         self._writes = OwnedFolders(self._data, "write=w")
         self._recent: deque[Version] = deque(maxlen=KEPT_VERSIONS)
-        numbers = (int(name.removesuffix(".json")) for name in self._log.names())
-        self._last_seen = max(numbers, default=0)
+        self._last_seen = 0
 
     def current(self) -> Version:
-        while self._version_file(self._last_seen + 1).exists():
-            self._last_seen += 1
+        """The latest version. Numbers have no holes, so it is found without listing them all."""
+        step = 1
+        while step:
+            if self._version_file(self._last_seen + step).exists():
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
         if not self._last_seen:
             return Version()
         return Version(**json.loads(self._version_file(self._last_seen).read_text()))
