@@ -47,7 +47,7 @@ def test_options_take_their_defaults_from_the_jobs():
         ("ingest-validated --quarantine @/quarantine", 2),
         ("raise-alerts --rules @/rules", 1),
         ("log-messages", 3),
-        ("overheat-transitions", 2),
+        ("overheat-transitions --max-clock-lead 60", 2),
     ],
 )
 def test_published_readings_flow_through_a_stream(

@@ -11,10 +11,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.support.builders import at, frame, messages, payload
+from tests.support.builders import at, frame, messages, payload, reading, readings
 from tests.support.compare import assert_rows, records, rows
 from voltrail.analytics.quality import discover_payload_schema
-from voltrail.functions.times import utc
+from voltrail.functions.times import MINUTE, utc
 from voltrail.operators import decode
 from voltrail.schema import HISTORY_COLUMNS, READING_COLUMNS
 
@@ -210,6 +210,12 @@ def test_arriving_readings_have_the_layout_of_the_history(spark):
     assert rows(arrived.select("reading_id", "received_at")) == [(0, at(0)), (2 * 2**16, at(2))]
 
 
+def test_a_time_too_far_ahead_of_its_arrival_is_distrusted_but_the_reading_stays(spark):
+    history = readings(spark, *(reading(minute, received_at=at(0)) for minute in (-9, 5, 5.1)))
+    guarded = decode.distrust_fast_clocks(history, 5 * MINUTE)
+    assert rows(guarded.select("reading_id", "event_time")) == [(1, at(-9)), (2, at(5)), (3, None)]
+
+
 def test_schema_discovery_counts_the_last_value_of_a_repeated_name(spark):
     texts = [
         '{"a":1,"status":null,"a":"1"}', '{"a":1e999,"":{"b":1,"b":2}}', "{}", "{}", "[1]", None

@@ -8,7 +8,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import at, frame, messages, reading, readings, table
+from tests.support.builders import at, frame, messages, reading, readings
 from tests.support.compare import assert_rows, physical_plan, rows
 from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID
 from voltrail.sources import files
@@ -68,14 +68,12 @@ def test_only_input_with_few_splits_is_dealt_out(spark):
     assert ("Exchange" in physical_plan(spread(spark.range(0, 100, 1, 1)))) == (cores > 2)
 
 
-@pytest.mark.parametrize("tasks", [1, 2, 20])
-def test_restored_csv_files_each_have_the_header(spark, tmp_path, tasks):
-    texts = ["Name,Kind", '"a, ""b""",x', "", " c ,y", ",z", "d"]
-    lines = [{"file_id": 1, "line_no": no, "line_text": text} for no, text in enumerate(texts, 1)]
-    stored, path = table(spark, "inspection_lines", lines), str(tmp_path / "csv")
-    files.restore_csv_files(stored.repartition(tasks), path, ["Name", "Kind"])
-    expected = [('a, "b"', "x"), (" c ", "y"), (None, "z"), ("d", None)]
-    assert_rows(files.read_csv(spark, path), expected)
+@pytest.mark.parametrize("layout", [None, ["Name", "Kind of visit"]])
+def test_csv_fields_are_untrimmed_strings_and_empty_ones_are_null(spark, tmp_path, layout):
+    (tmp_path / "a.csv").write_text('Name,Kind of visit\n"a, ""b""",1\n\n c ,y\n,z\nd\n')
+    visits = files.read_csv(spark, str(tmp_path), layout)
+    assert visits.columns == ["Name", "Kind of visit"]
+    assert_rows(visits, [('a, "b"', "1"), (" c ", "y"), (None, "z"), ("d", None)])
 
 
 def test_json_is_read_as_lines_or_as_one_array(spark, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.cli.common import Commands, add_command, add_topic_arguments, open_topic, setting
-from voltrail.operators.decode import arriving_readings
+from voltrail.operators.decode import arriving_readings, distrust_fast_clocks
 from voltrail.sources.tables import TABLE_SCHEMAS
 from voltrail.sources.topics import EARLIEST, START_POSITIONS
 from voltrail.storage.serving import JdbcServingTable
@@ -59,6 +59,12 @@ def add_commands(commands: Commands) -> None:
     for name, job in READING_JOBS.items():
         parser = _add_job(commands, name, job, _readings_to_output)
         parser.add_argument("--start", choices=START_POSITIONS, default=EARLIEST)
+        parser.add_argument(
+            "--max-clock-lead",
+            type=seconds,
+            metavar="SECONDS",
+            help="distrust event times that are further ahead of their arrival",
+        )
 
     parser = _add_job(commands, "ingest-validated", ingest.ingest_validated, _with_second_output)
     parser.add_argument("--quarantine", dest="second_output", required=True, metavar="FOLDER")
@@ -123,7 +129,10 @@ def _messages_to_output(spark: SparkSession, options: Namespace) -> tuple:
 
 def _readings_to_output(spark: SparkSession, options: Namespace) -> tuple:
     messages = open_topic(spark, options).subscribe(options.start, options.checkpoint)
-    return arriving_readings(messages), options.output
+    readings = arriving_readings(messages)
+    if options.max_clock_lead is not None:
+        readings = distrust_fast_clocks(readings, options.max_clock_lead)
+    return readings, options.output
 
 
 def _with_second_output(spark: SparkSession, options: Namespace) -> tuple:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions import json_tokens as tokens
 from voltrail.functions.payloads import declared_field, reading_field, source_fields, utf8_text
+from voltrail.functions.times import shifted
 from voltrail.functions.wire import wire_payload
 from voltrail.operators.relational import evaluated_once
 from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, READING_COLUMNS
@@ -60,6 +62,16 @@ def arriving_readings(messages: DataFrame) -> DataFrame:
     return message_readings(numbered, keep=["reading_id", "received_at"]).select(*HISTORY_COLUMNS)
 
 
+def distrust_fast_clocks(readings: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Treats an event time as missing if it is more than ``max_lead`` after the arrival.
+
+    One time far in the future would close the whole fleet's windows, and make all its own unit's
+    later readings look stale.
+    """
+    is_plausible = F.col("event_time") <= shifted("received_at", max_lead)
+    return readings.withColumn("event_time", F.when(is_plausible, F.col("event_time")))
+
+
 def normalize_messages(messages: DataFrame) -> DataFrame:
     """One row per message: its typed reading, or its ``raw_text`` if it cannot be decoded."""
     text = utf8_text("msg_value")

@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 
 from voltrail.functions.times import instant, parts_down_to, time_parts
 
-MAX_TASK_ROWS = 2**33
-
 _CELL_JSON = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -31,11 +29,6 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def place_in_task() -> Column:
-    """Numbers the rows that one task handles from 0, below ``MAX_TASK_ROWS``."""
-    return F.monotonically_increasing_id() % MAX_TASK_ROWS
-
-
 def select_rename(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Keeps the given columns, in that order, under new names."""
     return rows.select([F.col(quoted(old)).alias(new) for old, new in new_names.items()])

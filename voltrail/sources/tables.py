@@ -8,18 +8,6 @@ from voltrail.schema import HISTORY_SCHEMA, MESSAGE_SCHEMA
 
 _LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
-# The columns of the CSV files whose lines are in ``inspection_lines``.
-INSPECTION_LAYOUT = (
-    "Name",
-    "Visit Date",
-    "Town",
-    "Visit Reason",
-    "Violation Type",
-    "Finding",
-    "Points",
-    "Visit No",
-)
-
 TABLE_SCHEMAS = {
     "readings": HISTORY_SCHEMA,
     "telemetry_messages": MESSAGE_SCHEMA,

@@ -9,7 +9,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.operators.relational import MAX_TASK_ROWS, place_in_task
 from voltrail.schema import MESSAGE_SCHEMA
 from voltrail.sources.tables import spread
 from voltrail.storage.files import write_parquet
@@ -17,6 +16,9 @@ from voltrail.storage.folders import Location, unique_name
 
 LATEST, EARLIEST = START_POSITIONS = ("latest", "earliest")
 
+# Spark numbers the rows of each task in the low 33 bits of an increasing id.
+_MAX_TASK_ROWS = 2**33
+
 
 class Topic(Protocol):
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
@@ -94,9 +96,10 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Adds all messages or none. Each task's messages form one topic partition."""
+        place_in_task = F.monotonically_increasing_id() % _MAX_TASK_ROWS
         stamped = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (place_in_task() + self._last_segment() * MAX_TASK_ROWS).alias("msg_offset"),
+            (place_in_task + self._last_segment() * _MAX_TASK_ROWS).alias("msg_offset"),
             F.current_timestamp().alias("broker_time"),
             "msg_key",
             "msg_value",
