@@ -12,6 +12,7 @@ from tests.support.crashes import crash_after
 from voltrail.functions.times import TIME_PARTS
 from voltrail.plans.ingest.queries import stream_progress_report
 from voltrail.schema import READING_COLUMNS, READING_SCHEMA
+from voltrail.sources.catalog import register_table
 from voltrail.sources.topics import FolderTopic
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.serving import CatalogServingTable
@@ -91,6 +92,16 @@ def test_the_directory_grain_changes_only_the_layout(spark, topic, output, run,
     assert_rows(landed.select(*TIME_PARTS), [parts, (None,) * 6])
 
 
+def test_a_catalogued_stream_ignores_the_files_of_lost_tasks(spark, topic, output, run, tmp_path):
+    topic.publish(messages(spark, payload()))
+    run(landing.land_readings, output)
+    (landed,) = (tmp_path / "output").rglob("*.parquet")
+    landed.with_name("part-orphan.parquet").write_bytes(landed.read_bytes())
+    name = register_table(spark, "streams_test", "landed", output)
+    assert rows(spark.sql(f"SHOW PARTITIONS {name}")) == [("year=2025/month=01/day=01",)]
+    assert rows(spark.table(name).select("device_id", "month", "hour")) == [("a", "01", "00")]
+
+
 def test_the_json_archive_has_all_ten_fields_and_whole_times(spark, topic, output, run, tmp_path):
     topic.publish(messages(spark, '{"timestamp":"2025-01-01T00:00:00.000006Z"}'))
     run(landing.archive_json, output, grain="hour")

@@ -106,7 +106,7 @@ def test_a_registered_folder_shows_new_files_and_partitions_after_a_refresh(spar
     path = str(tmp_path / "it's here")
     append_history(readings(spark, reading(0)), path)
     for _ in range(2):
-        name = register_table(spark, "sources_test", "history", path, partitions=DAY_PARTITIONS)
+        name = register_table(spark, "sources_test", "history", path)
     assert spark.table(name).columns == [*HISTORY_COLUMNS, *DAY_PARTITIONS]
     assert rows(spark.table(name).groupBy("day").count()) == [("01", 1)]
 

@@ -14,6 +14,8 @@ from tests.support.compare import assert_rows, connect, records, rows
 from voltrail.jobs.sql_service import history_service, read_answers, read_request_log
 from voltrail.plans.history.queries import sql_request_results, table_preview
 from voltrail.schema import HISTORY_COLUMNS, MEASURES
+from voltrail.sources.catalog import refresh_table
+from voltrail.sources.history import append_history
 from voltrail.sources.tables import load_readings
 from voltrail.storage.files import write_parquet
 
@@ -98,6 +100,16 @@ def test_the_service_and_the_callers_session_do_not_affect_each_other(spark, ser
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_partitioned_history_is_served_and_new_days_show_after_a_refresh(spark, tmp_path):
+    append_history(readings(spark, reading(0)), str(tmp_path))
+    service, request = history_service(spark, str(tmp_path)), "SELECT day FROM readings"
+    assert rows(service.query(request)) == [("01",)]
+    append_history(readings(spark, reading(1), reading(24 * 60)), str(tmp_path))
+    refresh_table(spark, "telemetry.readings")
+    service.refresh()
+    assert rows(service.query(request)) == [("01",), ("01",), ("02",)]
+
+
 def test_the_sample_requests_get_the_answers_that_duckdb_gives(spark, sample_dir):
     database = connect(sample_dir)
     database.execute(

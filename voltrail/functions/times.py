@@ -15,6 +15,8 @@ DAY = timedelta(days=1)
 
 TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
+_CLOCK_PARTS = {"hour": (HOUR, 24), "minute": (MINUTE, 60), "second": (SECOND, 60)}
+
 
 def utc(*fields: int) -> datetime:
     """The UTC instant with the given year, month, day and, optionally, time of day."""
@@ -79,18 +81,18 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY))
 
 
-def time_parts(time: Column | str) -> dict[str, Column]:
-    """Year down to second as zero-padded UTC strings, all null for a null time."""
-    day = utc_date(time)
-    numbers = {
-        "year": F.year(day),
-        "month": F.month(day),
-        "day": F.dayofmonth(day),
-        "hour": F.pmod(period_number(time, HOUR), F.lit(24)),
-        "minute": F.pmod(period_number(time, MINUTE), F.lit(60)),
-        "second": F.pmod(period_number(time, SECOND), F.lit(60)),
-    }
-    return {name: _padded(number, 4 if name == "year" else 2) for name, number in numbers.items()}
+def time_part(time: Column | str, part: str) -> Column:
+    """One of ``TIME_PARTS`` in UTC as a zero-padded string; null for a null time."""
+    if part == "year":
+        year = F.year(utc_date(time))
+        text = year.cast("string")
+        return F.when(year.between(0, 999), F.lpad(text, 4, "0")).otherwise(text)
+    if part in _CLOCK_PARTS:
+        unit, cycle = _CLOCK_PARTS[part]
+        number = F.pmod(period_number(time, unit), F.lit(cycle))
+    else:
+        number = F.date_part(F.lit(part), utc_date(time))
+    return F.lpad(number.cast("string"), 2, "0")
 
 
 def parts_down_to(grain: str) -> tuple[str, ...]:
@@ -106,8 +108,3 @@ def interval_number(time: Column | str, cuts: Sequence[datetime]) -> Column:
     for cut in cuts:
         number = number + (micros_between(instant(cut), time) >= 0).cast("int")
     return number
-
-
-def _padded(number: Column, digits: int) -> Column:
-    text = number.cast("string")
-    return F.when(number.between(0, 10**digits - 1), F.lpad(text, digits, "0")).otherwise(text)

@@ -65,6 +65,11 @@ class SqlService:
         self._session.catalog.setCurrentDatabase(quoted(database))
         self._preview = f'SELECT * FROM "{database}"."{table}" LIMIT {PREVIEW_ROWS}'
 
+    def refresh(self) -> None:
+        """Lets later requests see the files that have arrived since a table was first queried."""
+        for table in self._session.catalog.listTables():
+            self._session.catalog.refreshTable(quoted(table.name))
+
     def query(self, text: str | None = None) -> DataFrame:
         """The result of one query with every cell a string; without text, a preview of the table.
 

@@ -2,38 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from voltrail.functions.measures import is_finite
-from voltrail.operators.relational import evaluated_once
 from voltrail.storage.files import materialize
+from voltrail.workers.clipping import BAND_SCHEMA, Clipping
 
 BANDED_MEASURES = ("voltage", "current_amps", "temperature")
+THREE_SIGMA = Clipping()
 
 _KEYS = ["device_id", "measure_name"]
 
 
-@dataclass(frozen=True)
-class Clipping:
-    """A pass removes what lies more than ``deviations`` plus ``slack`` from the current mean."""
-
-    deviations: float = 3.0
-    slack: float = 1e-6
-    max_passes: int = 10
-
-    def reach(self, deviation: Column) -> Column:
-        return deviation * self.deviations + self.slack
-
-
 def normal_operating_bands(
     readings: DataFrame,
     measures: Sequence[str] = BANDED_MEASURES,
-    clipping: Clipping = Clipping(),
+    clipping: Clipping = THREE_SIGMA,
     max_histogram_size: int = 100_000,
 ) -> DataFrame:
     """Per unit and measure, the least, mean and greatest value that survives sigma clipping.
@@ -51,98 +38,52 @@ def normal_operating_bands(
     large = histograms.groupBy(*_KEYS).count().where(F.col("count") > max_histogram_size)
     if large.isEmpty():
         return _clip_in_rows(histograms, clipping)
+
     large = materialize(large, "large_histograms")
-    return _clip_in_rows(histograms.join(large, _KEYS, "left_anti"), clipping).union(
-        _clip_by_passes(
-            materialize(values.join(large, _KEYS, "left_semi"), "band_values"), clipping
-        )
-    )
+    small_histograms = histograms.join(large, _KEYS, "left_anti")
+    other_values = materialize(values.join(large, _KEYS, "left_semi"), "band_values")
+    return _clip_in_rows(small_histograms, clipping).union(_clip_by_passes(other_values, clipping))
 
 
 def _clip_in_rows(histograms: DataFrame, clipping: Clipping) -> DataFrame:
-    def state(kept: Column, removals: Column) -> Column:
-        return F.struct(kept.alias("kept"), removals.alias("removals"))
-
-    def one_pass(before: Column, passes_done: Column) -> Column:
-        def after(kept: Column) -> Column:
-            return state(kept, passes_done + (F.size(kept) < F.size(before["kept"])).cast("int"))
-
-        clipped = F.transform(F.array(_inliers(before["kept"], clipping)), after)[0]
-        return F.when(before["removals"] == passes_done, clipped).otherwise(before)
-
-    collected = histograms.groupBy(*_KEYS).agg(
-        F.sum("count").alias("value_count"),
-        F.collect_list(F.struct("value", "count")).alias("histogram"),
-    )
-    passes = F.lit(list(range(clipping.max_passes)))
-    final = F.aggregate(passes, state(F.col("histogram"), F.lit(0)), one_pass)
-    sums = F.aggregate("final.kept", _no_sums(), _add_bin)
-    return evaluated_once(collected, {"final": final}).select(
-        *_KEYS,
-        "value_count",
-        sums["count"].alias("kept_count"),
-        F.col("final.removals").alias("rounds"),
-        F.array_min("final.kept.value").alias("band_low"),
-        (sums["total"] / sums["count"]).alias("band_mean"),
-        F.array_max("final.kept.value").alias("band_high"),
-    )
-
-
-def _inliers(histogram: Column, clipping: Clipping) -> Column:
-    def around_mean(sums: Column) -> Column:
-        def distance(entry: Column) -> Column:
-            return F.abs(entry["value"] - sums["total"] / sums["count"])
-
-        def add_squares(squares: Column, entry: Column) -> Column:
-            return squares + distance(entry) * distance(entry) * entry["count"]
-
-        def within_reach(squares: Column) -> Column:
-            reach = clipping.reach(F.sqrt(squares / sums["count"]))
-            return F.filter(histogram, lambda entry: distance(entry) <= reach)
-
-        return F.aggregate(histogram, F.lit(0.0), add_squares, within_reach)
-
-    return F.aggregate(histogram, _no_sums(), _add_bin, around_mean)
-
-
-def _no_sums() -> Column:
-    return F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("total"))
-
-
-def _add_bin(sums: Column, entry: Column) -> Column:
-    return F.struct(
-        (sums["count"] + entry["count"]).alias("count"),
-        (sums["total"] + entry["value"] * entry["count"]).alias("total"),
+    band = F.pandas_udf(clipping.bands, BAND_SCHEMA)
+    return (
+        histograms.groupBy(*_KEYS)
+        .agg(F.collect_list(F.struct("value", "count")).alias("histogram"))
+        .withColumn("band", band("histogram.value", "histogram.count"))
+        .select(*_KEYS, "band.*")
     )
 
 
 def _clip_by_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
     """What is kept is always an interval, so a pass only has to move its two ends."""
-    limits = values.groupBy(*_KEYS).agg(
-        F.count("*").alias("value_count"),
-        F.lit(0).alias("rounds"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-    )
-    limits = materialize(limits, "band_limits")
-    groups = [*_KEYS, "value_count"]
-    is_kept = F.col("value").between(F.col("low"), F.col("high"))
     least, mean, greatest = F.min("value"), F.avg("value"), F.max("value")
-    reach = clipping.reach(F.stddev_pop("value"))
+    reach = F.stddev_pop("value") * clipping.deviations + clipping.slack
     cuts_low, cuts_high = mean - least > reach, greatest - mean > reach
 
+    def kept_within(limits: DataFrame) -> GroupedData:
+        kept = values.join(limits, _KEYS).where("value BETWEEN low AND high")
+        return kept.groupBy(*_KEYS, "value_count")
+
+    widest = values.groupBy(*_KEYS).agg(
+        F.count("*").alias("value_count"),
+        F.lit(0).alias("removals"),
+        least.alias("low"),
+        greatest.alias("high"),
+    )
+    limits = materialize(widest, "band_limits")
     for pass_no in range(1, clipping.max_passes + 1):
-        narrowed = (values.join(limits, _KEYS).where(is_kept).groupBy(*groups)).agg(
-            (F.max("rounds") + (cuts_low | cuts_high).cast("int")).alias("rounds"),
+        narrowed = kept_within(limits).agg(
+            (F.max("removals") + (cuts_low | cuts_high).cast("int")).alias("removals"),
             F.when(cuts_low, mean - reach).otherwise(least).alias("low"),
             F.when(cuts_high, mean + reach).otherwise(greatest).alias("high"),
         )
         limits = materialize(narrowed, "band_limits")
-        if limits.where(F.col("rounds") == pass_no).isEmpty():
+        if limits.where(F.col("removals") == pass_no).isEmpty():
             break
-    return (values.join(limits, _KEYS).where(is_kept).groupBy(*groups)).agg(
+    return kept_within(limits).agg(
         F.count("*").alias("kept_count"),
-        F.max("rounds").alias("rounds"),
+        F.max("removals").alias("rounds"),
         least.alias("band_low"),
         mean.alias("band_mean"),
         greatest.alias("band_high"),

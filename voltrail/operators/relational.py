@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltrail.functions.times import instant, parts_down_to, time_parts
+from voltrail.functions.times import instant, parts_down_to, time_part
 
 _CELL_JSON = {
     "ignoreNullFields": "false",
@@ -68,8 +68,7 @@ def best_per_key(
 
 def with_time_parts(rows: DataFrame, time: str = "event_time", grain: str = "second") -> DataFrame:
     """Adds ``year`` down to ``grain`` as zero-padded UTC strings."""
-    parts = time_parts(time)
-    return rows.withColumns({name: parts[name] for name in parts_down_to(grain)})
+    return rows.withColumns({name: time_part(time, name) for name in parts_down_to(grain)})
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:

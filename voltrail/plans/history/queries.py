@@ -33,7 +33,8 @@ def catalog_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = split_at(load_readings(spark, data_dir), "received_at", [SECOND_LOAD_FROM])
     history = scratch_folder(spark, "history")
     append_history(first, history)
-    schema = None if Location(spark, history).names() else HISTORY_SCHEMA
+    # The columns come from the files, unless the first load has left none.
+    schema = HISTORY_SCHEMA if Location(spark, history).is_empty() else None
     name = register_table(
         spark, DEFAULT_DATABASE, "history", history, schema=schema, partitions=DAY_PARTITIONS
     )

@@ -32,17 +32,19 @@ def register_table(
 ) -> str:
     """Registers files where they lie as an external table, and returns its qualified name.
 
-    Without a ``schema`` the data columns are taken from the files. ``partitions`` maps directory
-    levels to their types; as strings they keep values like ``01``. Registering again only refreshes
-    the table. A different registration of the name is replaced, which touches no file; a table that
-    owns its files is never replaced.
+    Without a ``schema`` the data columns are taken from the files. Without ``partitions``, which
+    maps directory levels to types, the levels are found and become strings, which keeps values like
+    ``01``. Registering again only refreshes the table. A different registration of the name is
+    replaced, which touches no file; a table that owns its files is never replaced.
     """
-    name, partitions = qualified_name(database, table), partitions or {}
+    name, folder = qualified_name(database, table), Location(spark, path)
+    if partitions is None:
+        partitions = dict.fromkeys(folder.partition_levels(), "string")
     if schema is None:
         schema = spark.read.load(path, format=file_format).drop(*partitions).schema.toDDL()
     columns = ", ".join([schema, *(f"{quoted(key)} {kind}" for key, kind in partitions.items())])
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
-    location = _literal(Location(spark, path).uri())
+    location = _literal(folder.uri())
 
     _create_database(spark, database)
     _define(spark, name, f"({columns}) USING {quoted(file_format)} {layout} LOCATION {location}")

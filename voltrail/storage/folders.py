@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -53,10 +54,16 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, except those that Spark treats as hidden."""
-        system, path = self._resolve()
-        entries = system.listStatus(path) if system.exists(path) else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        return not any(self._visible_names())
+
+    def partition_levels(self) -> list[str]:
+        """The keys of the nested ``key=value`` directories in this folder."""
+        name = next(self._visible_names(), "")
+        key, is_level, _ = name.partition("=")
+        return [key, *(self / name).partition_levels()] if is_level else []
 
     def make_folder(self) -> None:
         system, path = self._resolve()
@@ -91,6 +98,12 @@ class Location:
             stream.close()
         draft.publish_as(self)
 
+    def _visible_names(self) -> Iterator[str]:
+        system, path = self._resolve()
+        entries = system.listStatus(path) if system.exists(path) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith((".", "_")))
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

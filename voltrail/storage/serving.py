@@ -48,7 +48,8 @@ class CatalogServingTable:
 class JdbcServingTable:
     """A table in a SQL database that all executors can reach. Alerts are stored as JSON text.
 
-    The table is created if it is missing. In production, give it an index on ``batch_id``.
+    It belongs to one stream, and is created if it is missing. In production, give it an index on
+    ``batch_id``.
     """
 
     def __init__(
@@ -68,35 +69,41 @@ class JdbcServingTable:
             {"alerts": F.to_json("alerts"), "batch_id": F.lit(batch_id).cast("bigint")}
         )
         expected = readings.count()
+        of_this_batch = "FROM {table} WHERE {batch_id} = " + str(batch_id)
         # Each task commits on its own, so an earlier run or a retried task may have left rows too.
         for _ in range(_ATTEMPTS):
             writer = rows.write.option("numPartitions", self._connections)
             writer.jdbc(self._url, self._table, "append", self._properties)
-            if self._scan().where(F.col("batch_id") == batch_id).count() == expected:
+            if self._execute(f"SELECT count(*) {of_this_batch}") == [expected]:
                 return
-            self._withdraw(batch_id)
+            self._execute(f"DELETE {of_this_batch}")
         raise RuntimeError(f"batch {batch_id} could not be stored exactly once in {self._table}")
 
     def read(self) -> DataFrame:
-        first, last = self._scan().agg(F.min("batch_id"), F.max("batch_id")).first()
-        stored = self._scan(
+        first, last = self._execute("SELECT min({batch_id}), max({batch_id}) FROM {table}")
+        stored = self._spark.read.jdbc(
+            self._url,
+            self._table,
             column="batch_id",
-            lowerBound=first or 0,
-            upperBound=(last or 0) + 1,
+            lowerBound=first,
+            upperBound=last + 1,
             numPartitions=self._connections,
+            properties=self._properties,
         )
         alerts = F.from_json("alerts", "array<string>")
         return stored.withColumn("alerts", alerts).select(*READING_COLUMNS)
 
-    def _scan(self, **split: str | int) -> DataFrame:
-        return self._spark.read.jdbc(self._url, self._table, properties=self._properties, **split)
-
-    def _withdraw(self, batch_id: int) -> None:
+    def _execute(self, template: str) -> list[int]:
+        """Runs SQL on ``{table}`` and ``{batch_id}`` in the database, and returns its first row."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            connection.createStatement().executeUpdate(
-                f"DELETE FROM {self._table} WHERE {quote}batch_id{quote} = {batch_id:d}"
-            )
+            statement = connection.createStatement()
+            sql = template.format(table=self._table, batch_id=f"{quote}batch_id{quote}")
+            if not statement.execute(sql):
+                return []
+            result = statement.getResultSet()
+            result.next()
+            return [result.getLong(no + 1) for no in range(result.getMetaData().getColumnCount())]

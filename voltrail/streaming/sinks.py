@@ -105,7 +105,7 @@ def for_each_batch(
     """
     if not (Location(stream.sparkSession, checkpoint) / "metadata").exists():
         for output in outputs:
-            if Location(stream.sparkSession, output).names():
+            if not Location(stream.sparkSession, output).is_empty():
                 raise ValueError(f"{output} was written under another checkpoint")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
     return start(stream, writer, checkpoint, interval)
