@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support.compare import assert_rows, connect, rows
+from voltrail.plans.ingest import queries as ingest_queries
 from voltrail.plans.registry import all_queries
 from voltrail.plans.statements import result_statements
 
@@ -19,3 +20,10 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_rows(result, rows(expected))
+
+
+@pytest.mark.parametrize("name", ["validated_stream_ingest", "device_state_upsert"])
+def test_a_backlog_in_small_batches_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ingest_queries, "_batch_bytes", lambda spark: 12_000)
+    expected = connect(awkward_dir).sql(STATEMENTS[name]).to_arrow_table()
+    assert_rows(QUERIES[name](spark, awkward_dir), rows(expected))

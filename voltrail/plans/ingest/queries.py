@@ -28,6 +28,9 @@ from voltrail.streaming.replay import Replay, drain
 RESTART_AT = utc(2025, 1, 5, 12)
 DAILY_DELIVERIES = (utc(2025, 1, 5), utc(2025, 1, 6))
 
+# A batch is a few splits per core, so a long backlog is committed as it is worked off.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 DAILY_DEVICE_REQUEST = """
     SELECT device_id,
            concat(year, '-', month, '-', day) AS event_day,
@@ -65,7 +68,7 @@ def live_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload above 35 degrees under the declared schema, as shown on the console."""
-    topic = StoredTopic(spark, table_path(data_dir, "telemetry_messages"))
+    topic = _stored_topic(spark, data_dir)
     output, checkpoint = scratch_folder(spark, "hot_readings"), scratch_folder(spark, "checkpoint")
     drain(landing.watch_temperature, topic, output, checkpoint=checkpoint, start=EARLIEST)
     return BatchFolder(spark, output).read(landing.DECLARED_SCHEMA)
@@ -138,7 +141,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_row_callback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a logging callback, run on the executors for every message, has logged."""
-    topic = StoredTopic(spark, table_path(data_dir, "telemetry_messages"))
+    topic = _stored_topic(spark, data_dir)
     log, checkpoint = scratch_folder(spark, "message_log"), scratch_folder(spark, "checkpoint")
     drain(
         callbacks.for_each_message, topic, callbacks.message_log(spark, log), checkpoint=checkpoint
@@ -185,4 +188,13 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (RESTART_AT,)) -> Replay:
-    return Replay(load_spread(spark, data_dir, "telemetry_messages"), "broker_time", cuts)
+    messages = load_spread(spark, data_dir, "telemetry_messages")
+    return Replay(messages, "broker_time", cuts, _batch_bytes(spark))
+
+
+def _stored_topic(spark: SparkSession, data_dir: str) -> StoredTopic:
+    return StoredTopic(spark, table_path(data_dir, "telemetry_messages"), _batch_bytes(spark))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

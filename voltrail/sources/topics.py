@@ -76,11 +76,16 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files, in ``segment=N`` directories that appear whole and in order."""
+    """A folder of Parquet files, in ``segment=N`` directories that appear whole and in order.
+
+    ``max_batch_bytes`` bounds a batch. It may split a segment, whose files are in no order, so
+    leave it unset for a job that depends on the order of arrival.
+    """
 
     spark: SparkSession
     path: str
     schema: str = MESSAGE_SCHEMA
+    max_batch_bytes: int | None = None
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         """The stream of rows. Starting at the latest position, the backlog is not even read."""
@@ -91,7 +96,8 @@ class FolderTopic:
 
     def stream(self, after_segment: int = 0) -> DataFrame:
         self._folder.make_folder()
-        rows = self.spark.readStream.schema(f"{self.schema}, segment int").parquet(self.path)
+        schema = f"{self.schema}, segment int"
+        rows = _file_stream(self.spark, self.path, schema, self.max_batch_bytes)
         return rows.where(F.col("segment") > after_segment).drop("segment")
 
     def publish(self, messages: DataFrame) -> None:
@@ -130,16 +136,23 @@ class StoredTopic:
 
     spark: SparkSession
     path: str
+    max_batch_bytes: int | None = None
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         if _checked(start) != EARLIEST:
             raise ValueError(f"stored messages can only be read from the {EARLIEST!r} position")
         # A file stream wants a folder or a pattern, so the name becomes a pattern of one choice.
         folder, _, name = Location(self.spark, self.path).uri().rpartition("/")
-        stream = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/{{{name}}}")
+        pattern = f"{folder}/{{{name}}}"
+        stream = _file_stream(self.spark, pattern, MESSAGE_SCHEMA, self.max_batch_bytes)
         return spread(stream, judged_by=self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
 
+def _file_stream(spark: SparkSession, path: str, schema: str, max_bytes: int | None) -> DataFrame:
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
 def _checked(start: str) -> str:
     if start not in START_POSITIONS:
         raise ValueError(f"start must be {LATEST!r} or {EARLIEST!r}, not {start!r}")

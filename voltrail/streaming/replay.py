@@ -27,14 +27,21 @@ def drain(job: Callable[..., StreamingQuery], *arguments: object, **options: obj
 class Replay:
     """Delivers a table's rows, unchanged, to a folder topic in the order in which they arrived.
 
-    ``cuts`` on the ``arrival`` time divide the table into deliveries. Everything lies in one new
-    shared folder: the ``topic``, and a ``checkpoint`` and an ``output`` for the job.
+    ``cuts`` on the ``arrival`` time divide the table into deliveries, each of which is one batch
+    unless it exceeds ``max_batch_bytes``. Everything lies in one new shared folder: the ``topic``,
+    and a ``checkpoint`` and an ``output`` for the job.
     """
 
-    def __init__(self, table: DataFrame, arrival: str, cuts: Sequence[datetime]) -> None:
-        spark = table.sparkSession
+    def __init__(
+        self,
+        table: DataFrame,
+        arrival: str,
+        cuts: Sequence[datetime],
+        max_batch_bytes: int | None = None,
+    ) -> None:
+        spark, schema = table.sparkSession, table.schema.toNullable().toDDL()
         self._folder = Location(spark, scratch_folder(spark, "replay"))
-        self.topic = FolderTopic(spark, self.path("topic"), table.schema.toNullable().toDDL())
+        self.topic = FolderTopic(spark, self.path("topic"), schema, max_batch_bytes)
         self.checkpoint = self.path("checkpoint")
         self.output = self.path("output")
 
