@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from voltrail.cli import batch, streams
+from voltrail.cli.common import setting
 from voltrail.session import build_session
 
 
@@ -15,6 +16,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="voltrail", description="Battery-fleet telemetry on Spark."
     )
+    parser.add_argument(
+        "--conf",
+        action="append",
+        type=setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, which also overrides the library's own",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     batch.add_commands(commands)
     streams.add_commands(commands)
@@ -25,5 +33,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Runs one subcommand and returns its exit status."""
     options = build_parser().parse_args(arguments)
     if spark is None and options.needs_spark:
-        spark = build_session(f"voltrail {options.command}")
+        spark = build_session(f"voltrail {options.command}", dict(options.conf or ()))
     return options.run(spark, options) or 0

@@ -11,19 +11,25 @@ from pyspark.sql import SparkSession
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _SESSION_DEFAULTS = {
+    **_PARQUET_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that a small shuffle partition is still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # These let every batch and restart of a stream reuse the code that the first one compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs run unattended, so nothing is spent on describing them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    **_PARQUET_SETTINGS,
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Returns a session with recommended settings. No result depends on them."""
+    """A session with recommended settings, or yours in their place. No result depends on them."""
     options = {**_SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
