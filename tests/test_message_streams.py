@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import at, messages, payload, reading, readings
 from tests.support.compare import assert_rows, connect, records, rows
@@ -13,7 +14,7 @@ from voltrail.functions.times import TIME_PARTS
 from voltrail.plans.ingest.queries import stream_progress_report
 from voltrail.schema import READING_COLUMNS, READING_SCHEMA
 from voltrail.sources.catalog import register_table
-from voltrail.sources.topics import FolderTopic
+from voltrail.sources.topics import FolderTopic, StoredTopic
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.serving import CatalogServingTable
 from voltrail.storage.versioned import VersionedTable
@@ -162,6 +163,15 @@ def test_an_older_or_repeated_reading_never_changes_a_units_state(spark, topic,
     )
 
 
+def test_among_messages_of_one_time_partition_and_then_offset_decide(spark, output, tmp_path):
+    sent = messages(spark, *(payload(status=status) for status in ("first", "second", "third")))
+    in_two_partitions = sent.withColumn("partition_id", (F.col("msg_offset") < 2).cast("bigint"))
+    in_two_partitions.write.parquet(str(tmp_path / "messages"))
+    stored = StoredTopic(spark, str(tmp_path / "messages"))
+    drain(current_state.upsert_device_states, stored, output, checkpoint=str(tmp_path / "progress"))
+    assert rows(current_state.read_device_states(spark, output).select("status")) == [("second",)]
+
+
 def test_a_plain_function_can_be_the_callback(spark, topic, run, tmp_path):
     topic.publish(messages(spark, "first", "second"))
     run(callbacks.for_each_message, lambda message: (tmp_path / f"{message.value}.seen").touch())
