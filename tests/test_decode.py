@@ -175,7 +175,7 @@ PAYLOADS = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(PAYLOADS, min_size=30, max_size=30), st.booleans(), st.sampled_from([None, 2]))
 def test_any_spelling_of_a_payload_decodes_to_its_content(spark, payloads, ascii_only, indent):
     texts = (json.dumps(fields, ensure_ascii=ascii_only, indent=indent) for fields in payloads)

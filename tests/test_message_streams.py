@@ -59,6 +59,7 @@ def test_a_running_job_picks_up_messages_at_its_interval(spark, topic, output, t
     try:
         for value in "ab":
             topic.publish(messages(spark, value))
+            # The first wait may be ended by a poll that had begun before the message was there.
             query.processAllAvailable()
             query.processAllAvailable()
     finally:

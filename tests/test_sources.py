@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta, timezone
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame, messages, reading, readings
 from tests.support.compare import assert_rows, physical_plan, rows
+from voltrail.operators.decode import encode_messages
 from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID
 from voltrail.sources import files
 from voltrail.sources.catalog import refresh_table, register_table
@@ -33,6 +35,7 @@ def test_kafka_client_options_are_passed_through_with_their_prefix(spark):
         "subscribe": "telemetry",
         "startingOffsets": "latest",
         "minPartitions": "64",
+        "maxRecordsPerPartition": "250000",
         "maxOffsetsPerTrigger": "1000",
     }
     with pytest.raises(ValueError, match="start"):
@@ -50,6 +53,15 @@ def test_kafka_records_become_messages(spark):
     assert rows(subscribed) == rows(messages(spark, "{}"))
 
 
+def test_kafka_is_sent_keyless_binary_records(spark):
+    encoded = encode_messages(readings(spark, reading(0)))
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        KafkaTopic(spark, "one:9092", "telemetry").publish(encoded)
+    (writer,) = save.call_args.args
+    assert writer._df.dtypes == [("key", "binary"), ("value", "binary")]
+    assert rows(writer._df) == rows(encoded)
+
+
 def test_published_messages_get_ids_that_never_repeat(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for _ in range(2):

@@ -97,6 +97,8 @@ def stuck_sensor_runs(
     A run is an unbroken chain of repeats, each reaching from one reading to the next. Repeats are
     rare, so all that follows finding them is cheap.
     """
+    if min_readings < 2:
+        raise ValueError("a run has at least two readings")
     series = device_series(readings, **{name: finite(name) for name in measures})
     repeated = {
         name: F.when(F.col(name) == F.col(f"previous_{name}"), F.col(name)) for name in measures
@@ -196,6 +198,7 @@ def reconcile_device_ids(readings: DataFrame, messages: DataFrame, lines: DataFr
             *(F.count_if(F.col("source") == name).alias(name) for name in sources),
         )
     )
+    # The key is worked out per spelling. A plain filter on it would be pushed down to every row.
     keyed = evaluated_once(spellings, {"unit_key": unit_key("device_id")}).where("unit_key != ''")
     by_use = Window.partitionBy("unit_key").orderBy(F.desc("uses"), "device_id")
     preferred = F.first("device_id").over(by_use).alias("preferred_id")

@@ -85,9 +85,8 @@ def fault_reliability(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> Data
     recovery = F.when(down, micros_between("start_time", "next_start"))
     reaches_next = micros_between("end_time", "next_start") <= micros(max_gap)
     ran_until = F.when(reaches_next, F.col("next_start")).otherwise(F.col("end_time"))
-    operating = to_seconds(
-        F.sum(F.when(down, 0).otherwise(micros_between("start_time", ran_until)))
-    )
+    ran_for = F.when(down, 0).otherwise(micros_between("start_time", ran_until))
+    operating = to_seconds(F.sum(ran_for))
     return runs.groupBy("device_id").agg(
         F.count_if(down).alias("outage_count"),
         F.count(recovery).alias("recovered_count"),

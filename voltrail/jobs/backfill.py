@@ -46,11 +46,10 @@ def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
         F.when(F.isnull("new"), F.col("merge_action"))
         .when(F.isnull("old"), "inserted")
         .otherwise("replaced")
+        .alias("merge_action")
     )
     merged = old.join(new, _KEY, "full").withColumn("values", F.coalesce("new", "old"))
-    return _dated(
-        merged.select("device_id", "event_time", "values.*", action.alias("merge_action"))
-    )
+    return _dated(merged.select("device_id", "event_time", "values.*", action))
 
 
 def _dated(readings: DataFrame) -> DataFrame:

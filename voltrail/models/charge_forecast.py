@@ -1,4 +1,7 @@
-"""A five-minute forecast of each unit's charge, to warn of depletion."""
+"""A five-minute forecast of each unit's charge, to warn of depletion.
+
+Charge rises and falls smoothly, so the forecast carries on a learned share of the last change.
+"""
 
 from __future__ import annotations
 
@@ -19,12 +22,11 @@ def fit_damping(readings: DataFrame, before: datetime) -> float:
 
     The candidates are compared by absolute error, which a rare jump cannot dominate, in one pass.
     """
-    examples = _examples(
-        readings.where(F.col("event_time") < period_start(instant(before), BUCKET))
-    )
+    past = readings.where(F.col("event_time") < period_start(instant(before), BUCKET))
     error = F.abs(F.col("actual_charge") - _forecast(F.col("damping")))
     best = (
-        examples.withColumn("damping", F.explode(F.lit(DAMPINGS)))
+        _examples(past)
+        .withColumn("damping", F.explode(F.lit(DAMPINGS)))
         .groupBy("damping")
         .agg(F.avg(error).alias("error"))
         .orderBy("error", F.abs("damping"), "damping")

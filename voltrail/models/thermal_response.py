@@ -34,6 +34,7 @@ def fit_thermal_response(readings: DataFrame, min_examples: int = 30) -> DataFra
     )
     moments = _moments(series.where("is_example")).where(F.col("example_count") >= min_examples)
 
+    # The covariances among amps (a), days (d) and the temperature to be explained (y).
     aa, ad, ay, dd, dy, yy = (F.col(f"{a}_{b}") for a, b in _PAIRS)
     is_solvable = F.col("load_varies") & (ad * ad <= aa * dd * MAX_SQUARED_CORRELATION)
     determinant = F.when(is_solvable, aa * dd - ad * ad)

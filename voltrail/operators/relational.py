@@ -1,4 +1,4 @@
-"""Projections, filters and counts. All work on batch and streaming DataFrames alike."""
+"""Projections, filters, counts and other small transforms that know nothing of telemetry."""
 
 from __future__ import annotations
 
@@ -59,8 +59,7 @@ def best_per_key(
 ) -> DataFrame:
     """The first row of each key in the given order.
 
-    Spark applies the limit within each task before the shuffle, so a hot key sends one row per
-    task.
+    Spark applies the limit before the shuffle too, so a hot key sends one row per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where("rank = 1").drop("rank")

@@ -25,7 +25,8 @@ from voltrail.storage.serving import CatalogServingTable
 from voltrail.streaming import callbacks, current_state, ingest, landing
 from voltrail.streaming.replay import Replay, drain
 
-RESTART_AT = utc(2025, 1, 5, 12)
+RESTART_AT = utc(2025, 1, 5, 18)
+TAIL_JOINS_AT = utc(2025, 1, 5, 12)
 DAILY_DELIVERIES = (utc(2025, 1, 5), utc(2025, 1, 6))
 
 # A batch is a few splits per core, so a long backlog is committed as it is worked off.
@@ -59,7 +60,7 @@ def raw_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a console tail shows that joins the topic when a backlog is already in it."""
-    replay = _replay(spark, data_dir)
+    replay = _replay(spark, data_dir, [TAIL_JOINS_AT])
     replay.deliver()
     drain(landing.tail_messages, replay.topic, replay.output, checkpoint=replay.checkpoint)
     replay.run(landing.tail_messages, replay.topic, replay.output)
@@ -143,9 +144,8 @@ def stream_row_callback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a logging callback, run on the executors for every message, has logged."""
     topic = _stored_topic(spark, data_dir)
     log, checkpoint = scratch_folder(spark, "message_log"), scratch_folder(spark, "checkpoint")
-    drain(
-        callbacks.for_each_message, topic, callbacks.message_log(spark, log), checkpoint=checkpoint
-    )
+    logger = callbacks.message_log(spark, log)
+    drain(callbacks.for_each_message, topic, logger, checkpoint=checkpoint)
     return callbacks.read_message_log(spark, log)
 
 

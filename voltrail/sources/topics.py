@@ -29,9 +29,9 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``client_options`` are Kafka's own, such as ``security.protocol``. ``min_partitions`` splits
-    busy topic partitions among several tasks, by default one per core, and ``max_batch_messages``
-    bounds the batches while a backlog is worked off.
+    ``client_options`` are Kafka's own, such as ``security.protocol``. ``max_batch_messages`` bounds
+    the batches while a backlog is worked off. A busy topic partition is split into tasks of at most
+    ``max_task_messages``, and ``min_partitions`` asks for a least number of tasks.
     """
 
     spark: SparkSession
@@ -40,6 +40,7 @@ class KafkaTopic:
     client_options: Mapping[str, str] = field(default_factory=dict)
     min_partitions: int | None = None
     max_batch_messages: int | None = None
+    max_task_messages: int = 250_000
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
@@ -61,7 +62,8 @@ class KafkaTopic:
             **self._connection(),
             "subscribe": self.name,
             "startingOffsets": _checked(start),
-            "minPartitions": self.min_partitions or self.spark.sparkContext.defaultParallelism,
+            "minPartitions": self.min_partitions,
+            "maxRecordsPerPartition": self.max_task_messages,
             "maxOffsetsPerTrigger": self.max_batch_messages,
         }
         return {key: str(value) for key, value in options.items() if value is not None}

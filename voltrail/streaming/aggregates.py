@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import finite, is_hot, is_placed
 from voltrail.functions.times import MINUTE, micros, shifted, utc
-from voltrail.schema import READING_COLUMNS, READING_SCHEMA
+from voltrail.schema import MEASURES, READING_SCHEMA
 from voltrail.session import scoped_settings
 from voltrail.streaming import sinks
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
@@ -51,9 +51,7 @@ def emit_window_metrics(
     temperature = finite("temperature")
     windows = (
         readings.where(F.isnotnull("event_time"))
-        .select(
-            "device_id", "temperature", "power_output", shifted("event_time", lead).alias("clock")
-        )
+        .withColumn("clock", shifted("event_time", lead))
         .withWatermark("clock", _duration(lateness))
         .groupBy("device_id", F.window("clock", _duration(width)))
         .agg(
@@ -77,7 +75,7 @@ def emit_latest_state(
 
     Newest is by event time and then ``reading_id``, so the order of arrival does not matter.
     """
-    candidate = F.struct("event_time", "reading_id", *READING_COLUMNS[2:])
+    candidate = F.struct("event_time", "reading_id", *MEASURES, "status", "alerts")
     states = (
         readings.where(is_placed())
         .groupBy("device_id")
