@@ -15,6 +15,9 @@ from voltrail.storage.folders import Location, scratch_folder
 # The directory name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Otherwise even a handful of cached rows keeps all of the session's shuffle partitions.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def write_parquet(
     rows: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: Sequence[str] = ()
@@ -67,7 +70,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps rows for several actions within a block. Lost blocks are recomputed."""
+    with scoped_settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -48,6 +48,11 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def real_uri(self) -> str:
+        """Where an existing path really lies, behind any mount table or link."""
+        system, path = self._resolve()
+        return system.resolvePath(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

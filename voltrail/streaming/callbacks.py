@@ -44,7 +44,7 @@ def message_log(spark: SparkSession, path: str) -> MessageLog:
     """A callback that logs every message to a folder that all executors can write to."""
     folder = Location(spark, path)
     folder.make_folder()
-    return MessageLog(folder.uri())
+    return MessageLog(folder.real_uri())
 
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.times import interval_number
+from voltrail.session import scoped_settings
 from voltrail.sources.topics import FolderTopic
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location, scratch_folder
 from voltrail.streaming.sinks import AVAILABLE_NOW
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drain(job: Callable[..., StreamingQuery], *arguments: object, **options: object) -> None:
     """Runs a streaming job over what has arrived so far, and waits for it to stop."""
@@ -67,6 +70,10 @@ class Replay:
 
         Every start after the first is therefore a restart from the checkpoint.
         """
-        while self._pending:
-            self.deliver()
-            drain(job, *arguments, checkpoint=self.checkpoint, **options)
+        # A state store's partitions do not adapt to the data, so unless told, fit them to the cores.
+        spark = self._folder.spark
+        partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+        with scoped_settings(spark, {_PARTITIONS: partitions}):
+            while self._pending:
+                self.deliver()
+                drain(job, *arguments, checkpoint=self.checkpoint, **options)
