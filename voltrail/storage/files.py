@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltrail.session import parquet_settings
+from voltrail.session import parquet_settings, scoped_settings
 from voltrail.storage.folders import Location, scratch_folder
 
 # The directory name that Spark gives to a null partition value.

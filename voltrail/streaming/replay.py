@@ -70,7 +70,7 @@ class Replay:
 
         Every start after the first is therefore a restart from the checkpoint.
         """
-        # A state store's partitions do not adapt to the data, so unless told, fit them to the cores.
+        # State partitions do not adapt to the data, so where unset they are fitted to the cores.
         spark = self._folder.spark
         partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
         with scoped_settings(spark, {_PARTITIONS: partitions}):
