@@ -13,6 +13,9 @@ from voltrail.storage.versioned import VersionedTable
 
 _TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
+# Enough shuffle partitions that two days seldom hash to the same one. Empty ones cost no task.
+_DAY_SLOTS = 1000
+
 
 def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{HISTORY_SCHEMA}, source_rows bigint", "event_day")
@@ -38,4 +41,4 @@ def compact_history(readings: DataFrame, table: VersionedTable, task_size: str =
     """
     survivors = latest_revisions(readings).withColumn("event_day", utc_date("event_time"))
     with scoped_settings(readings.sparkSession, {_TASK_SIZE_SETTING: task_size}):
-        table.overwrite(survivors.hint("rebalance", "event_day"))
+        table.overwrite(survivors.hint("rebalance", _DAY_SLOTS, "event_day"))
