@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.llm.archive_reader import read_packages
+from voltrail.llm.archive_writer import page_id_of, write_packages
 from voltrail.llm.boosted_trees import Forest
 from voltrail.llm.byte_bpe import ByteBpe, read_ranks
 from voltrail.llm.columns import with_ids
@@ -21,6 +23,7 @@ from voltrail.llm.quality_classifier import fit_quality_model, score_quality
 from voltrail.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from voltrail.llm.substring_dedup import remove_repeats
 from voltrail.sources.tables import table_path
+from voltrail.storage.folders import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -64,6 +67,20 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(_texts(spark, data_dir), width=3, threshold=0.9)
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from web archives, where equal payloads are stored once."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = write_packages(pages, scratch_folder(spark, "web_archive"), min_revisit_bytes=0)
+    return read_packages(packages).select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
+        "error",
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     return remove_repeats(_texts(spark, data_dir), min_bytes=400).select(
