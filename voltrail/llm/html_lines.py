@@ -45,6 +45,7 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -86,8 +87,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Reads any text as HTML. Missing end tags are implied, and stray ones are ignored."""
     reader = _PageReader()
-    # The parser rejects marked sections that it does not know; browsers read them as comments.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser raises on marked sections that it does not know and on endless character numbers.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
     return reader.page
 

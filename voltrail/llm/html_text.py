@@ -23,6 +23,7 @@ from voltrail.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, Page,
 
 _PAGE_LEVEL = ("html", "body")
 _PROSE = TEXT_BLOCKS | {"td", "th"}
+_ARTICLE_WEIGHT = 8
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -117,51 +118,77 @@ def _outside_suspects(page: Page) -> list[Line]:
 
 
 def _content_lines(elements: list[Element], lines: list[Line], is_dense: list[bool]) -> list[Line]:
-    roots = _content_region(elements, lines, is_dense)
+    holders = _holders(elements, lines)
+    mass: Counter[int] = Counter()
+    for line, holder, dense in zip(lines, holders, is_dense):
+        mass[holder] += _own_chars(line) * dense
+    titles = {holder for line, holder in zip(lines, holders) if elements[line.block].tag == "h1"}
+    best, roots = _content_region(elements, mass, titles)
+
     inside = [False] * len(elements)
     for root in roots:
         inside[root : elements[root].last + 1] = [True] * (elements[root].last + 1 - root)
     chosen = [at for at, line in enumerate(lines) if inside[line.block]]
-    if chosen[0] and elements[lines[chosen[0] - 1].block].tag == "h1":
-        if all(elements[lines[at].block].tag not in HEADINGS for at in chosen[:1]):
-            chosen.insert(0, chosen[0] - 1)
+    if len(roots) == 1:
+        chosen = _without_appendix(elements, lines, holders, chosen, best)
+    opening = [elements[line.block].tag for line in lines[max(chosen[0] - 1, 0) : chosen[0] + 1]]
+    if opening[0] == "h1" and opening[-1] not in HEADINGS:
+        chosen.insert(0, chosen[0] - 1)
     if elements[roots[0]].tag in _PAGE_LEVEL:
         # No element bounds the article, so the ratios alone decide about lines outside of prose.
         chosen = [at for at in chosen if is_dense[at] or elements[lines[at].block].tag in _PROSE]
     return [lines[at] for at in chosen if not _is_menu(elements, lines[at], is_dense[at])]
 
 
-def _content_region(elements: list[Element], lines: list[Line], is_dense: list[bool]) -> list[int]:
-    """The container with the most dense text, widened to its article or joined by its like."""
+def _holders(elements: list[Element], lines: list[Line]) -> list[int]:
+    """For each line, the nearest element that is a container and not just a paragraph or a list."""
     container = list(range(len(elements)))
     for number, element in enumerate(elements):
         if element.tag in TEXT_BLOCKS or element.block != number:
             container[number] = container[element.parent]
     own_lines = Counter(line.block for line in lines)
     has_blocks = {elements[e.parent].block for at, e in enumerate(elements) if e.block == at}
-    mass: Counter[int] = Counter()
-    for line, dense in zip(lines, is_dense):
-        is_paragraph = own_lines[line.block] == 1 and line.block not in has_blocks
-        is_paragraph &= elements[line.block].tag not in ("article", "main", "td")
-        holder = container[elements[line.block].parent if is_paragraph else line.block]
-        mass[holder] += _own_chars(line) * dense
+
+    def holder(block: int) -> int:
+        is_single = own_lines[block] == 1 and block not in has_blocks
+        is_paragraph = is_single and elements[block].tag not in ("article", "main", "td")
+        return container[elements[block].parent if is_paragraph else block]
+
+    return [holder(line.block) for line in lines]
+
+
+def _content_region(
+    elements: list[Element], mass: Counter[int], titles: set[int]
+) -> tuple[int, list[int]]:
+    """The container with the most dense text, and the article around it or its like beside it."""
+
+    def is_article(number: int) -> bool:
+        tag = elements[number].tag
+        return tag == "article" or (number in titles and tag not in _PAGE_LEVEL)
 
     # The page's own statement of where its article lies outweighs dense text elsewhere.
-    is_marked = [False] * len(elements)
-    titles = {container[line.block] for line in lines if elements[line.block].tag == "h1"}
+    weights = [1] * len(elements)
     for number, element in enumerate(elements):
-        has_title = number in titles and element.tag not in _PAGE_LEVEL
-        is_marked[number] = is_marked[element.parent] or has_title or element.tag == "article"
-    best = max(mass, key=lambda number: (mass[number] * (8 if is_marked[number] else 1), -number))
+        weights[number] = _ARTICLE_WEIGHT if is_article(number) else weights[element.parent]
+    best = max(mass, key=lambda number: (mass[number] * weights[number], -number))
 
-    for number in _ancestry(elements, best):
-        tag = elements[number].tag
-        if tag == "article" or (number in titles and tag not in _PAGE_LEVEL):
-            return [number]
+    for number in filter(is_article, _ancestry(elements, best)):
+        return best, [number]
     kind = elements[best].parent, elements[best].tag, elements[best].classes
     if not best or not (elements[best].classes or elements[best].tag == "section"):
-        return [best]
-    return [at for at, e in enumerate(elements) if (e.parent, e.tag, e.classes) == kind]
+        return best, [best]
+    return best, [at for at, e in enumerate(elements) if (e.parent, e.tag, e.classes) == kind]
+
+
+def _without_appendix(
+    elements: list[Element], lines: list[Line], holders: list[int], chosen: list[int], best: int
+) -> list[int]:
+    """Drops what follows the densest container if it is boxes with links, as comments are."""
+    end = max(at for at in chosen if holders[at] == best)
+    boxed = [at for at in chosen if at > end and elements[holders[at]].tag in ("div", "article")]
+    linked = (at for at in boxed if 4 * lines[at].link_chars > len(lines[at].text))
+    is_appendix = len({holders[at] for at in linked}) > 1
+    return [at for at in chosen if at <= end or not is_appendix]
 
 
 def _is_menu(elements: list[Element], line: Line, is_dense: bool) -> bool:
