@@ -34,3 +34,10 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         words[rng.randrange(len(words))] = word(rng) + word(rng)
     return " ".join(words)
+
+
+def junk(rng: random.Random, count: int) -> str:
+    """Shouting, a menu, words amid symbols, or one word over and over."""
+    words = [word(rng) for _ in range(count)]
+    kinds = "!! ".join(words).upper(), " | ".join(words), "$$ ".join(words), f"{words[0]} " * count
+    return rng.choice(kinds)
