@@ -11,7 +11,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.support.builders import at, frame, messages, payload, reading, readings
+from tests.support.builders import at, frame, messages, payload, reading, readings, table
 from tests.support.compare import assert_rows, records, rows
 from voltrail.analytics.quality import discover_payload_schema
 from voltrail.functions.times import MINUTE, utc
@@ -207,7 +207,45 @@ def test_a_damaged_dump_is_rejected_whole(spark):
 def test_arriving_readings_have_the_layout_of_the_history(spark):
     arrived = decode.arriving_readings(messages(spark, payload(), "junk", payload()))
     assert arrived.columns == list(HISTORY_COLUMNS)
-    assert rows(arrived.select("reading_id", "received_at")) == [(0, at(0)), (2 * 2**16, at(2))]
+    assert [row["received_at"] for row in records(arrived.orderBy("reading_id"))] == [at(0), at(2)]
+
+
+def test_a_later_arrival_gets_a_greater_id_whatever_its_partition_and_offset(spark):
+    places = [(0, 0, 900), (0, 0, 901), (0, 1, 901), (0.001, 1, 5), (9, 255, 2**40)]
+    sent = [
+        {"broker_time": at(minute), "partition_id": part, "msg_offset": offset, "msg_value": b"{}"}
+        for minute, part, offset in places
+    ]
+    topic = table(spark, "telemetry_messages", sent)
+    ids = [row["reading_id"] for row in records(decode.arriving_readings(topic))]
+    assert ids == sorted(set(ids))
+    with pytest.raises(Exception, match="more than 8 partitions"):
+        decode.arriving_readings(topic, partitions=8).collect()
+
+
+def test_numbers_in_text_fields_keep_their_own_text(spark):
+    texts = ["1e999", "12345678901234567890.5", "1.10", "-0", "1E+2", '{"a":[1.50,"2.50"]}']
+    assert field_values(spark, "device_id", "device_id", texts) == {text: text for text in texts}
+    assert field_values(spark, "st\\u0061tus", "status", ["1.10"]) == {"1.10": "1.10"}
+    (row,) = normalized(spark, '{"alerts": ["1.0", 2.50, [3.50]],"voltage":1.50,"current":1e999}')
+    assert row["alerts"] == ["1.0", "2.50", "[3.50]"]
+    assert (row["voltage"], row["current_amps"]) == (1.5, None)
+    damaged = [f'{{"status":{text}}}' for text in ("01", "1.", "-", "1e", "1 2", "1,2:3", "{4 :5}")]
+    assert not any(row["decodable"] for row in normalized(spark, *damaged))
+
+
+def test_a_name_of_any_length_spares_the_message(spark):
+    name = "k" * 60_000
+    nested = f'{{"{name}":[1]}}'
+    text = f'{{"device_id":"a","{name}" : true,"temperature":41,"status":{nested},"x":"{name}"}}'
+    good, bad = normalized(spark, text, text.replace(name, name + "\\q", 1))
+    assert (good["temperature"], good["status"] == nested, bad["decodable"]) == (41, True, False)
+    dumps = frame(spark, "dump_text string", [(f"[{text}]",)])
+    assert rows(decode.decode_dumps(dumps, []).select("temperature")) == [(41.0,)]
+    fields = discover_payload_schema({"s": frame(spark, "text string", [(text,)])})
+    assert {(len(row["field_name"]), row["json_type"]) for row in records(fields)} == {
+        (9, "string"), (60_000, "boolean"), (11, "number"), (6, "object"), (1, "string")
+    }
 
 
 def test_a_time_too_far_ahead_of_its_arrival_is_distrusted_but_the_reading_stays(spark):

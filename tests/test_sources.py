@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta, timezone
+from functools import partial
 from unittest.mock import MagicMock, patch
 
 import pytest
@@ -47,7 +48,10 @@ def test_kafka_records_become_messages(spark):
     session = MagicMock()
     reader = session.readStream.format.return_value.options.return_value
     reader.load.return_value = frame(spark, schema, [(None, b"{}", 0, 0, at(0))])
-    subscribed = KafkaTopic(session, "one:9092", "telemetry").subscribe("earliest", "unused")
+    topic = KafkaTopic(session, "one:9092", "telemetry", {"security.protocol": "SSL"})
+    subscribed = topic.subscribe("earliest", "unused")
+    options = session.readStream.format.return_value.options
+    options.assert_called_once_with(**topic.reader_options("earliest"))
     session.readStream.format.assert_called_once_with("kafka")
     assert subscribed.schema == messages(spark, "{}").schema
     assert rows(subscribed) == rows(messages(spark, "{}"))
@@ -55,8 +59,15 @@ def test_kafka_records_become_messages(spark):
 
 def test_kafka_is_sent_keyless_binary_records(spark):
     encoded = encode_messages(readings(spark, reading(0)))
-    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+    spy = partial(patch.object, DataFrameWriter, autospec=True)
+    with (
+        spy("save") as save,
+        spy("format", side_effect=DataFrameWriter.format) as file_format,
+        spy("options", side_effect=DataFrameWriter.options) as options,
+    ):
         KafkaTopic(spark, "one:9092", "telemetry").publish(encoded)
+    assert file_format.call_args.args[1:] == ("kafka",)
+    assert options.call_args.kwargs == {"kafka.bootstrap.servers": "one:9092", "topic": "telemetry"}
     (writer,) = save.call_args.args
     assert writer._df.dtypes == [("key", "binary"), ("value", "binary")]
     assert rows(writer._df) == rows(encoded)
@@ -88,6 +99,15 @@ def test_csv_fields_are_untrimmed_strings_and_empty_ones_are_null(spark, tmp_pat
     assert_rows(visits, [('a, "b"', "1"), (" c ", "y"), (None, "z"), ("d", None)])
 
 
+def test_surplus_csv_fields_never_stop_the_job_or_lose_the_line(spark, tmp_path):
+    surplus = "," * 200_000
+    lines = [f'"a,""b",RED{surplus}', f'"{surplus}",RED', f'"open{surplus}', "Name,Kind"]
+    (tmp_path / "a.csv").write_text("\r\n".join(["Name,Kind", *lines]))
+    found = rows(files.read_csv(spark, str(tmp_path)))
+    assert len(found) == 4
+    assert {('a,"b', "RED"), (surplus, "RED"), ("Name", "Kind")} < set(found)
+
+
 def test_json_is_read_as_lines_or_as_one_array(spark, tmp_path):
     (tmp_path / "lines.json").write_text('{"a": 1}\n{"a": 2, "b": 3}\n')
     (tmp_path / "array.json").write_text('[\n {"a": 1},\n {"a": 2}\n]')

@@ -25,6 +25,7 @@ from voltrail.schema import (
     PAYLOAD_FIELDS,
     STATUSES,
 )
+from voltrail.storage.files import materialize
 
 # These are reported finely enough that a working sensor hardly ever repeats itself.
 NOISY_MEASURES = ("voltage", "current_amps", "power_output")
@@ -158,24 +159,22 @@ def discover_payload_schema(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     shapes = payloads.groupBy(
         "source_name",
-        F.map_keys("payload").alias("names"),
+        tokens.field_names(F.col("payload")).alias("names"),
         F.transform(F.map_values("payload"), tokens.json_type).alias("types"),
     ).count()
-    # Every object also counts under a null field, which gives the source's total in the same pass.
+    shapes = materialize(shapes, "payload_shapes")
+    totals = shapes.groupBy("source_name").agg(F.sum("count").alias("objects"))
     fields = tokens.last_of_each_name(F.col("names"), F.col("types"))
-    counts = (
-        shapes.select("source_name", "count", F.inline(F.concat(fields, F.array(F.lit(None)))))
-        .groupBy("source_name", tokens.as_string(F.col("name")).alias("field_name"), "value")
+    return (
+        shapes.select("source_name", "count", F.inline(fields).alias("name", "json_type"))
+        .where(F.isnotnull("name"))
+        .groupBy("source_name", tokens.as_string(F.col("name")).alias("field_name"), "json_type")
         .agg(F.sum("count").alias("payload_count"))
-        .withColumnRenamed("value", "json_type")
+        .join(F.broadcast(totals), "source_name")
+        .withColumn("payload_share", F.col("payload_count") / F.col("objects"))
+        .withColumn("declared", F.col("field_name").isin(*PAYLOAD_FIELDS))
+        .drop("objects")
     )
-    all_objects = F.max("payload_count").over(Window.partitionBy("source_name"))
-    return counts.withColumns(
-        {
-            "payload_share": F.col("payload_count") / all_objects,
-            "declared": F.col("field_name").isin(*PAYLOAD_FIELDS),
-        }
-    ).where(F.isnotnull("field_name"))
 
 
 def unit_key(device_id: Column | str) -> Column:

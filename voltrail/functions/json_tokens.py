@@ -9,11 +9,16 @@ a closing quote that is harmless white space. After an opening quote it marks th
 are then read as *tokens*: a string is its content behind one leading space, JSON null is null, and
 anything else is its compact JSON text. The marked text is enclosed in an envelope with unmarked
 names, which no input can forge, so the envelope only parses around exactly one complete value.
+
+Unmarked strings also carry the two rare things that the parser would spoil. It rewrites numbers,
+so those whose text is wanted are put in quotes. And it rejects very long names, so such a name
+becomes the value of a field of its own, just before the field with the name's real value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,12 +35,28 @@ _STRICT = {
     "maxNestingDepth": _UNLIMITED,
 }
 _QUOTED_NUMBER = r"^ -?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_MARKED_STRING = r'" ((?:[^"\\]++|\\.)*+")'
+_ANY_STRING = r'(") ((?:[^"\\]++|\\.)*+")|"([^"]*+)"'
+_NEXT_NUMBER = (
+    r'\G((?:"[^"]*+"|[^"\d-])*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+)
+# After a name: the start of a value that is a number or may hold one.
+_HOLDS_NUMBER = r'"\s*+:\s*+(?:[-\d{]|\[(?:"[^"]*+"|[^"\[\]{\d])*+[\[{\d])'
+
+# The parser takes names of under 50,000 characters.
+_LONG_NAME_CHARS = 10_000
+_LONG_NAME, _ITS_VALUE = "long name", "its value"
+_NEXT_LONG_NAME = (
+    rf'\G((?:[^"]++|"[^"]{{0,{_LONG_NAME_CHARS}}}+"|"[^"]*+"(?!\s*+:))*+)("[^"]*+")'
+)
+_MOVED_NAME = rf'"{_LONG_NAME}":("(?:[^"\\]++|\\.)*+"),"{_ITS_VALUE}"'
+
 
+def parse_object(text: Column, fields: Iterable[str], verbatim: Collection[str] = ()) -> Column:
+    """Parses text that should be one JSON object. :func:`parsed_object` unpacks the envelope.
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parses text that should be one JSON object. :func:`parsed_object` unpacks the envelope."""
-    return _parse(text, _object_type(fields), _END)
+    Numbers in the ``verbatim`` fields keep the text in which they were sent.
+    """
+    return _parse(_marked(text, verbatim), _object_type(fields), _END)
 
 
 def parsed_object(envelope: Column) -> Column:
@@ -43,9 +64,11 @@ def parsed_object(envelope: Column) -> Column:
     return _content(envelope, _trailer(envelope)["end"])
 
 
-def parse_object_array(text: Column, fields: Iterable[str]) -> Column:
+def parse_object_array(
+    text: Column, fields: Iterable[str], verbatim: Collection[str] = ()
+) -> Column:
     """Parses text that should be a JSON array of objects. See :func:`parsed_object_array`."""
-    return _parse(text, f"array<{_object_type(fields)}>", f"[{_END}]")
+    return _parse(_marked(text, verbatim), f"array<{_object_type(fields)}>", f"[{_END}]")
 
 
 def parsed_object_array(envelope: Column) -> Column:
@@ -56,7 +79,17 @@ def parsed_object_array(envelope: Column) -> Column:
 
 def parse_any_object(text: Column) -> Column:
     """Like :func:`parse_object`, but gives a map of all fields, whose names are tokens too."""
-    return _parse(text, "map<string, string>", _END)
+    return _parse(_marked(text), "map<string, string>", _END)
+
+
+def field_names(fields: Column) -> Column:
+    """The name of each entry of such a map. An entry that only carries a long name has none."""
+
+    def name_of(key: Column, place: Column) -> Column:
+        carried = F.when(key == _ITS_VALUE, F.get(F.map_values(fields), place - 1))
+        return F.when(is_string(key), key).otherwise(carried)
+
+    return F.transform(F.map_keys(fields), name_of)
 
 
 def last_of_each_name(names: Column, values: Column) -> Column:
@@ -75,6 +108,12 @@ def token(tokens: Column, field: str) -> Column:
     return tokens[_MARK + field]
 
 
+def member(value: Column, field: str) -> Column:
+    """The token of one field of an object's token; null for any other token."""
+    parsed = F.from_json(value, _object_type([field]), _STRICT)
+    return F.when(F.startswith(value, F.lit("{")), token(parsed, field))
+
+
 def is_string(value: Column) -> Column:
     return F.startswith(value, F.lit(_MARK))
 
@@ -99,10 +138,9 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The content of a string, or the compact JSON text of any other token."""
-    text = _unmarked(value)
     # The parser hands back characters beyond U+FFFF as escapes. A variant spells them out again.
-    respelled = F.when(F.like(value, F.lit(r"[%\\uD%")), F.to_json(F.try_parse_json(text)))
-    return F.coalesce(as_string(value), respelled, text)
+    respelled = F.when(F.like(value, F.lit(r"[%\\uD%")), F.to_json(F.try_parse_json(value)))
+    return F.coalesce(as_string(value), _unmarked(F.coalesce(respelled, value)))
 
 
 def as_number(value: Column, sql_type: str = "double") -> Column:
@@ -118,20 +156,31 @@ def as_lenient_number(value: Column) -> Column:
 
 def as_text_array(value: Column) -> Column:
     """The items of an array as by :func:`as_text`; null for any other token."""
-    return F.when(value == "[]", F.array()).when(
-        F.startswith(value, F.lit("[")), F.from_json(_unmarked(value), "array<string>", _STRICT)
-    )
+    items = F.transform(F.from_json(value, "array<string>", _STRICT), as_text)
+    return F.when(value == "[]", F.array()).when(F.startswith(value, F.lit("[")), items)
 
 
-def _marked(text: Column) -> Column:
+def _marked(text: Column, verbatim: Collection[str] = ()) -> Column:
+    marked = text
     # Escaped backslashes and quotes are respelled first, so that only delimiting quotes are left.
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    protected = F.regexp_replace(
+        F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"'),
+        _NEXT_LONG_NAME,
+        f'$1"{_LONG_NAME}":$2,"{_ITS_VALUE}"',
+    )
+    needs_it = F.octet_length(text) > _LONG_NAME_CHARS
+    if verbatim:
+        # An escape could hide a field's name from the pattern.
+        names = "|".join(map(re.escape, sorted(verbatim)))
+        needs_it |= F.contains(text, F.lit("\\")) | text.rlike(f'"(?:{names}){_HOLDS_NUMBER}')
+    return F.when(needs_it, protected).otherwise(marked)
 
 
 def _unmarked(compact_json: Column) -> Column:
-    return F.regexp_replace(compact_json, _MARKED_STRING, '"$1')
+    names_in_place = F.regexp_replace(compact_json, _MOVED_NAME, "$1")
+    return F.regexp_replace(names_in_place, _ANY_STRING, "$1$2$3")
 
 
 def _object_type(fields: Iterable[str]) -> str:
@@ -139,8 +188,8 @@ def _object_type(fields: Iterable[str]) -> str:
     return f"struct<{members}end: string>"
 
 
-def _parse(text: Column, value_type: str, trailer: str) -> Column:
-    enclosed = F.concat(F.lit('{"items":['), _marked(text), F.lit(f",{trailer}]}}"))
+def _parse(marked: Column, value_type: str, trailer: str) -> Column:
+    enclosed = F.concat(F.lit('{"items":['), marked, F.lit(f",{trailer}]}}"))
     return F.from_json(enclosed, f"items array<{value_type}>, damage string", _STRICT)
 
 

@@ -7,14 +7,15 @@ shape has no time, numbers in quotes and a single ``alert``. Both give the same
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltrail.functions import json_tokens as tokens
 from voltrail.functions.measures import finite
-from voltrail.schema import MEASURES
+from voltrail.schema import MEASURES, PAYLOAD_FIELDS
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
@@ -43,6 +44,29 @@ def source_fields(columns: Iterable[str]) -> list[str]:
     return [field for column in columns for field in _SOURCE_FIELDS[column]]
 
 
+def text_fields(fields: Iterable[str]) -> set[str]:
+    """Those of the payload's own fields that may be stored as the text in which they were sent."""
+    return set(fields).intersection(PAYLOAD_FIELDS) - _MEASURE_FIELDS
+
+
+@dataclass(frozen=True)
+class AddedField:
+    """A field beyond the declared ones, at a ``path`` of names from the top of the payload.
+
+    It is read like a measure, or else taken verbatim if it is a string. Anything else gives null.
+    """
+
+    column: str
+    path: tuple[str, ...]
+    is_measure: bool = False
+
+    def value(self) -> Column:
+        found = reduce(tokens.member, self.path[1:], tokens.token(F.col("payload"), self.path[0]))
+        if self.is_measure:
+            return finite(tokens.as_lenient_number(found))
+        return tokens.as_string(found)
+
+
 @cache
 def reading_field(column: str) -> Column:
     """One typed column of a reading. A bad value becomes null and spares the other fields."""

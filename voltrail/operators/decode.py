@@ -9,13 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions import json_tokens as tokens
-from voltrail.functions.payloads import declared_field, reading_field, source_fields, utf8_text
-from voltrail.functions.times import shifted
+from voltrail.functions.payloads import (
+    AddedField,
+    declared_field,
+    reading_field,
+    source_fields,
+    text_fields,
+    utf8_text,
+)
+from voltrail.functions.times import instant, shifted, utc
 from voltrail.functions.wire import wire_payload
 from voltrail.operators.relational import evaluated_once
-from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, READING_COLUMNS
+from voltrail.schema import HISTORY_COLUMNS, MESSAGE_ID, PAYLOAD_FIELDS, READING_COLUMNS, SOURCE
 
-MAX_TOPIC_PARTITIONS = 2**16
+MAX_TOPIC_PARTITIONS = 256
+
+# An arriving reading's id holds the milliseconds from this instant, up to 69 years either way.
+_ID_EPOCH = utc(2030, 1, 1)
+_IDS_PER_MILLISECOND = 2**22
+
+
+def message_identity(messages: DataFrame) -> list[str]:
+    """The columns that identify a message, in the order in which they break ties."""
+    return [SOURCE, *MESSAGE_ID] if SOURCE in messages.columns else [*MESSAGE_ID]
 
 
 def decode_envelope(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,37 +43,53 @@ def decode_envelope(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_payload(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Adds ``payload``, the tokens of ``fields``; null unless ``text`` is one JSON object."""
-    parsed = evaluated_once(rows, {"payload": tokens.parse_object(text, fields)})
+    envelope = tokens.parse_object(text, fields, verbatim=text_fields(fields))
+    parsed = evaluated_once(rows, {"payload": envelope})
     return parsed.withColumn("payload", tokens.parsed_object(F.col("payload")))
 
 
 def decode_readings(
-    rows: DataFrame, text: Column, columns: Sequence[str] = READING_COLUMNS
+    rows: DataFrame,
+    text: Column,
+    columns: Sequence[str] = READING_COLUMNS,
+    added: Sequence[AddedField] = (),
 ) -> DataFrame:
     """Adds ``decodable`` and the given reading columns, which are null for undecodable text.
 
-    Payload fields that feed none of ``columns`` are skipped by the parser.
+    Payload fields that feed neither ``columns`` nor ``added`` are skipped by the parser.
     """
     fields = {name: reading_field(name) for name in columns}
-    parsed = with_payload(rows, text, source_fields(columns))
+    fields |= {field.column: field.value() for field in added}
+    wanted = dict.fromkeys([*source_fields(columns), *(field.path[0] for field in added)])
+    parsed = with_payload(rows, text, list(wanted))
     return evaluated_once(parsed, {"decodable": F.isnotnull("payload"), **fields}).drop("payload")
 
 
 def message_readings(
-    messages: DataFrame, columns: Sequence[str] = READING_COLUMNS, keep: Sequence[str] = ()
+    messages: DataFrame,
+    columns: Sequence[str] = READING_COLUMNS,
+    keep: Sequence[str] = (),
+    added: Sequence[AddedField] = (),
 ) -> DataFrame:
     """One typed reading per decodable message."""
-    decoded = decode_readings(messages, utf8_text("msg_value"), columns)
-    return decoded.where("decodable").select(*keep, *columns)
+    decoded = decode_readings(messages, utf8_text("msg_value"), columns, added)
+    return decoded.where("decodable").select(*keep, *columns, *(field.column for field in added))
 
 
-def arriving_readings(messages: DataFrame) -> DataFrame:
+def arriving_readings(messages: DataFrame, partitions: int = MAX_TOPIC_PARTITIONS) -> DataFrame:
     """The decodable messages in the layout of the history, as the stateful streams take them.
 
-    A reading is received when the broker takes it. Its id packs offset and partition, so it is
-    unique and the same in every replay.
+    A reading is received when the broker takes it. Its id is that millisecond followed by offset
+    and partition, so it is greater for later arrivals and the same in every replay. It is unique
+    while no partition takes more than ``2**22 / partitions`` messages in one millisecond. For ids
+    that are stored, ``land_history`` counts exactly.
     """
-    reading_id = F.col("msg_offset") * MAX_TOPIC_PARTITIONS + F.col("partition_id")
+    partition = F.col("partition_id")
+    too_many = F.raise_error(f"the topic has more than {partitions} partitions")
+    position = F.col("msg_offset") * partitions + F.when(partition < partitions, partition)
+    millisecond = F.unix_millis("broker_time") - F.unix_millis(instant(_ID_EPOCH))
+    place = F.pmod(F.coalesce(position, too_many), F.lit(_IDS_PER_MILLISECOND))
+    reading_id = millisecond * _IDS_PER_MILLISECOND + place
     numbered = messages.withColumns({"reading_id": reading_id, "received_at": F.col("broker_time")})
     return message_readings(numbered, keep=["reading_id", "received_at"]).select(*HISTORY_COLUMNS)
 
@@ -98,7 +130,8 @@ def decode_dumps(dumps: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     A damaged dump is rejected whole: it gives one row with ``record_no`` 0 and its ``raw_text``.
     """
-    envelope = tokens.parse_object_array(F.col("dump_text"), source_fields(READING_COLUMNS))
+    fields = source_fields(READING_COLUMNS)
+    envelope = tokens.parse_object_array(F.col("dump_text"), fields, text_fields(fields))
     parsed = evaluated_once(dumps, {"envelope": envelope})
     checked = evaluated_once(parsed, {"payloads": tokens.parsed_object_array(F.col("envelope"))})
     rejected = F.isnull("payloads")

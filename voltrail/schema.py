@@ -60,7 +60,8 @@ READING_SCHEMA = (
 HISTORY_COLUMNS = ("reading_id", *READING_COLUMNS, "received_at")
 HISTORY_SCHEMA = f"reading_id bigint, {READING_SCHEMA}, received_at timestamp"
 
-# A message of a topic. Partition and offset identify it.
+# A message of a topic. Partition and offset identify it, with the source where topics are merged.
+SOURCE = "source_name"
 MESSAGE_ID = ("partition_id", "msg_offset")
 MESSAGE_ID_SCHEMA = "partition_id bigint, msg_offset bigint"
 MESSAGE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, broker_time timestamp, msg_key binary, msg_value binary"

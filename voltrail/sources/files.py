@@ -7,16 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.operators.relational import quoted
+from voltrail.operators.relational import evaluated_once, quoted
+
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_SURPLUS_FIELDS = 1000
 
 
 def read_csv(spark: SparkSession, path: str, layout: Sequence[str] | None = None) -> DataFrame:
     """Reads headered CSV files with every column a string. In quotes, ``""`` stands for ``"``.
 
-    Columns are named by the header, or by ``layout`` if it is known.
+    Columns are named by the header, or by ``layout`` if it is known. Surplus fields are ignored.
+    The parser fails on a line with too many, so they are cut off a long line before it is parsed.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in layout) if layout else None
-    return spark.read.csv(path, schema=schema, header=True, escape='"')
+    names = layout or spark.read.csv(path, header=True, escape='"').columns
+    # No line holds a carriage return, so each is read as a single field.
+    lines = spark.read.csv(path, schema="line string", header=True, sep="\r", quote="")
+    line, max_fields = F.col("line"), len(names) + _SURPLUS_FIELDS
+    wanted = F.regexp_extract(line, f"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(names) - 1}}}+", 0)
+    fields = F.from_csv(
+        F.when(F.octet_length(line) < max_fields, line).otherwise(wanted),
+        ", ".join(f"{quoted(name)} string" for name in names),
+        {"escape": '"', "maxColumns": str(max_fields)},
+    )
+    return evaluated_once(lines, {"fields": fields}).select("fields.*")
 
 
 def read_json(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
