@@ -81,6 +81,23 @@ def test_cycles_full_of_ties_are_counted_alike_across_hours_and_months(spark):
     assert_rows(wear.charge_cycle_counts(history), plain_rainflow(history))
 
 
+def test_a_dense_hour_is_counted_alike_in_short_stretches(spark, monkeypatch):
+    monkeypatch.setattr(wear, "STRETCH_POINTS", 7)
+    monkeypatch.setattr(wear, "STRETCHES_PER_JOIN", 3)
+    charges = random.Random(7).choices([0.0, 10.0, 10.0, 35.5, 60.0, 99.9], k=600)
+    curve = (reading(step / 100, state_of_charge=charge) for step, charge in enumerate(charges))
+    history = readings(spark, *curve)
+    assert_rows(wear.charge_cycle_counts(history), plain_rainflow(history))
+
+
+@pytest.mark.parametrize("max_size", [1000, 2])
+def test_huge_values_are_clipped_like_any_other_outlier(spark, max_size):
+    volts = [379.0, 381.0] * 50 + [500.0, 1e200, 1.7e308, 1.7e308]
+    history = readings(spark, *(reading(n, voltage=value) for n, value in enumerate(volts)))
+    found = bands.normal_operating_bands(history, ["voltage"], max_histogram_size=max_size)
+    assert_rows(found, [("a", "voltage", 104, 100, 3, 379.0, 380.0, 381.0)])
+
+
 def test_histograms_too_large_for_a_row_are_clipped_to_the_same_bands(spark):
     chance = random.Random(6)
     tailed = [reading(n, voltage=380 + chance.gauss(0, 1) ** 5) for n in range(300)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.measures import is_finite
 from voltrail.storage.files import materialize
-from voltrail.workers.clipping import BAND_SCHEMA, Clipping
+from voltrail.workers.clipping import BAND_SCHEMA, HUGE, SCALE_OF_HUGE, Clipping
 
 BANDED_MEASURES = ("voltage", "current_amps", "temperature")
 THREE_SIGMA = Clipping()
@@ -57,9 +57,15 @@ def _clip_in_rows(histograms: DataFrame, clipping: Clipping) -> DataFrame:
 
 def _clip_by_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
     """What is kept is always an interval, so a pass only has to move its two ends."""
-    least, mean, greatest = F.min("value"), F.avg("value"), F.max("value")
-    reach = F.stddev_pop("value") * clipping.deviations + clipping.slack
-    cuts_low, cuts_high = mean - least > reach, greatest - mean > reach
+    value, least, greatest = F.col("value"), F.min("value"), F.max("value")
+    is_huge = F.max(F.abs(value)) > HUGE
+    scale = F.when(is_huge, SCALE_OF_HUGE).otherwise(1.0)
+    mean, deviation = (
+        F.when(is_huge, figure(value * SCALE_OF_HUGE)).otherwise(figure(value))
+        for figure in (F.avg, F.stddev_pop)
+    )
+    reach = deviation * clipping.deviations + clipping.slack * scale
+    cuts_low, cuts_high = mean - least * scale > reach, greatest * scale - mean > reach
 
     def kept_within(limits: DataFrame) -> GroupedData:
         kept = values.join(limits, _KEYS).where("value BETWEEN low AND high")
@@ -75,8 +81,8 @@ def _clip_by_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
     for pass_no in range(1, clipping.max_passes + 1):
         narrowed = kept_within(limits).agg(
             (F.max("removals") + (cuts_low | cuts_high).cast("int")).alias("removals"),
-            F.when(cuts_low, mean - reach).otherwise(least).alias("low"),
-            F.when(cuts_high, mean + reach).otherwise(greatest).alias("high"),
+            F.when(cuts_low, (mean - reach) / scale).otherwise(least).alias("low"),
+            F.when(cuts_high, (mean + reach) / scale).otherwise(greatest).alias("high"),
         )
         limits = materialize(narrowed, "band_limits")
         if limits.where(F.col("removals") == pass_no).isEmpty():
@@ -85,6 +91,6 @@ def _clip_by_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
         F.count("*").alias("kept_count"),
         F.max("removals").alias("rounds"),
         least.alias("band_low"),
-        mean.alias("band_mean"),
+        (mean / scale).alias("band_mean"),
         greatest.alias("band_high"),
     )

@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.functions.times import DAY, HOUR, period_number
-from voltrail.operators.series import device_series
+from voltrail.functions.times import period_number
+from voltrail.operators.series import SLICE, device_series, same_slice
 from voltrail.workers.rainflow import BAND_TENTHS, BANDS, reduce_stretches
 
+STRETCH_POINTS = 4096
+STRETCHES_PER_JOIN = 256
+
 _FULL_CHARGE_TENTHS = 1000
 
 
 def charge_cycle_counts(readings: DataFrame) -> DataFrame:
     """Rainflow counts per unit and band of depth, with the equivalent number of 100 percent cycles.
 
-    A cycle that closes within a stretch of the curve is also a cycle of the whole curve. So hours
-    are counted on their own, then what is left of them is joined into months, and then into the
-    whole. What is left of a stretch first widens and then narrows, which bounds it at 2,000 points.
+    A cycle that closes within a stretch of the curve is also a cycle of the whole curve. So short
+    stretches are counted on their own, and what is left of them is joined, a few hundred at a time.
+    What is left of a stretch first widens and then narrows, which bounds it at 2,000 points.
     """
     charge = F.col("charge")
     series = device_series(readings, charge="state_of_charge").where(charge.between(0, 100))
-    stretches = series.select(
-        "device_id",
-        "event_time",
-        F.array((charge.cast("decimal(4, 1)") * 10).cast("int")).alias("points"),
-        F.lit(None).cast("array<bigint>").alias("tally"),
+    tenths = series.withColumn("charge", (charge.cast("decimal(4, 1)") * 10).cast("int"))
+    stretches = _turning_points(tenths).withColumns(
+        {"points": F.array(charge), "tally": F.lit(None).cast("array<bigint>")}
     )
-    for period in (period_number("event_time", HOUR), period_number("event_time", 30 * DAY)):
-        stretches = _join_stretches(stretches, period)
+    stretches = _join_in_groups(stretches, ["slice", "device_id"], STRETCH_POINTS)
+    for _ in range(2):
+        stretches = _join_in_groups(stretches, ["device_id"], STRETCHES_PER_JOIN)
     return (
-        _join_stretches(stretches)
+        _join_stretches(stretches, ["device_id"])
         .select("device_id", F.inline(F.concat(_full_cycles(), _half_cycles())))
         .where("full + half > 0")
         .groupBy("device_id", (F.col("band") * 10).alias("depth_band"))
@@ -42,11 +44,26 @@ def charge_cycle_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, *period: Column) -> DataFrame:
+def _turning_points(series: DataFrame) -> DataFrame:
+    """Drops the points at which a slice's curve stands still or goes on in the same direction."""
+    in_order = same_slice().orderBy("event_time")
+    rise = F.col("charge") - F.lag("charge").over(in_order)
+    next_rise = F.lead("charge").over(in_order) - F.col("charge")
+    sliced = series.withColumn("slice", period_number("event_time", SLICE))
+    passing = sliced.withColumn("passing", (rise == 0) | (rise * next_rise > 0))
+    return passing.where("passing IS NOT TRUE")
+
+
+def _join_in_groups(stretches: DataFrame, keys: list[str], size: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("event_time")) - 1
+    return _join_stretches(stretches.withColumn("group", F.floor(place / size)), [*keys, "group"])
+
+
+def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
     reduce = F.pandas_udf(reduce_stretches, "points array<int>, tally array<bigint>")
     in_order = F.sort_array(F.collect_list(F.struct("event_time", "points")))
     return (
-        stretches.groupBy(*period, "device_id")
+        stretches.groupBy(*keys)
         .agg(
             F.min("event_time").alias("event_time"),
             F.flatten(in_order["points"]).alias("points"),

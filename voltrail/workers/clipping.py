@@ -12,6 +12,9 @@ BAND_SCHEMA = (
     "band_low double, band_mean double, band_high double"
 )
 
+# The squares of huge values would overflow, so these are first scaled down, exactly.
+HUGE, SCALE_OF_HUGE = 2.0**400, 2.0**-600
+
 
 @dataclass(frozen=True)
 class Clipping:
@@ -25,20 +28,26 @@ class Clipping:
         """The figures of ``BAND_SCHEMA`` for distinct values and their numbers of occurrences."""
         value_count, removals = counts.sum(), 0
         while removals < self.max_passes:
-            distances = np.abs(values - np.average(values, weights=counts))
+            scale = _scale_for(values)
+            distances = np.abs(values * scale - np.average(values * scale, weights=counts))
             deviation = np.sqrt(np.average(distances**2, weights=counts))
-            is_outlier = distances > deviation * self.deviations + self.slack
+            is_outlier = distances > deviation * self.deviations + self.slack * scale
             if not is_outlier.any():
                 break
             values, counts, removals = values[~is_outlier], counts[~is_outlier], removals + 1
+        scale = _scale_for(values)
         return {
             "value_count": value_count,
             "kept_count": counts.sum(),
             "rounds": removals,
             "band_low": values.min(),
-            "band_mean": np.average(values, weights=counts),
+            "band_mean": np.average(values * scale, weights=counts) / scale,
             "band_high": values.max(),
         }
 
     def bands(self, values: pd.Series, counts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(self.band, values, counts))
+
+
+def _scale_for(values: np.ndarray) -> float:
+    return SCALE_OF_HUGE if np.abs(values).max() > HUGE else 1.0
