@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables, write_tables
 
+# The tests' jobs are over before the JVM's optimising compiler could pay off.
+SHORT_JOB_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_OPTIONS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(folder / "shared"))

@@ -73,6 +73,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "quoted_lines": _files([json_lines + ["", " \t", "log text", '{"cut": "of', "[]"], ["{}"]]),
         "inspection_lines": _files([[CSV_HEADER, *chance.choices(csv_lines, k=90)] for _ in "abc"]),
         "alert_rules": [dict(zip(rule_columns, rule), rule_id=no) for no, rule in enumerate(RULES)],
+        "commissioning_messages": _messages(chance, readings),
     }
 
 

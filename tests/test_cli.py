@@ -118,3 +118,30 @@ def test_tables_are_maintained(spark, run, tmp_path):
     ]
     assert [stored.read().count() for stored in tables] == [3, 1, 4, 2]
     assert rows(read_device_states(spark, f"{tmp_path}/states").select("event_time")) == [(at(2),)]
+
+
+def test_a_topic_is_landed_compacted_backfilled_and_queried(spark, run, tmp_path):
+    (tmp_path / "dump").write_text(f"[{payload(9)}]")
+    for _ in range(2):
+        run("publish --readings @/readings --topic @/topic")
+        run(f"land-history {STREAM} --interval available-now")
+        run("compact --readings @/out --table @/history")
+    run("backfill --compacted --table @/history --dumps @/dump")
+    run("rollup --readings @/history --table @/rollup --delivery 1")
+    request = "SELECT count(*), sum(source_rows), (SELECT max(reading_count) FROM h) FROM readings"
+    assert run(f"sql '{request}' --readings @/history --table h=@/rollup --output @/answer") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(["4", "6", "4"],)]
+
+
+def test_readings_that_were_landed_without_ids_are_not_compacted(run):
+    run("publish --readings @/readings --topic @/topic")
+    run(f"land-readings {STREAM} --add-measure rack=rack.temperature --interval available-now")
+    with pytest.raises(ValueError, match="land-history"):
+        run("compact --readings @/out --table @/history")
+
+
+def test_the_quarantine_is_replayed_under_new_limits(run, output_size):
+    run("publish --readings @/readings --topic @/topic")
+    run(f"ingest-validated {STREAM} --quarantine @/held --interval available-now")
+    run("replay-quarantine --quarantine @/held --accepted @/out --replay 1 --limit voltage=0:400")
+    assert output_size() == 3

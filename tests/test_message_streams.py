@@ -18,7 +18,7 @@ from voltrail.sources.topics import FolderTopic, StoredTopic
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.serving import CatalogServingTable
 from voltrail.storage.versioned import VersionedTable
-from voltrail.streaming import callbacks, current_state, ingest, landing
+from voltrail.streaming import callbacks, current_state, ingest, landing, validation
 from voltrail.streaming.replay import drain
 
 
@@ -75,9 +75,15 @@ def test_the_console_shows_a_few_rows_and_the_transcript_has_all(spark, topic, o
     assert rows(BatchFolder(spark, output).read("device_id string")) == [("hot-unit",)] * 30
 
 
-def test_a_tail_needs_no_output_folder(spark, topic, run, tmp_path):
-    topic.publish(messages(spark, "a"))
-    run(landing.tail_messages, start="earliest")
+@pytest.mark.parametrize("keeps_transcript", [False, True])
+def test_a_tail_prints_whole_cells_and_counts_the_hidden_rows(
+    spark, topic, output, run, tmp_path, capsys, keeps_transcript
+):
+    topic.publish(messages(spark, *[payload()] * 5))
+    run(landing.tail_messages, output if keeps_transcript else None, start="earliest", max_rows=3)
+    printed = capsys.readouterr().out
+    assert printed.count(payload()) == 3
+    assert "Batch 0: 5 rows, 2 not shown" in printed
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
 
 
@@ -121,8 +127,8 @@ def test_a_crash_between_table_and_quarantine_leaves_each_message_in_one(
         messages(spark, payload(), b"\xff", payload(voltage=400.01), payload(voltage=400))
     )
     with crash_after(BatchFolder, "append"):
-        run(ingest.ingest_validated, output, quarantine)
-    run(ingest.ingest_validated, output, quarantine)
+        run(validation.ingest_validated, output, quarantine)
+    run(validation.ingest_validated, output, quarantine)
     assert rows(spark.read.parquet(output).select("voltage")) == [(380.0,), (400.0,)]
     assert_rows(
         spark.read.parquet(quarantine).select("msg_value", "verdict"),
@@ -150,14 +156,14 @@ def test_a_used_output_refuses_a_new_checkpoint(spark, output, run):
 
 def test_an_older_or_repeated_reading_never_changes_a_units_state(spark, topic, output, run):
     history = readings(spark, reading(5), reading(5, device_id="b"))
-    current_state.seed_device_states(history, output)
+    current_state.seed_device_states(history, current_state.states_table(spark, output))
     topic.publish(
         messages(spark, payload(4, status="older"), payload(5, device_id="b", status="tie"))
     )
     with crash_after(VersionedTable, "commit"):
         run(current_state.upsert_device_states, output)
     run(current_state.upsert_device_states, output)
-    current_state.seed_device_states(history, output)
+    current_state.seed_device_states(history, current_state.states_table(spark, output))
     assert_rows(
         current_state.read_device_states(spark, output).select("device_id", "status", "origin"),
         [("a", "operational", "history"), ("b", "tie", "stream")],

@@ -12,7 +12,7 @@ from voltrail.plans.statements import result_statements
 from voltrail.schema import HISTORY_SCHEMA
 from voltrail.session import scoped_settings
 from voltrail.sources.tables import load_readings
-from voltrail.storage.batches import BatchFolder, DailyBatchFolder
+from voltrail.storage.batches import BatchFolder, HourlyBatchFolder
 from voltrail.storage.versioned import VersionedTable
 from voltrail.streaming import aggregates, changes, correlate, deduplicate, offline
 from voltrail.streaming.replay import Replay, drain
@@ -57,7 +57,7 @@ def replayed(spark, job, *batches: list[dict], **options) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_other_batch_boundaries_and_a_crash_change_nothing(spark, awkward_dir, name):
     job, schema, keys = JOBS[name]
-    folder_type = DailyBatchFolder if name == "stream_deduplicate" else BatchFolder
+    folder_type = HourlyBatchFolder if name == "stream_deduplicate" else BatchFolder
     replay = Replay(load_readings(spark, awkward_dir), "received_at", CUTS_WITHIN_STRETCHES)
     arguments = (job, replay.topic.stream(), replay.output)
     replay.deliver()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,9 +94,28 @@ def test_a_daily_batch_that_was_half_published_is_completed(spark, tmp_path):
     batch = frame(spark, "id int, event_day date", [(1, MONDAY), (2, TUESDAY), (3, None)])
     with crash_after(Location, "publish_as"):
         folder.append(batch, 0)
-    days = folder.append(batch, 0)
+    file, place = folder.waiting_files()[0]
+    # An object store moves a file by copying it, and may be stopped before it drops the original.
+    Path(place.path).parent.mkdir()
+    Path(place.path).write_bytes(Path(file.path).read_bytes())
+    folder = DailyBatchFolder(spark, str(tmp_path))
+    assert rows(folder.read("id int")) == []
+
+    assert not folder.append(batch, 0)
+    days = folder.last_partitions()
     assert rows(folder.read("id int")) == rows(folder.read("id int", days)) == [(1,), (2,), (3,)]
-    assert rows(folder.read("id int", [str(TUESDAY), "1999-01-01"])) == [(2,)]
+    assert rows(folder.read("id int", [f"event_day={TUESDAY}", "event_day=1999-01-01"])) == [(2,)]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+@pytest.mark.parametrize("tasks", [4, 32])
+def test_files_per_day_do_not_grow_with_the_tasks(spark, tmp_path, tasks):
+    day = F.date_from_unix_date(F.col("id") % 9)
+    dated = spark.range(0, 900, 1, tasks).withColumn("event_day", day)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        VersionedTable(spark, str(tmp_path / "table"), "id bigint", "event_day").append(dated)
+        DailyBatchFolder(spark, str(tmp_path / "batches")).append(dated, 0)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 9
 
 
 def test_a_failed_rewrite_leaves_the_earlier_version(spark, tmp_path):
@@ -156,3 +175,26 @@ def test_a_serving_table_keeps_all_fields_and_each_batch_once(spark, serving):
     for batch_id in (0, 0, 1):
         serving.append(batch, batch_id)
     assert_rows(serving.read(), rows(batch) * 2)
+
+
+@pytest.mark.parametrize(
+    ("counts", "steps"),
+    [
+        ([2], ["create", "SELECT"]),
+        ([0, 2], ["create", "SELECT", "write", "SELECT"]),
+        ([1, 2], ["create", "SELECT", "DELETE", "write", "SELECT"]),
+    ],
+)
+def test_a_database_is_asked_before_a_batch_is_written(spark, counts, steps):
+    table, done, answers = JdbcServingTable(spark, "unused", "readings"), [], iter(counts)
+
+    def execute(statement):
+        done.append(statement.split()[0])
+        return [next(answers)] if done[-1] == "SELECT" else []
+
+    def write(batch):
+        done.append("create" if batch.isEmpty() else "write")
+
+    with patch.multiple(table, _execute=execute, _write=write):
+        table.append(readings(spark, reading(0), reading(1)), 0)
+    assert done == steps

@@ -8,19 +8,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.cli.common import Commands, add_command, add_topic_arguments, open_topic
+from voltrail.cli.common import (
+    Commands,
+    add_command,
+    add_limit_argument,
+    add_topic_arguments,
+    open_topic,
+    setting,
+)
 from voltrail.jobs import backfill, compaction, imports, rollup, tiering
 from voltrail.jobs.inspections import count_red_violations
-from voltrail.jobs.sql_service import FAILED, history_service
+from voltrail.jobs.sql_service import DEFAULT_DATABASE, DEFAULT_TABLE, FAILED, history_service
 from voltrail.operators.decode import encode_messages
 from voltrail.plans.registry import all_queries
-from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from voltrail.schema import READING_SCHEMA
 from voltrail.sources import files, history
+from voltrail.sources.catalog import register_table
+from voltrail.sources.versions import register_versioned
+from voltrail.storage.batches import DailyBatchFolder
 from voltrail.storage.files import write_parquet
-from voltrail.streaming.current_state import seed_device_states
+from voltrail.storage.versioned import VersionedTable
+from voltrail.streaming.current_state import seed_device_states, states_table
 from voltrail.streaming.landing import RAW_SCHEMA
+from voltrail.streaming.validation import Quarantine
 
-_READINGS_HELP = "Parquet files in the layout of the history"
+_READINGS_HELP = "Parquet files or a versioned table in the layout of the history"
 _OUTPUT_HELP = "a new folder for the result; without it, the first rows are printed"
 
 
@@ -36,6 +48,16 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("text", nargs="?")
     parser.add_argument("--readings", required=True, help=_READINGS_HELP)
     parser.add_argument("--output", required=True, help="a new folder for the result")
+    parser.add_argument("--archive", help="the archive of --readings, to be queried with them")
+    named = {"action": "append", "default": [], "type": setting, "metavar": "NAME=FOLDER"}
+    parser.add_argument("--table", help="a further table, plain or versioned", **named)
+    parser.add_argument("--json-archive", help="a folder that archive-json wrote", **named)
+
+    parser = add_command(commands, "replay-quarantine", _replay_quarantine)
+    parser.add_argument("--quarantine", required=True)
+    parser.add_argument("--accepted", required=True, help="the output of ingest-validated")
+    parser.add_argument("--replay", required=True, type=int, help="1, then 2, and so on")
+    add_limit_argument(parser)
 
     parser = add_command(commands, "scan", _scan)
     parser.add_argument("--history", required=True)
@@ -80,6 +102,7 @@ def _add_table_commands(commands: Commands) -> None:
         parser.add_argument("--table", required=True, help="the folder of the table to change")
     parsers["rollup"].add_argument("--delivery", required=True, type=int)
     parsers["backfill"].add_argument("--dumps", required=True)
+    parsers["backfill"].add_argument("--compacted", action="store_true", help="if compact made it")
     parsers["tier"].add_argument("--archive", required=True)
     parsers["tier"].add_argument("--before", required=True, type=datetime.fromisoformat)
 
@@ -97,7 +120,19 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
     """Answers read-only SQL on telemetry.readings. Without SQL, previews that table."""
-    answer = history_service(spark, options.readings).answer(options.output, options.text)
+    service = history_service(spark, options.readings)
+    if options.archive:
+        tiers = (tiering.tier_table(spark, path) for path in (options.readings, options.archive))
+        tiering.register_tiers(*tiers, DEFAULT_DATABASE, DEFAULT_TABLE)
+    for name, path in options.table:
+        if versioned := VersionedTable.find(spark, path):
+            register_versioned(versioned, DEFAULT_DATABASE, name)
+        else:
+            register_table(spark, DEFAULT_DATABASE, name, path)
+    for name, path in options.json_archive:
+        layout = {"file_format": "json", "schema": READING_SCHEMA}
+        register_table(spark, DEFAULT_DATABASE, name, path, **layout)
+    answer = service.answer(options.output, options.text)
     if answer.outcome == FAILED:
         print(answer.error, file=sys.stderr)
         return 1
@@ -106,6 +141,12 @@ def _sql(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _replay_quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Judges quarantined messages under new limits, and moves those that pass."""
+    quarantine = Quarantine(spark, options.quarantine, options.accepted)
+    quarantine.replay(options.replay, dict(options.limit))
+
+
 def _scan(spark: SparkSession, options: Namespace) -> None:
     """Reads a time range of the history, end excluded. Times without a zone are UTC."""
     _deliver(history.scan_history(spark, options.history, options.start, options.end), options)
@@ -144,13 +185,17 @@ def _append_history(spark: SparkSession, options: Namespace) -> None:
 
 def _seed_states(spark: SparkSession, options: Namespace) -> None:
     """Starts the table of current unit states from stored readings."""
-    seed_device_states(_readings(spark, options), options.table)
+    seed_device_states(_readings(spark, options), states_table(spark, options.table))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrites readings as few large files, without replays and resends."""
+    """Merges readings into a table of few large files, without replays and resends."""
     table = compaction.compacted_table(spark, options.table)
-    compaction.compact_history(_readings(spark, options), table)
+    readings, landed = _readings(spark, options), DailyBatchFolder(spark, options.readings)
+    if landed.last_batch() < 0:
+        compaction.compact_history(readings, table)
+    else:
+        compaction.compact_landed(landed, table)
 
 
 def _rollup(spark: SparkSession, options: Namespace) -> None:
@@ -161,10 +206,16 @@ def _rollup(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Merges exported history files into a table, after starting it from --readings if given."""
+    dumps = files.read_dump_files(spark, options.dumps)
+    if options.compacted:
+        if options.readings:
+            _compact(spark, options)
+        backfill.backfill_compacted(dumps, compaction.compacted_table(spark, options.table))
+        return
     table = backfill.merged_table(spark, options.table)
     if options.readings:
         backfill.start_from_history(_readings(spark, options), table)
-    backfill.merge_dumps(files.read_dump_files(spark, options.dumps), table)
+    backfill.merge_dumps(dumps, table)
 
 
 def _tier(spark: SparkSession, options: Namespace) -> None:
@@ -176,7 +227,8 @@ def _tier(spark: SparkSession, options: Namespace) -> None:
 
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(options.readings).select(*HISTORY_COLUMNS)
+    table = VersionedTable.find(spark, options.readings)
+    return history.checked_history(table.read() if table else spark.read.parquet(options.readings))
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -31,7 +31,22 @@ def add_topic_arguments(parser: ArgumentParser) -> None:
     group.add_argument("--brokers", help="Kafka brokers as host:port, separated by commas")
     group.add_argument("--kafka-option", action="append", type=setting, metavar="KEY=VALUE")
     group.add_argument("--min-partitions", type=int, help="tasks to read Kafka with")
-    group.add_argument("--max-batch-messages", type=int, help="most Kafka messages per batch")
+    group.add_argument(
+        "--max-batch-messages",
+        type=int,
+        help="most Kafka messages per batch; refused by jobs that follow the order of arrival",
+    )
+
+
+def add_limit_argument(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--limit",
+        action="append",
+        default=[],
+        type=measure_range,
+        metavar="MEASURE=LOW:HIGH",
+        help="a range to allow in place of the nominal one",
+    )
 
 
 def open_topic(spark: SparkSession, options: Namespace) -> KafkaTopic | FolderTopic:
@@ -50,3 +65,9 @@ def open_topic(spark: SparkSession, options: Namespace) -> KafkaTopic | FolderTo
 def setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
+
+
+def measure_range(text: str) -> tuple[str, tuple[float, float]]:
+    measure, ends = setting(text)
+    low, high = ends.split(":")
+    return measure, (float(low), float(high))

@@ -12,10 +12,19 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from voltrail.cli.common import Commands, add_command, add_topic_arguments, open_topic, setting
-from voltrail.operators.decode import arriving_readings, distrust_fast_clocks
+from voltrail.cli.common import (
+    Commands,
+    add_command,
+    add_limit_argument,
+    add_topic_arguments,
+    open_topic,
+    setting,
+)
+from voltrail.functions.payloads import AddedField
+from voltrail.operators.decode import MAX_TOPIC_PARTITIONS, arriving_readings, distrust_fast_clocks
 from voltrail.sources.tables import TABLE_SCHEMAS
 from voltrail.sources.topics import EARLIEST, START_POSITIONS
+from voltrail.storage.batches import DailyBatchFolder
 from voltrail.storage.serving import JdbcServingTable
 from voltrail.streaming import (
     aggregates,
@@ -24,18 +33,21 @@ from voltrail.streaming import (
     correlate,
     current_state,
     deduplicate,
+    guarded_windows,
+    history,
     ingest,
     landing,
     offline,
+    validation,
 )
+from voltrail.streaming.replay import Job
 
-Job = Callable[..., StreamingQuery]
 Inputs = Callable[[SparkSession, Namespace], tuple]
 
 MESSAGE_JOBS = {
     "land-raw": landing.land_raw,
     "land-backlog": landing.land_backlog,
-    "land-readings": landing.land_readings,
+    "land-history": history.land_history,
     "archive-json": landing.archive_json,
     "tail": landing.tail_messages,
     "watch-temperature": landing.watch_temperature,
@@ -43,6 +55,7 @@ MESSAGE_JOBS = {
 }
 READING_JOBS = {
     "window-metrics": aggregates.emit_window_metrics,
+    "guarded-window-metrics": guarded_windows.emit_guarded_window_metrics,
     "latest-state": aggregates.emit_latest_state,
     "fleet-panel": aggregates.emit_fleet_panel,
     "deduplicate": deduplicate.pass_first_arrivals,
@@ -59,6 +72,7 @@ def add_commands(commands: Commands) -> None:
     for name, job in READING_JOBS.items():
         parser = _add_job(commands, name, job, _readings_to_output)
         parser.add_argument("--start", choices=START_POSITIONS, default=EARLIEST)
+        parser.add_argument("--max-topic-partitions", type=int, default=MAX_TOPIC_PARTITIONS)
         parser.add_argument(
             "--max-clock-lead",
             type=seconds,
@@ -66,8 +80,13 @@ def add_commands(commands: Commands) -> None:
             help="distrust event times that are further ahead of their arrival",
         )
 
-    parser = _add_job(commands, "ingest-validated", ingest.ingest_validated, _with_second_output)
+    parser = _add_job(commands, "land-readings", landing.land_readings, _with_added_fields)
+    for option in ("--add-text", "--add-measure"):
+        parser.add_argument(option, action="append", default=[], type=setting, metavar="COLUMN=A.B")
+    _add_job(commands, "land-batches", landing.land_batches, _with_daily_store)
+    parser = _add_job(commands, "ingest-validated", validation.ingest_validated, _with_limits)
     parser.add_argument("--quarantine", dest="second_output", required=True, metavar="FOLDER")
+    add_limit_argument(parser)
     parser = _add_job(commands, "land-monitored", ingest.land_monitored, _with_second_output)
     parser.add_argument("--monitoring", dest="second_output", required=True, metavar="FOLDER")
     parser = _add_job(commands, "raise-alerts", ingest.raise_rule_alerts, _with_rules)
@@ -129,7 +148,7 @@ def _messages_to_output(spark: SparkSession, options: Namespace) -> tuple:
 
 def _readings_to_output(spark: SparkSession, options: Namespace) -> tuple:
     messages = open_topic(spark, options).subscribe(options.start, options.checkpoint)
-    readings = arriving_readings(messages)
+    readings = arriving_readings(messages, options.max_topic_partitions)
     if options.max_clock_lead is not None:
         readings = distrust_fast_clocks(readings, options.max_clock_lead)
     return readings, options.output
@@ -139,6 +158,23 @@ def _with_second_output(spark: SparkSession, options: Namespace) -> tuple:
     return open_topic(spark, options), options.output, options.second_output
 
 
+def _with_limits(spark: SparkSession, options: Namespace) -> tuple:
+    return *_with_second_output(spark, options), dict(options.limit)
+
+
+def _with_added_fields(spark: SparkSession, options: Namespace) -> tuple:
+    added = [
+        AddedField(column, tuple(path.split(".")), is_measure)
+        for is_measure, fields in ((False, options.add_text), (True, options.add_measure))
+        for column, path in fields
+    ]
+    return open_topic(spark, options), options.output, added
+
+
+def _with_daily_store(spark: SparkSession, options: Namespace) -> tuple:
+    return open_topic(spark, options), DailyBatchFolder(spark, options.output)
+
+
 def _with_rules(spark: SparkSession, options: Namespace) -> tuple:
     rules = spark.read.schema(TABLE_SCHEMAS["alert_rules"]).parquet(options.rules)
     return open_topic(spark, options), rules, options.output

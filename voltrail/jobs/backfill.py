@@ -33,10 +33,36 @@ def merge_dumps(dumps: DataFrame, table: VersionedTable) -> None:
     The latest export of a reading wins and replaces the whole row. A merge takes effect whole or
     not at all, and repeating it changes no reading.
     """
+    table.upsert(table.current(), _latest_exports(dumps), _apply)
+
+
+def backfill_compacted(dumps: DataFrame, compacted: VersionedTable) -> None:
+    """As :func:`merge_dumps`, but into the compacted history, which later compactions go on with.
+
+    A corrected reading keeps its id and arrival. An inserted one never arrived, so it gets the time
+    of its export and a negative id, which any reading that arrives later outranks.
+    """
+    compacted.upsert(compacted.current(), _latest_exports(dumps), _correct)
+
+
+def _latest_exports(dumps: DataFrame) -> DataFrame:
     exported = decode_dumps(dumps, keep=["dump_id", "exported_at"]).where(is_placed())
     latest_first = [F.desc(name) for name in ("exported_at", "dump_id", "record_no")]
-    winners = best_per_key(exported, _KEY, latest_first).select(*READING_COLUMNS)
-    table.upsert(table.current(), _dated(winners), _apply)
+    winners = best_per_key(exported, _KEY, latest_first)
+    return _dated(winners.select(*READING_COLUMNS, "exported_at"))
+
+
+def _correct(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    new = winners.select(*_KEY, F.struct(*_VALUES).alias("new"), "exported_at")
+    merged = stored.where(is_placed()).join(new, _KEY, "full")
+    corrected = merged.withColumn("values", F.coalesce("new", F.struct(*_VALUES))).select(
+        F.coalesce("reading_id", F.xxhash64(*_KEY).bitwiseOR(-(2**63))).alias("reading_id"),
+        *_KEY,
+        "values.*",
+        F.coalesce("received_at", "exported_at").alias("received_at"),
+        F.zeroifnull("source_rows").alias("source_rows"),
+    )
+    return stored.where(~is_placed()).unionByName(_dated(corrected))
 
 
 def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:

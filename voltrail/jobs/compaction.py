@@ -2,43 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.functions.measures import reading_identity
 from voltrail.functions.times import utc_date
 from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
-from voltrail.session import scoped_settings
-from voltrail.storage.versioned import VersionedTable
-
-_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-
-# Enough shuffle partitions that two days seldom hash to the same one. Empty ones cost no task.
-_DAY_SLOTS = 1000
+from voltrail.sources.history import checked_history
+from voltrail.storage.batches import DailyBatchFolder
+from voltrail.storage.files import day_names
+from voltrail.storage.versioned import Version, VersionedTable
 
 
 def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{HISTORY_SCHEMA}, source_rows bigint", "event_day")
 
 
-def latest_revisions(readings: DataFrame) -> DataFrame:
-    """Each reading's row with the greatest ``reading_id``, and its number of ``source_rows``."""
-    return (
-        readings.groupBy(*reading_identity())
+def compact_history(readings: DataFrame, table: VersionedTable) -> None:
+    """Merges readings into the table, where each keeps its row with the greatest ``reading_id``.
+
+    ``source_rows`` counts the rows that have been merged into a survivor. Only the days that the
+    readings touch are rewritten, and readers see the earlier files until that is complete. Input
+    without reading ids is refused.
+    """
+    _merge(table, table.current(), checked_history(readings))
+
+
+def compact_landed(landed: DailyBatchFolder, table: VersionedTable) -> None:
+    """Merges the batches that have been landed since the last call, each exactly once."""
+    base, last = table.current(), landed.last_batch()
+    first = base.notes.get("last_batch", -1) + 1
+    if first <= last:
+        stored = landed.read(f"{HISTORY_SCHEMA}, batch_id bigint")
+        new = stored.where(F.col("batch_id").between(first, last))
+        _merge(table, base, new, {"last_batch": last})
+
+
+def _merge(
+    table: VersionedTable,
+    base: Version,
+    readings: DataFrame,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    event_day = utc_date("event_time")
+    touched = base.folders_of(day_names(readings, event_day)) if base.folders else []
+    rows = readings.unionByName(table.read(touched), allowMissingColumns=True)
+    # A stored row may have been corrected by a backfill, so it wins against a replay of itself.
+    rank = F.struct("reading_id", F.isnotnull("source_rows"))
+    survivors = (
+        rows.groupBy(*reading_identity())
         .agg(
-            F.max_by(F.struct(*HISTORY_COLUMNS), "reading_id").alias("survivor"),
-            F.count("*").alias("source_rows"),
+            F.max_by(F.struct(*HISTORY_COLUMNS), rank).alias("survivor"),
+            F.sum(F.coalesce("source_rows", F.lit(1))).alias("source_rows"),
         )
         .select("survivor.*", "source_rows")
     )
-
-
-def compact_history(readings: DataFrame, table: VersionedTable, task_size: str = "256m") -> None:
-    """Replaces the table's content by the survivors of ``readings``, which may be that content.
-
-    Readers see the earlier files until the rewrite is complete. Rebalancing gives a small day one
-    file, and splits a large one among tasks of about ``task_size`` that write one file each.
-    """
-    survivors = latest_revisions(readings).withColumn("event_day", utc_date("event_time"))
-    with scoped_settings(readings.sparkSession, {_TASK_SIZE_SETTING: task_size}):
-        table.overwrite(survivors.hint("rebalance", _DAY_SLOTS, "event_day"))
+    table.commit(base, survivors.withColumn("event_day", event_day), touched, notes)

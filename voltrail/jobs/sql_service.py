@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from itertools import islice
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from voltrail.operators.relational import quoted, stringify
 from voltrail.schema import HISTORY_SCHEMA
 from voltrail.sources.catalog import register_table
+from voltrail.sources.versions import register_versioned
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location
+from voltrail.storage.versioned import VersionedTable
 
 OK, PREVIEW, FAILED = "ok", "preview", "failed"
 DEFAULT_DATABASE, DEFAULT_TABLE = "telemetry", "readings"
@@ -25,6 +28,7 @@ PREVIEW_ROWS = 10
 
 _LOG_SCHEMA = "request_id bigint, outcome string, row_count bigint, error string"
 _REQUESTS_PER_PAGE = 1000
+_SALTS = 32
 _DIALECT = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -70,19 +74,23 @@ class SqlService:
         for table in self._session.catalog.listTables():
             self._session.catalog.refreshTable(quoted(table.name))
 
+    def define(self, view: str, table: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Offers callers a catalog table under another name, as ``transform`` presents it."""
+        transform(self._session.table(quoted(table))).createOrReplaceTempView(quoted(view))
+
     def query(self, text: str | None = None) -> DataFrame:
-        """The result of one query with every cell a string; without text, a preview of the table.
+        """The result of one query with every cell a string; without text, a preview."""
+        return stringify(self.typed(text or self._preview))
 
-        Anything else raises before it can take effect.
-        """
-        text = text or self._preview
+    def typed(self, text: str) -> DataFrame:
+        """The result of one query. Anything else raises before it can take effect."""
         # Spark's grammar allows nothing but a single query here, and only analyses it.
         self._session.sql(f"DESCRIBE QUERY\n{text}")
         result = self._session.sql(text)
         plan = result._jdf.queryExecution().analyzed().toJSON()
         if any(f'"class":"org.apache.spark.sql.catalyst.{node}"' in plan for node in _CODE_RUNNERS):
             raise RefusedStatement("queries may not run scripts or Java methods")
-        return stringify(result)
+        return result
 
     def answer(self, path: str, text: str | None = None) -> Answer:
         """Writes a request's whole result to a new folder, or says why there is none."""
@@ -116,8 +124,13 @@ class SqlService:
 
 
 def history_service(spark: SparkSession, readings_path: str) -> SqlService:
-    """Registers stored readings as the default table, and returns a service for requests on it."""
-    register_table(spark, DEFAULT_DATABASE, DEFAULT_TABLE, readings_path, schema=HISTORY_SCHEMA)
+    """Registers plain or versioned readings as the default table, and returns a service on it."""
+    if "write" in Location(spark, readings_path).partition_levels():
+        raise ValueError(f"{readings_path} holds retired files too; name the table's own folder")
+    if versioned := VersionedTable.find(spark, readings_path):
+        register_versioned(versioned, DEFAULT_DATABASE, DEFAULT_TABLE)
+    else:
+        register_table(spark, DEFAULT_DATABASE, DEFAULT_TABLE, readings_path, schema=HISTORY_SCHEMA)
     return SqlService(spark)
 
 
@@ -131,5 +144,8 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     log = read_request_log(spark, output).drop("error")
     cells = spark.read.schema("cells array<string>, request_id bigint").parquet(f"{output}/results")
     has_rows = (F.col("outcome") == OK) & (F.col("row_count") > 0)
-    with_rows = log.where(has_rows).join(cells, "request_id")
+    # One answer may be most of all cells, so the join is salted in case the log is not broadcast.
+    replicas = log.where(has_rows).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = cells.withColumn("salt", F.pmod("_metadata.row_index", F.lit(_SALTS)))
+    with_rows = replicas.join(salted, ["request_id", "salt"]).drop("salt")
     return with_rows.unionByName(log.where(~has_rows), allowMissingColumns=True)

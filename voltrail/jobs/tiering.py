@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from voltrail.functions.times import in_utc, instant, utc_date
 from voltrail.operators.relational import union_labelled
 from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from voltrail.sources.catalog import literal, register_view
+from voltrail.sources.versions import in_folders, select_folders
 from voltrail.storage.versioned import VersionedTable
 
 
@@ -29,13 +31,41 @@ def archive_before(cutoff: datetime, recent: VersionedTable, archive: VersionedT
     The archive takes the rows and, in the same commit, a note of where they came from. Only then
     does the recent store let go of them. A run that finds such a note still open finishes it first.
     """
+    copy_to_archive(cutoff, recent, archive)
+    _release_archived(recent, archive)
+
+
+def copy_to_archive(cutoff: datetime, recent: VersionedTable, archive: VersionedTable) -> None:
+    """The first half of :func:`archive_before`, after which the old rows lie in both stores."""
     _release_archived(recent, archive)
     folders = recent.current().folders_until(in_utc(cutoff).date())
     old = recent.read(folders).where(_judged_time() < instant(cutoff))
     if not old.isEmpty():
         move = {"folders": folders, "cutoff": in_utc(cutoff).isoformat()}
         archive.commit(archive.current(), old, notes={"last_move": move})
-        _release_archived(recent, archive)
+
+
+def register_tiers(
+    recent: VersionedTable, archive: VersionedTable, database: str, name: str
+) -> None:
+    """Shows both stores under one name, now and after each of their commits.
+
+    Rows that a move has copied but not yet removed count once: the archive's note hides them in the
+    recent store. The note names folders, so old rows that arrive later are not hidden.
+    """
+
+    def show_current() -> None:
+        # In this order, rows that move in between are seen twice and hidden, but never missed.
+        held, archived = recent.current(), archive.current()
+        newer = select_folders(recent, database, f"{name}_recent", held.folders)
+        if move := archived.notes.get("last_move"):
+            is_old = f"coalesce(event_time, received_at) < TIMESTAMP {literal(move['cutoff'])}"
+            newer += f" AND NOT ({in_folders(recent, move['folders'])} AND {is_old})"
+        older = select_folders(archive, database, f"{name}_archive", archived.folders)
+        register_view(recent.data.spark, database, name, f"{newer} UNION ALL {older}")
+
+    recent.listeners[database, name] = archive.listeners[database, name] = show_current
+    show_current()
 
 
 def tier_report(tiers: Mapping[str, VersionedTable]) -> DataFrame:

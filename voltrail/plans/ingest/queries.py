@@ -1,4 +1,4 @@
-"""Queries that take data in. Landing streams are stopped part way and restarted for the rest."""
+"""Queries that take data in. Messages are streamed in place unless they come in deliveries."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltrail.analytics.audits import archive_inventory, compare_stores
 from voltrail.functions.times import TIME_PARTS, interval_number, utc
@@ -14,16 +13,16 @@ from voltrail.jobs.imports import import_dumps, import_json_lines
 from voltrail.jobs.sql_service import DEFAULT_DATABASE, SqlService
 from voltrail.operators.decode import decode_envelope, encode_messages, normalize_messages
 from voltrail.operators.relational import flatten_struct
-from voltrail.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from voltrail.schema import MESSAGE_ID, READING_COLUMNS, READING_SCHEMA
 from voltrail.sources.catalog import register_table
 from voltrail.sources.history import DAY_LEVELS, DAY_PARTITIONS
 from voltrail.sources.tables import load_readings, load_spread, load_table, table_path
 from voltrail.sources.topics import EARLIEST, LATEST, FolderTopic, StoredTopic
-from voltrail.storage.batches import BatchFolder
+from voltrail.storage.batches import BatchFolder, DailyBatchFolder
 from voltrail.storage.folders import scratch_folder, unique_name
 from voltrail.storage.serving import CatalogServingTable
-from voltrail.streaming import callbacks, current_state, ingest, landing
-from voltrail.streaming.replay import Replay, drain
+from voltrail.streaming import callbacks, current_state, ingest, landing, validation
+from voltrail.streaming.replay import Job, Replay, drain
 
 RESTART_AT = utc(2025, 1, 5, 18)
 TAIL_JOINS_AT = utc(2025, 1, 5, 12)
@@ -77,55 +76,52 @@ def high_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_replay_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic from its earliest message, landed under the declared schema."""
-    replay = _replay(spark, data_dir)
-    replay.run(landing.land_backlog, replay.topic, replay.output)
-    return flatten_struct(spark.read.schema(landing.BACKLOG_SCHEMA).parquet(replay.output), "value")
+    output = scratch_folder(spark, "backlog")
+    _stream_in_place(spark, data_dir, landing.land_backlog, output)
+    return flatten_struct(spark.read.schema(landing.BACKLOG_SCHEMA).parquet(output), "value")
 
 
 def partitioned_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings with their time parts, landed under directories of their event day."""
-    replay = _replay(spark, data_dir)
-    replay.run(landing.land_readings, replay.topic, replay.output)
-    landed = spark.read.schema(landing.LANDED_SCHEMA).parquet(replay.output)
+    output = scratch_folder(spark, "landed")
+    _stream_in_place(spark, data_dir, landing.land_readings, output)
+    landed = spark.read.schema(landing.LANDED_SCHEMA).parquet(output)
     return landed.select(*READING_COLUMNS, *TIME_PARTS)
 
 
 def json_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's directory holds once the stream has been archived as JSON."""
-    replay = _replay(spark, data_dir)
-    replay.run(landing.archive_json, replay.topic, replay.output)
-    return archive_inventory(landing.read_json_archive(spark, replay.output), DAY_LEVELS)
+    output = scratch_folder(spark, "json_archive")
+    _stream_in_place(spark, data_dir, landing.archive_json, output)
+    return archive_inventory(landing.read_json_archive(spark, output), DAY_LEVELS)
 
 
 def validated_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict, read back from the table of readings and from the quarantine."""
-    replay = _replay(spark, data_dir)
-    quarantine = replay.path("quarantine")
-    replay.run(ingest.ingest_validated, replay.topic, replay.output, quarantine)
-    accepted = BatchFolder(spark, replay.output).read(MESSAGE_ID_SCHEMA)
-    refused = BatchFolder(spark, quarantine).read(f"{MESSAGE_ID_SCHEMA}, verdict string")
-    return refused.union(accepted.select(*MESSAGE_ID, F.lit(ingest.ACCEPTED)))
+    accepted, quarantine = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
+    _stream_in_place(spark, data_dir, validation.ingest_validated, accepted, quarantine)
+    verdicts = validation.Quarantine(spark, quarantine, accepted).verdicts()
+    return verdicts.select(*MESSAGE_ID, "verdict")
 
 
 def serving_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per unit from the serving table and from the archive that one stream has filled."""
-    replay = _replay(spark, data_dir)
-    table = unique_name("serving")
-    serving = CatalogServingTable(spark, DEFAULT_DATABASE, table, replay.path("serving"))
-    replay.run(ingest.serve_and_archive, replay.topic, serving, replay.output)
-    archived = BatchFolder(spark, replay.output).read(READING_SCHEMA)
+    files, archive = scratch_folder(spark, "serving"), scratch_folder(spark, "archive")
+    serving = CatalogServingTable(spark, DEFAULT_DATABASE, unique_name("serving"), files)
+    _stream_in_place(spark, data_dir, ingest.serve_and_archive, serving, archive)
+    archived = DailyBatchFolder(spark, archive).read(READING_SCHEMA)
     return compare_stores({"serving": serving.read(), "archive": archived})
 
 
 def ingest_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole route: land the stream, catalog it, and answer a dashboard's daily request."""
-    replay = _replay(spark, data_dir)
-    replay.run(landing.land_readings, replay.topic, replay.output)
+    output = scratch_folder(spark, "landed")
+    _stream_in_place(spark, data_dir, landing.land_readings, output)
     register_table(
         spark,
         DEFAULT_DATABASE,
         "landed_readings",
-        replay.output,
+        output,
         schema=READING_SCHEMA,
         partitions=DAY_PARTITIONS,
     )
@@ -134,10 +130,9 @@ def ingest_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table that the operators' rules fill from live messages."""
-    replay = _replay(spark, data_dir)
-    rules = load_table(spark, data_dir, "alert_rules")
-    replay.run(ingest.raise_rule_alerts, replay.topic, rules, replay.output)
-    return spark.read.schema(ingest.ALERT_SCHEMA).parquet(replay.output)
+    rules, output = load_table(spark, data_dir, "alert_rules"), scratch_folder(spark, "alerts")
+    _stream_in_place(spark, data_dir, ingest.raise_rule_alerts, rules, output)
+    return spark.read.schema(ingest.ALERT_SCHEMA).parquet(output)
 
 
 def stream_row_callback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +155,11 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's current state, started from the history and upserted from the stream."""
-    replay = _replay(spark, data_dir)
-    current_state.seed_device_states(load_readings(spark, data_dir), replay.output)
-    replay.run(current_state.upsert_device_states, replay.topic, replay.output)
-    return current_state.read_device_states(spark, replay.output)
+    output = scratch_folder(spark, "states")
+    states = current_state.states_table(spark, output)
+    current_state.seed_device_states(load_readings(spark, data_dir), states)
+    _stream_in_place(spark, data_dir, current_state.upsert_device_states, output)
+    return current_state.read_device_states(spark, output)
 
 
 def history_dump_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +188,13 @@ def _replay(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (REST
     return Replay(messages, "broker_time", cuts, _batch_bytes(spark))
 
 
+def _stream_in_place(spark: SparkSession, data_dir: str, job: Job, *arguments: object) -> None:
+    """Works off the backlog, and restarts from the checkpoint for any files added meanwhile."""
+    topic, checkpoint = _stored_topic(spark, data_dir), scratch_folder(spark, "checkpoint")
+    for _ in range(2):
+        drain(job, topic, *arguments, checkpoint=checkpoint)
+
+
 def _stored_topic(spark: SparkSession, data_dir: str) -> StoredTopic:
     return StoredTopic(spark, table_path(data_dir, "telemetry_messages"), _batch_bytes(spark))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.functions.times import utc
 from voltrail.schema import HISTORY_SCHEMA
 from voltrail.sources.tables import load_readings
-from voltrail.storage.batches import BatchFolder, DailyBatchFolder
+from voltrail.storage.batches import BatchFolder, HourlyBatchFolder
 from voltrail.streaming import aggregates, changes, correlate, deduplicate, offline
 from voltrail.streaming.replay import Replay
 from voltrail.streaming.sinks import read_changelog
@@ -45,7 +45,7 @@ def stream_sliding_fleet_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are passed downstream: the first arrival of each."""
     output = _replay(load_readings(spark, data_dir), deduplicate.pass_first_arrivals)
-    return DailyBatchFolder(spark, output).read(HISTORY_SCHEMA)
+    return HourlyBatchFolder(spark, output).read(HISTORY_SCHEMA)
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

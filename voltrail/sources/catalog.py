@@ -15,6 +15,8 @@ from voltrail.storage.folders import Location, scratch_folder
 # Queries on the table still follow the stream's commit log.
 _AS_PLAIN_FOLDER = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
+_VIEW_LABEL = "registration of current files"
+
 
 def qualified_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
@@ -32,19 +34,20 @@ def register_table(
 ) -> str:
     """Registers files where they lie as an external table, and returns its qualified name.
 
-    Without a ``schema`` the data columns are taken from the files. Without ``partitions``, which
-    maps directory levels to types, the levels are found and become strings, which keeps values like
-    ``01``. Registering again only refreshes the table. A different registration of the name is
-    replaced, which touches no file; a table that owns its files is never replaced.
+    Without a ``schema`` the data columns are all those that any file has, so registering again
+    picks up added columns. Without ``partitions``, which maps directory levels to types, the levels
+    are found and become strings, which keeps values like ``01``. A different registration of the
+    name is replaced, which touches no file; a table that owns its files is never replaced.
     """
     name, folder = qualified_name(database, table), Location(spark, path)
     if partitions is None:
         partitions = dict.fromkeys(folder.partition_levels(), "string")
     if schema is None:
-        schema = spark.read.load(path, format=file_format).drop(*partitions).schema.toDDL()
+        files = spark.read.load(path, format=file_format, mergeSchema=True)
+        schema = files.drop(*partitions).schema.toNullable().toDDL()
     columns = ", ".join([schema, *(f"{quoted(key)} {kind}" for key, kind in partitions.items())])
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
-    location = _literal(folder.uri())
+    location = literal(folder.uri())
 
     _create_database(spark, database)
     _define(spark, name, f"({columns}) USING {quoted(file_format)} {layout} LOCATION {location}")
@@ -54,6 +57,16 @@ def register_table(
     return name
 
 
+def register_view(spark: SparkSession, database: str, view: str, query: str) -> str:
+    """Gives a query a name, in the place of any earlier registration, and returns it qualified."""
+    name = qualified_name(database, view)
+    _create_database(spark, database)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != _VIEW_LABEL:
+        _drop_registration(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {literal(_VIEW_LABEL)} AS {query}")
+    return name
+
+
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Makes new partitions of a partitioned table visible, and new files in the known ones."""
     spark.catalog.recoverPartitions(name)
@@ -63,22 +76,27 @@ def refresh_table(spark: SparkSession, name: str) -> None:
 def _create_database(spark: SparkSession, database: str) -> None:
     if not spark.catalog.databaseExists(quoted(database)):
         # It will hold external tables only, but needs a home, and the warehouse may be local.
-        home = _literal(Location(spark, scratch_folder(spark, "database")).uri())
+        home = literal(Location(spark, scratch_folder(spark, "database")).uri())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
 
 
 def _define(spark: SparkSession, name: str, definition: str) -> None:
     label = f"registration {hashlib.sha256(definition.encode()).hexdigest()}"
     if spark.catalog.tableExists(name):
-        existing = spark.catalog.getTable(name)
-        if existing.description == label:
+        if spark.catalog.getTable(name).description == label:
             return
-        if existing.tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
+        _drop_registration(spark, name)
     with scoped_settings(spark, _AS_PLAIN_FOLDER):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} COMMENT {_literal(label)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} COMMENT {literal(label)}")
+
+
+def _drop_registration(spark: SparkSession, name: str) -> None:
+    existing = spark.catalog.getTable(name)
+    if existing.tableType != "EXTERNAL" and existing.description != _VIEW_LABEL:
+        raise ValueError(f"{name} exists and is not an external table")
+    spark.sql(f"DROP {'VIEW' if existing.tableType == 'VIEW' else 'TABLE'} {name}")
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A string as SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.times import in_utc, instant, parts_down_to
 from voltrail.operators.relational import with_time_parts
-from voltrail.schema import HISTORY_SCHEMA
+from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from voltrail.storage.files import read_folders, write_parquet
 from voltrail.storage.folders import Location
 
@@ -22,6 +22,17 @@ def with_levels(schema: str, grain: str = "day") -> str:
     return ", ".join([schema, *(f"{level} string" for level in parts_down_to(grain))])
 
 
+def checked_history(readings: DataFrame) -> DataFrame:
+    """The columns of the history. Without ids, no job could tell a revision from its original.
+
+    A missing column is refused at once, and a null id fails the job that reads it.
+    """
+    if missing := [name for name in HISTORY_COLUMNS if name not in readings.columns]:
+        raise ValueError(f"the readings lack {', '.join(missing)}; land-history writes all columns")
+    checked_id = F.coalesce("reading_id", F.raise_error("a reading has no reading_id"))
+    return readings.withColumn("reading_id", checked_id).select(*HISTORY_COLUMNS)
+
+
 def append_history(readings: DataFrame, path: str) -> None:
     """Adds readings to the history. Those without a time go to the null partition."""
     dated = with_time_parts(readings, grain="day")

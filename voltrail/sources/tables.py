@@ -11,6 +11,7 @@ _LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 TABLE_SCHEMAS = {
     "readings": HISTORY_SCHEMA,
     "telemetry_messages": MESSAGE_SCHEMA,
+    "commissioning_messages": MESSAGE_SCHEMA,
     "history_dumps": "dump_id bigint, exported_at timestamp, dump_text string",
     "quoted_lines": _LINES_SCHEMA,
     "inspection_lines": _LINES_SCHEMA,

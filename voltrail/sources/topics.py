@@ -9,7 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.schema import MESSAGE_SCHEMA
+from voltrail.operators.relational import union_labelled
+from voltrail.schema import MESSAGE_SCHEMA, SOURCE
 from voltrail.sources.tables import spread
 from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location, unique_name
@@ -19,6 +20,9 @@ LATEST, EARLIEST = START_POSITIONS = ("latest", "earliest")
 # Spark numbers the rows of each task in the low 33 bits of an increasing id.
 _MAX_TASK_ROWS = 2**33
 
+# The name in a stream's plan for a source whose batches are cut off by size.
+_CAPPED = "size_capped_batches"
+
 
 class Topic(Protocol):
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
@@ -44,7 +48,8 @@ class KafkaTopic:
 
     def subscribe(self, start: str, checkpoint: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
-        return reader.load().select(
+        records = reader.load().alias(_CAPPED) if self.max_batch_messages else reader.load()
+        return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("broker_time"),
@@ -81,7 +86,7 @@ class FolderTopic:
     """A folder of Parquet files, in ``segment=N`` directories that appear whole and in order.
 
     ``max_batch_bytes`` bounds a batch. It may split a segment, whose files are in no order, so
-    leave it unset for a job that depends on the order of arrival.
+    jobs that depend on the order of arrival refuse it.
     """
 
     spark: SparkSession
@@ -105,10 +110,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Adds all messages or none. Each task's messages form one topic partition."""
         place_in_task = F.monotonically_increasing_id() % _MAX_TASK_ROWS
+        taken_at = F.timestamp_micros(F.unix_micros(F.current_timestamp()) + place_in_task)
         stamped = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (place_in_task + self._last_segment() * _MAX_TASK_ROWS).alias("msg_offset"),
-            F.current_timestamp().alias("broker_time"),
+            taken_at.alias("broker_time"),
             "msg_key",
             "msg_value",
         )
@@ -150,9 +156,35 @@ class StoredTopic:
         return spread(stream, judged_by=self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
 
+@dataclass(frozen=True)
+class MergedTopics:
+    """Several topics as one stream, in which each message has its topic's ``source_name``."""
+
+    topics: Mapping[str, Topic]
+
+    def subscribe(self, start: str, checkpoint: str) -> DataFrame:
+        streams = {
+            name: topic.subscribe(start, f"{checkpoint}/topics/{name}")
+            for name, topic in sorted(self.topics.items())
+        }
+        return union_labelled(streams, SOURCE)
+
+
+def require_arrival_order(stream: DataFrame) -> None:
+    """Refuses a stream whose batches are capped by size.
+
+    A cap takes a share of every partition or file, however far each has come, so a batch may hold
+    rows that arrived after some of the next batch's. A job that follows arrivals would go wrong.
+    """
+    if f"SubqueryAlias {_CAPPED}" in stream._jdf.queryExecution().analyzed().toString():
+        raise ValueError("this job follows the order of arrival, so its batches cannot be capped")
+
+
 def _file_stream(spark: SparkSession, path: str, schema: str, max_bytes: int | None) -> DataFrame:
-    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if not max_bytes:
+        return reader.parquet(path)
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(path).alias(_CAPPED)
 
 
 def _checked(start: str) -> str:

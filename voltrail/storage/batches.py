@@ -1,75 +1,155 @@
 """Append-only Parquet folders in which a batch that is delivered twice is stored once.
 
-Both are plain partitioned Parquet, which any reader can use. Files are written under a hidden name
-and then renamed into place, which needs a file system with atomic renames.
+A batch is written to a hidden draft. A journal entry then names its files, they move into place
+one at a time, and a second entry says that all are there. No folder is ever renamed, so this is
+safe on object storage, and a writer that finds a batch half moved completes it.
+
+The result is plain partitioned Parquet without repeats. ``read`` also follows the journal, and so
+never shows part of a batch. There is one writer for each journal, and its batch ids ascend.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voltrail.functions.times import HOUR, micros, period_number
+from voltrail.storage.files import read_folders, write_clustered, write_parquet
+from voltrail.storage.folders import Location, OwnedFolders
+from voltrail.storage.journal import Journal
 
-from pyspark.sql import DataFrame, SparkSession
+_STREAM = "batches"
 
-from voltrail.storage.files import read_folders, write_parquet
-from voltrail.storage.folders import Location, OwnedFolders, unique_name
+# Parquet tests the statistics of every page against each range.
+_MAX_PUSHED_RANGES = 32
 
 
 class BatchFolder:
-    """One ``batch_id=N`` directory per batch, which appears whole or not at all."""
+    """One ``batch_id=N`` directory per batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.location = Location(spark, path)
+        self._journals: dict[str, Journal] = {}
+        self._drafts = OwnedFolders(self.location, "_draft")
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Stores a batch unless it is there already. Returns whether it was written."""
-        target = self._batch(batch_id)
-        if target.exists():
+        """Stores a batch unless it is there already. Returns whether the rows were read."""
+        is_new = self.stage(rows, batch_id)
+        self.complete()
+        return is_new
+
+    def stage(self, rows: DataFrame, batch_id: int, journal: str = _STREAM) -> bool:
+        """Writes a batch out of sight, unless it has been. Returns whether the rows were read.
+
+        A further writer has its own ``journal``, and brings rows with an earlier ``batch_id``.
+        """
+        last = self.complete(journal)
+        if batch_id <= last.get("batch_id", -1):
             return False
-        draft = self.location / unique_name("_draft")
-        write_parquet(rows, draft.path)
-        draft.publish_as(target)
+        name = self._drafts.new_name()
+        draft = self.location / name
+        stamp = {"batch_id": F.lit(batch_id).cast("bigint")} if journal == _STREAM else {}
+        self._write(rows.withColumns(stamp), draft.path)
+        files = [f"{level}/{file}" for level in draft.names() for file in (draft / level).names()]
+        entry = {"number": last["number"] + 1, "batch_id": batch_id, "files": files, "draft": name}
+        self._journal(journal).add(entry)
         return True
 
-    def read(self, schema: str) -> DataFrame:
-        """The given columns of all batches. ``batch_id bigint`` may be among them."""
-        return read_folders(
-            self.location, [self.location] if self.location.exists() else [], schema
-        )
-
-    def read_batch(self, like: DataFrame, batch_id: int) -> DataFrame:
-        """One stored batch, with the columns and in the session of ``like``."""
-        return like.sparkSession.read.schema(like.schema).parquet(self._batch(batch_id).path)
-
-    def _batch(self, batch_id: int) -> Location:
-        return self.location / f"batch_id={batch_id}"
-
-
-class DailyBatchFolder:
-    """Batches under ``event_day=D/batch_id=N``, so that reading a day lists no other.
-
-    A batch appears day by day. Delivered again after a crash, it fills in the missing days.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.location = Location(spark, path)
-
-    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Stores rows that have an ``event_day``, and returns the names of their days."""
-        drafts = OwnedFolders(self.location, "_draft")
-        draft = self.location / drafts.new_name()
-        write_parquet(rows, draft.path, partition_by=["event_day"])
-        directories = draft.names()
-        for directory in directories:
-            target = self.location / directory / f"batch_id={batch_id}"
-            if not target.exists():
-                (draft / directory).publish_as(target)
-        drafts.remove_except(set())
-        return [directory.partition("=")[2] for directory in directories]
-
-    def read(self, schema: str, days: Collection[str] | None = None) -> DataFrame:
-        """The given columns of the named days, or of all. ``batch_id bigint`` may be among them."""
-        names = self.location.names() if days is None else (f"event_day={day}" for day in days)
-        folders = (self.location / name for name in names)
-        return read_folders(
-            self.location, [folder for folder in folders if folder.exists()], schema
-        )
+    def waiting_files(self, journal: str = _STREAM) -> list[tuple[Location, Location]]:
+        """The files of a staged batch that are not in place yet, each with its place."""
+        return self._waiting(self._journal(journal).latest())
+
+    def complete(self, journal: str = _STREAM) -> dict[str, Any]:
+        """Makes a staged batch visible, if there is one. Returns the journal's last entry."""
+        last = self._journal(journal).latest()
+        if last.get("draft"):
+            for file, place in self._waiting(last):
+                file.publish_as(place)
+            last = {**last, "number": last["number"] + 1, "draft": None}
+            self._journal(journal).add(last)
+            self._drafts.remove_except(set())
+        return last
+
+    def last_batch(self) -> int:
+        """The greatest id up to which batches are whole, or -1."""
+        last = self._journal(_STREAM).latest()
+        return last.get("batch_id", -1) - bool(last.get("draft"))
+
+    def read(self, schema: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The given columns of all whole batches. ``batch_id bigint`` may be among them.
+
+        If ``partitions`` names some directories, no other is listed.
+        """
+        is_whole = F.col("batch_id") <= self.last_batch()
+        chosen = [self.location] if partitions is None else [self.location / p for p in partitions]
+        folders = [folder for folder in chosen if folder.exists()]
+        if "batch_id bigint" in schema:
+            return read_folders(self.location, folders, schema).where(is_whole)
+        rows = read_folders(self.location, folders, f"{schema}, batch_id bigint")
+        return rows.where(is_whole).drop("batch_id")
+
+    def last_partitions(self) -> set[str]:
+        """The directories in which the latest batch lies."""
+        return {file.partition("/")[0] for file in self._journal(_STREAM).latest()["files"]}
+
+    def read_last(self, like: DataFrame) -> DataFrame:
+        """The batch that was just appended, with the columns and in the session of ``like``."""
+        root = Location(like.sparkSession, self.location.path)
+        files = [root / file for file in self._journal(_STREAM).latest()["files"]]
+        return read_folders(root, files, like.schema.toNullable().toDDL())
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path, partition_by=["batch_id"])
+
+    def _waiting(self, entry: dict[str, Any]) -> list[tuple[Location, Location]]:
+        files = entry["files"] if entry.get("draft") else []
+        moves = ((self.location / entry["draft"] / file, self.location / file) for file in files)
+        return [(file, place) for file, place in moves if not place.exists()]
+
+    def _journal(self, name: str) -> Journal:
+        return self._journals.setdefault(name, Journal(self.location / f"_{name}"))
+
+
+class DailyBatchFolder(BatchFolder):
+    """Rows under the directory of their ``event_day``, so that reading a day opens no other."""
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_clustered(rows, path, "event_day")
+
+
+class HourlyBatchFolder(BatchFolder):
+    """A stream's memory: rows in order of their ``data_time``, under the number of its hour."""
+
+    def read_around(
+        self, schema: str, batch: DataFrame, reach: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """At least the stored rows within ``reach`` of a ``data_time`` in the batch.
+
+        Only the hours that the batch touches are listed, and their files are skipped by their
+        statistics outside the touched ranges. So the cost follows the batch and not the table.
+        """
+        time, margin, hour = F.unix_micros("data_time"), micros(reach), micros(HOUR)
+        touched = batch.groupBy(period_number("data_time", HOUR)).agg(F.min(time), F.max(time))
+        ranges = sorted((first - margin, last + margin) for _, first, last in touched.collect())
+        hours = {n for first, last in ranges for n in range(first // hour, last // hour + 1)}
+        stored = self.read(f"{schema}, data_time timestamp", [f"data_hour={n}" for n in hours])
+        return stored.where(_within(ranges))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        filed = rows.withColumn("data_hour", period_number("data_time", HOUR))
+        write_clustered(filed, path, "data_hour", order=["data_time"])
+
+
+def _within(ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether ``data_time`` is in the ascending ranges, or in one of the narrower gaps between."""
+    if not ranges:
+        return F.lit(False)
+    gaps = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    starts = [0, *sorted(gaps[: _MAX_PUSHED_RANGES - 1]), len(ranges)]
+    bounds = ((ranges[start][0], ranges[end - 1][1]) for start, end in zip(starts, starts[1:]))
+    test = "data_time BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+    return F.expr(" OR ".join(test.format(*ends) for ends in bounds))

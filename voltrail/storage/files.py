@@ -13,11 +13,19 @@ from voltrail.session import parquet_settings, scoped_settings
 from voltrail.storage.folders import Location, scratch_folder
 
 # The directory name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Otherwise even a handful of cached rows keeps all of the session's shuffle partitions.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Enough shuffle partitions that two days seldom hash to the same one. Empty ones cost no task.
+_CLUSTER_SLOTS = 1000
+_CLUSTERING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
 
 def write_parquet(
     rows: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: Sequence[str] = ()
@@ -27,6 +35,17 @@ def write_parquet(
         rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
+def write_clustered(rows: DataFrame, path: str, level: str, order: Sequence[str] = ()) -> None:
+    """Writes a new folder partitioned by ``level``, in files whose number follows the data alone.
+
+    Without the rebalancing, every task would write a file for every value. With it, a small value
+    gets one file and a large one is split among tasks.
+    """
+    balanced = rows.hint("rebalance", _CLUSTER_SLOTS, level).sortWithinPartitions(level, *order)
+    with scoped_settings(rows.sparkSession, _CLUSTERING):
+        write_parquet(balanced, path, partition_by=[level])
+
+
 def replace_parquet(rows: DataFrame, path: str) -> None:
     """Puts a new Parquet folder in the place of any that is there.
 
@@ -53,7 +72,7 @@ def read_folders(root: Location, folders: Sequence[Location], schema: str) -> Da
 def day_names(rows: DataFrame, day: Column) -> set[str]:
     """The partitions that a date takes in the rows. The calendar bounds their number."""
     days = rows.select(day.alias("day")).distinct()
-    names = days.select(F.coalesce(F.col("day").cast("string"), F.lit(_NULL_PARTITION)))
+    names = days.select(F.coalesce(F.col("day").cast("string"), F.lit(NULL_PARTITION)))
     return {name for (name,) in names.collect()}
 
 

@@ -9,9 +9,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.functions.times import utc_date
 from voltrail.schema import READING_COLUMNS, READING_SCHEMA
 from voltrail.sources.catalog import register_table
-from voltrail.storage.batches import BatchFolder
+from voltrail.storage.batches import DailyBatchFolder
 
 _ATTEMPTS = 3
 
@@ -25,21 +26,23 @@ class ServingTable(Protocol):
 
 
 class CatalogServingTable:
-    """A table in Spark's catalog, with one partition per batch. It needs no database server."""
+    """A table in Spark's catalog, with one partition per event day. It needs no database server."""
 
     def __init__(self, spark: SparkSession, database: str, table: str, path: str) -> None:
         self._spark = spark
-        self._files = BatchFolder(spark, path)
+        self._files = DailyBatchFolder(spark, path)
         self._files.location.make_folder()
         self._name = register_table(
-            spark, database, table, path, schema=READING_SCHEMA, partitions={"batch_id": "bigint"}
+            spark, database, table, path, schema=READING_SCHEMA, partitions={"event_day": "date"}
         )
+        self._days = set(self._files.location.names())
 
     def append(self, readings: DataFrame, batch_id: int) -> None:
-        self._files.append(readings, batch_id)
-        self._spark.sql(
-            f"ALTER TABLE {self._name} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})"
-        )
+        self._files.append(readings.withColumn("event_day", utc_date("event_time")), batch_id)
+        if new_days := self._files.last_partitions() - self._days:
+            self._spark.catalog.recoverPartitions(self._name)
+            self._days |= new_days
+        self._spark.catalog.refreshTable(self._name)
 
     def read(self) -> DataFrame:
         return self._spark.table(self._name).select(*READING_COLUMNS)
@@ -63,6 +66,7 @@ class JdbcServingTable:
         self._spark, self._url, self._table = spark, url, table
         self._properties = dict(properties or {})
         self._connections = connections
+        self._exists = False
 
     def append(self, readings: DataFrame, batch_id: int) -> None:
         rows = readings.withColumns(
@@ -70,13 +74,17 @@ class JdbcServingTable:
         )
         expected = readings.count()
         of_this_batch = "FROM {table} WHERE {batch_id} = " + str(batch_id)
-        # Each task commits on its own, so an earlier run or a retried task may have left rows too.
-        for _ in range(_ATTEMPTS):
-            writer = rows.write.option("numPartitions", self._connections)
-            writer.jdbc(self._url, self._table, "append", self._properties)
-            if self._execute(f"SELECT count(*) {of_this_batch}") == [expected]:
+        if not self._exists:
+            self._write(rows.limit(0))
+        # Each task commits on its own, so an earlier run or a retried task may have left rows.
+        for attempts_left in range(_ATTEMPTS, -1, -1):
+            (stored,) = self._execute(f"SELECT count(*) {of_this_batch}")
+            if stored == expected:
                 return
-            self._execute(f"DELETE {of_this_batch}")
+            if stored:
+                self._execute(f"DELETE {of_this_batch}")
+            if attempts_left:
+                self._write(rows)
         raise RuntimeError(f"batch {batch_id} could not be stored exactly once in {self._table}")
 
     def read(self) -> DataFrame:
@@ -93,6 +101,11 @@ class JdbcServingTable:
         alerts = F.from_json("alerts", "array<string>")
         return stored.withColumn("alerts", alerts).select(*READING_COLUMNS)
 
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.option("numPartitions", self._connections)
+        writer.jdbc(self._url, self._table, "append", self._properties)
+        self._exists = True
+
     def _execute(self, template: str) -> list[int]:
         """Runs SQL on ``{table}`` and ``{batch_id}`` in the database, and returns its first row."""
         java = self._spark._jvm.java

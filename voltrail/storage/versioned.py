@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Hashable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -12,8 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.storage.files import cached, day_names, read_folders, write_parquet
+from voltrail.storage.files import cached, day_names, read_folders, write_clustered, write_parquet
 from voltrail.storage.folders import Location, OwnedFolders
+from voltrail.storage.journal import Journal
 
 KEPT_VERSIONS = 30
 
@@ -39,37 +39,39 @@ class VersionedTable:
     A change writes new folders and then the next version file, so it takes effect whole or not at
     all. With a ``day_column`` the table is partitioned, and a change rewrites only the days that it
     touches. A long-running writer removes its own folders once ``KEPT_VERSIONS`` versions no longer
-    use them; those of earlier runs are left alone, and :meth:`unused_folders` names them.
+    use them; those of earlier runs are left alone, and :meth:`unused_folders` names them. The
+    ``listeners`` are called after each commit.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, day_column: str | None = None
     ) -> None:
         self._schema = f"{schema}, {day_column} date" if day_column else schema
-        self._day_column = day_column
-        self._data = Location(spark, path) / "data"
-        self._log = Location(spark, path) / "versions"
-        self._writes = OwnedFolders(self._data, "write=w")
+        self.row_schema, self.day_column = schema, day_column
+        self.listeners: dict[Hashable, Callable[[], None]] = {}
+        self.data = Location(spark, path) / "data"
+        self._log = Journal(Location(spark, path) / "versions")
+        self._writes = OwnedFolders(self.data, "write=w")
         self._recent: deque[Version] = deque(maxlen=KEPT_VERSIONS)
-        self._last_seen = 0
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> VersionedTable | None:
+        """The table in a folder, with the layout that its writer recorded, if there is one."""
+        folder = Location(spark, path)
+        entry = Journal(folder / "versions").latest() if "versions" in folder.names() else {}
+        return cls(spark, path, *entry["layout"]) if "layout" in entry else None
 
     def current(self) -> Version:
-        """The latest version. Numbers have no holes, so it is found without listing them all."""
-        step = 1
-        while step:
-            if self._version_file(self._last_seen + step).exists():
-                self._last_seen += step
-                step *= 2
-            else:
-                step //= 2
-        if not self._last_seen:
-            return Version()
-        return Version(**json.loads(self._version_file(self._last_seen).read_text()))
+        """The latest version. A table of another layout is refused, as it would read as nulls."""
+        entry, layout = self._log.latest(), [self.row_schema, self.day_column]
+        if entry.get("layout", layout) != layout:
+            raise ValueError(f"{self.data.path} holds a table with other columns")
+        return Version(entry["number"], entry.get("folders", []), entry.get("notes", {}))
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or those of the given folders."""
         folders = self.current().folders if folders is None else folders
-        return read_folders(self._data, [self._data / folder for folder in folders], self._schema)
+        return read_folders(self.data, [self.data / folder for folder in folders], self._schema)
 
     def commit(
         self,
@@ -82,7 +84,9 @@ class VersionedTable:
         retired = set(replacing)
         folders = [folder for folder in base.folders if folder not in retired] + self._write(rows)
         version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        self._log.add({**asdict(version), "layout": [self.row_schema, self.day_column]})
+        for listener in self.listeners.values():
+            listener()
         self._recent.append(version)
         self._writes.remove_except(
             {folder.partition("/")[0] for kept in self._recent for folder in kept.folders}
@@ -103,32 +107,31 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Replaces the days that ``changes`` touch by ``merge(their stored rows, changes)``."""
-        if not self._day_column or not base.folders:
+        if not self.day_column or not base.folders:
             self.commit(base, merge(self.read(base.folders), changes), base.folders, notes)
             return
         with cached(changes):
-            touched = base.folders_of(day_names(changes, F.col(self._day_column)))
+            touched = base.folders_of(day_names(changes, F.col(self.day_column)))
             self.commit(base, merge(self.read(touched), changes), touched, notes)
 
     def unused_folders(self) -> list[str]:
         """The paths that the current version does not need, for a lifecycle policy to expire."""
         in_use = set(self.current().folders)
-        found = (folder for write in self._data.names() for folder in self._folders_in(write))
-        return [(self._data / folder).path for folder in found if folder not in in_use]
+        found = (folder for write in self.data.names() for folder in self._folders_in(write))
+        return [(self.data / folder).path for folder in found if folder not in in_use]
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = self._writes.new_name()
-        levels = [self._day_column] if self._day_column else []
-        write_parquet(rows, (self._data / write).path, partition_by=levels)
+        if self.day_column:
+            write_clustered(rows, (self.data / write).path, self.day_column)
+        else:
+            write_parquet(rows, (self.data / write).path)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
-        if not self._day_column:
+        if not self.day_column:
             return [write]
-        return [f"{write}/{day}" for day in (self._data / write).names()]
-
-    def _version_file(self, number: int) -> Location:
-        return self._log / f"{number:010d}.json"
+        return [f"{write}/{day}" for day in (self.data / write).names()]
 
 
 def _day_of(folder: str) -> str:

@@ -15,6 +15,7 @@ from voltrail.functions.measures import finite, is_hot, is_placed
 from voltrail.functions.times import MINUTE, micros, shifted, utc
 from voltrail.schema import MEASURES, READING_SCHEMA
 from voltrail.session import scoped_settings
+from voltrail.sources.topics import require_arrival_order
 from voltrail.streaming import sinks
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
 
@@ -46,6 +47,7 @@ def emit_window_metrics(
     A window closes after the batch in which any event time gets ``lateness`` past its end. Rows
     that come for it later are dropped, so the state holds only the open windows.
     """
+    require_arrival_order(readings)
     # The watermark starts at 1970 and would drop anything older, so the job's clock runs ahead.
     lead = width * ((utc(1971, 1, 1) - utc(1, 1, 1)) // width)
     temperature = finite("temperature")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import has_status, is_hot, is_placed
-from voltrail.functions.times import MINUTE, numbered_period_start, period_number, shifted, utc_date
+from voltrail.functions.times import MINUTE, period_number, shifted
 from voltrail.operators.series import (
     EARLIER_ROWS,
     SLICE,
@@ -18,8 +18,8 @@ from voltrail.operators.series import (
     without_overlap,
 )
 from voltrail.schema import FAULT, OPERATIONAL
-from voltrail.storage.batches import BatchFolder, DailyBatchFolder
-from voltrail.storage.files import day_names
+from voltrail.storage.batches import BatchFolder, HourlyBatchFolder
+from voltrail.storage.files import cached
 from voltrail.streaming import sinks
 
 MATCH_SCHEMA = (
@@ -46,8 +46,8 @@ def emit_faults_after_overheat(
 
     Either side may arrive first and arbitrarily late, so a match can be revised; the output is a
     changelog keyed by ``reading_id``. A stream-stream join would pair every fault with every hot
-    reading near it. Instead both kinds are kept by day in the checkpoint folder, and each batch
-    matches anew only the slices of time that it touches.
+    reading near it. Instead both kinds are kept by hour in the checkpoint folder, and each batch
+    reads and matches anew only the stretches of time that it touches.
     """
     is_fault = has_status(FAULT)
     stream = readings.where(is_placed() & (is_fault | (has_status(OPERATIONAL) & is_hot()))).select(
@@ -55,27 +55,27 @@ def emit_faults_after_overheat(
         *_INSTANT,
         "temperature",
         is_fault.alias("is_fault"),
-        utc_date("event_time").alias("event_day"),
+        F.col("event_time").alias("data_time"),
     )
-    seen = DailyBatchFolder(readings.sparkSession, f"{checkpoint}/faults_and_hot_readings")
+    seen = HourlyBatchFolder(readings.sparkSession, f"{checkpoint}/faults_and_hot_readings")
     matches = BatchFolder(readings.sparkSession, output)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch_id") == batch_id
-        events = seen.read(_EVENT_SCHEMA, days=seen.append(batch, batch_id)).where(is_new)
-        if batch_id:
-            events = events.unionByName(_around(events, seen, within).where(~is_new))
-        matches.append(_changed_matches(events.withColumn("is_new", is_new), within), batch_id)
+        with cached(batch):
+            earlier = _around(batch, seen, within).where(F.col("batch_id") < batch_id)
+            events = batch.unionByName(earlier, allowMissingColumns=True)
+            changed = _changed_matches(events.withColumn("is_new", F.isnull("batch_id")), within)
+            matches.append(changed, batch_id)
+            seen.append(batch, batch_id)
 
     return sinks.for_each_batch(stream, match, [output], checkpoint, interval)
 
 
-def _around(events: DataFrame, seen: DailyBatchFolder, reach: timedelta) -> DataFrame:
-    """All that has been seen in those slices of a unit that lie within ``reach`` of its events."""
+def _around(events: DataFrame, seen: HourlyBatchFolder, reach: timedelta) -> DataFrame:
+    """At least all that has been seen of a unit within ``reach`` of its events."""
     touched = overlapping_slices(events, earlier=reach, later=reach).select("slice", "device_id")
-    days = day_names(touched, utc_date(numbered_period_start(F.col("slice"), SLICE)))
     return (
-        seen.read(_EVENT_SCHEMA, days)
+        seen.read_around(_EVENT_SCHEMA, events, reach)
         .withColumn("slice", period_number("event_time", SLICE))
         .join(touched.distinct(), touched.columns, "left_semi")
         .drop("slice")

@@ -19,10 +19,13 @@ from voltrail.streaming.sinks import DEFAULT_INTERVAL
 _TABLE_SCHEMA = f"{READING_SCHEMA}, origin string, precedence array<bigint>"
 
 
-def seed_device_states(history: DataFrame, path: str) -> None:
+def states_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, _TABLE_SCHEMA)
+
+
+def seed_device_states(history: DataFrame, table: VersionedTable) -> None:
     """Upserts each unit's newest stored reading."""
-    rows = _candidates(history, "history", F.array(F.lit(0), "reading_id"))
-    _upsert(VersionedTable(history.sparkSession, path, _TABLE_SCHEMA), rows)
+    _upsert(table, _candidates(history, "history", F.array(F.lit(0), "reading_id")))
 
 
 def upsert_device_states(
@@ -38,7 +41,7 @@ def upsert_device_states(
     At equal event times a message beats the history. A batch delivered twice changes nothing.
     """
     readings = message_readings(topic.subscribe(start, checkpoint), keep=MESSAGE_ID)
-    table = VersionedTable(readings.sparkSession, output, _TABLE_SCHEMA)
+    table = states_table(readings.sparkSession, output)
     rows = _candidates(readings, "stream", F.array(F.lit(1), *MESSAGE_ID))
     return sinks.for_each_batch(
         rows, lambda batch, _: _upsert(table, batch), [], checkpoint, interval
@@ -47,7 +50,7 @@ def upsert_device_states(
 
 def read_device_states(spark: SparkSession, path: str) -> DataFrame:
     """Each unit's newest reading, with its ``origin``: 'history' or 'stream'."""
-    return VersionedTable(spark, path, _TABLE_SCHEMA).read().drop("precedence")
+    return states_table(spark, path).read().drop("precedence")
 
 
 def _candidates(readings: DataFrame, origin: str, precedence: Column) -> DataFrame:

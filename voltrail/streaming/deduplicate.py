@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.functions.measures import reading_identity
-from voltrail.functions.times import utc_date
 from voltrail.operators.relational import best_per_key
 from voltrail.schema import HISTORY_COLUMNS
-from voltrail.storage.batches import DailyBatchFolder
-from voltrail.storage.files import day_names
+from voltrail.sources.topics import require_arrival_order
+from voltrail.storage.batches import HourlyBatchFolder
+from voltrail.storage.files import cached
 from voltrail.streaming import sinks
 
 _PASSED_KEYS = "reading_id bigint, device_id string, event_time timestamp"
@@ -23,19 +23,20 @@ def pass_first_arrivals(
     """Appends the first arrival of every reading, and drops replays and resends however late.
 
     ``dropDuplicates`` would keep an arbitrary one of the rows in a batch, and hold every key ever
-    seen in the executors' state. Here the output is the memory: it is partitioned by event day, and
-    a batch reads only the key columns of the days that it touches.
+    seen in the executors' state. Here the output is the memory: it is filed by time, and a batch
+    reads only the key columns of the stretches that it touches. A reading without an event time is
+    filed by its arrival, which its replays share.
     """
-    passed = DailyBatchFolder(readings.sparkSession, output)
-    event_day = utc_date("event_time")
-    # Keys that have passed carry no arrival time, so they rank ahead of any new row.
-    by_arrival = [F.asc_nulls_first("received_at"), "reading_id"]
+    require_arrival_order(readings)
+    passed = HourlyBatchFolder(readings.sparkSession, output)
+    identity = F.struct(*reading_identity()).alias("identity")
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
-        days = day_names(batch, event_day) if batch_id else ()
-        rivals = batch.unionByName(passed.read(_PASSED_KEYS, days), allowMissingColumns=True)
-        new = best_per_key(rivals, reading_identity(), by_arrival).where(F.isnotnull("received_at"))
-        passed.append(new.withColumn("event_day", event_day), batch_id)
+        with cached(best_per_key(batch, reading_identity(), ["received_at", "reading_id"])) as rows:
+            known = passed.read_around(_PASSED_KEYS, rows).select(identity)
+            new = rows.select("*", identity).join(known, "identity", "left_anti")
+            passed.append(new.drop("identity"), batch_id)
 
-    stream = readings.select(*HISTORY_COLUMNS)
+    data_time = F.coalesce("event_time", "received_at").alias("data_time")
+    stream = readings.select(*HISTORY_COLUMNS, data_time)
     return sinks.for_each_batch(stream, pass_new, [output], checkpoint, interval)

@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltrail.sources.topics import require_arrival_order
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.versioned import VersionedTable
 from voltrail.streaming import sinks
@@ -37,6 +38,7 @@ def run_with_digest(
     The digest is committed together with the batch's id, and the results follow from it. Each is
     stored at most once, so a stop at any point leads to the same state and the same rows.
     """
+    require_arrival_order(stream)
     state = VersionedTable(stream.sparkSession, f"{checkpoint}/digest", digest.schema)
     results = BatchFolder(stream.sparkSession, output)
 

@@ -1,4 +1,4 @@
-"""Ingestion that feeds more than one place: validation, serving, alerting and self-monitoring.
+"""Ingestion that feeds more than one place: serving, alerting and self-monitoring.
 
 Where a batch goes to two outputs, each stores it at most once. A job that is stopped between the
 two writes gets the same batch again on restart, and completes the missing one.
@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.analytics.alerts import rule_breaches
-from voltrail.functions.measures import is_nominal
 from voltrail.functions.payloads import utf8_text
+from voltrail.functions.times import utc_date
 from voltrail.operators.decode import decode_readings, message_readings
-from voltrail.schema import MEASURES, MESSAGE_ID, MESSAGE_ID_SCHEMA, READING_COLUMNS, STATUSES
+from voltrail.schema import MEASURES, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from voltrail.sources.topics import EARLIEST, Topic
-from voltrail.storage.batches import BatchFolder
-from voltrail.storage.files import cached
+from voltrail.storage.batches import BatchFolder, DailyBatchFolder
 from voltrail.storage.serving import ServingTable
 from voltrail.streaming import sinks
 from voltrail.streaming.sinks import DEFAULT_INTERVAL
 
-ACCEPTED = "accepted"
 ALERT_SCHEMA = (
     f"{MESSAGE_ID_SCHEMA}, rule_id bigint, alert_name string, "
     "device_id string, event_time timestamp, observed double"
@@ -35,43 +33,6 @@ PROGRESS_SCHEMA = (
 )
 
 
-def verdict() -> Column:
-    """The first reason to refuse a decoded message, or 'accepted'."""
-    return (
-        F.when(~F.col("decodable"), "undecodable")
-        .when(F.coalesce("device_id", F.lit("")) == "", "no_device")
-        .when(F.isnull("event_time"), "no_time")
-        .when(F.greatest(*map(F.isnull, MEASURES)), "missing_measure")
-        .when(~is_nominal(*MEASURES), "out_of_range")
-        .when(F.col("status").isin(*STATUSES), ACCEPTED)
-        .otherwise("bad_status")
-    )
-
-
-def ingest_validated(
-    topic: Topic,
-    output: str,
-    quarantine: str,
-    *,
-    checkpoint: str,
-    start: str = EARLIEST,
-    interval: str = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Stores the good readings, typed, and quarantines the rest with bytes and verdict."""
-    messages = topic.subscribe(start, checkpoint)
-    judged = decode_readings(messages, utf8_text("msg_value")).withColumn("verdict", verdict())
-    is_good = F.col("verdict") == ACCEPTED
-    judged = judged.withColumn("msg_value", F.when(~is_good, F.col("msg_value")))
-    good, bad = (BatchFolder(messages.sparkSession, path) for path in (output, quarantine))
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            good.append(batch.where(is_good).select(*MESSAGE_ID, *READING_COLUMNS), batch_id)
-            bad.append(batch.where(~is_good).select(*messages.columns, "verdict"), batch_id)
-
-    return sinks.for_each_batch(judged, route, [output, quarantine], checkpoint, interval)
-
-
 def serve_and_archive(
     topic: Topic,
     serving: ServingTable,
@@ -81,16 +42,16 @@ def serve_and_archive(
     start: str = EARLIEST,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Writes every reading to long-term Parquet files and to a SQL serving table.
+    """Writes every reading to long-term Parquet files by event day and to a SQL serving table.
 
     The table is filled from the archived batch, so messages are decoded once and both agree.
     """
     readings = message_readings(topic.subscribe(start, checkpoint))
-    archive = BatchFolder(readings.sparkSession, output)
+    archive = DailyBatchFolder(readings.sparkSession, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        archive.append(batch, batch_id)
-        serving.append(archive.read_batch(batch, batch_id), batch_id)
+        archive.append(batch.withColumn("event_day", utc_date("event_time")), batch_id)
+        serving.append(archive.read_last(batch), batch_id)
 
     return sinks.for_each_batch(readings, store, [output], checkpoint, interval)
 
@@ -136,7 +97,7 @@ def land_monitored(
         landed.append(batch, batch_id)
         seconds = time.monotonic() - started
         number = F.lit(batch_id + 1) if delivery_no is None else delivery_no
-        figures.append(_intake(landed.read_batch(batch, batch_id), number, seconds), batch_id)
+        figures.append(_intake(landed.read_last(batch), number, seconds), batch_id)
 
     return sinks.for_each_batch(messages, land, [output, monitoring], checkpoint, interval)
 

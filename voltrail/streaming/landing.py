@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from voltrail.functions.times import parts_down_to
+from voltrail.functions.payloads import AddedField
+from voltrail.functions.times import parts_down_to, utc_date
 from voltrail.operators.decode import decode_envelope, message_readings, parse_declared
 from voltrail.operators.relational import flatten_struct, threshold_filter, with_time_parts
 from voltrail.schema import HOT_CELSIUS, MEASURES, PAYLOAD_FIELDS, READING_SCHEMA
 from voltrail.sources.files import read_json
 from voltrail.sources.history import with_levels
 from voltrail.sources.topics import EARLIEST, LATEST, Topic
+from voltrail.storage.batches import DailyBatchFolder
 from voltrail.streaming import sinks
-from voltrail.streaming.sinks import DEFAULT_INTERVAL
+from voltrail.streaming.sinks import CONSOLE_ROWS, DEFAULT_INTERVAL
 
 RAW_SCHEMA = "key string, value string"
 _FLOAT_MEASURES = ", ".join(f"{measure.field} float" for measure in MEASURES.values())
@@ -43,10 +47,11 @@ def tail_messages(
     checkpoint: str,
     start: str = LATEST,
     interval: str = DEFAULT_INTERVAL,
+    max_rows: int = CONSOLE_ROWS,
 ) -> StreamingQuery:
     """Prints new messages as text. With an ``output`` folder, also keeps all that it has seen."""
     messages = decode_envelope(topic.subscribe(start, checkpoint))
-    return sinks.to_console(messages, checkpoint, interval, transcript=output)
+    return sinks.to_console(messages, checkpoint, interval, output, max_rows)
 
 
 def watch_temperature(
@@ -57,11 +62,12 @@ def watch_temperature(
     above: float = HOT_CELSIUS,
     start: str = LATEST,
     interval: str = DEFAULT_INTERVAL,
+    max_rows: int = CONSOLE_ROWS,
 ) -> StreamingQuery:
     """Prints the payloads that are strictly above a temperature under the declared schema."""
     payloads = flatten_struct(parse_declared(topic.subscribe(start, checkpoint)), "value")
     hot = threshold_filter(payloads, "temperature", above)
-    return sinks.to_console(hot, checkpoint, interval, transcript=output)
+    return sinks.to_console(hot, checkpoint, interval, output, max_rows)
 
 
 def land_backlog(
@@ -76,6 +82,8 @@ def land_backlog(
 def land_readings(
     topic: Topic,
     output: str,
+    added: Sequence[AddedField] = (),
+    keep: Sequence[str] = (),
     *,
     checkpoint: str,
     grain: str = "day",
@@ -85,11 +93,30 @@ def land_readings(
     """Appends typed readings to Parquet under event-time directories, from year down to ``grain``.
 
     The finer time parts become columns. Readings without a time go to the null partition. Fine
-    grains multiply files: 'second' can make 86,400 directories a day.
+    grains multiply files: 'second' can make 86,400 directories a day. Fields may be ``added`` at
+    any restart: older files stay as they are, and read as null in the new columns. ``keep`` names
+    columns of the message to store as well.
     """
     levels = parts_down_to(grain)
-    readings = with_time_parts(message_readings(topic.subscribe(start, checkpoint)))
-    return sinks.to_parquet(readings, output, checkpoint, interval, levels)
+    readings = message_readings(topic.subscribe(start, checkpoint), keep=keep, added=added)
+    return sinks.to_parquet(with_time_parts(readings), output, checkpoint, interval, levels)
+
+
+def land_batches(
+    topic: Topic,
+    store: DailyBatchFolder,
+    *,
+    checkpoint: str,
+    start: str = EARLIEST,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Appends typed readings by event day, whole batches at a time, also on object storage.
+
+    Unlike Spark's file sink, it leaves no files of failed tasks for other engines to read.
+    """
+    readings = message_readings(topic.subscribe(start, checkpoint))
+    dated = readings.withColumn("event_day", utc_date("event_time"))
+    return sinks.for_each_batch(dated, store.append, [store.location.path], checkpoint, interval)
 
 
 def archive_json(

@@ -15,10 +15,12 @@ from voltrail.storage.files import write_parquet
 from voltrail.storage.folders import Location, scratch_folder
 from voltrail.streaming.sinks import AVAILABLE_NOW
 
+Job = Callable[..., StreamingQuery]
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def drain(job: Callable[..., StreamingQuery], *arguments: object, **options: object) -> None:
+def drain(job: Job, *arguments: object, **options: object) -> None:
     """Runs a streaming job over what has arrived so far, and waits for it to stop."""
     query = job(*arguments, interval=AVAILABLE_NOW, **options)
     try:
@@ -63,17 +65,19 @@ class Replay:
         if files.exists():
             self.topic.add_segment(files)
 
-    def run(
-        self, job: Callable[..., StreamingQuery], *arguments: object, **options: object
-    ) -> None:
-        """For each remaining delivery: publishes it, starts the job, and waits for it to stop.
+    def has_more(self) -> bool:
+        return bool(self._pending)
 
-        Every start after the first is therefore a restart from the checkpoint.
-        """
+    def step(self, job: Job, *arguments: object, **options: object) -> None:
+        """Publishes the next delivery, starts the job, and waits for it to stop."""
         # State partitions do not adapt to the data, so where unset they are fitted to the cores.
         spark = self._folder.spark
         partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+        self.deliver()
         with scoped_settings(spark, {_PARTITIONS: partitions}):
-            while self._pending:
-                self.deliver()
-                drain(job, *arguments, checkpoint=self.checkpoint, **options)
+            drain(job, *arguments, checkpoint=self.checkpoint, **options)
+
+    def run(self, job: Job, *arguments: object, **options: object) -> None:
+        """Steps through the remaining deliveries, so every start but the first is a restart."""
+        while self.has_more():
+            self.step(job, *arguments, **options)

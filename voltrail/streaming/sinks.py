@@ -19,7 +19,6 @@ from voltrail.storage.folders import Location
 AVAILABLE_NOW = "available-now"
 DEFAULT_INTERVAL = "10 seconds"
 CONSOLE_ROWS = 20
-CONSOLE_WIDTH = 60
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -54,20 +53,27 @@ def to_json(
 
 
 def to_console(
-    stream: DataFrame, checkpoint: str, interval: str, transcript: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    interval: str,
+    transcript: str | None = None,
+    max_rows: int = CONSOLE_ROWS,
 ) -> StreamingQuery:
-    """Prints the first rows of each batch. A ``transcript`` folder receives all of them."""
-    if transcript is None:
-        writer = stream.writeStream.format("console").options(numRows=CONSOLE_ROWS, truncate=False)
-        return start(stream, writer, checkpoint, interval)
-    folder = BatchFolder(stream.sparkSession, transcript)
-
-    def store_and_print(batch: DataFrame, batch_id: int) -> None:
-        folder.append(batch, batch_id)
-        print(f"Batch {batch_id}")
-        folder.read_batch(batch, batch_id).show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
-
-    return for_each_batch(stream, store_and_print, [transcript], checkpoint, interval)
+    """Prints up to ``max_rows`` whole rows of each batch, and says how many more there are.
+
+    A ``transcript`` folder receives all of them.
+    """
+    folder = BatchFolder(stream.sparkSession, transcript) if transcript else None
+
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        if folder:
+            folder.append(batch, batch_id)
+            batch = folder.read_last(batch)
+        size = batch.count()
+        print(f"Batch {batch_id}: {size} rows, {max(size - max_rows, 0)} not shown")
+        batch.show(max_rows, truncate=False)
+
+    return for_each_batch(stream, print_batch, [transcript] if folder else [], checkpoint, interval)
 
 
 def to_changelog(stream: DataFrame, path: str, checkpoint: str, interval: str) -> StreamingQuery:
