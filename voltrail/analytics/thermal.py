@@ -50,6 +50,22 @@ def overheat_episodes(
     )
 
 
+def daily_overheating(compacted: DataFrame, limit: float = HOT_CELSIUS) -> DataFrame:
+    """Per unit and day of a compacted history: what arrived, what is left, and its episodes."""
+    episodes = (
+        overheat_episodes(compacted, limit)
+        .groupBy("device_id", utc_date("start_time").alias("event_day"))
+        .agg(F.count("*").alias("episode_count"))
+    )
+    days = compacted.where(is_placed()).groupBy("device_id", "event_day").agg(
+        F.sum("source_rows").alias("message_count"),
+        F.count("*").alias("reading_count"),
+        F.max("received_at").alias("last_received"),
+        F.avg(finite("temperature")).alias("mean_temperature"),
+    )
+    return days.join(episodes, ["device_id", "event_day"], "left").fillna({"episode_count": 0})
+
+
 def temperature_jumps(
     readings: DataFrame, min_rise: float = 3.0, within: timedelta = 2 * MINUTE
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingest", "history", "live", "reports", "quality", "models")
+AREAS = ("ingest", "history", "lake", "live", "reports", "quality", "models")
 
 
 def all_queries() -> dict[str, Query]:

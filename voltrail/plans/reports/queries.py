@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.analytics import alerts, curves, energy, metrics, reliability, thermal
+from voltrail.analytics import alerts, backtest, curves, energy, metrics, reliability, thermal
 from voltrail.sources.tables import load_readings, load_spread, load_table
 
 
@@ -54,6 +54,12 @@ def detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.detect_alerts(load_readings(spark, data_dir), rules)
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each limit warned in vain, how many faults it foretold, and how early."""
+    rules = load_table(spark, data_dir, "alert_rules")
+    return backtest.backtest_rules(load_readings(spark, data_dir), rules)
+
+
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many readings each unit reported each alert."""
     return alerts.alert_summary(load_readings(spark, data_dir))
