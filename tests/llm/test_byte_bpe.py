@@ -78,6 +78,8 @@ def test_odd_tables(spark, tokenizer):
         (1, 0), (1, 0), (None, 2)
     ]
     assert tokenizer.encode(documents(spark, [])).collect() == []
+    packed = tokenizer.encode_packed(documents(spark, [(1, ""), (2, None)]))
+    assert packed.select("packed_ids", tokenizer.decode("packed_ids")).collect() == [(b"", "")] * 2
     invalid = tokenizer.encode(spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text"))
     assert invalid.select(tokenizer.decode("ids")).first()[0] == "a�"
 

@@ -1,17 +1,18 @@
 """Byte-level BPE with the tokenizers library: texts to ids and offsets, and ids back to text.
 
 The library works on characters, so each byte stands for one printable character. Encoding cuts a
-batch of texts where no token can span, and gives the library only the pieces that the task has not
-seen yet: natural text repeats its words, so that is a small share. Decoding reverses the byte table
-and joins the bytes of all tokens before reading them, because a character may lie in several.
+block of texts where no token can span, and gives the library each distinct piece once: natural text
+repeats its words, so that is a small share. Decoding reverses the byte table and joins the bytes of
+all tokens before reading them, because a character may lie in several.
 """
 
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 from typing import Iterator
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from voltrail.llm.batches import (
@@ -38,8 +39,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CACHE_BYTES = 48 << 20
-_CACHE_ENTRY_BYTES = 120
+_BLOCK_BYTES = 32 << 20
+_PIECES_PER_CALL = 256
+_ID = np.dtype("<i4")
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -61,7 +63,9 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(0x100)):
             raise ValueError("the vocabulary lacks a token for some byte")
-        self._definition = spark.sparkContext.broadcast(_tokenizer(ranks).to_str())
+        tokenizer = _tokenizer(ranks)
+        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+        self._tokens = spark.sparkContext.broadcast(_token_bytes(tokenizer))
 
     def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
         """Returns ``doc_id``, ``n_tokens`` and ``ids`` for every row's whole ``text``.
@@ -73,32 +77,34 @@ class ByteBpe:
         """
         return self._encode(docs, ["ids", "starts", "ends"] if offsets else ["ids"])
 
+    def encode_packed(self, docs: DataFrame) -> DataFrame:
+        """As ``encode``, but with ``packed_ids``: the ids as little-endian 32-bit integers."""
+        return self._encode(docs, ["packed_ids"])
+
     def count(self, docs: DataFrame) -> DataFrame:
         """As ``encode``, but only ``doc_id`` and ``n_tokens``."""
         return self._encode(docs, [])
 
     def decode_bytes(self, ids: Column | str) -> Column:
-        """The bytes of an array of ids. A null array is empty; a null or unknown id is U+FFFD."""
-        definition = self._definition
+        """The bytes of listed or packed ids. Null is empty, and a null or unknown id is U+FFFD."""
+        tokens = self._tokens
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(definition.value)
-            for lists in batches:
-                for start, end in bounded_ranges(lists.offsets.to_numpy(), SLICE_BYTES):
-                    yield codec.decode(lists[start:end])
+            for batch in batches:
+                yield from _decoded(*_flat_ids(batch), tokens.value)
 
         return decode(ids)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids. What is left of a character at a cut becomes U+FFFD."""
+        """The text of listed or packed ids. What is left of a character at a cut becomes U+FFFD."""
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
-    def _encode(self, docs: DataFrame, lists: list[str]) -> DataFrame:
+    def _encode(self, docs: DataFrame, wanted: list[str]) -> DataFrame:
         schema = StructType([docs.schema["doc_id"]]).add("n_tokens", LongType())
-        for name in lists:
-            schema.add(name, ArrayType(IntegerType()))
-        encode = partial(_encode_batches, definition=self._definition, lists=lists)
+        for name in wanted:
+            schema.add(name, BinaryType() if name == "packed_ids" else ArrayType(IntegerType()))
+        encode = partial(_encoded, definition=self._definition, tokens=self._tokens, wanted=wanted)
         texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         return texts.select("doc_id", text_bytes("text").alias("body")).mapInArrow(encode, schema)
 
@@ -121,90 +127,119 @@ def _tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def _encode_batches(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, lists: Sequence[str]
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id, followed by those of an unknown one."""
+    to_latin = {ord(character): byte for byte, character in enumerate(byte_characters())}
+    vocabulary = tokenizer.get_vocab()
+    tokens = [_REPLACEMENT] * (max(vocabulary.values()) + 2)
+    for spelled, token_id in vocabulary.items():
+        tokens[token_id] = spelled.translate(to_latin).encode("latin-1")
+    return pa.array(tokens, pa.binary())
+
+
+def _encoded(
+    batches: Iterable[pa.RecordBatch],
+    definition: Broadcast,
+    tokens: Broadcast,
+    wanted: Sequence[str],
 ) -> Iterator[pa.RecordBatch]:
-    codec = None
-    for batch in small_batches(batches, "body", 4 * SLICE_BYTES):
-        codec = codec or _Codec(definition.value)
-        data, byte_offsets = flat_bytes(batch["body"])
-        ids, offsets = codec.encode(data, byte_offsets)
-        values = [ids]
-        if "starts" in lists:
-            values += codec.character_ranges(data, byte_offsets, ids, offsets)
-        columns = {name: pa.ListArray.from_arrays(offsets, v) for name, v in zip(lists, values)}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), **columns})
-
-
-class _Codec:
-    """One task's tokenizer, with a bounded memory of the pieces that it has encoded."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        to_latin = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        vocabulary = self._tokenizer.get_vocab()
-        tokens = [_REPLACEMENT] * (max(vocabulary.values()) + 2)
-        for spelled, token_id in vocabulary.items():
-            tokens[token_id] = spelled.translate(to_latin).encode("latin-1")
-        self._tokens = pa.array(tokens, pa.binary())
-        self._token_lengths = np.diff(flat_bytes(self._tokens)[1])
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of several texts end to end, and the offsets that part them."""
-        cuts = _safe_cuts(data, offsets)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(False)), pa.binary())
-        id_bytes, id_offsets = flat_bytes(encoded.take(pieces.indices))
-        return id_bytes.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def character_ranges(
-        self, data: np.ndarray, byte_offsets: np.ndarray, ids: np.ndarray, offsets: np.ndarray
-    ) -> list[np.ndarray]:
-        """Where each token starts and ends among the code points of its text."""
-        begun = offsets_of(data & 0xC0 != 0x80)
-        edges = offsets_of(self._token_lengths[ids])
-        earlier = np.repeat(begun[byte_offsets[:-1]], np.diff(offsets))
-        ranges = begun[edges[:-1] + 1] - 1 - earlier, begun[edges[1:]] - earlier
-        return [values.astype(np.int32) for values in ranges]
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        unknown = len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        data, edges = flat_bytes(tokens)
-        return binary_array(data, edges[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """The ids of distinct pieces, as the bytes of 32-bit integers."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        if new:
-            words = [piece.decode() for piece in new]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            byte_edges = offsets_of(np.fromiter(map(len, new), np.int64))
-            edges = 4 * np.searchsorted(offsets_of(self._token_lengths[ids]), byte_edges)
-            packed = ids.tobytes()
-            self._known.update(zip(new, (packed[a:b] for a, b in pairwise(edges.tolist()))))
-            self._known_bytes += len(new) * _CACHE_ENTRY_BYTES + byte_edges[-1] + len(packed)
-        return list(map(self._known.__getitem__, pieces))
-
-
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where the split pattern starts anew, whatever lies on either side.
-
-    These are the ends of texts, a space before what is surely no white space, and a line end after
-    a visible ASCII character.
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, token_lengths = None, np.diff(flat_bytes(tokens.value)[1])
+    for block in _blocks(batches):
+        tokenizer = tokenizer or Tokenizer.from_str(definition.value)
+        pieces = [_cut_into_pieces(batch["body"]) for batch in block]
+        numbered = pa.chunked_array([of_batch.values for of_batch in pieces]).dictionary_encode()
+        encoded = _encode_pieces(numbered.chunk(0).dictionary, tokenizer, token_lengths)
+        for batch, of_batch, numbers in zip(block, pieces, numbered.chunks, strict=True):
+            id_bytes, edges = flat_bytes(encoded.take(numbers.indices))
+            offsets = edges[of_batch.offsets.to_numpy()] // _ID.itemsize
+            yield _result(batch, id_bytes.view(_ID), offsets, token_lengths, wanted)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    block, size = [], 0
+    for batch in small_batches(batches, "body"):
+        block.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _cut_into_pieces(bodies: pa.Array) -> pa.ListArray:
+    """Cuts each text where the split pattern starts anew, whatever lies further on either side.
+
+    That is before a space that is surely followed by no white space, between an ASCII letter and
+    any other ASCII character, and before a line end that follows a visible ASCII character.
     """
-    starts_visible = np.arange(0x100) > ord(" ")
-    starts_visible[_WIDE_SPACE_LEADS] = False
+    data, offsets = flat_bytes(bodies)
+    is_ascii, is_visible = data < 0x7F, data > ord(" ")
+    is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    for lead in _WIDE_SPACE_LEADS:
+        is_visible &= data != lead
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = starts_visible[data[spaces + 1]]
-    line_ends = np.flatnonzero(data[1:] == ord("\n"))
-    is_cut[line_ends + 1] = (data[line_ends] > ord(" ")) & (data[line_ends] < 0x7F)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    is_cut[1:-1] |= is_ascii[:-1] & is_visible[:-1] & (data[1:] == ord("\n"))
     is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    # The last piece is empty and belongs to no text. It keeps Arrow from dropping an empty chunk.
+    cuts = np.append(np.flatnonzero(is_cut), len(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), binary_array(data, cuts))
+
+
+def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, token_lengths: np.ndarray) -> pa.Array:
+    """The packed ids of each piece. Tokens keep every byte, so their lengths show where it ends."""
+
+    def ids_from(start: int) -> list[int]:
+        words = pieces[start : start + _PIECES_PER_CALL].view(pa.string()).to_numpy(False).tolist()
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return tokenizer.encode_batch_fast([words], **options)[0].ids
+
+    starts = range(0, len(pieces), _PIECES_PER_CALL)
+    ids = np.fromiter(chain.from_iterable(map(ids_from, starts)), _ID)
+    edges = np.searchsorted(offsets_of(token_lengths[ids]), flat_bytes(pieces)[1])
+    return binary_array(ids.view(np.uint8), edges * _ID.itemsize)
+
+
+def _result(
+    batch: pa.RecordBatch,
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    token_lengths: np.ndarray,
+    wanted: Sequence[str],
+) -> pa.RecordBatch:
+    columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets)}
+    if "packed_ids" in wanted:
+        columns["packed_ids"] = binary_array(ids.view(np.uint8), offsets * _ID.itemsize)
+    if "ids" in wanted:
+        columns["ids"] = pa.ListArray.from_arrays(offsets, ids)
+    if "starts" in wanted:
+        data, byte_offsets = flat_bytes(batch["body"])
+        begun, edges = offsets_of(data & 0xC0 != 0x80), offsets_of(token_lengths[ids])
+        earlier = np.repeat(begun[byte_offsets[:-1]], np.diff(offsets))
+        for name, places in (("starts", begun[edges[:-1] + 1] - 1), ("ends", begun[edges[1:]])):
+            columns[name] = pa.ListArray.from_arrays(offsets, (places - earlier).astype(np.int32))
+    return pa.record_batch(columns)
+
+
+def _flat_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The listed or packed ids of all rows end to end, and the offsets that part them."""
+    if pa.types.is_list(rows.type):
+        lengths = rows.value_lengths().fill_null(0).to_numpy()
+        return rows.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
+    data, offsets = flat_bytes(rows)
+    if (offsets % _ID.itemsize).any():
+        raise ValueError("packed ids have four bytes each")
+    return data.view(_ID), offsets // _ID.itemsize
+
+
+def _decoded(ids: np.ndarray, offsets: np.ndarray, tokens: pa.Array) -> Iterator[pa.Array]:
+    unknown = len(tokens) - 1
+    for start, end in bounded_ranges(offsets, SLICE_BYTES // _ID.itemsize):
+        part = ids[offsets[start] : offsets[end]]
+        is_known = (part >= 0) & (part < unknown)
+        data, edges = flat_bytes(tokens.take(np.where(is_known, part, unknown)))
+        yield binary_array(data, edges[offsets[start : end + 1] - offsets[start]])

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +97,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = load_tokenizer(spark)
-    return tokenizer.encode(_texts(spark, data_dir), offsets=False).select(
+    return tokenizer.encode_packed(_texts(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode_bytes("packed_ids"), 256).alias("decoded_sha256"),
     )
 
 
@@ -119,10 +116,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    """Digests of ids as little-endian unsigned 32-bit integers."""
-    ids, edges = lists.values.to_numpy(), pairwise(lists.offsets.to_pylist())
-    digests = [hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in edges]
-    return pa.array(digests, pa.string())
