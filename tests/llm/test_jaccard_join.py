@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, prose, words_of
 from voltrail.llm.components import connected_components
-from voltrail.llm.jaccard_join import drop_near_duplicates, similarity_components
+from voltrail.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_join
 from voltrail.llm.shingles import signatures
 from voltrail.llm.token_groups import TokenGroup, links_between, links_within, qualifying
 from voltrail.llm.words import mix
@@ -64,6 +65,20 @@ def test_components_equal_brute_force(spark, width, percent, group_size):
     assert sorted(map(tuple, result.collect()), key=repr) == brute_force(rows, width, percent)
 
 
+def test_the_numbers_of_links_equal_brute_force(spark):
+    *rows, repeated, nameless, _, _ = corpus()
+    sets = {doc_id: shingles_of(text, 3) for doc_id, text in rows}
+    links = Counter(
+        doc_id
+        for (one, a), (other, b) in combinations(sets.items(), 2)
+        if a and 10 * len(a & b) >= 9 * len(a | b)
+        for doc_id in (one, other)
+    )
+    result = similarity_join(documents(spark, [*rows, repeated, nameless]), 3, 0.9, group_size=4)
+    expected = [(*row, links[row[0]]) for row in brute_force([*rows, nameless], 3, 90)]
+    assert sorted(map(tuple, result.collect()), key=repr) == expected
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 700), st.sampled_from([30, 80, 90, 100]), st.floats(0, 1), st.integers(0, 99))
 def test_sets_at_the_threshold_share_a_signature(common, percent, share, seed):
@@ -78,18 +93,18 @@ def test_sets_at_the_threshold_share_a_signature(common, percent, share, seed):
 
 
 def test_a_group_is_opened_only_for_queries_that_its_union_could_satisfy():
-    group = TokenGroup.of([1, 2], [tokens(range(10)), tokens(range(10, 20))])
+    group = TokenGroup.of([1, 2], [3, 1], [tokens(range(10)), tokens(range(10, 20))])
     sets = [tokens(range(9)), tokens(range(5, 15)), tokens(range(15, 25)), tokens(range(3))]
-    queries = TokenGroup.from_bytes(*TokenGroup.of([11, 12, 13, 14], sets).to_bytes())
+    queries = TokenGroup.from_bytes(*TokenGroup.of([11, 12, 13, 14], [1] * 4, sets).to_bytes())
     in_union = np.flatnonzero(np.isin(queries.union, group.union))
     assert qualifying(queries, in_union, group, Fraction(9, 10)).tolist() == [0, 1]
-    assert links_between(queries, group, Fraction(9, 10)) == [(11, 1)]
+    assert links_between(queries, group, Fraction(9, 10)) == [(1, 1, 1), (11, 1, 3)]
 
 
 def test_a_group_of_near_copies_gives_one_link_each():
     sets = [tokens(range(100), range(100 + own, 101 + own)) for own in range(200)]
-    links = links_within(TokenGroup.of(range(200), sets), Fraction(9, 10))
-    assert links == [(doc_id, 0) for doc_id in range(1, 200)]
+    links = links_within(TokenGroup.of(range(200), [1] * 200, sets), Fraction(9, 10))
+    assert links == [(doc_id, 0, 199) for doc_id in range(200)]
 
 
 def test_long_chains_become_stars(spark):

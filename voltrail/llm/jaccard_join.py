@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltrail.llm.batches import SLICE_BYTES, batch_of, rows_of, small_batches, text_bytes
+from voltrail.llm.columns import packed_row
 from voltrail.llm.components import connected_components
 from voltrail.llm.shingles import rarities, rarity_table, shingle_sets, signatures
-from voltrail.llm.token_groups import TokenGroup, links_between, links_within
+from voltrail.llm.token_groups import Link, TokenGroup, links_between, links_within
 from voltrail.llm.workspace import Workspace
 
 _SHINGLES_PER_SEAT = 512
@@ -44,9 +45,9 @@ _PROFILES = pa.schema(
         "signatures": pa.list_(pa.int64()),
     }
 )
-_SETS = pa.struct(dict.fromkeys(TokenGroup._fields, pa.binary()))
+_SETS = pa.struct(dict.fromkeys(("members", "union", "places"), pa.binary()))
 _MATRIX = pa.schema({"group": pa.int64(), "sets": _SETS})
-_LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
+_LINKS = pa.schema(dict.fromkeys(Link._fields, pa.int64()))
 
 
 def similarity_components(
@@ -63,33 +64,38 @@ def similarity_components(
     node. A row without an id is linked with nothing and has a null component. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    if width < 1 or group_size < 1 or not 0.01 <= threshold <= 1:
-        raise ValueError("width and group_size must be positive, and threshold from 0.01 to 1")
-    limit = Fraction(threshold).limit_denominator(10_000)
-    spark = docs.sparkSession
-    workspace = Workspace(spark, "jaccard")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("body"))
-
-    rarity = spark.sparkContext.broadcast(rarity_table(texts, width))
-    describe = partial(_profiles, width=width, threshold=limit, table=rarity)
-    profiles = workspace.store(texts.mapInArrow(describe, from_arrow_schema(_PROFILES)))
-    rarity.unpersist()
-    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    sets = linkable.join(originals, "digest")
-
-    shared = workspace.store(_shared_signatures(sets.where(F.col("doc_id") == F.col("original"))))
-    members = workspace.store(_partition(shared, linkable, group_size))
-    matrix = workspace.store(_token_group_matrix(texts, members, width))
-
+    index = _Index(docs, width, threshold, group_size)
+    members, workspace = index.members, index.workspace
     with_heads = members.where(F.col("group") != F.col("head")).select(_pair("group", "head"))
-    links = _search(matrix, limit).union(_search(_paired(matrix, with_heads.distinct()), limit))
+    links = index.search_within().union(index.search_between(with_heads.distinct()))
     stars = connected_components(links, workspace)
-    pairs = _unsettled_pairs(shared, members, stars, workspace).subtract(with_heads)
-    links = _search(_paired(matrix, workspace.store(pairs)), limit)
-    copies = sets.select("doc_id", "original")
-    stars = connected_components(stars.union(links).union(copies), workspace)
-    return workspace.finish(_labelled(profiles.select("doc_id", "n_shingles"), stars))
+    pairs = _unsettled_pairs(index.shared, members, stars, workspace).subtract(with_heads)
+    links = index.search_between(workspace.store(pairs)).drop("n_links")
+    return workspace.finish(index.components(stars.union(links)))
+
+
+def similarity_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 1024
+) -> DataFrame:
+    """As ``similarity_components``, plus ``n_links``: how many other documents each is linked with.
+
+    To count, all groups that share a signature must meet, so a family that fills ``g`` groups costs
+    ``g * g / 2`` searches. A repeated ``doc_id`` gives one row, that of its least text.
+    """
+    index = _Index(_one_row_per_id(docs, docs), width, threshold, group_size)
+    cells = index.shared.join(index.members, "doc_id").select("signature", "group").distinct()
+    meetings = cells.toDF("signature", "asking").join(cells, "signature").where("asking < group")
+    pairs = index.workspace.store(meetings.drop("signature").distinct())
+    links = index.workspace.store(index.search_within().union(index.search_between(pairs)))
+    each_copy = index.copies.select("original", F.lit(1).alias("n_links"))
+    counts = each_copy.union(links.drop("other")).groupBy("original").agg(F.sum("n_links"))
+    counted = (
+        index.components(links.drop("n_links"))
+        .join(index.copies, "doc_id", "left")
+        .withColumn("original", F.coalesce("original", "doc_id"))
+        .join(counts.toDF("original", "n_links"), "original", "left")
+    )
+    return index.workspace.finish(counted.drop("original").fillna({"n_links": 0}))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -98,15 +104,60 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of rows that repeat that id, the one with the least text stays. Rows without an id all stay.
     """
     components = similarity_components(docs, width, threshold)
-    leaders = components.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    single = rows.join(leaders.where(F.col("count") == 1), "doc_id", "left_semi")
-    kept = [single, rows.where(F.col("doc_id").isNull())]
-    repeated_ids = leaders.where(F.col("count") > 1)
-    if not repeated_ids.isEmpty():
-        repeated = rows.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
-        kept.append(repeated.agg(F.min_by("row", text_bytes("text")).alias("row")))
-    return reduce(DataFrame.union, (part.select("row.*") for part in kept))
+    followers = components.where(F.col("doc_id") != F.col("component_id"))
+    kept = docs.select("doc_id", packed_row(docs)).join(followers, "doc_id", "left_anti")
+    return _one_row_per_id(kept.select("row.*"), components)
+
+
+class _Index:
+    """The token-group matrix of some documents, with the tables that lead to it."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float, group_size: int) -> None:
+        if width < 1 or group_size < 1 or not 0.01 <= threshold <= 1:
+            raise ValueError("width and group_size must be positive, and threshold from 0.01 to 1")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self.workspace = Workspace(docs.sparkSession, "jaccard")
+        store = self.workspace.store
+        texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("body"))
+
+        rarity = docs.sparkSession.sparkContext.broadcast(rarity_table(texts, width))
+        describe = partial(_profiles, width=width, threshold=self._threshold, table=rarity)
+        self._profiles = store(texts.mapInArrow(describe, from_arrow_schema(_PROFILES)))
+        rarity.unpersist()
+        linkable = self._profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
+        sets = linkable.join(originals, "digest")
+        self.copies = sets.where("doc_id != original").select("doc_id", "original")
+
+        self.shared = store(_shared_signatures(sets.where("doc_id = original")))
+        self.members = store(_partition(self.shared, linkable, group_size))
+        self._matrix = store(_token_group_matrix(texts, self.members, self.copies, width))
+
+    def search_within(self) -> DataFrame:
+        return self._search(self._matrix)
+
+    def search_between(self, pairs: DataFrame) -> DataFrame:
+        queries = self._matrix.toDF("asking", "queries")
+        return self._search(pairs.join(queries, "asking").join(self._matrix, "group"))
+
+    def components(self, links: DataFrame) -> DataFrame:
+        stars = connected_components(links.union(self.copies), self.workspace)
+        return _labelled(self._profiles.select("doc_id", "n_shingles"), stars)
+
+    def _search(self, groups: DataFrame) -> DataFrame:
+        find = partial(_find_links, threshold=self._threshold)
+        return groups.mapInArrow(find, from_arrow_schema(_LINKS))
+
+
+def _one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Of the rows with an id that ``ids`` repeats, keeps the one with the least text."""
+    repeated = ids.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1")
+    if not repeated.count():
+        return docs
+    rows = docs.select("doc_id", packed_row(docs))
+    least = F.min_by("row", text_bytes("row.text"))
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least)
+    return rows.join(repeated, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
 def _shared_signatures(profiles: DataFrame) -> DataFrame:
@@ -135,8 +186,13 @@ def _partition(shared: DataFrame, profiles: DataFrame, group_size: int) -> DataF
     )
 
 
-def _token_group_matrix(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    grouped = texts.join(members.select("doc_id", "group"), "doc_id").repartition("group")
+def _token_group_matrix(
+    texts: DataFrame, members: DataFrame, copies: DataFrame, width: int
+) -> DataFrame:
+    counts = copies.groupBy(F.col("original").alias("doc_id")).count()
+    weight = (F.zeroifnull("count") + 1).alias("weight")
+    weighted = members.join(counts, "doc_id", "left").select("doc_id", "group", weight)
+    grouped = texts.join(weighted, "doc_id").repartition("group")
     build = partial(_build_groups, width=width)
     return grouped.sortWithinPartitions("group").mapInArrow(build, from_arrow_schema(_MATRIX))
 
@@ -165,14 +221,6 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("asking"), F.greatest(one, other).alias("group")]
 
 
-def _paired(matrix: DataFrame, pairs: DataFrame) -> DataFrame:
-    return pairs.join(matrix.toDF("asking", "queries"), "asking").join(matrix, "group")
-
-
-def _search(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    return groups.mapInArrow(partial(_find_links, threshold=threshold), from_arrow_schema(_LINKS))
-
-
 def _labelled(docs: DataFrame, stars: DataFrame) -> DataFrame:
     labels = stars.toDF("doc_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
@@ -200,13 +248,16 @@ def _build_groups(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         (*keys, shingles)
         for batch in small_batches(batches, "body")
         for keys, shingles in zip(
-            rows_of(batch, "group", "doc_id"), shingle_sets(batch["body"], width)
+            rows_of(batch, "group", "doc_id", "weight"), shingle_sets(batch["body"], width)
         )
     )
     rows, size = [], 0
     for group, of_group in groupby(members, itemgetter(0)):
-        distinct = {(doc_id, xxhash.xxh3_64_digest(each)): each for _, doc_id, each in of_group}
-        sets = TokenGroup.of([doc_id for doc_id, _ in distinct], list(distinct.values())).to_bytes()
+        distinct = {
+            (doc_id, xxhash.xxh3_64_digest(shingles)): (doc_id, weight, shingles)
+            for _, doc_id, weight, shingles in of_group
+        }
+        sets = TokenGroup.of(*zip(*distinct.values())).to_bytes()
         rows.append((group, sets))
         size += sum(map(len, sets))
         if size >= SLICE_BYTES:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -14,8 +14,20 @@ from voltrail.llm.batches import offsets_of
 _DENSE_CELLS = 1 << 21
 
 
+class Link(NamedTuple):
+    """What one search found for a document. One such row stands for all its pairs."""
+
+    node: int
+    other: int
+    """The least document that it reaches."""
+    n_links: int
+    """The documents that it is similar to."""
+
+
 class TokenGroup(NamedTuple):
     doc_ids: np.ndarray
+    weights: np.ndarray
+    """How many documents each member stands for."""
     sizes: np.ndarray
     union: np.ndarray
     """The sorted tokens that any member has."""
@@ -23,22 +35,24 @@ class TokenGroup(NamedTuple):
     """The members' tokens as positions in the union, one member after the other."""
 
     @classmethod
-    def of(cls, doc_ids: Sequence[int], sets: Sequence[np.ndarray]) -> TokenGroup:
+    def of(
+        cls, doc_ids: Sequence[int], weights: Sequence[int], sets: Sequence[np.ndarray]
+    ) -> TokenGroup:
         union, places = np.unique(np.concatenate(sets), return_inverse=True)
-        return cls(np.array(doc_ids), np.array([len(tokens) for tokens in sets]), union, places)
+        members = np.array([doc_ids, weights, [len(tokens) for tokens in sets]], np.int64)
+        return cls(*members, union, places)
 
-    def to_bytes(self) -> tuple[bytes, ...]:
+    def to_bytes(self) -> tuple[bytes, bytes, bytes]:
         """Near copies have runs of neighbouring places, so the steps between places compress."""
+        members = np.array([self.doc_ids, self.weights, self.sizes])
         steps = np.diff(self.places, prepend=0).astype(np.int32)
-        plain = (values.tobytes() for values in (self.doc_ids, self.sizes, self.union))
-        return (*plain, pa.compress(steps, "zstd", asbytes=True))
+        return members.tobytes(), self.union.tobytes(), pa.compress(steps, "zstd", asbytes=True)
 
     @classmethod
-    def from_bytes(cls, doc_ids: bytes, sizes: bytes, union: bytes, places: bytes) -> TokenGroup:
-        counts = np.frombuffer(sizes, np.int64)
-        steps = np.frombuffer(pa.decompress(places, 4 * int(counts.sum()), "zstd"), np.int32)
-        tokens = np.frombuffer(union, np.uint64)
-        return cls(np.frombuffer(doc_ids, np.int64), counts, tokens, np.cumsum(steps))
+    def from_bytes(cls, members: bytes, union: bytes, places: bytes) -> TokenGroup:
+        doc_ids, weights, sizes = np.frombuffer(members, np.int64).reshape(3, -1)
+        steps = np.frombuffer(pa.decompress(places, 4 * int(sizes.sum()), "zstd"), np.int32)
+        return cls(doc_ids, weights, sizes, np.frombuffer(union, np.uint64), np.cumsum(steps))
 
     def overlap_bounds(self, columns: np.ndarray) -> np.ndarray:
         """How many of these positions of the union each member has."""
@@ -57,15 +71,13 @@ class TokenGroup(NamedTuple):
         return matrix[:-1, :-1]
 
 
-def links_within(group: TokenGroup, threshold: Fraction) -> list[tuple[int, int]]:
+def links_within(group: TokenGroup, threshold: Fraction) -> list[Link]:
     """Links that connect the similar members. Only tokens of two or more members can overlap."""
     shared = np.flatnonzero(np.bincount(group.places) > 1)
     return _search(group, shared, group, shared, threshold)
 
 
-def links_between(
-    queries: TokenGroup, group: TokenGroup, threshold: Fraction
-) -> list[tuple[int, int]]:
+def links_between(queries: TokenGroup, group: TokenGroup, threshold: Fraction) -> list[Link]:
     """Links that connect each query with the members of the group that are similar to it."""
     _, in_queries, in_group = np.intersect1d(
         queries.union, group.union, assume_unique=True, return_indices=True
@@ -91,7 +103,7 @@ def _search(
     group: TokenGroup,
     in_group: np.ndarray,
     threshold: Fraction,
-) -> list[tuple[int, int]]:
+) -> list[Link]:
     asking = qualifying(queries, in_queries, group, threshold)
     if not len(asking):
         return []
@@ -104,18 +116,23 @@ def _search(
         overlap += (left @ right.T).astype(np.int64)
     union = queries.sizes[asking, None] + group.sizes[members] - overlap
     similar = _reaches(overlap, union, threshold)
-    return _spanning_links(similar, queries.doc_ids[asking], group.doc_ids[members])
+    row_ids, column_ids = queries.doc_ids[asking], group.doc_ids[members]
+    is_itself = row_ids[:, None] == column_ids
+    similar &= ~is_itself
+    counts = dict(zip(row_ids.tolist(), (similar @ group.weights[members]).tolist()))
+    counts |= dict(zip(column_ids.tolist(), (queries.weights[asking] @ similar).tolist()))
+    parts = _connected_parts(similar | is_itself & similar.any(axis=0), row_ids, column_ids)
+    return [Link(doc_id, part[0], counts[doc_id]) for part in parts for doc_id in part]
 
 
 def _reaches(overlap: np.ndarray, union: np.ndarray, threshold: Fraction) -> np.ndarray:
     return (overlap > 0) & (overlap * threshold.denominator >= union * threshold.numerator)
 
 
-def _spanning_links(
+def _connected_parts(
     similar: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray
-) -> list[tuple[int, int]]:
-    """Each document with the least one that it reaches: one link per document, not per pair."""
-    links = []
+) -> Iterator[list[int]]:
+    """The sorted ids of each set of rows and columns that similarities connect."""
     unseen = similar.any(axis=1)
     while unseen.any():
         frontier, rows, columns = [unseen.argmax()], [], np.zeros(len(column_ids), bool)
@@ -125,6 +142,4 @@ def _spanning_links(
             reached = similar[frontier].any(axis=0) & ~columns
             columns |= reached
             frontier = np.flatnonzero(similar[:, reached].any(axis=1) & unseen)
-        least, *others = sorted({*row_ids[rows].tolist(), *column_ids[columns].tolist()})
-        links += [(other, least) for other in others]
-    return links
+        yield sorted({*row_ids[rows].tolist(), *column_ids[columns].tolist()})
