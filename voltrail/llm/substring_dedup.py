@@ -121,9 +121,11 @@ class _Search:
 
     def _sharing_an_anchor(self, placements: DataFrame, texts: DataFrame) -> DataFrame:
         """One copy of each fragment whose anchor occurs more than once, with its bytes."""
+        # Any copy would do, but a task that is run again must choose the same one.
+        choice = F.xxhash64(*_TEXT, "start")
         distinct = placements.groupBy("anchor", *_FRAGMENT).agg(
             F.sum("occurrences").alias("occurrences"),
-            *(F.first(name).alias(name) for name in (*_TEXT, *_PLACE)),
+            *(F.min_by(name, choice).alias(name) for name in (*_TEXT, *_PLACE)),
         )
         anchors = distinct.groupBy("anchor").agg(
             F.count("*").alias("variants"), F.sum("occurrences").alias("total")
