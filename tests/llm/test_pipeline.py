@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import edited, junk, prose
 from voltrail.llm import queries
+from voltrail.llm.__main__ import main
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 _RNG = random.Random(5)
@@ -90,3 +91,9 @@ def test_the_round_trip_digests_ids_and_decoded_bytes(spark, folder):
         )
         for row in encoded
     )
+
+
+def test_the_command_line_writes_a_result(spark, folder, tmp_path):
+    main(["quality_rules", folder, str(tmp_path / "verdicts")], spark)
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert {row.doc_id for row in verdicts.where("NOT kept").collect()} == set(JUNK)

@@ -50,7 +50,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000
     """Learns ``labels.quality``, 0 or 1 by ``doc_id``, from the documents' texts alone.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. Spark computes
-    their statistics, and only those reach the driver. Null and contradictory labels are ignored,
+    their statistics, and only those are collected. Null and contradictory labels are ignored,
     and a repeated document counts once. Without any label, every score is a half.
     """
     sample = (
