@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, junk, prose, words_of
@@ -41,13 +41,16 @@ def base_figures(text: str | None) -> tuple:
     )
 
 
-def buckets_of(text: str | None, buckets: int) -> list[int]:
-    tokens = regex.findall(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+", text or "")
-    found = []
-    for token, following in zip(tokens, [*tokens[1:], ""]):
-        unigram = xxhash.xxh64_intdigest(token.encode(), 42)
-        found += [unigram, xxhash.xxh64_intdigest(following.encode(), unigram)]
-    return [(value - (value >> 63 << 64)) % buckets for value in found]
+def bucket_lists(spark, texts, buckets: int) -> dict[str | None, list[int]]:
+    """Each text's unigram and bigram buckets. Spark supplies only the hash of each token."""
+    pattern = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
+    tokens = {text: [*regex.findall(pattern, text or ""), None] for text in texts}
+    distinct = spark.createDataFrame(list(zip(set().union(*tokens.values()))), "token string")
+    hashes = dict(distinct.select("token", F.hash("token")).collect())
+    return {
+        text: [x % buckets for a, b in pairwise(map(hashes.get, each)) for x in (a, a >> 7 ^ b)]
+        for text, each in tokens.items()
+    }
 
 
 def labels_of(spark, rows):
@@ -55,7 +58,7 @@ def labels_of(spark, rows):
 
 
 def test_figures_and_ratios_equal_a_plain_computation(spark):
-    rng, buckets = random.Random(0), 503
+    rng, buckets = random.Random(0), 512
     trusted = [prose(rng, 200) for _ in range(5)]
     half_repeated = " ".join(map(str, [*range(13), *range(13), *range(100, 126)]))
     edges = [prose(rng, 49), prose(rng, 50), half_repeated, half_repeated[:-4], prose(rng, 60_000)]
@@ -64,8 +67,9 @@ def test_figures_and_ratios_equal_a_plain_computation(spark):
     docs = documents(spark, rows)
     log_ratios = fit_log_ratios(documents(spark, enumerate(trusted)), docs, buckets, 2)
 
-    raw = Counter(bucket for _, text in rows for bucket in buckets_of(text, buckets))
-    target = Counter(bucket for text in trusted for bucket in buckets_of(text, buckets))
+    buckets_of = bucket_lists(spark, texts, buckets)
+    raw = Counter(bucket for _, text in rows for bucket in buckets_of[text])
+    target = Counter(bucket for text in trusted for bucket in buckets_of[text])
     for bucket, ratio in enumerate(log_ratios):
         in_raw = (raw[bucket] + 1) / (raw.total() + buckets)
         in_target = (target[bucket] + 2 * buckets * in_raw) / (target.total() + 2 * buckets)
@@ -74,7 +78,7 @@ def test_figures_and_ratios_equal_a_plain_computation(spark):
     judged = apply_quality_rules(docs, log_ratios, min_log_ratio=-0.05).collect()
     assert Counter((row.doc_id, row.text) for row in judged) == Counter(rows)
     for row in judged:
-        ratios = [log_ratios[bucket] for bucket in buckets_of(row.text, buckets)]
+        ratios = [log_ratios[bucket] for bucket in buckets_of[row.text]]
         assert tuple(row[2:8]) == base_figures(row.text)
         assert row.log_ratio == pytest.approx(np.mean(ratios or [0]), abs=1e-4)
         assert row.kept == (not row.base_failed and row.log_ratio >= -0.05)
@@ -102,8 +106,8 @@ def test_the_rules_need_no_python_or_shuffle_and_keep_other_columns(spark):
 
 def test_without_trusted_documents_the_ratio_has_no_opinion(spark):
     nothing = documents(spark, [])
-    assert set(fit_log_ratios(nothing, documents(spark, [(1, "a b")]), 7)) == {0}
-    assert apply_quality_rules(nothing, fit_log_ratios(nothing, nothing, 7)).collect() == []
+    assert set(fit_log_ratios(nothing, documents(spark, [(1, "a b")]), 8)) == {0}
+    assert apply_quality_rules(nothing, fit_log_ratios(nothing, nothing, 8)).collect() == []
 
 
 def test_trees_learn_an_interaction_and_flat_traversal_equals_a_plain_walk():

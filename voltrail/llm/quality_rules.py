@@ -30,7 +30,7 @@ RULE_COLUMNS = (
 
 
 def fit_log_ratios(
-    target: DataFrame, corpus: DataFrame, buckets: int = 10_000, prior_weight: float = 5.0
+    target: DataFrame, corpus: DataFrame, buckets: int = 16_384, prior_weight: float = 3.0
 ) -> list[float]:
     """For each bucket, the log of its probability among the ``target`` texts over the ``corpus``'s.
 
@@ -38,8 +38,8 @@ def fit_log_ratios(
     towards the corpus, with ``prior_weight`` n-grams per bucket, so a small target gives weak
     opinions and an empty one gives none.
     """
-    if buckets < 1 or prior_weight <= 0:
-        raise ValueError("buckets and prior_weight must be positive")
+    if buckets < 1 or buckets.bit_count() != 1 or prior_weight <= 0:
+        raise ValueError("buckets must be a power of two, and prior_weight positive")
     trusted, raw = _bucket_counts(target, buckets), _bucket_counts(corpus, buckets)
     prior, raw_total, trusted_total = prior_weight * buckets, sum(raw) + buckets, sum(trusted)
     return [
@@ -68,8 +68,8 @@ def apply_quality_rules(
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.select(packed_row(docs, *RULE_COLUMNS))
-    rows = rows.select("row", once(_tokens(text), "tokens"))
-    rows = rows.select("row", once(_mean_log_ratio(F.col("tokens"), log_ratios), "log_ratio"))
+    rows = rows.select("row", once(F.transform(_tokens(text), lambda x: F.hash(x)), "hashes"))
+    rows = rows.select("row", once(_mean_log_ratio(F.col("hashes"), log_ratios), "log_ratio"))
     rows = rows.select("*", once(F.regexp_extract_all(text, F.lit(_WORD), 0), "words"))
     rows = _with_repeated_windows(rows)
     rows = rows.select("*", once(F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)), "lines"))
@@ -95,32 +95,35 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _buckets_at(tokens: Column, token: Column, at: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of its bigram with the next token or the end of the text."""
-    following = F.coalesce(F.get(tokens, at + 1), F.lit(""))
-    hashes = F.xxhash64(token), F.xxhash64(token, following)
-    return [F.pmod(value, F.lit(buckets)).cast("int") for value in hashes]
+def _buckets_of(token: Column, following: Column, buckets: int) -> list[Column]:
+    """From two hashes, the buckets of a token and of its bigram with the next token or the end.
+
+    Lambdas are interpreted step by step, so a token is hashed once and the rest is bit operations.
+    """
+    bigram = F.shiftrightunsigned(token, 7).bitwiseXOR(following)
+    return [value.bitwiseAND(buckets - 1) for value in (token, bigram)]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     tokens = docs.select(once(_tokens(F.col("text")), "tokens"))
     placed = tokens.select("tokens", F.posexplode("tokens").alias("at", "token"))
-    both = F.array(*_buckets_at(F.col("tokens"), F.col("token"), F.col("at"), buckets))
+    both = F.array(*_buckets_of(F.hash("token"), F.hash(F.get("tokens", F.col("at") + 1)), buckets))
     found = dict(placed.select(F.explode(both).alias("bucket")).groupBy("bucket").count().collect())
     return [found.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
+def _mean_log_ratio(hashes: Column, log_ratios: Sequence[float]) -> Column:
     # One string reaches the JVM far faster than thousands of literals, and is parsed only once.
     listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
     table = F.split(F.lit(listed), ",").cast("array<long>")
 
     def weight(token: Column, at: Column) -> Column:
-        unigram, bigram = _buckets_at(tokens, token, at, len(log_ratios))
+        following = F.coalesce(F.get(hashes, at + 1), F.hash(F.lit(None)))
+        unigram, bigram = _buckets_of(token, following, len(log_ratios))
         return F.get(table, unigram) + F.get(table, bigram)
 
-    total = F.aggregate(F.transform(tokens, weight), F.lit(0).cast("long"), lambda a, b: a + b)
-    return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(tokens), F.lit(1)))
+    total = F.aggregate(F.transform(hashes, weight), F.lit(0).cast("long"), lambda a, b: a + b)
+    return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:
