@@ -51,6 +51,11 @@ LAYOUTS = {
     "links within": "<article>{h1}<p>{one}</p><div>{links}</div><p>Short.</p>"
     "<script>x = '</p>{other}'</script><p>{two}</p><!-- {other} -->{menu}</article>",
     "remarks beside the body": "<div>{menu}</div><div>{h1}<div>{p}</div><div>{remarks}</div></div>",
+    "a site name on top": "<title>Title | S</title><div><h1>Site</h1><div><p>{note}</p></div>"
+    "<div><h2>Title</h2>{p}</div><div><p>{other}</p></div></div>",
+    "boxes around the body": "<div><div class=a><p>{other}</p></div>{h1}<div class=b>{p}</div>"
+    "<div class=c><p>{other}</p></div></div>",
+    "an inset": "<div>{h1}<p>{one}</p><div>{note} <a href=x>Buy</a></div><p>Short.<p>{two}</div>",
     "remarks after the text": "{menu}<div>{h1}{p}<div><h3>Replies</h3>{remarks}</div></div>",
 }
 

@@ -82,6 +82,7 @@ class Line:
 class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("html", "", 0, 0, 0)])
     lines: list[Line] = field(default_factory=list)
+    title: str = ""
 
 
 def read_page(html: str) -> Page:
@@ -132,6 +133,8 @@ class _PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.page.elements[self._current]
+        if element.tag == "title" and not self.page.title:
+            self.page.title = " ".join(data.split())
         if not element.is_furniture and (not element.is_suspect or element.tag in _BLOCKS):
             self._parts.append(data)
             self._link_chars += len(data.strip()) * element.in_link

@@ -23,6 +23,7 @@ from voltrail.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, Page,
 
 _PAGE_LEVEL = ("html", "body")
 _PROSE = TEXT_BLOCKS | {"td", "th"}
+_BOXES = ("div", "article")
 _ARTICLE_WEIGHT = 8
 
 
@@ -55,7 +56,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not ratios.any():
         return ""
     is_dense = upper_cluster(smooth(ratios, sigma))
-    return "\n".join(line.text for line in _content_lines(page.elements, lines, is_dense.tolist()))
+    return "\n".join(line.text for line in _content_lines(page, lines, is_dense.tolist()))
 
 
 def tag_ratios(lines: Sequence[Line]) -> np.ndarray:
@@ -117,27 +118,43 @@ def _outside_suspects(page: Page) -> list[Line]:
     return [line for line in page.lines if not dropped[line.block]]
 
 
-def _content_lines(elements: list[Element], lines: list[Line], is_dense: list[bool]) -> list[Line]:
-    holders = _holders(elements, lines)
+def _content_lines(page: Page, lines: list[Line], is_dense: list[bool]) -> list[Line]:
+    elements, holders = page.elements, _holders(page.elements, lines)
+    tags = [elements[line.block].tag for line in lines]
     mass: Counter[int] = Counter()
     for line, holder, dense in zip(lines, holders, is_dense):
         mass[holder] += _own_chars(line) * dense
-    titles = {holder for line, holder in zip(lines, holders) if elements[line.block].tag == "h1"}
-    best, roots = _content_region(elements, mass, titles)
+    titles = _title_lines(page.title, lines, tags)
+    best, roots = _content_region(elements, mass, {holders[at] for at in titles})
 
     inside = [False] * len(elements)
     for root in roots:
         inside[root : elements[root].last + 1] = [True] * (elements[root].last + 1 - root)
     chosen = [at for at, line in enumerate(lines) if inside[line.block]]
-    if len(roots) == 1:
-        chosen = _without_appendix(elements, lines, holders, chosen, best)
-    opening = [elements[line.block].tag for line in lines[max(chosen[0] - 1, 0) : chosen[0] + 1]]
-    if opening[0] == "h1" and opening[-1] not in HEADINGS:
+    if elements[roots[0]].tag == "article":
+        chosen = _without_comments(elements, lines, holders, chosen, best)
+    else:
+        chosen = _without_outer_boxes(elements, holders, titles, chosen, best)
+    if chosen[0] - 1 in titles and tags[chosen[0]] not in HEADINGS:
         chosen.insert(0, chosen[0] - 1)
+
+    prose = [at for at in chosen if tags[at] in _PROSE]
+    if 2 * sum(len(lines[at].text) for at in prose) > sum(len(lines[at].text) for at in chosen):
+        # Where the article is marked up as prose, a bare line with a link is an inset.
+        chosen = [at for at in chosen if tags[at] in _PROSE or not lines[at].link_chars]
     if elements[roots[0]].tag in _PAGE_LEVEL:
         # No element bounds the article, so the ratios alone decide about lines outside of prose.
-        chosen = [at for at in chosen if is_dense[at] or elements[lines[at].block].tag in _PROSE]
-    return [lines[at] for at in chosen if not _is_menu(elements, lines[at], is_dense[at])]
+        chosen = [at for at in chosen if is_dense[at] or tags[at] in _PROSE]
+    return [lines[at] for at in chosen if not _is_menu(lines[at], tags[at], is_dense[at])]
+
+
+def _title_lines(title: str, lines: list[Line], tags: list[str]) -> set[int]:
+    """The heading that makes up most of the page's title, or failing that all top headings."""
+    headings = [at for at, tag in enumerate(tags) if tag in HEADINGS]
+    for at in headings:
+        if 2 * len(lines[at].text) > len(title) and lines[at].text in title:
+            return {at, *(later for later in headings if later > at and tags[later] == "h1")}
+    return {at for at in headings if tags[at] == "h1"}
 
 
 def _holders(elements: list[Element], lines: list[Line]) -> list[int]:
@@ -174,25 +191,38 @@ def _content_region(
 
     for number in filter(is_article, _ancestry(elements, best)):
         return best, [number]
-    kind = elements[best].parent, elements[best].tag, elements[best].classes
     if not best or not (elements[best].classes or elements[best].tag == "section"):
         return best, [best]
-    return best, [at for at, e in enumerate(elements) if (e.parent, e.tag, e.classes) == kind]
+    return best, [at for at, element in enumerate(elements) if _are_alike(element, elements[best])]
+
 
+def _are_alike(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
 
-def _without_appendix(
+
+def _without_comments(
     elements: list[Element], lines: list[Line], holders: list[int], chosen: list[int], best: int
 ) -> list[int]:
-    """Drops what follows the densest container if it is boxes with links, as comments are."""
+    """Drops what follows the densest container if it is several boxes with a line of links each."""
     end = max(at for at in chosen if holders[at] == best)
-    boxed = [at for at in chosen if at > end and elements[holders[at]].tag in ("div", "article")]
+    boxed = [at for at in chosen if at > end and elements[holders[at]].tag in _BOXES]
     linked = (at for at in boxed if 4 * lines[at].link_chars > len(lines[at].text))
-    is_appendix = len({holders[at] for at in linked}) > 1
-    return [at for at in chosen if at <= end or not is_appendix]
+    are_comments = len({holders[at] for at in linked}) > 1
+    return [at for at in chosen if at <= end or not are_comments]
+
+
+def _without_outer_boxes(
+    elements: list[Element], holders: list[int], titles: set[int], chosen: list[int], best: int
+) -> list[int]:
+    """Drops other containers before the title and after the densest one and its like."""
+    body = [at for at in chosen if _are_alike(elements[holders[at]], elements[best])]
+    start = max((at for at in titles if chosen[0] <= at <= body[0]), default=body[0])
+    boxes = {holder for holder in holders if elements[holder].tag in _BOXES}
+    boxes -= set(_ancestry(elements, best))
+    return [at for at in chosen if start <= at <= body[-1] or holders[at] not in boxes]
 
 
-def _is_menu(elements: list[Element], line: Line, is_dense: bool) -> bool:
+def _is_menu(line: Line, tag: str, is_dense: bool) -> bool:
     """Whether a line is mostly links, and neither a heading nor prose amid other content."""
-    tag = elements[line.block].tag
     is_linked = 3 * line.link_chars > 2 * len(line.text)
     return is_linked and tag not in HEADINGS and not (is_dense and tag == "p")
