@@ -125,11 +125,10 @@ class _Index:
         self._profiles = store(texts.mapInArrow(describe, from_arrow_schema(_PROFILES)))
         rarity.unpersist()
         linkable = self._profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
-        sets = linkable.join(originals, "digest")
-        self.copies = sets.where("doc_id != original").select("doc_id", "original")
+        copies = store(_copies(linkable))
+        self.copies = copies.drop("digest")
 
-        self.shared = store(_shared_signatures(sets.where("doc_id = original")))
+        self.shared = store(_shared_signatures(linkable.join(copies, ["doc_id", "digest"], "anti")))
         self.members = store(_partition(self.shared, linkable, group_size))
         self._matrix = store(_token_group_matrix(texts, self.members, self.copies, width))
 
@@ -160,6 +159,17 @@ def _one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
+def _copies(profiles: DataFrame) -> DataFrame:
+    """Each document whose set a lesser id has too, with the least such id as its ``original``."""
+    repeated = (
+        profiles.groupBy("digest")
+        .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+        .where("original < last")
+    )
+    copies = profiles.join(repeated, "digest").where("doc_id != original")
+    return copies.select("doc_id", "digest", "original")
+
+
 def _shared_signatures(profiles: DataFrame) -> DataFrame:
     """Each signature that several documents have, with each of them."""
     postings = profiles.select(F.explode("signatures").alias("signature"), "doc_id")
