@@ -95,3 +95,8 @@ def test_shuffles_are_few(plan_of, name, shuffles):
 def test_no_shuffle_sends_a_whole_unit_to_one_task(plan_of, name):
     for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan_of(name)):
         assert re.match("event_time|slice|lane", keys)
+
+
+@pytest.mark.parametrize("name", ["payload_schema_discovery", "measure_histograms"])
+def test_shares_of_an_unbounded_group_need_no_window(plan_of, name):
+    assert "Window" not in plan_of(name)

@@ -11,7 +11,8 @@ from tests.support.builders import at, frame
 from tests.support.compare import assert_rows, physical_plan, rows
 from voltrail.functions.times import HOUR, MINUTE, interval_number, next_tick, period_start, utc
 from voltrail.operators import relational
-from voltrail.operators.joins import join_lookup
+from voltrail.operators.joins import join_lookup, join_summary
+from voltrail.session import scoped_settings
 
 
 def test_the_threshold_is_strict_and_drops_null_and_nan(spark):
@@ -80,3 +81,16 @@ def test_a_lookup_is_broadcast_only_within_its_size_bound(spark, bound, join):
     joined = join_lookup(facts, lookup, "key", bound)
     assert join in physical_plan(joined)
     assert_rows(joined, [(0, 0, "z")] + [(2, n, label) for n in range(2, 100) for label in "xy"])
+
+
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    skewed = spark.range(0, 20_000, 1, 4).withColumn("key", F.expr("if(id % 20 > 0, -1, id)"))
+    with scoped_settings(spark, settings):
+        joined = join_summary(skewed, skewed.groupBy("key").count(), "key")
+        assert sum(row["count"] == 19_000 for row in joined.collect()) == 19_000
+        assert "skew=true" in physical_plan(joined)

@@ -25,9 +25,11 @@ from voltrail.functions.times import (
     period_start,
     utc_date,
 )
+from voltrail.operators.joins import join_summary
 from voltrail.operators.ranks import exact_median
 from voltrail.operators.relational import named, stack
 from voltrail.schema import FAULT, HOT_CELSIUS, MEASURES, NOMINAL_HERTZ
+from voltrail.storage.files import materialize
 
 BIN_WIDTHS = {
     "voltage": 2.0,
@@ -136,8 +138,10 @@ def measure_histograms(readings: DataFrame, widths: Mapping[str, float] = BIN_WI
         .groupBy("status", "measure_name", "bin_start")
         .agg(F.count("*").alias("value_count"))
     )
-    all_values = F.sum("value_count").over(Window.partitionBy("status", "measure_name"))
-    return bins.withColumn("value_share", F.col("value_count") / all_values)
+    keyed = materialize(bins, "bins").withColumn("histogram", F.struct("status", "measure_name"))
+    totals = keyed.groupBy("histogram").agg(F.sum("value_count").alias("total"))
+    share = (F.col("value_count") / F.col("total")).alias("value_share")
+    return join_summary(keyed, totals, "histogram").select(*bins.columns, share)
 
 
 def measure_correlations(readings: DataFrame) -> DataFrame:

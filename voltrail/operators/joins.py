@@ -1,4 +1,4 @@
-"""Joins against lookup tables whose size is checked, not assumed."""
+"""Joins that hold up when one key has most of the rows."""
 
 from __future__ import annotations
 
@@ -23,3 +23,13 @@ def join_lookup(
     salted = rows.withColumn("salt", F.pmod(F.hash("*"), F.lit(SALTS)))
     replicas = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(replicas.hint("merge"), [key, "salt"]).drop("salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Joins rows with their own aggregate by ``key``, so that a hot key's rows can be split.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle, and it does not
+    shuffle an aggregate that already lies by its key. Passing the key through a generator hides
+    that, at the price of shuffling one row per key.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)

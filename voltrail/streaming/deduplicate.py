@@ -33,7 +33,9 @@ def pass_first_arrivals(
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         with cached(best_per_key(batch, reading_identity(), ["received_at", "reading_id"])) as rows:
-            known = passed.read_around(_PASSED_KEYS, rows).select(identity)
+            stored = passed.read_around(_PASSED_KEYS, rows).select(identity)
+            # This way round, a small batch is broadcast and the stored keys are not shuffled.
+            known = stored.join(rows.select(identity), "identity", "left_semi")
             new = rows.select("*", identity).join(known, "identity", "left_anti")
             passed.append(new.drop("identity"), batch_id)
 
