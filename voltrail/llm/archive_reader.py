@@ -24,6 +24,7 @@ from voltrail.llm.batches import batch_of, rows_of
 from voltrail.llm.warc_records import REVISIT, Capture, parse_index_line, parse_record
 from voltrail.llm.workspace import open_location
 from voltrail.llm.zip_directory import DamagedArchive
+from voltrail.operators.joins import join_summary
 from voltrail.storage.folders import Location
 
 MANIFEST = "manifest"
@@ -93,10 +94,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Gives each revisit the ``payload`` of the record that it refers to, if that is among them."""
     originals = (
         records.where(F.col("record_type") != REVISIT)
-        .groupBy(F.col("record_id").alias("refers_to"), "payload_digest")
+        .groupBy(F.concat("record_id", "payload_digest").alias("target"))
         .agg(F.first("payload").alias("original"))
     )
-    joined = records.join(originals, ["refers_to", "payload_digest"], "left")
+    referring = records.withColumn("target", F.concat("refers_to", "payload_digest"))
+    joined = join_summary(referring, originals, "target", "left")
     return joined.withColumn("payload", F.coalesce("payload", "original")).select(records.columns)
 
 

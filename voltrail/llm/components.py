@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.llm.workspace import Workspace
+from voltrail.operators.joins import join_summary
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -37,7 +38,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Moves the lower end of each edge on to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "other")
-    return edges.join(onward, "other", "left").select(
+    return join_summary(edges, onward, "other", "left").select(
         "node", F.coalesce("least", "other").alias("other")
     )
 
@@ -45,5 +46,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attaches each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_summary(edges, _least_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("other")).distinct()

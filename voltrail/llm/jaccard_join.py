@@ -33,6 +33,7 @@ from voltrail.llm.components import connected_components
 from voltrail.llm.shingles import rarities, rarity_table, shingle_sets, signatures
 from voltrail.llm.token_groups import Link, TokenGroup, links_between, links_within
 from voltrail.llm.workspace import Workspace
+from voltrail.operators.joins import join_summary
 
 _SHINGLES_PER_SEAT = 512
 
@@ -89,12 +90,12 @@ def similarity_join(
     links = index.workspace.store(index.search_within().union(index.search_between(pairs)))
     each_copy = index.copies.select("original", F.lit(1).alias("n_links"))
     counts = each_copy.union(links.drop("other")).groupBy("original").agg(F.sum("n_links"))
-    counted = (
+    labelled = (
         index.components(links.drop("n_links"))
         .join(index.copies, "doc_id", "left")
         .withColumn("original", F.coalesce("original", "doc_id"))
-        .join(counts.toDF("original", "n_links"), "original", "left")
     )
+    counted = join_summary(labelled, counts.toDF("original", "n_links"), "original", "left")
     return index.workspace.finish(counted.drop("original").fillna({"n_links": 0}))
 
 
@@ -166,7 +167,7 @@ def _copies(profiles: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
         .where("original < last")
     )
-    copies = profiles.join(repeated, "digest").where("doc_id != original")
+    copies = join_summary(profiles, repeated, "digest").where("doc_id != original")
     return copies.select("doc_id", "digest", "original")
 
 
@@ -174,7 +175,7 @@ def _shared_signatures(profiles: DataFrame) -> DataFrame:
     """Each signature that several documents have, with each of them."""
     postings = profiles.select(F.explode("signatures").alias("signature"), "doc_id")
     shared = postings.groupBy("signature").count().where(F.col("count") > 1).drop("count")
-    return postings.join(shared.hint("shuffle_hash"), "signature")
+    return join_summary(postings, shared.hint("shuffle_hash"), "signature")
 
 
 def _partition(shared: DataFrame, profiles: DataFrame, group_size: int) -> DataFrame:
@@ -184,12 +185,13 @@ def _partition(shared: DataFrame, profiles: DataFrame, group_size: int) -> DataF
         F.min("oddness").alias("oddness"), F.max(seats).alias("seats")
     )
     hubs = shared.join(traits, "doc_id").groupBy("signature").agg(F.min("oddness").alias("hub"))
-    families = shared.join(hubs, "signature").groupBy("doc_id").agg(F.min("hub").alias("family"))
+    with_hubs = join_summary(shared, hubs, "signature")
+    families = with_hubs.groupBy("doc_id").agg(F.min("hub").alias("family"))
     members = families.join(traits, "doc_id")
     splits = members.groupBy("family").agg(F.ceil(F.sum("seats") / group_size).alias("groups"))
     is_hub = F.col("oddness") == F.col("family")
     number = F.when(is_hub, 0).otherwise(F.pmod(F.xxhash64("doc_id"), "groups"))
-    return members.join(splits, "family").select(
+    return join_summary(members, splits, "family").select(
         "doc_id",
         F.xxhash64("family", number).alias("group"),
         F.xxhash64("family", F.lit(0).cast("long")).alias("head"),
@@ -219,7 +221,7 @@ def _unsettled_pairs(
     spread = cells.groupBy("signature", "component_id").count()
     largest = spread.groupBy("signature").agg(F.max(F.struct("count", "component_id")).alias("top"))
     outsiders = (
-        cells.join(largest, "signature")
+        join_summary(cells, largest, "signature")
         .where(F.col("component_id") != F.col("top.component_id"))
         .select("signature", F.col("group").alias("asking"))
     )

@@ -31,6 +31,7 @@ from voltrail.llm.batches import batch_of, row_texts, rows_of, small_batches, te
 from voltrail.llm.columns import packed_row
 from voltrail.llm.fragments import Fragment, FragmentCutter, repeated_windows
 from voltrail.llm.workspace import Workspace
+from voltrail.operators.joins import join_summary
 
 _COLLECTION_BYTES = 2 << 20
 _TWO_LONGS = "<qq"
@@ -132,7 +133,7 @@ class _Search:
         )
         request = F.struct(*_FRAGMENT, "anchor", "variants", "occurrences", *_PLACE)
         requests = (
-            distinct.join(anchors.where(F.col("total") > 1), "anchor")
+            join_summary(distinct, anchors.where(F.col("total") > 1), "anchor")
             .groupBy(_TEXT)
             .agg(F.collect_list(request).alias("requests"))
         )
