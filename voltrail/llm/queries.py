@@ -24,6 +24,9 @@ from voltrail.storage.folders import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+JACCARD_COMPONENTS_SQL = Path(__file__).with_name("jaccard_components.sql").read_text()
+ARCHIVE_ROUND_TRIP_SQL = Path(__file__).with_name("archive_round_trip.sql").read_text()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
