@@ -95,6 +95,16 @@ def test_landed_ids_ascend_across_tasks_batches_and_a_crash(spark, topic, run, t
     assert rows(compacted.read().select("voltage", "source_rows")) == [(27, 10), (28, 10), (29, 10)]
 
 
+def test_each_landing_folder_has_its_own_progress(spark, tmp_path):
+    compacted = compaction.compacted_table(spark, str(tmp_path / "compacted"))
+    for site in "ab":
+        landed = DailyBatchFolder(spark, str(tmp_path / site))
+        history = readings(spark, reading(0, device_id=site))
+        landed.append(history.withColumn("event_day", F.lit(date(2025, 1, 1))), 0)
+        compaction.compact_landed(landed, compacted)
+    assert rows(compacted.read().select("device_id")) == [("a",), ("b",)]
+
+
 def test_compaction_refuses_readings_without_ids(spark, tmp_path):
     history = readings(spark, reading(0))
     compacted = compaction.compacted_table(spark, str(tmp_path))

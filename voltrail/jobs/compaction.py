@@ -34,11 +34,12 @@ def compact_history(readings: DataFrame, table: VersionedTable) -> None:
 def compact_landed(landed: DailyBatchFolder, table: VersionedTable) -> None:
     """Merges the batches that have been landed since the last call, each exactly once."""
     base, last = table.current(), landed.last_batch()
-    first = base.notes.get("last_batch", -1) + 1
+    progress = f"last batch of {landed.location.uri()}"
+    first = base.notes.get(progress, -1) + 1
     if first <= last:
         stored = landed.read(f"{HISTORY_SCHEMA}, batch_id bigint")
         new = stored.where(F.col("batch_id").between(first, last))
-        _merge(table, base, new, {"last_batch": last})
+        _merge(table, base, new, {progress: last})
 
 
 def _merge(

@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltrail.functions.times import HOUR, micros, period_number
 from voltrail.storage.files import read_folders, write_clustered, write_parquet
@@ -87,7 +88,7 @@ class BatchFolder:
         is_whole = F.col("batch_id") <= self.last_batch()
         chosen = [self.location] if partitions is None else [self.location / p for p in partitions]
         folders = [folder for folder in chosen if folder.exists()]
-        if "batch_id bigint" in schema:
+        if "batch_id" in StructType.fromDDL(schema).names:
             return read_folders(self.location, folders, schema).where(is_whole)
         rows = read_folders(self.location, folders, f"{schema}, batch_id bigint")
         return rows.where(is_whole).drop("batch_id")
