@@ -11,7 +11,7 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.operators.relational import quoted, stringify
@@ -94,15 +94,15 @@ class SqlService:
 
     def answer(self, path: str, text: str | None = None) -> Answer:
         """Writes a request's whole result to a new folder, or says why there is none."""
+        written = Observation()
         try:
             cells = self.query(text).select(F.array("*").alias("cells"))
-            cells.write.parquet(path)
+            cells.observe(written, F.count("*").alias("rows")).write.parquet(path)
         except (PySparkException, RefusedStatement) as error:
             return Answer(FAILED, error=str(error).strip())
         except Py4JJavaError as error:
             return Answer(FAILED, error=error.java_exception.toString())
-        row_count = self._session.read.schema(cells.schema).parquet(path).count()
-        return Answer(OK if text else PREVIEW, row_count)
+        return Answer(OK if text else PREVIEW, written.get["rows"])
 
     def answer_all(self, requests: DataFrame, output: str, concurrency: int = 8) -> None:
         """Answers every (request_id, query_text) into a new folder, and logs each outcome there."""

@@ -11,6 +11,7 @@ never shows part of a batch. There is one writer for each journal, and its batch
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from typing import Any
 
@@ -24,6 +25,7 @@ from voltrail.storage.folders import Location, OwnedFolders
 from voltrail.storage.journal import Journal
 
 _STREAM = "batches"
+_PARALLEL_MOVES = 8
 
 # Parquet tests the statistics of every page against each range.
 _MAX_PUSHED_RANGES = 32
@@ -68,8 +70,7 @@ class BatchFolder:
         """Makes a staged batch visible, if there is one. Returns the journal's last entry."""
         last = self._journal(journal).latest()
         if last.get("draft"):
-            for file, place in self._waiting(last):
-                file.publish_as(place)
+            _move_all(self._waiting(last))
             last = {**last, "number": last["number"] + 1, "draft": None}
             self._journal(journal).add(last)
             self._drafts.remove_except(set())
@@ -145,6 +146,16 @@ class HourlyBatchFolder(BatchFolder):
         write_clustered(filed, path, "data_hour", order=["data_time"])
 
 
+def _move_all(moves: Sequence[tuple[Location, Location]]) -> None:
+    """Each move waits for the store, so where there are many, several run at once."""
+    if len(moves) <= _PARALLEL_MOVES:
+        for file, place in moves:
+            file.publish_as(place)
+        return
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(Location.publish_as, *zip(*moves)))
+
+
 def _within(ranges: Sequence[tuple[int, int]]) -> Column:
     """Whether ``data_time`` is in the ascending ranges, or in one of the narrower gaps between."""
     if not ranges:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,16 +46,16 @@ class Location:
 
     def uri(self) -> str:
         """The absolute path, with its scheme."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toString()
 
     def real_uri(self) -> str:
         """Where an existing path really lies, behind any mount table or link."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.resolvePath(path).toString()
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def names(self) -> list[str]:
@@ -71,13 +72,13 @@ class Location:
         return [key, *(self / name).partition_levels()] if is_level else []
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
 
     def publish_as(self, target: Location) -> None:
         """Makes finished work visible under a new name in one step. Never replaces anything."""
-        system, path = self._resolve()
-        _, target_path = target._resolve()
+        system, path = self._resolved
+        _, target_path = target._resolved
         if system.exists(target_path):
             raise FileExistsError(target.path)
         system.mkdirs(target_path.getParent())
@@ -85,7 +86,7 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -95,7 +96,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Writes a small new file, which appears whole or not at all."""
         draft = self.sibling("draft")
-        system, path = draft._resolve()
+        system, path = draft._resolved
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -104,12 +105,13 @@ class Location:
         draft.publish_as(self)
 
     def _visible_names(self) -> Iterator[str]:
-        system, path = self._resolve()
+        system, path = self._resolved
         entries = system.listStatus(path) if system.exists(path) else ()
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith((".", "_")))
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    @cached_property
+    def _resolved(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -128,6 +130,6 @@ class OwnedFolders:
 
     def remove_except(self, in_use: set[str]) -> None:
         for name in self._made - in_use:
-            system, path = (self._parent / name)._resolve()
+            system, path = (self._parent / name)._resolved
             system.delete(path, True)
         self._made &= in_use
