@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.llm.columns import once, packed_row
 
+_OfItem = Callable[[Column], Column]
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -70,7 +73,7 @@ def apply_quality_rules(
     rows = docs.select(packed_row(docs, *RULE_COLUMNS))
     rows = rows.select("row", once(F.transform(_tokens(text), lambda x: F.hash(x)), "hashes"))
     rows = rows.select("row", once(_mean_log_ratio(F.col("hashes"), log_ratios), "log_ratio"))
-    rows = rows.select("*", once(F.regexp_extract_all(text, F.lit(_WORD), 0), "words"))
+    rows = rows.select("*", once(_words(text), "words"))
     rows = _with_repeated_windows(rows)
     rows = rows.select("*", once(F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)), "lines"))
     covered = F.flatten(F.transform("repeated", lambda at: F.array(at, at + 1, at + 2)))
@@ -90,6 +93,14 @@ def apply_quality_rules(
     return rows.withColumns({"base_failed": failed, "kept": kept}).select("row.*", *RULE_COLUMNS)
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``_WORD``. Splitting at a single character needs no pattern matching."""
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    has_others = F.greatest(*(F.contains(text, F.lit(space)) for space in "\t\x0b\x0c\r"))
+    matched = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.when(has_others, matched).otherwise(F.array_remove(F.split(spaced, " "), ""))
+
+
 def _tokens(text: Column) -> Column:
     """Runs of letters and digits, and runs of punctuation. Case is kept: it tells of quality."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
@@ -117,12 +128,13 @@ def _mean_log_ratio(hashes: Column, log_ratios: Sequence[float]) -> Column:
     listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
     table = F.split(F.lit(listed), ",").cast("array<long>")
 
-    def weight(token: Column, at: Column) -> Column:
-        following = F.coalesce(F.get(hashes, at + 1), F.hash(F.lit(None)))
+    def weight(token: Column, following: Column) -> Column:
         unigram, bigram = _buckets_of(token, following, len(log_ratios))
         return F.get(table, unigram) + F.get(table, bigram)
 
-    total = F.aggregate(F.transform(hashes, weight), F.lit(0).cast("long"), lambda a, b: a + b)
+    shifted = F.slice(F.array_append(hashes, F.hash(F.lit(None))), 2, F.size(hashes))
+    weights = F.zip_with(hashes, shifted, weight)
+    total = F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, each: so_far + each)
     return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
 
 
@@ -132,29 +144,30 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     Sorting longs, each a hash above a position, finds the few suspects. Their words then decide.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [F.get("words", at + step) for step in range(3)]
-
-    def hashed(_: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
+    def hashed(window: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(at)
 
     def spelled_out(item: Column) -> Column:
         at = item.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+        words = F.concat_ws(" ", F.slice("words", at + 1, 3))
+        return F.struct(words.alias("words"), at.alias("at"))
 
-    starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    rows = rows.select("*", once(F.sort_array(F.transform(starts, hashed)), "hashes"))
+    count = F.greatest(F.size("words") - 2, F.lit(0))
+    windows = F.arrays_zip(*(F.slice("words", start, count) for start in (1, 2, 3)))
+    rows = rows.select("*", once(F.transform(windows, hashed), "unsorted"))
+    rows = rows.select("*", once(F.sort_array("unsorted"), "hashes"))
     suspects = _with_a_twin(F.col("hashes"), lambda item: F.shiftright(item, 32))
     rows = rows.select("*", once(F.sort_array(F.transform(suspects, spelled_out)), "suspects"))
-    repeated = _with_a_twin(F.col("suspects"), lambda item: item["words"])
-    return rows.withColumn("repeated", repeated["at"])
+    repeated = _with_a_twin(F.col("suspects"), itemgetter("words"), itemgetter("at"))
+    return rows.withColumn("repeated", repeated)
 
 
-def _with_a_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    """The items of a sorted array whose key equals a neighbour's."""
+def _with_a_twin(ordered: Column, key: _OfItem, value: _OfItem = lambda item: item) -> Column:
+    """The distinct values of those items of a sorted array whose key equals a neighbour's."""
 
-    def has_twin(item: Column, at: Column) -> Column:
-        before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
-        return (key(item) == before) | (key(item) == after)
+    def twins(item: Column, following: Column) -> Column:
+        both = F.array(value(item), value(following))
+        return F.when(key(item) == key(following), both).otherwise(F.array())
 
-    return F.filter(ordered, has_twin)
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), twins)
+    return F.array_distinct(F.flatten(pairs))
