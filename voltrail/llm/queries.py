@@ -19,6 +19,7 @@ from voltrail.llm.packing import pack_documents
 from voltrail.llm.quality_classifier import fit_quality_model, score_quality
 from voltrail.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from voltrail.llm.substring_dedup import remove_repeats
+from voltrail.llm.workspace import Workspace
 from voltrail.sources.tables import table_path
 from voltrail.storage.folders import scratch_folder
 
@@ -100,12 +101,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = load_tokenizer(spark)
-    return tokenizer.encode_packed(_texts(spark, data_dir)).select(
+    digests = tokenizer.encode_packed(_texts(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode_bytes("packed_ids"), 256).alias("decoded_sha256"),
     )
+    # Each task has two Python workers, and a stored step hands them smaller batches.
+    return Workspace(spark, "round_trip").finish(digests)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
