@@ -7,6 +7,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame, reading, readings
 from tests.support.compare import assert_rows
@@ -67,8 +68,10 @@ def test_runs(series, width, max_gap):
         for (previous, _), (value, times), (_, following) in zip(padded, padded[1:], padded[2:]):
             figures = (times[0], times[-1], len(times), value and value * len(times))
             expected.append((device, value, *figures, previous, following[0]))
-    found = find_runs(series, "value", max_gap=max_gap, folds={"sum": total("value")}, width=width)
-    assert_rows(found, expected)
+    options = {"max_gap": max_gap, "folds": {"sum": total("value")}, "width": width}
+    assert_rows(find_runs(series, "value", **options), expected)
+    twos = find_runs(series, "value", only=F.col("value") == 2, **options)
+    assert_rows(twos, [run for run in expected if run[1] == 2])
 
 
 @WIDTHS

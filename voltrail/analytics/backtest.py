@@ -38,7 +38,7 @@ def backtest_rules(
     flags = {"is_fault": has_status(FAULT), "is_operational": has_status(OPERATIONAL)}
     measures = {name: name for name in MEASURES}
     series = materialize(device_series(readings, **flags, **measures), "backtest_series")
-    faults = find_runs(series.select(*_INSTANT, "is_fault"), "is_fault").where("is_fault")
+    faults = find_runs(series.select(*_INSTANT, "is_fault"), "is_fault", only=F.col("is_fault"))
     onsets = materialize(faults.select("device_id", "start_time").toDF(*_INSTANT), "onsets")
     warnings = rule_breaches(series.where("is_operational"), rules).select(*_INSTANT, "rule_id")
     return (

@@ -99,8 +99,9 @@ def fault_reliability(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> Data
 
 def fault_onsets(readings: DataFrame) -> DataFrame:
     """The (device_id, event_time) of every fault reading that does not follow another."""
-    runs = find_runs(device_series(readings, is_fault=has_status(FAULT)), "is_fault")
-    return runs.where("is_fault").select("device_id", F.col("start_time").alias("event_time"))
+    series = device_series(readings, is_fault=has_status(FAULT))
+    faults = find_runs(series, "is_fault", only=F.col("is_fault"))
+    return faults.select("device_id", F.col("start_time").alias("event_time"))
 
 
 def fault_lead_ups(readings: DataFrame, span: timedelta = 10 * MINUTE) -> DataFrame:

@@ -36,10 +36,8 @@ def overheat_episodes(
     """Unbroken stretches above the limit with their peaks, to tell sustained heat from blips."""
     series = measure_series(readings, "temperature").withColumn("hot", is_hot(limit))
     earliest_peak = lowest(F.struct(F.negative("temperature").alias("negated"), "event_time"))
-    runs = find_runs(
-        series, "hot", max_gap=max_gap, folds={"peak": earliest_peak, "sum": total("temperature")}
-    )
-    return runs.where("hot").select(
+    folds = {"peak": earliest_peak, "sum": total("temperature")}
+    return find_runs(series, "hot", max_gap=max_gap, folds=folds, only=F.col("hot")).select(
         "device_id",
         "start_time",
         "end_time",

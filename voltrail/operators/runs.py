@@ -23,6 +23,7 @@ def find_runs(
     max_gap: timedelta | Column | None = None,
     folds: Mapping[str, Fold] | None = None,
     width: timedelta = SLICE,
+    only: Column | None = None,
 ) -> DataFrame:
     """One row per longest stretch of consecutive rows with the same ``value``, null included.
 
@@ -31,7 +32,8 @@ def find_runs(
     column of microseconds that depends on ``value``, null for none.
 
     Returns the keys, ``value``, ``start_time``, ``end_time``, ``reading_count``, the ``folds``, and
-    from the neighbouring runs ``previous_value`` and ``next_start``.
+    from the neighbouring runs ``previous_value`` and ``next_start``. With ``only``, a condition on
+    ``value``, just those runs are returned, and of the others no more than a first row is folded.
 
     Runs are first found within each slice of time. Those in the middle of a slice are final. Only
     the first and last of each slice meet in a window per key, where they are joined up; its size
@@ -44,9 +46,9 @@ def find_runs(
         **(folds or {}),
     }
     max_pause = F.lit(micros(max_gap) if isinstance(max_gap, timedelta) else max_gap)
-    rule = _RunRule(keys, value, max_pause, figures)
+    rule = _RunRule(keys, value, max_pause, figures, F.lit(True) if only is None else only)
     sliced = series.withColumn("slice", period_number("event_time", width))
-    return _join_across_slices(_runs_within_slices(sliced, since, rule), rule)
+    return _join_across_slices(_runs_within_slices(sliced, since, rule), rule).where(rule.is_wanted)
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ class _RunRule:
     value: str
     max_pause: Column
     figures: Mapping[str, Fold]
+    is_wanted: Column
 
     def continues(self, window: WindowSpec, start: str, end: str) -> Column:
         """Whether a row belongs to the run of the row before it. Never null."""
@@ -67,6 +70,7 @@ def _runs_within_slices(sliced: DataFrame, since: str, rule: _RunRule) -> DataFr
     rows, pieces = (same_slice(rule.keys).orderBy(time) for time in ("event_time", "start_time"))
     return (
         sliced.withColumn("continues", rule.continues(rows, since, "event_time"))
+        .where(rule.is_wanted | ~F.col("continues"))
         .withColumn("run", _run_number(rows))
         .groupBy("slice", *rule.keys, "run", rule.value)
         .agg(*(fold.of_values().alias(name) for name, fold in rule.figures.items()))
