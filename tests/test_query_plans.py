@@ -55,6 +55,12 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<device_id:string,event_time:timestamp,temperature:double>" in plan
 
 
+def test_the_offset_audit_reads_payloads_once_and_never_sorts_them(plan_of):
+    plan = plan_of("topic_offset_audit")
+    assert plan.count("msg_value:binary") == 1
+    assert "SortAggregate" not in plan
+
+
 def test_a_range_scan_prunes_partitions_and_row_groups(plan_of):
     plan = plan_of("history_range_scan")
     assert re.search(r"PartitionFilters: \[[^\]]*2024-12-31[^\]]*2025-01-02", plan)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from voltrail.functions.times import (
     utc_date,
 )
 from voltrail.operators.decode import message_readings
+from voltrail.operators.folds import highest, lowest, total
 from voltrail.operators.ranks import exact_median, percentile_place, values_at_places
 from voltrail.operators.relational import stack, union_labelled
 from voltrail.schema import MAX_PLAUSIBLE_DELAY, MEASURES
@@ -104,32 +106,23 @@ def audit_resends(readings: DataFrame) -> DataFrame:
 
 
 def audit_topic_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its load, the holes in its offsets, and payloads sent again."""
-    size = F.zeroifnull(F.length("msg_value"))
-    load = messages.groupBy("partition_id").agg(
-        F.count("*").alias("message_count"),
-        F.sum(size).alias("value_bytes"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(size > 0).alias("payloads"),
-    )
-    # Payloads are compared by SHA-256, so that 32 bytes are shuffled in place of each.
-    originals = (
-        messages.where(size > 0)
-        .groupBy(F.unhex(F.sha2("msg_value", 256)))
-        .agg(F.min(F.struct("broker_time", "partition_id")).alias("first"))
-        .groupBy("first.partition_id")
-        .agg(F.count("*").alias("originals"))
-    )
+    """Per topic partition: its load, the holes in its offsets, and payloads sent again.
+
+    The payloads are read once. The holes are found from the two id columns alone.
+    """
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("message_count")
     return (
-        load.join(_offset_stretches(messages), "partition_id")
-        .join(originals, "partition_id", "left")
+        _partition_loads(messages)
+        .join(_offset_stretches(messages), "partition_id")
         .select(
-            *load.columns[:-1],
+            "partition_id",
+            "message_count",
+            "value_bytes",
+            "first_offset",
+            "last_offset",
             missing.alias("missing_offsets"),
             (F.col("stretches") - 1).alias("hole_count"),
-            (F.col("payloads") - F.zeroifnull("originals")).alias("repeat_count"),
+            (F.col("payloads") - F.col("originals")).alias("repeat_count"),
         )
     )
 
@@ -190,6 +183,39 @@ def _content_figures() -> list[Column]:
     ]
 
 
+def _partition_loads(messages: DataFrame) -> DataFrame:
+    """Each partition's totals, and its ``originals``: the payloads that it was the first to carry.
+
+    One pass groups the messages both by partition and by payload. Payloads are compared by SHA-256,
+    so that 32 bytes are shuffled in place of each.
+    """
+    size = F.col("size")
+    folds = {
+        "message_count": total(F.lit(1)),
+        "value_bytes": total(size),
+        "first_offset": lowest("msg_offset"),
+        "last_offset": highest("msg_offset"),
+        "payloads": total((size > 0).cast("int")),
+    }
+    # Time, then partition, as one number: unlike a struct, it keeps the aggregation hash-based.
+    arrival = F.unix_micros("broker_time") * F.lit(Decimal(2**64)) + F.col("partition_id")
+    is_partition = F.grouping("digest") == 1
+    return (
+        messages.withColumns({"size": F.zeroifnull(F.length("msg_value")), "arrival": arrival})
+        .withColumn("digest", F.when(size > 0, F.unhex(F.sha2("msg_value", 256))))
+        .groupingSets([["partition_id"], ["digest"]], "partition_id", "digest")
+        .agg(
+            F.min_by("partition_id", "arrival").alias("first_partition"),
+            *(F.when(is_partition, fold.of_values()).alias(name) for name, fold in folds.items()),
+        )
+        .groupBy(F.col("first_partition").alias("partition_id"))
+        .agg(
+            F.count("digest").alias("originals"),
+            *(fold.aggregate(name).alias(name) for name, fold in folds.items()),
+        )
+    )
+
+
 def _offset_stretches(messages: DataFrame) -> DataFrame:
     """Counts each partition's unbroken stretches of offsets, without sorting a partition.
 
