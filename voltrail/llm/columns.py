@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Unlike ``once``, it is never put into a row."""
+    return F.transform(F.array(value), lambda each: body(each))[0]
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is listed. A short list spares the texts a shuffle."""
     ids = ids.select("doc_id")

@@ -9,19 +9,27 @@ takes the place of random resampling.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.llm.columns import once, packed_row
+from voltrail.llm.columns import bound, once, packed_row
 
 _OfItem = Callable[[Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+# The first alternative is a short cut of the second: listed characters need no Unicode lookup.
+_TOKEN = "|".join(
+    [
+        f"[{string.ascii_letters}{string.digits}]+" + r"[\p{L}\p{N}]*",
+        r"[\p{L}\p{N}]+",
+        r"[^\s\p{L}\p{N}]+",
+    ]
+)
 
 # Log-ratios are whole numbers of this unit, so their sums are exact in any order.
 _UNITS_PER_NAT = 10_000
@@ -71,8 +79,9 @@ def apply_quality_rules(
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.select(packed_row(docs, *RULE_COLUMNS))
-    rows = rows.select("row", once(F.transform(_tokens(text), lambda x: F.hash(x)), "hashes"))
-    rows = rows.select("row", once(_mean_log_ratio(F.col("hashes"), log_ratios), "log_ratio"))
+    hashes = F.transform(_tokens(text), lambda token: F.hash(token))
+    log_ratio = bound(hashes, lambda each: _mean_log_ratio(each, log_ratios))
+    rows = rows.select("row", once(log_ratio, "log_ratio"))
     rows = rows.select("*", once(_words(text), "words"))
     rows = _with_repeated_windows(rows)
     rows = rows.select("*", once(F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)), "lines"))
@@ -144,17 +153,13 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     Sorting longs, each a hash above a position, finds the few suspects. Their words then decide.
     """
 
-    def hashed(window: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(at)
-
     def spelled_out(item: Column) -> Column:
         at = item.bitwiseAND(0x7FFFFFFF).cast("int")
         words = F.concat_ws(" ", F.slice("words", at + 1, 3))
         return F.struct(words.alias("words"), at.alias("at"))
 
-    count = F.greatest(F.size("words") - 2, F.lit(0))
-    windows = F.arrays_zip(*(F.slice("words", start, count) for start in (1, 2, 3)))
-    rows = rows.select("*", once(F.transform(windows, hashed), "unsorted"))
+    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    rows = rows.select("*", once(bound(word_hashes, _hashed_windows), "unsorted"))
     rows = rows.select("*", once(F.sort_array("unsorted"), "hashes"))
     suspects = _with_a_twin(F.col("hashes"), lambda item: F.shiftright(item, 32))
     rows = rows.select("*", once(F.sort_array(F.transform(suspects, spelled_out)), "suspects"))
@@ -162,12 +167,21 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repeated", repeated)
 
 
+def _hashed_windows(word_hashes: Column) -> Column:
+    """For each three-word window, 32 bits made from its words' hashes, above its position."""
+
+    def hashed(last: Column, at: Column) -> Column:
+        first, middle = F.shiftright(word_hashes[at], 16), F.shiftright(word_hashes[at + 1], 32)
+        return F.shiftleft(first.bitwiseXOR(middle).bitwiseXOR(last), 32).bitwiseOR(at)
+
+    return F.transform(F.slice(word_hashes, 3, F.size(word_hashes)), hashed)
+
+
 def _with_a_twin(ordered: Column, key: _OfItem, value: _OfItem = lambda item: item) -> Column:
     """The distinct values of those items of a sorted array whose key equals a neighbour's."""
 
     def twins(item: Column, following: Column) -> Column:
-        both = F.array(value(item), value(following))
-        return F.when(key(item) == key(following), both).otherwise(F.array())
+        return F.when(key(item) == key(following), F.array(value(item), value(following)))
 
     pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), twins)
-    return F.array_distinct(F.flatten(pairs))
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
