@@ -68,8 +68,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     identity = {"key": F.struct("row.channel"), "message_no": F.col("row.message_no").cast("long")}
     parsed = workspace.store(parsed.withColumns(identity))
 
-    passages = parsed.where(F.col("message_no").isNotNull()).select(*_MESSAGE, F.inline("passages"))
-    parents = workspace.store(_vote(_traced_quotes(passages)))
+    numbered = parsed.where(F.col("message_no").isNotNull()).select(*_MESSAGE, "passages")
+    parents = workspace.store(_vote(_traced_quotes(numbered, workspace)))
     linked = parsed.join(_with_roots(parents, workspace), _MESSAGE, "left").select(
         "row.*",
         F.coalesce("root", "message_no").alias("conversation_no"),
@@ -134,26 +134,37 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(rows, _PARSED).append_column("row", batch["row"])
 
 
-def _traced_quotes(passages: DataFrame) -> DataFrame:
+def _traced_quotes(messages: DataFrame, workspace: Workspace) -> DataFrame:
     """Each quoted sentence with its ``source``: the latest earlier message that has it as its own.
 
-    That is found in the quote's slice, or else carried in from one row per earlier slice.
+    That is found in the quote's slice, or else carried in from one row per earlier slice. Most
+    channels have a single slice, and their sentences are shuffled only once.
     """
-    sliced = passages.withColumn("slice", F.shiftright("message_no", _SLICE_BITS))
+    sliced = messages.withColumn("slice", F.shiftright("message_no", _SLICE_BITS))
+    channels = sliced.groupBy("key").agg((F.min("slice") < F.max("slice")).alias("is_long"))
+    long_channels = workspace.store(channels.where("is_long"))
+    sentences = [*_MESSAGE, "slice", F.inline("passages")]
     cell = ["digest", "key", "slice"]
     said_in = F.when(F.col("level") == 0, F.col("message_no"))
     earlier = Window.unboundedPreceding, -1
     in_slice = Window.partitionBy(cell).orderBy("message_no", F.desc("level")).rowsBetween(*earlier)
     before_slice = Window.partitionBy("digest", "key").orderBy("slice").rowsBetween(*earlier)
     carried = (
-        sliced.groupBy(cell)
+        sliced.join(long_channels, "key", "left_semi")
+        .select(sentences)
+        .groupBy(cell)
         .agg(F.max(said_in).alias("last"))
         .select(*cell, F.max("last").over(before_slice).alias("carried"))
         .where(F.col("carried").isNotNull())
     )
-    quotes = sliced.withColumn("near", F.max(said_in).over(in_slice)).where(F.col("level") > 0)
-    traced = quotes.join(carried, cell, "left").withColumn("source", F.coalesce("near", "carried"))
-    return traced.where(F.col("source").isNotNull())
+    return (
+        sliced.select(sentences)
+        .withColumn("near", F.max(said_in).over(in_slice))
+        .where(F.col("level") > 0)
+        .join(carried, cell, "left")
+        .withColumn("source", F.coalesce("near", "carried"))
+        .where(F.col("source").isNotNull())
+    )
 
 
 def _vote(quotes: DataFrame) -> DataFrame:
