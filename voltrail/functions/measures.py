@@ -6,11 +6,13 @@ import math
 import operator
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.schema import HOT_CELSIUS, MEASURES
 
+IDENTITY = ("event_time", "device_id", "unplaced_id")
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
@@ -55,6 +57,11 @@ def reading_identity() -> list[Column]:
     return [F.col("event_time"), F.col("device_id"), F.when(~is_placed(), F.col("reading_id"))]
 
 
+def with_identity(readings: DataFrame) -> DataFrame:
+    """Adds what :func:`reading_identity` takes beyond unit and time, so that it is ``IDENTITY``."""
+    return readings.withColumns(dict(zip(IDENTITY, reading_identity())))
+
+
 def mean_parts(*measures: str) -> list[Column]:
     """``<measure>_sum`` and ``<measure>_count``, which unlike a mean can be added up later."""
     return [

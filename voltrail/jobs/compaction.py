@@ -8,14 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.functions.measures import reading_identity
+from voltrail.functions.measures import IDENTITY, with_identity
 from voltrail.functions.times import utc_date
 from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from voltrail.sources.history import checked_history
 from voltrail.storage.batches import DailyBatchFolder
 from voltrail.storage.files import day_names
+from voltrail.storage.merging import merge_into_files
 from voltrail.storage.versioned import Version, VersionedTable
 
+_VALUES = [name for name in HISTORY_COLUMNS if name not in ("reading_id", *IDENTITY)]
+
 
 def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{HISTORY_SCHEMA}, source_rows bigint", "event_day")
@@ -52,13 +55,16 @@ def _merge(
     touched = base.folders_of(day_names(readings, event_day)) if base.folders else []
     rows = readings.unionByName(table.read(touched), allowMissingColumns=True)
     # A stored row may have been corrected by a backfill, so it wins against a replay of itself.
-    rank = F.struct("reading_id", F.isnotnull("source_rows"))
+    ranked = F.struct("reading_id", F.isnotnull("source_rows").alias("is_stored"), *_VALUES)
+    versions = with_identity(rows).select(
+        event_day.alias("event_day"),
+        *IDENTITY,
+        ranked.alias("version"),
+        F.coalesce("source_rows", F.lit(1)).alias("source_rows"),
+    )
     survivors = (
-        rows.groupBy(*reading_identity())
-        .agg(
-            F.max_by(F.struct(*HISTORY_COLUMNS), rank).alias("survivor"),
-            F.sum(F.coalesce("source_rows", F.lit(1))).alias("source_rows"),
-        )
-        .select("survivor.*", "source_rows")
+        merge_into_files(versions, "event_day", IDENTITY, {"version": F.max, "source_rows": F.sum})
+        .select("*", "version.*")
+        .select(*HISTORY_COLUMNS, "source_rows", "event_day")
     )
-    table.commit(base, survivors.withColumn("event_day", event_day), touched, notes)
+    table.commit(base, survivors, touched, notes, laid_out=True)

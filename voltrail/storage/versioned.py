@@ -79,10 +79,15 @@ class VersionedTable:
         rows: DataFrame,
         replacing: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
+        *,
+        laid_out: bool = False,
     ) -> None:
-        """Adds rows and retires folders in one step. Fails if ``base`` is no longer current."""
-        retired = set(replacing)
-        folders = [folder for folder in base.folders if folder not in retired] + self._write(rows)
+        """Adds rows and retires folders in one step. Fails if ``base`` is no longer current.
+
+        Rows that are ``laid_out`` as one partition per file are not shuffled again.
+        """
+        retired, written = set(replacing), self._write(rows, laid_out)
+        folders = [folder for folder in base.folders if folder not in retired] + written
         version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
         self._log.add({**asdict(version), "layout": [self.row_schema, self.day_column]})
         for listener in self.listeners.values():
@@ -120,12 +125,15 @@ class VersionedTable:
         found = (folder for write in self.data.names() for folder in self._folders_in(write))
         return [(self.data / folder).path for folder in found if folder not in in_use]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, laid_out: bool) -> list[str]:
         write = self._writes.new_name()
-        if self.day_column:
-            write_clustered(rows, (self.data / write).path, self.day_column)
+        path = (self.data / write).path
+        if not self.day_column:
+            write_parquet(rows, path)
+        elif laid_out:
+            write_parquet(rows, path, partition_by=[self.day_column])
         else:
-            write_parquet(rows, (self.data / write).path)
+            write_clustered(rows, path, self.day_column)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
