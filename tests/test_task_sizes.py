@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.builders import reading, readings
-from tests.support.compare import physical_plan, rows
+from tests.support.compare import assert_rows, physical_plan, rows
+from voltrail.analytics.audits import audit_resends
 from voltrail.jobs import compaction
 from voltrail.storage import merging
 
@@ -76,3 +77,13 @@ def test_copies_that_would_overfill_a_task_collapse_first(spark, tmp_path, monke
     assert rows(compacted.read().select("reading_id", "source_rows")) == [(900, 900), (901, 1)]
     assert file_sizes(tmp_path) == [2]
     assert "partial_max" in writes[0].plan.rpartition("- Exchange")[2]
+
+
+def test_the_resend_audit_aggregates_the_measures_of_repeats_only(spark):
+    revised = [reading(0, temperature=value) for value in (30.0, 99.0, 32.0)]
+    copied = [reading(1, reading_id=9)] * 2
+    audit = audit_resends(readings(spark, *revised, *copied, reading(2)))
+    after_join, join, before_join = physical_plan(audit).partition("LeftSemi")
+    assert join and "min_by" in after_join and "min_by" not in before_join
+    found = audit.where("measure_name = 'temperature'").drop("event_day")
+    assert_rows(found, [("temperature", 1, 1, 2.0)])

@@ -22,6 +22,7 @@ from voltrail.functions.times import (
 )
 from voltrail.operators.decode import message_readings
 from voltrail.operators.folds import highest, lowest, total
+from voltrail.operators.joins import join_summary
 from voltrail.operators.ranks import exact_median, percentile_place, values_at_places
 from voltrail.operators.relational import stack, union_labelled
 from voltrail.schema import MAX_PLAUSIBLE_DELAY, MEASURES
@@ -79,7 +80,11 @@ def audit_resends(readings: DataFrame) -> DataFrame:
     """Per event day and measure: the readings that were sent again, and how many came back revised.
 
     This shows what is at stake between keeping a reading's first arrival and keeping its last.
+    Repeats are first found by a hash of unit and time, so that only their measures are aggregated.
+    A collision merely lets a row through to the exact comparison.
     """
+    placed = readings.where(is_placed()).withColumn("key", F.xxhash64("event_time", "device_id"))
+    repeated = placed.groupBy("key").count().where(F.col("count") > 1).select("key")
     first, last = F.col("first"), F.col("last")
     ends = {"first": F.min_by, "last": F.max_by}
     sendings = [
@@ -88,7 +93,7 @@ def audit_resends(readings: DataFrame) -> DataFrame:
         for end, pick in ends.items()
     ]
     resent = (
-        readings.where(is_placed())
+        join_summary(placed, repeated, "key", "left_semi")
         .groupBy("event_time", "device_id")
         .agg((F.min("reading_id") < F.max("reading_id")).alias("is_resent"), *sendings)
         .where("is_resent")
