@@ -12,6 +12,8 @@ from tests.support.builders import reading, readings
 from tests.support.compare import assert_rows, physical_plan, rows
 from voltrail.analytics.audits import audit_resends
 from voltrail.jobs import compaction
+from voltrail.plans.registry import all_queries
+from voltrail.session import scoped_settings, small_splits
 from voltrail.storage import merging
 
 MEGABYTE = 2**20
@@ -87,3 +89,18 @@ def test_the_resend_audit_aggregates_the_measures_of_repeats_only(spark):
     assert join and "min_by" in after_join and "min_by" not in before_join
     found = audit.where("measure_name = 'temperature'").drop("event_day")
     assert_rows(found, [("temperature", 1, 1, 2.0)])
+
+
+def assert_streamed_into_days(writes: list[Write], count: int) -> None:
+    daily = [write for write in writes if write.level.endswith("_day")]
+    assert [(write.sorts, write.split_bytes) for write in daily] == [(False, 16 * MEGABYTE)] * count
+
+
+def test_accepted_and_released_readings_are_stored_without_a_sort(spark, awkward_dir, writes):
+    all_queries()["quarantine_replay"](spark, awkward_dir)
+    assert_streamed_into_days(writes, 3)
+
+
+def test_a_session_keeps_splits_that_are_smaller_still(spark):
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), small_splits(spark):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(MEGABYTE)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltrail.functions.times import HOUR, micros, period_number
+from voltrail.session import small_splits
 from voltrail.storage.files import read_folders, write_clustered, write_parquet
 from voltrail.storage.folders import Location, OwnedFolders
 from voltrail.storage.journal import Journal
@@ -56,7 +57,8 @@ class BatchFolder:
         name = self._drafts.new_name()
         draft = self.location / name
         stamp = {"batch_id": F.lit(batch_id).cast("bigint")} if journal == _STREAM else {}
-        self._write(rows.withColumns(stamp), draft.path)
+        with small_splits(rows.sparkSession):
+            self._write(rows.withColumns(stamp), draft.path)
         files = [f"{level}/{file}" for level in draft.names() for file in (draft / level).names()]
         entry = {"number": last["number"] + 1, "batch_id": batch_id, "files": files, "draft": name}
         self._journal(journal).add(entry)

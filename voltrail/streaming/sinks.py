@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voltrail.session import parquet_settings
+from voltrail.session import parquet_settings, small_splits
 from voltrail.storage.batches import BatchFolder
 from voltrail.storage.folders import Location
 
@@ -114,4 +114,5 @@ def for_each_batch(
             if not Location(stream.sparkSession, output).is_empty():
                 raise ValueError(f"{output} was written under another checkpoint")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-    return start(stream, writer, checkpoint, interval)
+    with small_splits(stream.sparkSession):
+        return start(stream, writer, checkpoint, interval)
