@@ -14,7 +14,7 @@ from voltrail.analytics.audits import audit_resends
 from voltrail.jobs import compaction
 from voltrail.plans.registry import all_queries
 from voltrail.session import scoped_settings, small_splits
-from voltrail.storage import merging
+from voltrail.storage import files, merging
 
 MEGABYTE = 2**20
 
@@ -104,3 +104,16 @@ def test_accepted_and_released_readings_are_stored_without_a_sort(spark, awkward
 def test_a_session_keeps_splits_that_are_smaller_still(spark):
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), small_splits(spark):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(MEGABYTE)
+
+
+def test_readings_move_between_tiers_in_small_tasks(spark, awkward_dir, writes):
+    all_queries()["history_retention_tiering"](spark, awkward_dir)
+    assert_streamed_into_days(writes, 3)
+
+
+def test_a_large_file_can_be_split_among_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "SPLIT_BYTES", 2**16)
+    day = spark.range(50_000).selectExpr("xxhash64(id) AS value", "1 AS day")
+    files.write_clustered(day, str(tmp_path / "days"), "day")
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 3

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.session import small_splits
 from voltrail.storage.files import cached, day_names, read_folders, write_clustered, write_parquet
 from voltrail.storage.folders import Location, OwnedFolders
 from voltrail.storage.journal import Journal
@@ -128,12 +129,13 @@ class VersionedTable:
     def _write(self, rows: DataFrame, laid_out: bool) -> list[str]:
         write = self._writes.new_name()
         path = (self.data / write).path
-        if not self.day_column:
-            write_parquet(rows, path)
-        elif laid_out:
-            write_parquet(rows, path, partition_by=[self.day_column])
-        else:
-            write_clustered(rows, path, self.day_column)
+        with small_splits(rows.sparkSession):
+            if not self.day_column:
+                write_parquet(rows, path)
+            elif laid_out:
+                write_parquet(rows, path, partition_by=[self.day_column])
+            else:
+                write_clustered(rows, path, self.day_column)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
