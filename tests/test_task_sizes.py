@@ -117,3 +117,8 @@ def test_a_large_file_can_be_split_among_readers(spark, tmp_path, monkeypatch):
     files.write_clustered(day, str(tmp_path / "days"), "day")
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).num_row_groups > 3
+
+
+def test_a_stopped_move_and_a_later_load_run_in_small_tasks(spark, awkward_dir, writes):
+    all_queries()["tiered_history_sql"](spark, awkward_dir)
+    assert_streamed_into_days(writes, 4)
