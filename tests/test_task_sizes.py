@@ -122,3 +122,8 @@ def test_a_large_file_can_be_split_among_readers(spark, tmp_path, monkeypatch):
 def test_a_stopped_move_and_a_later_load_run_in_small_tasks(spark, awkward_dir, writes):
     all_queries()["tiered_history_sql"](spark, awkward_dir)
     assert_streamed_into_days(writes, 4)
+
+
+def test_validated_readings_are_stored_without_a_sort(spark, awkward_dir, writes):
+    all_queries()["validated_stream_ingest"](spark, awkward_dir)
+    assert_streamed_into_days(writes, 1)
