@@ -127,3 +127,9 @@ def test_a_stopped_move_and_a_later_load_run_in_small_tasks(spark, awkward_dir,
 def test_validated_readings_are_stored_without_a_sort(spark, awkward_dir, writes):
     all_queries()["validated_stream_ingest"](spark, awkward_dir)
     assert_streamed_into_days(writes, 1)
+
+
+def test_history_is_landed_unsorted_and_compacted_in_one_shuffle(spark, awkward_dir, writes):
+    all_queries()["topic_to_history_report"](spark, awkward_dir)
+    assert_streamed_into_days(writes[1::2], 2)
+    assert [write.shuffles for write in writes[2::2]] == [1, 1]
