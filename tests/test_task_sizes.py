@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.builders import reading, readings
+from tests.support.builders import at, payload, reading, readings, table
 from tests.support.compare import assert_rows, physical_plan, rows
 from voltrail.analytics.audits import audit_resends
-from voltrail.jobs import compaction
+from voltrail.jobs import backfill, compaction
 from voltrail.plans.registry import all_queries
 from voltrail.session import scoped_settings, small_splits
 from voltrail.storage import files, merging
@@ -133,3 +133,21 @@ def test_history_is_landed_unsorted_and_compacted_in_one_shuffle(spark, awkward_
     all_queries()["topic_to_history_report"](spark, awkward_dir)
     assert_streamed_into_days(writes[1::2], 2)
     assert [write.shuffles for write in writes[2::2]] == [1, 1]
+
+
+def exported(spark, *payloads: str):
+    dump = {"dump_id": 1, "exported_at": at(9), "dump_text": f"[{', '.join(payloads)}]"}
+    return table(spark, "history_dumps", [dump])
+
+
+def test_a_backfill_shuffles_the_compacted_history_once(spark, tmp_path, writes):
+    compacted = compaction.compacted_table(spark, str(tmp_path))
+    unplaced = [reading(0, device_id=None)] * 2
+    compaction.compact_history(readings(spark, reading(0), *unplaced), compacted)
+    dumps = exported(spark, payload(0, temperature=None), payload(1))
+    backfill.backfill_compacted(dumps, compacted)
+    assert_rows(
+        compacted.read().select("device_id", "temperature", "received_at", "source_rows"),
+        [("a", None, at(0), 1), ("a", 30.0, at(9), 0), *[(None, 30.0, at(0), 1)] * 2],
+    )
+    assert [write.shuffles for write in writes] == [1, 1]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.functions.measures import is_placed
+from voltrail.functions.measures import IDENTITY, is_placed, with_identity
 from voltrail.functions.times import utc_date
 from voltrail.operators.decode import decode_dumps
 from voltrail.operators.relational import best_per_key
 from voltrail.schema import READING_COLUMNS, READING_SCHEMA
+from voltrail.storage.merging import merge_into_files
 from voltrail.storage.versioned import VersionedTable
 
 _KEY = ["event_time", "device_id"]
@@ -42,7 +43,7 @@ def backfill_compacted(dumps: DataFrame, compacted: VersionedTable) -> None:
     A corrected reading keeps its id and arrival. An inserted one never arrived, so it gets the time
     of its export and a negative id, which any reading that arrives later outranks.
     """
-    compacted.upsert(compacted.current(), _latest_exports(dumps), _correct)
+    compacted.upsert(compacted.current(), _latest_exports(dumps), _correct, laid_out=True)
 
 
 def _latest_exports(dumps: DataFrame) -> DataFrame:
@@ -53,16 +54,15 @@ def _latest_exports(dumps: DataFrame) -> DataFrame:
 
 
 def _correct(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    new = winners.select(*_KEY, F.struct(*_VALUES).alias("new"), "exported_at")
-    merged = stored.where(is_placed()).join(new, _KEY, "full")
-    corrected = merged.withColumn("values", F.coalesce("new", F.struct(*_VALUES))).select(
-        F.coalesce("reading_id", F.xxhash64(*_KEY).bitwiseOR(-(2**63))).alias("reading_id"),
-        *_KEY,
-        "values.*",
-        F.coalesce("received_at", "exported_at").alias("received_at"),
-        F.zeroifnull("source_rows").alias("source_rows"),
+    return _paired(with_identity(stored), winners).select(
+        F.coalesce("old.reading_id", F.xxhash64(*_KEY).bitwiseOR(-(2**63))).alias("reading_id"),
+        "device_id",
+        "event_time",
+        *_newest_values(),
+        F.coalesce("old.received_at", "new.exported_at").alias("received_at"),
+        F.zeroifnull("old.source_rows").alias("source_rows"),
+        "event_day",
     )
-    return stored.where(~is_placed()).unionByName(_dated(corrected))
 
 
 def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -78,5 +78,22 @@ def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return _dated(merged.select("device_id", "event_time", "values.*", action))
 
 
+def _paired(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each reading's stored row as ``old`` and its export as ``new``, laid out as files."""
+    both = _packed(stored, "old").unionByName(_packed(winners, "new"), allowMissingColumns=True)
+    keys = [name for name in IDENTITY if name in both.columns]
+    return merge_into_files(both, "event_day", keys, {"old": F.max, "new": F.max})
+
+
+def _packed(readings: DataFrame, name: str) -> DataFrame:
+    content = readings.drop("event_day", *IDENTITY).columns
+    return readings.withColumn(name, F.struct(*content)).drop(*content)
+
+
+def _newest_values() -> list[Column]:
+    old, new = F.col("old"), F.col("new")
+    return [F.when(F.isnull(new), old[name]).otherwise(new[name]).alias(name) for name in _VALUES]
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_day", utc_date("event_time"))

@@ -111,14 +111,17 @@ class VersionedTable:
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
+        *,
+        laid_out: bool = False,
     ) -> None:
         """Replaces the days that ``changes`` touch by ``merge(their stored rows, changes)``."""
         if not self.day_column or not base.folders:
-            self.commit(base, merge(self.read(base.folders), changes), base.folders, notes)
+            merged = merge(self.read(base.folders), changes)
+            self.commit(base, merged, base.folders, notes, laid_out=laid_out)
             return
         with cached(changes):
             touched = base.folders_of(day_names(changes, F.col(self.day_column)))
-            self.commit(base, merge(self.read(touched), changes), touched, notes)
+            self.commit(base, merge(self.read(touched), changes), touched, notes, laid_out=laid_out)
 
     def unused_folders(self) -> list[str]:
         """The paths that the current version does not need, for a lifecycle policy to expire."""
