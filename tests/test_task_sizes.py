@@ -151,3 +151,9 @@ def test_a_backfill_shuffles_the_compacted_history_once(spark, tmp_path, writes)
         [("a", None, at(0), 1), ("a", 30.0, at(9), 0), *[(None, 30.0, at(0), 1)] * 2],
     )
     assert [write.shuffles for write in writes] == [1, 1]
+
+
+def test_neither_deliveries_nor_landed_batches_are_sorted(spark, awkward_dir, writes):
+    all_queries()["object_store_landing"](spark, awkward_dir)
+    sorts = {(write.level, write.sorts) for write in writes}
+    assert sorts == {("delivery", False), ("event_day", False)}
