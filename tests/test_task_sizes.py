@@ -157,3 +157,8 @@ def test_neither_deliveries_nor_landed_batches_are_sorted(spark, awkward_dir, wr
     all_queries()["object_store_landing"](spark, awkward_dir)
     sorts = {(write.level, write.sorts) for write in writes}
     assert sorts == {("delivery", False), ("event_day", False)}
+
+
+def test_archive_and_serving_table_are_filled_without_a_sort(spark, awkward_dir, writes):
+    all_queries()["serving_and_archive_stream"](spark, awkward_dir)
+    assert_streamed_into_days(writes, 2)
