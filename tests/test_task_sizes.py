@@ -162,3 +162,9 @@ def test_neither_deliveries_nor_landed_batches_are_sorted(spark, awkward_dir, wr
 def test_archive_and_serving_table_are_filled_without_a_sort(spark, awkward_dir, writes):
     all_queries()["serving_and_archive_stream"](spark, awkward_dir)
     assert_streamed_into_days(writes, 2)
+
+
+def test_passed_readings_are_sorted_in_small_tasks(spark, awkward_dir, writes):
+    all_queries()["stream_deduplicate"](spark, awkward_dir)
+    sizes = [(write.split_bytes, write.partition_bytes) for write in writes if write.sorts]
+    assert sizes == [(16 * MEGABYTE, 32 * MEGABYTE)] * 2
