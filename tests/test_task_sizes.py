@@ -168,3 +168,14 @@ def test_passed_readings_are_sorted_in_small_tasks(spark, awkward_dir, writes):
     all_queries()["stream_deduplicate"](spark, awkward_dir)
     sizes = [(write.split_bytes, write.partition_bytes) for write in writes if write.sorts]
     assert sizes == [(16 * MEGABYTE, 32 * MEGABYTE)] * 2
+
+
+def test_a_merge_divides_a_large_day_in_its_only_shuffle(spark, tmp_path, monkeypatch, writes):
+    monkeypatch.setattr(merging, "FILE_ROWS", 200)
+    merged = backfill.merged_table(spark, str(tmp_path))
+    backfill.start_from_history(readings(spark, *map(reading, range(500))), merged)
+    backfill.merge_dumps(exported(spark, payload(0), payload(500)), merged)
+    actions = merged.read().groupBy("merge_action").count()
+    assert rows(actions) == [("inserted", 1), ("kept", 499), ("replaced", 1)]
+    assert len(merged.read().inputFiles()) == 3
+    assert [write.shuffles for write in writes] == [1, 1]

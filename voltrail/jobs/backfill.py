@@ -24,8 +24,14 @@ def merged_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def start_from_history(readings: DataFrame, table: VersionedTable) -> None:
     """Fills the table with the last revision of every reading that has a unit and a time."""
-    newest = best_per_key(readings.where(is_placed()), _KEY, [F.desc("reading_id")])
-    table.overwrite(_dated(newest.select(*READING_COLUMNS, F.lit("kept").alias("merge_action"))))
+    version = F.struct("reading_id", *_VALUES).alias("version")
+    versions = _dated(readings.where(is_placed()).select(*_KEY, version))
+    newest = (
+        merge_into_files(versions, "event_day", _KEY, {"version": F.max})
+        .select("*", "version.*")
+        .select(*READING_COLUMNS, F.lit("kept").alias("merge_action"), "event_day")
+    )
+    table.overwrite(newest, laid_out=True)
 
 
 def merge_dumps(dumps: DataFrame, table: VersionedTable) -> None:
@@ -34,7 +40,7 @@ def merge_dumps(dumps: DataFrame, table: VersionedTable) -> None:
     The latest export of a reading wins and replaces the whole row. A merge takes effect whole or
     not at all, and repeating it changes no reading.
     """
-    table.upsert(table.current(), _latest_exports(dumps), _apply)
+    table.upsert(table.current(), _latest_exports(dumps), _apply, laid_out=True)
 
 
 def backfill_compacted(dumps: DataFrame, compacted: VersionedTable) -> None:
@@ -66,16 +72,14 @@ def _correct(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    old = stored.select(*_KEY, F.struct(*_VALUES).alias("old"), "merge_action")
-    new = winners.select(*_KEY, F.struct(*_VALUES).alias("new"))
     action = (
-        F.when(F.isnull("new"), F.col("merge_action"))
+        F.when(F.isnull("new"), F.col("old.merge_action"))
         .when(F.isnull("old"), "inserted")
         .otherwise("replaced")
         .alias("merge_action")
     )
-    merged = old.join(new, _KEY, "full").withColumn("values", F.coalesce("new", "old"))
-    return _dated(merged.select("device_id", "event_time", "values.*", action))
+    merged = _paired(stored, winners)
+    return merged.select("device_id", "event_time", *_newest_values(), action, "event_day")
 
 
 def _paired(stored: DataFrame, winners: DataFrame) -> DataFrame:

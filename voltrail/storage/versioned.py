@@ -101,9 +101,9 @@ class VersionedTable:
     def append(self, rows: DataFrame) -> None:
         self.commit(self.current(), rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
         base = self.current()
-        self.commit(base, rows, replacing=base.folders)
+        self.commit(base, rows, replacing=base.folders, laid_out=laid_out)
 
     def upsert(
         self,
