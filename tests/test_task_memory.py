@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from tests.support.builders import at, reading, readings
+import pytest
+
+from tests.support.builders import at, messages, payload, reading, readings
 from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import tiering
+from voltrail.plans.ingest import queries as ingest
 
 
 def assert_streamed(tasks: list[Task], shuffled_rows: int) -> None:
@@ -28,3 +31,19 @@ def test_days_that_share_a_shuffle_partition_still_get_one_file_each(spark, tmp_
     tiering.store_readings(readings(spark, *days, *days).repartition(4), tier)
     stored = tier.read()
     assert (len(stored.inputFiles()), stored.count()) == (60, 120)
+
+
+@pytest.fixture
+def backlog_dir(spark, tmp_path) -> str:
+    """Fifty good messages and a bad one, in enough files to be streamed without dealing out."""
+    backlog = messages(spark, *map(payload, range(50)), None)
+    files = backlog.repartition(spark.sparkContext.defaultParallelism)
+    files.write.parquet(str(tmp_path / "telemetry_messages.parquet"))
+    return str(tmp_path)
+
+
+def test_validated_readings_are_stored_without_being_held(spark, backlog_dir, tmp_path):
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        verdicts = ingest.validated_stream_ingest(spark, backlog_dir)
+    assert dict(verdicts.groupBy("verdict").count().collect()) == {"accepted": 50, "undecodable": 1}
+    assert_streamed(tasks, 50)
