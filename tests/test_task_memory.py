@@ -47,3 +47,10 @@ def test_validated_readings_are_stored_without_being_held(spark, backlog_dir, tm
         verdicts = ingest.validated_stream_ingest(spark, backlog_dir)
     assert dict(verdicts.groupBy("verdict").count().collect()) == {"accepted": 50, "undecodable": 1}
     assert_streamed(tasks, 50)
+
+
+def test_archive_and_serving_table_are_filled_without_holding_rows(spark, backlog_dir, tmp_path):
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        stores = ingest.serving_and_archive_stream(spark, backlog_dir)
+    assert dict(stores["store", "reading_count"].collect()) == {"serving": 50, "archive": 50}
+    assert_streamed(tasks, 2 * 50)
