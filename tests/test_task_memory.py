@@ -8,6 +8,9 @@ from tests.support.builders import at, messages, payload, reading, readings
 from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import tiering
 from voltrail.plans.ingest import queries as ingest
+from voltrail.sources.topics import FolderTopic
+from voltrail.streaming.history import land_history
+from voltrail.streaming.replay import drain
 
 
 def assert_streamed(tasks: list[Task], shuffled_rows: int) -> None:
@@ -54,3 +57,13 @@ def test_archive_and_serving_table_are_filled_without_holding_rows(spark, backlo
         stores = ingest.serving_and_archive_stream(spark, backlog_dir)
     assert dict(stores["store", "reading_count"].collect()) == {"serving": 50, "archive": 50}
     assert_streamed(tasks, 2 * 50)
+
+
+def test_landed_history_is_held_only_to_be_numbered(spark, tmp_path):
+    topic, landed = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "landed")
+    topic.publish(messages(spark, *map(payload, range(50))))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        drain(land_history, topic, landed, checkpoint=str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(landed).select("reading_id").distinct().count() == 50
+    (numbering,) = (task for task in tasks if task.peak_bytes)
+    assert (numbering.shuffled_rows, numbering.peak_bytes) == (50, numbering.operator_bytes)
