@@ -13,11 +13,15 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Task:
-    """``operator_bytes`` is the part of ``peak_bytes`` that sorts and aggregations account for."""
+    """``operator_bytes`` is the part of ``peak_bytes`` that sorts and aggregations account for.
+
+    Only ``heap_bytes`` includes a sort that the file writer makes of its own accord.
+    """
 
     shuffled_rows: int
     peak_bytes: int
     operator_bytes: int
+    heap_bytes: int
 
 
 @contextmanager
@@ -51,4 +55,5 @@ def _task(event: dict) -> Task:
         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Peak Execution Memory"],
         sum(int(figure["Update"]) for figure in figures if figure["Name"] == "peak memory"),
+        metrics["Peak On Heap Execution Memory"],
     )

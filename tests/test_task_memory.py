@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import at, messages, payload, reading, readings
 from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import tiering
 from voltrail.plans.ingest import queries as ingest
 from voltrail.sources.topics import FolderTopic
+from voltrail.storage.batches import DailyBatchFolder
 from voltrail.streaming.history import land_history
 from voltrail.streaming.replay import drain
 
@@ -36,6 +38,24 @@ def test_days_that_share_a_shuffle_partition_still_get_one_file_each(spark, tmp_
     assert (len(stored.inputFiles()), stored.count()) == (60, 120)
 
 
+def test_stray_days_do_not_make_one_task_sort_all_of_a_large_day(spark, tmp_path):
+    # Made up for the test: 200 MB of noise on one day, and a few empty rows on sixty others.
+    is_stray = F.col("id") % 100 == 0
+    day_no = F.when(is_stray, F.col("id") / 100 % 60).otherwise(100).cast("int")
+    batch = spark.range(200_000, numPartitions=20).select(
+        "id",
+        F.date_from_unix_date(day_no).alias("event_day"),
+        F.when(~is_stray, F.randstr(1000, 1)).alias("status"),
+    )
+    folder = DailyBatchFolder(spark, str(tmp_path / "archive"))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        folder.append(batch, 0)
+    stored = folder.read("id bigint, event_day date")
+    counts = stored.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("event_day"))
+    assert tuple(counts.first()) == (200_000, 200_000, 61)
+    assert max(task.heap_bytes for task in tasks) < 150 * 2**20
+
+
 @pytest.fixture
 def backlog_dir(spark, tmp_path) -> str:
     """Fifty good messages and a bad one, in enough files to be streamed without dealing out."""
