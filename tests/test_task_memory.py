@@ -10,7 +10,7 @@ from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import tiering
 from voltrail.plans.ingest import queries as ingest
 from voltrail.sources.topics import FolderTopic
-from voltrail.storage.batches import DailyBatchFolder
+from voltrail.storage.batches import BatchFolder, DailyBatchFolder
 from voltrail.streaming.history import land_history
 from voltrail.streaming.replay import drain
 
@@ -87,3 +87,25 @@ def test_landed_history_is_held_only_to_be_numbered(spark, tmp_path):
     assert spark.read.parquet(landed).select("reading_id").distinct().count() == 50
     (numbering,) = (task for task in tasks if task.peak_bytes)
     assert (numbering.shuffled_rows, numbering.peak_bytes) == (50, numbering.operator_bytes)
+
+
+@pytest.fixture
+def cache_sizes(spark, monkeypatch) -> list[tuple[int, int]]:
+    """The bytes that are newly cached in memory and on disk, after each append of a batch."""
+    caches = spark.sparkContext._jsc.sc().getRDDStorageInfo
+    earlier, sizes, append = {cache.id() for cache in caches()}, [], BatchFolder.append
+
+    def record(folder, rows, batch_id):
+        is_new = append(folder, rows, batch_id)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        new = (cache for cache in caches() if cache.id() not in earlier)
+        sizes.extend((cache.memSize(), cache.diskSize()) for cache in new)
+        return is_new
+
+    monkeypatch.setattr(BatchFolder, "append", record)
+    return sizes
+
+
+def test_a_judged_batch_waits_on_disk_for_both_writes(spark, backlog_dir, cache_sizes):
+    assert ingest.validated_stream_ingest(spark, backlog_dir).count() == 51
+    assert [(in_memory, on_disk > 0) for in_memory, on_disk in cache_sizes] == [(0, True)] * 2

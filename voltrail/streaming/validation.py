@@ -74,7 +74,7 @@ def ingest_validated(
     bad = BatchFolder(messages.sparkSession, quarantine)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, on_disk=True):
             good.append(_typed(batch.where(is_good)), batch_id)
             bad.append(batch.where(~is_good).select(*messages.columns, "verdict"), batch_id)
 
