@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, messages, payload, reading, readings
+from tests.support.compare import physical_plan
 from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import tiering
 from voltrail.plans.ingest import queries as ingest
+from voltrail.plans.lake import queries as lake
+from voltrail.session import SPLIT_BYTES
 from voltrail.sources.topics import FolderTopic
 from voltrail.storage.batches import BatchFolder, DailyBatchFolder
 from voltrail.streaming.history import land_history
@@ -109,3 +112,24 @@ def cache_sizes(spark, monkeypatch) -> list[tuple[int, int]]:
 def test_a_judged_batch_waits_on_disk_for_both_writes(spark, backlog_dir, cache_sizes):
     assert ingest.validated_stream_ingest(spark, backlog_dir).count() == 51
     assert [(in_memory, on_disk > 0) for in_memory, on_disk in cache_sizes] == [(0, True)] * 2
+
+
+def test_a_decoded_backlog_waits_on_disk_to_be_numbered(spark, tmp_path, cache_sizes):
+    topic, landed = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "landed")
+    topic.publish(messages(spark, *map(payload, range(50))))
+    drain(land_history, topic, landed, checkpoint=str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(landed).select("reading_id").distinct().count() == 50
+    assert [(in_memory, on_disk > 0) for in_memory, on_disk in cache_sizes] == [(0, True)]
+
+
+def test_the_daily_report_reads_the_history_in_small_splits(spark, awkward_dir, monkeypatch):
+    splits, store = [], lake.materialize
+
+    def record(rows, purpose):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(lake, "materialize", record)
+    report = lake.topic_to_history_report(spark, awkward_dir)
+    assert splits == [str(SPLIT_BYTES)]
+    assert "Aggregate" not in physical_plan(report) and report.count() > 0

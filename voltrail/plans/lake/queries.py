@@ -14,6 +14,7 @@ from voltrail.jobs.sql_service import DEFAULT_DATABASE, SqlService
 from voltrail.operators.decode import message_readings
 from voltrail.operators.relational import split_at, union_labelled
 from voltrail.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, READING_SCHEMA, SOURCE
+from voltrail.session import small_splits
 from voltrail.sources.catalog import register_table
 from voltrail.sources.history import DAY_PARTITIONS
 from voltrail.sources.tables import load_readings, load_spread, table_path
@@ -99,7 +100,9 @@ def topic_to_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     while replay.has_more():
         replay.step(land_history, replay.topic, replay.output)
         compaction.compact_landed(DailyBatchFolder(spark, replay.output), compacted)
-    return daily_overheating(compacted.read())
+    # Compacted rows have no repeats to collapse, so a task that reads them holds its whole split.
+    with small_splits(spark):
+        return materialize(daily_overheating(compacted.read()), "daily_overheating")
 
 
 def maintained_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
