@@ -1,4 +1,4 @@
-"""What Spark's tasks held in memory, according to its event log."""
+"""What Spark's tasks read and held in memory, according to its event log."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ class Task:
     peak_bytes: int
     operator_bytes: int
     heap_bytes: int
+    read_rows: int
 
 
 @contextmanager
@@ -56,4 +57,5 @@ def _task(event: dict) -> Task:
         metrics["Peak Execution Memory"],
         sum(int(figure["Update"]) for figure in figures if figure["Name"] == "peak memory"),
         metrics["Peak On Heap Execution Memory"],
+        metrics["Input Metrics"]["Records Read"],
     )

@@ -60,7 +60,8 @@ def _latest_exports(dumps: DataFrame) -> DataFrame:
 
 
 def _correct(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return _paired(with_identity(stored), winners).select(
+    placed = winners.withColumn("unplaced_id", F.lit(None).cast("bigint"))
+    return _paired(with_identity(stored), placed).select(
         F.coalesce("old.reading_id", F.xxhash64(*_KEY).bitwiseOR(-(2**63))).alias("reading_id"),
         "device_id",
         "event_time",
@@ -84,9 +85,9 @@ def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def _paired(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Each reading's stored row as ``old`` and its export as ``new``, laid out as files."""
-    both = _packed(stored, "old").unionByName(_packed(winners, "new"), allowMissingColumns=True)
-    keys = [name for name in IDENTITY if name in both.columns]
-    return merge_into_files(both, "event_day", keys, {"old": F.max, "new": F.max})
+    old, new = _packed(stored, "old"), _packed(winners, "new")
+    keys = [name for name in IDENTITY if name in new.columns]
+    return merge_into_files(new, "event_day", keys, {"old": F.max, "new": F.max}, stored=old)
 
 
 def _packed(readings: DataFrame, name: str) -> DataFrame:

@@ -13,8 +13,7 @@ from voltrail.functions.times import utc_date
 from voltrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from voltrail.sources.history import checked_history
 from voltrail.storage.batches import DailyBatchFolder
-from voltrail.storage.files import day_names
-from voltrail.storage.merging import merge_into_files
+from voltrail.storage.merging import day_sizes, merge_into_files
 from voltrail.storage.versioned import Version, VersionedTable
 
 _VALUES = [name for name in HISTORY_COLUMNS if name not in ("reading_id", *IDENTITY)]
@@ -51,20 +50,24 @@ def _merge(
     readings: DataFrame,
     notes: Mapping[str, Any] | None = None,
 ) -> None:
-    event_day = utc_date("event_time")
-    touched = base.folders_of(day_names(readings, event_day)) if base.folders else []
-    rows = readings.unionByName(table.read(touched), allowMissingColumns=True)
+    new = _versions(readings.withColumn("source_rows", F.lit(None).cast("bigint")))
+    sizes = day_sizes(new, "event_day", IDENTITY)
+    touched = base.folders_of(sizes)
+    stored, merges = _versions(table.read(touched)), {"version": F.max, "source_rows": F.sum}
+    survivors = (
+        merge_into_files(new, "event_day", IDENTITY, merges, stored=stored, sizes=sizes)
+        .select("*", "version.*")
+        .select(*HISTORY_COLUMNS, "source_rows", "event_day")
+    )
+    table.commit(base, survivors, touched, notes, laid_out=True)
+
+
+def _versions(rows: DataFrame) -> DataFrame:
     # A stored row may have been corrected by a backfill, so it wins against a replay of itself.
     ranked = F.struct("reading_id", F.isnotnull("source_rows").alias("is_stored"), *_VALUES)
-    versions = with_identity(rows).select(
-        event_day.alias("event_day"),
+    return with_identity(rows).select(
+        utc_date("event_time").alias("event_day"),
         *IDENTITY,
         ranked.alias("version"),
         F.coalesce("source_rows", F.lit(1)).alias("source_rows"),
     )
-    survivors = (
-        merge_into_files(versions, "event_day", IDENTITY, {"version": F.max, "source_rows": F.sum})
-        .select("*", "version.*")
-        .select(*HISTORY_COLUMNS, "source_rows", "event_day")
-    )
-    table.commit(base, survivors, touched, notes, laid_out=True)
