@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import at, payload, reading, readings, table
 from tests.support.compare import assert_rows, rows
-from tests.support.tasks import recorded_tasks
+from tests.support.tasks import Task, recorded_tasks
 from voltrail.jobs import backfill, compaction
+from voltrail.schema import HISTORY_SCHEMA
+from voltrail.session import scoped_settings
+from voltrail.sources.topics import FolderTopic
 from voltrail.storage import merging
-from voltrail.storage.files import materialize
+from voltrail.storage.batches import HourlyBatchFolder
+from voltrail.storage.files import materialize, write_parquet
+from voltrail.storage.folders import Location
 from voltrail.storage.versioned import VersionedTable
+from voltrail.streaming.deduplicate import pass_first_arrivals
+from voltrail.streaming.replay import Replay, drain
 
 STORED = 500
+RESTART = at(2000)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -71,3 +80,74 @@ def test_compaction_takes_empty_repeated_unplaced_and_misdated_deliveries(spark,
     compaction.compact_history(odd.limit(0), history)
     assert history.current().folders == folders
     assert_rows(history.read()["reading_id", "source_rows"], [(1, 3), (2, 3), (3, 3), (4, 3)])
+
+
+def deduplicated(
+    spark, logs, first: list[dict], second: list[dict]
+) -> tuple[DataFrame, list[list[Task]]]:
+    """What passes of two batches with a restart between them, and the tasks of each batch."""
+    history = readings(spark, *first, *({**row, "received_at": RESTART} for row in second))
+    replay, batches = Replay(history, "received_at", [RESTART]), []
+    for name in ("first", "second"):
+        with recorded_tasks(spark, logs / name) as tasks:
+            replay.step(pass_first_arrivals, replay.topic.stream(), replay.output)
+        batches.append(tasks)
+    return HourlyBatchFolder(spark, replay.output).read(HISTORY_SCHEMA), batches
+
+
+def fleet(units: range) -> list[dict]:
+    return [reading(0, device_id=f"unit {number}") for number in units]
+
+
+def test_a_large_batch_is_shuffled_once_to_drop_repeats_and_once_to_be_filed(spark, tmp_path):
+    with scoped_settings(spark, NO_BROADCAST):
+        passed, (first, second) = deduplicated(spark, tmp_path, fleet(range(50)), fleet(range(900)))
+    assert_rows(passed.select("reading_id"), [(n,) for n in (*range(1, 51), *range(101, 951))])
+    assert sum(task.read_rows for task in first) == 50
+    assert sum(task.shuffled_rows for task in first) == 2 * 50
+    assert sum(task.shuffled_rows for task in second) < 2.5 * 900
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, tmp_path):
+    stored, late = fleet(range(STORED)), fleet(range(STORED - 1, STORED + 1))
+    passed, (_, second) = deduplicated(spark, tmp_path, stored, late)
+    assert passed.count() == STORED + 1
+    assert sum(task.shuffled_rows for task in second) < 20
+
+
+@pytest.mark.parametrize("stored", [1, 20_000])
+def test_copies_of_one_reading_collapse_before_any_shuffle(spark, tmp_path, stored):
+    with scoped_settings(spark, NO_BROADCAST):
+        copies = fleet(range(1)) * 2000
+        passed, (_, second) = deduplicated(spark, tmp_path, fleet(range(stored)), copies)
+    assert passed.count() == stored
+    assert sum(task.shuffled_rows for task in second) < stored + 1000
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_readings_without_a_unit_or_time_pass_once_per_id_across_batches(spark, tmp_path, copies):
+    nameless = reading(0, device_id=None, reading_id=2)
+    first = [reading(0, reading_id=9, temperature=None), nameless, nameless]
+    second = [
+        reading(0, reading_id=1),
+        nameless,
+        reading(0, device_id=None, reading_id=3),
+        reading(0, device_id="", reading_id=4),
+        reading(None, reading_id=5),
+        reading(None, device_id=None, reading_id=6),
+    ]
+    passed, _ = deduplicated(spark, tmp_path, first, second * copies)
+    expected = [(9, None), *((number, 30.0) for number in range(2, 7))]
+    assert_rows(passed.select("reading_id", "temperature"), expected)
+
+
+@pytest.mark.parametrize("sizes", [(0, 1), (1, 0)])
+def test_an_empty_batch_passes_nothing(spark, tmp_path, sizes):
+    topic, output = FolderTopic(spark, f"{tmp_path}/topic", HISTORY_SCHEMA), f"{tmp_path}/passed"
+    for size in sizes:
+        segment = Location(spark, str(tmp_path / "segment"))
+        write_parquet(readings(spark, reading(0)).limit(size), segment.path)
+        topic.add_segment(segment)
+        drain(pass_first_arrivals, topic.stream(), output, checkpoint=str(tmp_path / "checkpoint"))
+    passed = HourlyBatchFolder(spark, output)
+    assert (passed.last_batch(), rows(passed.read("reading_id bigint"))) == (1, [(1,)])

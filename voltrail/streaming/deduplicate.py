stream_deduplicate: drop old and new repeats in one shuffle

Symptom: A batch was ranked and held in memory, then scanned up to three times and shuffled again for two joins with the stored keys; even the first batch was held for a look-up in an empty folder.
Evidence: On 2.9 million readings the plans had 5 cache scans, 12 exchanges and 2 sort-merge joins, and the second batch shuffled 122 MB for the joins to find 46 known readings.
Fix: Rank the stored keys together with the batch, ahead of every arrival; a semi-join narrows them first only where they outweigh the batch, a later batch waits on disk, and the first is not cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 681 s, shuffle 4.90 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 3.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 453 -> 369 MB; at 6 GB of input CPU 3694 -> 3038 s, shuffle 29.72 -> 22.16 GB, spill 16.33 -> 7.34 GB, read 35.69 -> 19.00 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 1309 -> 906 MB; with hot keys, at 1 GB of input CPU 754 -> 727 s, shuffle 4.86 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 3.14 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 453 -> 369 MB.

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltrail.functions.measures import reading_identity
+from voltrail.functions.measures import IDENTITY, reading_identity, with_identity
 from voltrail.operators.relational import best_per_key
 from voltrail.schema import HISTORY_COLUMNS
+from voltrail.session import scoped_settings
 from voltrail.sources.topics import require_arrival_order
 from voltrail.storage.batches import HourlyBatchFolder
 from voltrail.storage.files import cached
 from voltrail.streaming import sinks
 
 _PASSED_KEYS = "reading_id bigint, device_id string, event_time timestamp"
+_ARRIVAL = ("received_at", "reading_id")
+_LEAST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 
 
 def pass_first_arrivals(
@@ -28,17 +31,49 @@ def pass_first_arrivals(
     filed by its arrival, which its replays share.
     """
     require_arrival_order(readings)
-    passed = HourlyBatchFolder(readings.sparkSession, output)
-    identity = F.struct(*reading_identity()).alias("identity")
+    spark = readings.sparkSession
+    passed = HourlyBatchFolder(spark, output)
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(best_per_key(batch, reading_identity(), ["received_at", "reading_id"])) as rows:
-            stored = passed.read_around(_PASSED_KEYS, rows).select(identity)
-            # This way round, a small batch is broadcast and the stored keys are not shuffled.
-            known = stored.join(rows.select(identity), "identity", "left_semi")
-            new = rows.select("*", identity).join(known, "identity", "left_anti")
-            passed.append(new.drop("identity"), batch_id)
-
-    data_time = F.coalesce("event_time", "received_at").alias("data_time")
-    stream = readings.select(*HISTORY_COLUMNS, data_time)
-    return sinks.for_each_batch(stream, pass_new, [output], checkpoint, interval)
+        if passed.last_batch() < 0:
+            passed.append(_timed(best_per_key(batch, reading_identity(), _ARRIVAL)), batch_id)
+            return
+        # Tasks sort the keys that they read, so they need the small splits of the stream's session.
+        memory = HourlyBatchFolder(batch.sparkSession, output)
+        with cached(batch, on_disk=True):
+            stored = memory.read_around(_PASSED_KEYS, _timed(batch))
+            passed.append(_timed(_unseen(batch, stored)), batch_id)
+
+    # Otherwise the ranking's partitions would be merged into tasks as large as the writer's.
+    partitions = {_LEAST_PARTITIONS: spark.conf.get("spark.sql.shuffle.partitions")}
+    stream = readings.select(*HISTORY_COLUMNS)
+    with scoped_settings(spark, partitions):
+        return sinks.for_each_batch(stream, pass_new, [output], checkpoint, interval)
+
+
+def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first arrival of each reading in the batch that is not among the stored ones.
+
+    A stored key ranks before every arrival, so one shuffle drops the repeats of both kinds.
+    """
+    arrivals = with_identity(batch)
+    arrived, known = arrivals.select(*IDENTITY), with_identity(stored).select(*IDENTITY)
+    if _estimated_bytes(arrived) < _estimated_bytes(known):
+        # Most stored keys cannot match. A small batch is broadcast, so that they are not shuffled.
+        key = F.struct(*IDENTITY).alias("key")
+        matches = known.select(key).join(arrived.select(key).distinct(), "key", "left_semi")
+        known = matches.select("key.*")
+    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    first = best_per_key(rows, IDENTITY, ["is_new", *_ARRIVAL])
+    return first.where("is_new").select(*HISTORY_COLUMNS)
+
+
+def _timed(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("data_time", F.coalesce("event_time", "received_at"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, from the lengths of files and caches. Reads no rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
