@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, payload, reading, readings, table
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import assert_rows, physical_plan, rows
 from tests.support.tasks import Task, recorded_tasks
+from voltrail.analytics.thermal import daily_overheating
 from voltrail.jobs import backfill, compaction
 from voltrail.schema import HISTORY_SCHEMA
 from voltrail.session import scoped_settings
@@ -151,3 +153,29 @@ def test_an_empty_batch_passes_nothing(spark, tmp_path, sizes):
         drain(pass_first_arrivals, topic.stream(), output, checkpoint=str(tmp_path / "checkpoint"))
     passed = HourlyBatchFolder(spark, output)
     assert (passed.last_batch(), rows(passed.read("reading_id bigint"))) == (1, [(1,)])
+
+
+def test_the_daily_report_shuffles_the_compacted_history_once(spark, tmp_path, compacted):
+    report = daily_overheating(compacted.read(), limit=20)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        assert_rows(report, [("a", date(2025, 1, 1), STORED, STORED, at(STORED - 1), 30.0, 1)])
+    assert STORED <= sum(task.shuffled_rows for task in tasks) < 2 * STORED
+    assert "reading_id" not in physical_plan(report)
+
+
+def test_the_daily_report_follows_revisions_and_skips_what_is_missing(spark, tmp_path):
+    history = compaction.compacted_table(spark, str(tmp_path))
+    assert rows(daily_overheating(history.read())) == []
+    degrees = [40.0, None, math.nan, math.inf, 40.0, 40.0, 40.0]
+    first = [reading(minute, temperature=value) for minute, value in enumerate(degrees, -1)]
+    unplaced = [reading(0, device_id=None, temperature=50.0), reading(None, temperature=50.0)]
+    compaction.compact_history(readings(spark, *first, *unplaced), history)
+    revision = reading(4, reading_id=99, temperature=10.0)
+    compaction.compact_history(readings(spark, revision, revision), history)
+    assert_rows(
+        daily_overheating(history.read()),
+        [
+            ("a", date(2024, 12, 31), 1, 1, at(-1), 40.0, 1),
+            ("a", date(2025, 1, 1), 8, 6, at(5), 30.0, 1),
+        ],
+    )

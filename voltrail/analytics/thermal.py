@@ -31,10 +31,18 @@ def hot_device_counts(messages: DataFrame, limit: float = HOT_CELSIUS) -> DataFr
 
 
 def overheat_episodes(
-    readings: DataFrame, limit: float = HOT_CELSIUS, max_gap: timedelta = MAX_GAP
+    readings: DataFrame,
+    limit: float = HOT_CELSIUS,
+    max_gap: timedelta = MAX_GAP,
+    *,
+    compacted: bool = False,
 ) -> DataFrame:
-    """Unbroken stretches above the limit with their peaks, to tell sustained heat from blips."""
-    series = measure_series(readings, "temperature").withColumn("hot", is_hot(limit))
+    """Unbroken stretches above the limit with their peaks, to tell sustained heat from blips.
+
+    Readings from a ``compacted`` table are not searched for replays and resends again.
+    """
+    temperatures = measure_series(readings, "temperature", compacted=compacted)
+    series = temperatures.withColumn("hot", is_hot(limit))
     earliest_peak = lowest(F.struct(F.negative("temperature").alias("negated"), "event_time"))
     folds = {"peak": earliest_peak, "sum": total("temperature")}
     return find_runs(series, "hot", max_gap=max_gap, folds=folds, only=F.col("hot")).select(
@@ -51,7 +59,7 @@ def overheat_episodes(
 def daily_overheating(compacted: DataFrame, limit: float = HOT_CELSIUS) -> DataFrame:
     """Per unit and day of a compacted history: what arrived, what is left, and its episodes."""
     episodes = (
-        overheat_episodes(compacted, limit)
+        overheat_episodes(compacted, limit, compacted=True)
         .groupBy("device_id", utc_date("start_time").alias("event_day"))
         .agg(F.count("*").alias("episode_count"))
     )

@@ -29,20 +29,29 @@ SLICE = HOUR
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+_INSTANT = ("event_time", "device_id")
 
-def device_series(readings: DataFrame, **values: Column | str) -> DataFrame:
+
+def device_series(
+    readings: DataFrame, *, compacted: bool = False, **values: Column | str
+) -> DataFrame:
     """One row per unit and event time, with the ``values`` of its greatest ``reading_id``.
 
     This removes replays and lets a resent reading revise the original. It is an aggregation, so
     copies collapse before the shuffle. Numbers and flags keep it hash-based; prefer them to text.
+    Readings from a ``compacted`` table are such rows already, and need no shuffle.
     """
+    placed = readings.where(is_placed())
+    if compacted:
+        return placed.select(*_INSTANT, *values.values()).toDF(*_INSTANT, *values)
     newest = [F.max_by(value, "reading_id").alias(name) for name, value in values.items()]
-    return readings.where(is_placed()).groupBy("event_time", "device_id").agg(*newest)
+    return placed.groupBy(*_INSTANT).agg(*newest)
 
 
-def measure_series(readings: DataFrame, measure: str) -> DataFrame:
+def measure_series(readings: DataFrame, measure: str, *, compacted: bool = False) -> DataFrame:
     """The part of each unit's series in which one measure is finite."""
-    return device_series(readings, **{measure: measure}).where(is_finite(measure))
+    series = device_series(readings, compacted=compacted, **{measure: measure})
+    return series.where(is_finite(measure))
 
 
 def same_slice(keys: Sequence[str] = ("device_id",)) -> WindowSpec:
